@@ -1,0 +1,91 @@
+"""The history load with manifest and history kept in a relational database."""
+
+import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from casaflow.functions.numbers import is_finite
+from casaflow.jobs.history import check_pending, cleaned_records
+from casaflow.operators.frames import with_columns
+from casaflow.schemas import HISTORY_COLUMNS
+from casaflow.sources.csv_exports import Exports
+from casaflow.sources.database import Database
+from casaflow.sources.scratch import materialised
+
+logger = logging.getLogger(__name__)
+
+_HISTORY_TEXTS = ("neighborhood", "currency", "property_type", "operation_type")
+
+
+def _storable(history: DataFrame) -> DataFrame:
+    """Not every database can hold infinite or NaN numbers, so such surfaces are stored as null."""
+    surfaces = ("surface_covered", "surface_total")
+    return with_columns(history, **{name: f"if({is_finite(name)}, {name}, NULL)" for name in surfaces})
+
+
+def create_tables(database: Database, manifest: DataFrame, history: DataFrame) -> None:
+    """Create the manifest and history tables with their first rows."""
+    database.append(manifest, database.manifest_table, comparable=["url"])
+    database.append(_storable(history), database.history_table, comparable=_HISTORY_TEXTS)
+
+
+@contextmanager
+def trial_tables(database: Database, manifest: DataFrame, history: DataFrame) -> Iterator[Database]:
+    """The database with a new manifest and history table of the given rows, to rehearse a load on."""
+    run = uuid4().hex[:16]
+    trial = replace(
+        database, manifest_table=f"{database.manifest_table}_{run}", history_table=f"{database.history_table}_{run}"
+    )
+    create_tables(trial, manifest, history)
+    try:
+        yield trial
+    finally:
+        trial.execute(manifest.sparkSession, f"DROP TABLE {trial.manifest_table}", f"DROP TABLE {trial.history_table}")
+
+
+def read_history(spark: SparkSession, database: Database) -> DataFrame:
+    """The database's history table, read over several connections."""
+    return database.read(spark, database.history_table, split_by="created_on")
+
+
+def load_pending(spark: SparkSession, database: Database, files: Exports) -> None:
+    """Append the pending files to the database's history and flag them, each exactly once.
+
+    Executors write to staging tables only. One transaction then moves the rows and sets the flags, so a stop
+    leaves both undone. Staged rows carry their place in their file, which exposes those of a repeated task.
+    """
+    pending = database.read(spark, database.manifest_table).where("loaded = false").select("url", "loaded")
+    states, counts = check_pending(materialised(pending, "pending-rows"), files)
+    if "ready" not in counts:
+        logger.info("There are no files to load")
+        return
+    ready = states.where("file_state = 'ready'").select("url")
+    rows = _storable(cleaned_records(files.only(ready))).selectExpr(
+        "sha2(source_url, 256) AS file_id", "record_no", *HISTORY_COLUMNS
+    )
+
+    run = uuid4().hex[:16]
+    staged_rows, staged_urls = f"casaflow_rows_{run}", f"casaflow_urls_{run}"
+    database.append(rows, staged_rows, comparable=["file_id", *_HISTORY_TEXTS])
+    database.append(ready, staged_urls, comparable=["url"])
+
+    columns = ", ".join(f'"{column}"' for column in HISTORY_COLUMNS)
+    listed_url = f'{database.manifest_table}."url"'
+    try:
+        database.execute(
+            spark,
+            f"""INSERT INTO {database.history_table} ({columns})
+                SELECT {columns} FROM (SELECT DISTINCT * FROM {staged_rows}) staged""",
+            f'CREATE INDEX {staged_urls}_index ON {staged_urls} ("url")',
+            # Some databases ignore trailing blanks when they compare texts.
+            f"""UPDATE {database.manifest_table} SET "loaded" = TRUE WHERE EXISTS (
+                SELECT 1 FROM {staged_urls} staged
+                WHERE staged."url" = {listed_url} AND LENGTH(staged."url") = LENGTH({listed_url}))""",
+        )
+    finally:
+        database.execute(spark, f"DROP TABLE {staged_rows}", f"DROP TABLE {staged_urls}")
+    logger.info("Loaded %d files", counts["ready"])

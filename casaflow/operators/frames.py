@@ -1,0 +1,103 @@
+"""Relational steps that many operators share, each in a form that withstands hot keys."""
+
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casaflow.functions.sql import record, row
+
+# Compressed bytes per task below which a shuffle costs more than it saves, and from which Spark's own
+# file splitting keeps every core busy.
+SPREAD_MIN_BYTES = 64 * 1024
+SPREAD_MAX_BYTES = 32 * 1024 * 1024
+
+
+def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add or replace columns given as SQL expressions."""
+    return rows.withColumns({name: F.expr(expression) for name, expression in expressions.items()})
+
+
+def computed_once(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Like `with_columns`, for costly expressions that are filtered on afterwards.
+
+    Catalyst copies a projected expression into every filter that it pushes below the projection, which
+    parses the same text again and again. It never pushes a filter below the generator that it depends on.
+    """
+    kept = [column for column in rows.columns if column not in expressions]
+    return rows.selectExpr(*kept, f"inline(array({record(**expressions)}))")
+
+
+def aggregate(rows: DataFrame, keys: Iterable[str], /, **aggregates: str) -> DataFrame:
+    """Group by columns or aliased expressions and compute named SQL aggregates."""
+    named = [F.expr(f"{expression} AS {name}") for name, expression in aggregates.items()]
+    return rows.groupBy(*map(F.expr, keys)).agg(*named)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """All rows of frames with the same column names."""
+    return reduce(DataFrame.unionByName, frames)
+
+
+def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **aggregates: str) -> DataFrame:
+    """Each key's whole row with the least `order`, beside any further aggregates.
+
+    This is an aggregation rather than a window, so a hot key shrinks to one row per task before the shuffle.
+    """
+    values = row(column for column in rows.columns if column not in keys and column not in aggregates)
+    firsts = aggregate(rows, keys, _first=f"min_by({values}, {row(order)})", **aggregates)
+    return firsts.selectExpr(*keys, "_first.*", *aggregates)
+
+
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """Each key's first `limit` rows, numbered from 1 in `hit_no`.
+
+    Spark applies the limit in every task before the shuffle, so a hot key sends at most `limit` rows per task.
+    """
+    rank = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order)})"
+    return with_columns(rows, hit_no=rank).where(f"hit_no <= {limit}")
+
+
+def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join many rows to the few answers of their key; null keys equal each other.
+
+    The null-safe condition also gives each side a shuffle of its own, even when `answers` was just grouped
+    by the same keys. Adaptive execution needs that to split a hot key of `rows` over several tasks, and it
+    still broadcasts `answers` if their measured size allows.
+    """
+    renamed = answers.toDF(*(f"_{column}" if column in keys else column for column in answers.columns))
+    joined = rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)), how)
+    return joined.drop(*(f"_{key}" for key in keys))
+
+
+def with_wildcards(rows: DataFrame, /, **values: str) -> DataFrame:
+    """Copy each row for every way of giving or omitting the values; an omitted one is null.
+
+    "Argument is null or equal" conditions then become plain equalities, which Spark can hash-join.
+    The copies multiply by two per value, so reduce the rows first.
+    """
+    for name, value in values.items():
+        rows = rows.selectExpr("*", f"explode(if({value} IS NULL, array(NULL), array({value}, NULL))) AS {name}")
+    return rows
+
+
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Share a small input among the cores ahead of costly parsing. Large inputs are not shuffled."""
+    if rows.isStreaming:
+        return rows
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, size // SPREAD_MIN_BYTES)
+    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * SPREAD_MAX_BYTES else rows
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors while a job uses them several times. Lost blocks are recomputed."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

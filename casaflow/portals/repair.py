@@ -1,0 +1,89 @@
+"""Mend cut or ill-nested HTML the way a browser does, so that the JVM selectors can read it.
+
+This follows the recovery rules of the HTML standard that decide which element a text ends up in: implied
+end tags, stray end tags, and elements or tags left open at the end of the text.
+"""
+
+import sys
+from html import escape
+from html.parser import HTMLParser
+
+import pandas as pd
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from casaflow.functions.markup import VOID_TAGS
+from casaflow.operators.frames import spread
+
+# Executors get this helper with the task and needn't have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# Element groups of the HTML standard: headings, lists, and all blocks, which end an open paragraph.
+_HEADINGS = frozenset({"h1", "h2", "h3", "h4", "h5", "h6"})
+_LISTS = frozenset({"ol", "ul"})
+_BLOCKS = _HEADINGS | _LISTS | {"article", "aside", "div", "footer", "header", "li", "main", "nav", "p", "section"}
+
+
+class _Rewriter(HTMLParser):
+    """Writes the markup again with every element closed, in order."""
+
+    def __init__(self):
+        super().__init__()
+        self.parts: list[str] = []
+        self.open_tags: list[str] = []
+
+    def close_from(self, depth: int) -> None:
+        while len(self.open_tags) > depth:
+            self.parts.append(f"</{self.open_tags.pop()}>")
+
+    def close_nearest(self, tags, not_beyond=()) -> None:
+        for depth in reversed(range(len(self.open_tags))):
+            if self.open_tags[depth] in tags:
+                return self.close_from(depth)
+            if self.open_tags[depth] in not_beyond:
+                return None
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "li":
+            self.close_nearest({"li"}, not_beyond=_LISTS)
+        elif tag == "a":
+            self.close_nearest({"a"}, not_beyond=_BLOCKS)
+        if tag in _BLOCKS:
+            self.close_nearest({"p"}, not_beyond=_BLOCKS)
+        if tag in _HEADINGS and self.open_tags and self.open_tags[-1] in _HEADINGS:
+            self.close_nearest(_HEADINGS)
+        written = "".join(f' {name}="{escape(value or "")}"' for name, value in attrs if "<" not in name)
+        self.parts.append(f"<{tag}{written}>")
+        if tag not in VOID_TAGS:
+            self.open_tags.append(tag)
+
+    def handle_endtag(self, tag):
+        if tag in _HEADINGS:
+            self.close_nearest(_HEADINGS)
+        elif tag in _BLOCKS:
+            self.close_nearest({tag}, not_beyond=_LISTS if tag == "li" else ())
+        else:
+            self.close_nearest({tag}, not_beyond=_BLOCKS)
+
+    def handle_data(self, data):
+        self.parts.append(escape(data, quote=False))
+
+
+def well_formed(html: str) -> str:
+    """The markup with all implied end tags written out, and without comments or a tag that was cut off."""
+    rewriter = _Rewriter()
+    rewriter.feed(html)
+    if not rewriter.rawdata.startswith("<"):
+        rewriter.close()
+    rewriter.close_from(0)
+    return "".join(rewriter.parts)
+
+
+def _well_formed_batch(pages: pd.Series) -> pd.Series:
+    return pages.map(well_formed, na_action="ignore")
+
+
+def repaired(pages: DataFrame) -> DataFrame:
+    """Saved result pages with their `html` made well-formed."""
+    return spread(pages, "fetch_id").withColumn("html", F.pandas_udf(_well_formed_batch, "string")("html"))

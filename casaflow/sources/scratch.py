@@ -1,0 +1,38 @@
+"""Working space in the shared folder that the cluster names in `spark.checkpoint.dir`."""
+
+import atexit
+import shutil
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
+    context = spark.sparkContext
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named.rstrip("/")
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    temporary = tempfile.mkdtemp(prefix="casaflow-")
+    atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+    context.setCheckpointDir(temporary)
+    return context.getCheckpointDir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/casaflow/{label}-{uuid4().hex}"
+
+
+def materialised(rows: DataFrame, label: str) -> DataFrame:
+    """Write rows to the shared folder and read them back.
+
+    This cuts their lineage in a way that survives lost executors, and it tells Spark their real size, so
+    that it broadcasts them exactly when they are small enough.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, label)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
