@@ -1,8 +1,9 @@
--- Every card as a posting, judged on its own. This relies on the portal writing each card on one line.
+-- Every card as a posting, judged on its own. This relies on the portal's usual layout of a card.
 -- uses: result_pages = card_pages, decoded_pages
 WITH lists AS (
-    SELECT *, regexp_extract_all(
-        regexp_replace(html, '[ \t\x{a0}]+', ' ', 'g'), '<div [^>]*[" ]listing__item[" ].*') AS cards
+    SELECT *, regexp_split_to_array(
+        regexp_replace(html, '[[:space:]\x{a0}]+', ' ', 'g'), '<div [^>]*[" ]listing__item[" ]')[2:] AS rests,
+        [split_part(rest, '</a></div>', 1) FOR rest IN rests] AS cards
     FROM decoded_pages
 ), cards AS (
     SELECT fetch_id, generate_subscripts(cards, 1)::INT AS pos, crawl_date, operation, unnest(cards) AS card FROM lists
