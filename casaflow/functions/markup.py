@@ -11,57 +11,63 @@ from html.entities import name2codepoint
 
 from casaflow.functions.sql import let, literal
 
-SAME_TAG_DEPTH = 16
+SAME_TAG_DEPTH = 12
 
 # The HTML elements that have no end tag.
 VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
 
-_NAME = r"[a-zA-Z][\w-]*+"
+# Runs of characters are greedy inside a possessive or atomic group. That rules out backtracking just as a
+# possessive run would, and Java matches it several times faster.
+_NAME = r"(?>[a-zA-Z][\w-]*)"
 _NAME_END = r"(?![\w-])"
-_QUOTED = r""""[^"]*+"|'[^']*+'"""
-_TAG_REST = rf"(?:[^<>=]++|=\s*+(?:{_QUOTED})?+)*+>"
-_ANY_TAG = rf"</?{_NAME}{_TAG_REST}"
+_QUOTED = r""""[^"]*"|'[^']*'"""
+_TAG_REST = rf"(?:[^<>=]+|=\s*(?:{_QUOTED})?)*+>"
+_ANY_TAG = rf"</?[a-zA-Z]{_TAG_REST}"
 _VOID_TAG = rf"<(?i:{'|'.join(VOID_TAGS)}){_NAME_END}{_TAG_REST}"
-_UP_TO_END_TAG = rf"(?:[^<]++|<(?!/\1{_NAME_END}))*+"
-_HIDDEN = rf"(?i)<(?:!--(?:[^-]++|-(?!->))*+(?:-->)?|(script|style){_NAME_END}{_UP_TO_END_TAG}(?:</\1\s*>)?)"
+_SAME_NAME = rf"(?i:\1){_NAME_END}"
+_UP_TO_END_TAG = rf"(?:[^<]+|<(?!/{_SAME_NAME}))*+"
+_HIDDEN = rf"<(?:!--(?:[^-]+|-(?!->))*+(?:-->)?|(?i:(script|style)){_NAME_END}{_UP_TO_END_TAG}(?:<{_TAG_REST})?)"
 _WHITE_SPACE = r"[\s\u00a0]+"
-_NAMED_ENTITIES = ",".join(f"&{name};:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
+_NAMED_ENTITIES = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
 def _content_pattern() -> str:
     """Captures all up to the end tag of the element whose name is group 1; nothing if it closed itself."""
     nested = _UP_TO_END_TAG
     for _ in range(SAME_TAG_DEPTH):
-        nested = rf"(?:[^<]++|<\1{_NAME_END}(?![^<>]*/>){nested}(?:</)?+|<(?!/\1{_NAME_END}))*+"
-    return f"((?<=/>)|(?i:{nested}))"
+        nested = rf"(?:[^<]+|<(?!/?{_SAME_NAME})[^<]*|<(?!/)(?:[^<>]*/>|{nested}<?))*+"
+    return f"((?<=/>)|{nested})"
 
 
 _CONTENT = _content_pattern()
-_WHOLE_ELEMENT = rf"{_VOID_TAG}|<({_NAME}){_TAG_REST}{_CONTENT}(?:</{_TAG_REST})?"
+_WHOLE_ELEMENT = rf"{_VOID_TAG}|<({_NAME}){_TAG_REST}{_CONTENT}(?:<{_TAG_REST})?"
 
 
 def _up_to_value(attribute_name: str) -> str:
     """Skips a start tag's other attributes and stops where the named one's value begins."""
-    wanted = rf"(?i:{attribute_name})\s*+=\s*+"
-    return rf"(?:\s*+(?!{wanted})[^\s<>=]++(?:\s*+=\s*+(?:{_QUOTED}|[^\s>]*+))?+)*+\s*+{wanted}"
+    wanted = rf"(?>\s*(?i:{attribute_name})\s*=\s*)"
+    return rf"(?:(?!{wanted})\s*[^\s<>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)*+{wanted}"
 
 
-def _has_word(attribute_name: str, word: str) -> str:
+def _marked_element(name: str, attribute_name: str, word: str, content: str) -> str:
+    """An element with a word in an attribute. Group 1 is its name; `content` follows its start tag.
+
+    The pattern begins with the word, which Java finds without reading every character, and looks back for the tag.
+    """
     word = re.escape(word)
     value = rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""
-    return f"(?={_up_to_value(attribute_name)}(?:{value}))"
+    element = f"({name})(?={_up_to_value(attribute_name)}(?:{value})){_TAG_REST}{content}"
+    return rf"""{word}(?=[\s"'>])(?<=<(?:(?={element})())?+[^<]{{0,65535}})\3[^<]*"""
 
 
-def _start_tag(selector: str) -> str:
+def _element(selector: str, content: str = _CONTENT) -> str:
     tag, _, class_name = selector.partition(".")
     name = f"(?i:{tag}){_NAME_END}" if tag else _NAME
-    return f"<({name}){_has_word('class', class_name) if class_name else ''}{_TAG_REST}"
+    return _marked_element(name, "class", class_name, content) if class_name else f"<({name}){_TAG_REST}{content}"
 
 
-def _first_match(html: str, pattern: str, group: int) -> str:
-    """Like `regexp_extract`, but null without a match, so that empty and missing can be told apart."""
-    first_only = rf"\A(?s:.*?){pattern}"
-    return f"get(regexp_extract_all({html}, {literal(first_only)}, {group}), 0)"
+def _matches(html: str, pattern: str, group: int) -> str:
+    return f"regexp_extract_all({html}, {literal(pattern)}, {group})"
 
 
 def visible(html: str) -> str:
@@ -71,62 +77,66 @@ def visible(html: str) -> str:
 
 def script_text(html: str, element_id: str) -> str:
     """The raw text of the element with this id; null if there is none."""
-    return _first_match(html, f"<({_NAME}){_has_word('id', element_id)}{_TAG_REST}((?i:{_UP_TO_END_TAG}))", 2)
+    return f"get({_matches(html, _marked_element(_NAME, 'id', element_id, f'({_UP_TO_END_TAG})'), 2)}, 0)"
 
 
 def holds(html: str, selector: str) -> str:
     """Whether any element matches."""
-    return f"({html} RLIKE {literal(_start_tag(selector))})"
-
-
-def select_first(html: str, selector: str) -> str:
-    """The inner markup of the first matching element; null if there is none."""
-    return _first_match(html, _start_tag(selector) + _CONTENT, 2)
+    return f"({html} RLIKE {literal(_element(selector, '()'))})"
 
 
 def select_all(html: str, selector: str) -> str:
     """The inner markup of every matching element, in document order."""
-    return f"regexp_extract_all({html}, {literal(f'{_start_tag(selector)}(?={_CONTENT})')}, 2)"
+    return _matches(html, _element(selector), 2)
+
+
+def select_first(html: str, selector: str) -> str:
+    """The inner markup of the first matching element; null if there is none."""
+    return f"get({select_all(html, selector)}, 0)"
 
 
 def select_children(html: str, selector: str, tag: str) -> str:
     """The outer markup of every element matching `selector > tag`."""
-    elements = f"regexp_extract_all(parent, {literal(_WHOLE_ELEMENT)}, 0)"
-    children = f"flatten(transform({select_all(html, selector)}, parent -> {elements}))"
+    children = f"flatten(transform({select_all(html, selector)}, parent -> {_matches('parent', _WHOLE_ELEMENT, 0)}))"
     return f"filter({children}, child -> child RLIKE {literal(f'^<(?i:{tag}){_NAME_END}')})"
 
 
-def attribute(html: str, selector: str, name: str) -> str:
-    """The decoded attribute of the first matching element; null if either is missing."""
-    start_tag = f"regexp_extract({html}, {literal(_start_tag(selector))}, 0)"
-    value = rf"""\A<{_NAME}{_up_to_value(name)}["']?+((?<=")[^"]*+|(?<=')[^']*+|[^\s>]*+)"""
-    return decode_entities(f"get(regexp_extract_all({start_tag}, {literal(value)}), 0)")
+def attribute(html: str, tag: str, name: str) -> str:
+    """The decoded attribute of the first element with this tag; null if either is missing."""
+    start = f"(?i:{tag}){_NAME_END}"
+    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
+    pattern = rf"\A(?:[^<]+|<(?!{start}))*+<{start}{_up_to_value(name)}{value}"
+    return decode_entities(f"get({_matches(html, pattern, 1)}, 0)")
 
 
-def decode_entities(text: str) -> str:
+def decode_entities(encoded: str) -> str:
     """Replace numeric character references and the named ones of HTML 4; anything else stays as written."""
     code = f"""CASE
+        WHEN piece NOT LIKE '&%;' THEN NULL
         WHEN piece RLIKE '^&#[0-9]{{1,9}};' THEN int(btrim(piece, '&#;'))
         WHEN piece RLIKE '^&#[xX][0-9a-fA-F]{{1,7}};' THEN int(conv(btrim(piece, '&#xX;'), 16, 10))
-        ELSE int(str_to_map({literal(_NAMED_ENTITIES)})[piece])
+        ELSE int(str_to_map({literal(_NAMED_ENTITIES)})[btrim(piece, '&;')])
     END"""
     character = "if(code IS NULL, piece, format_string('%c', if(code >= 1 AND code <= 1114111, code, 65533)))"
-    pieces = f"regexp_extract_all({text}, '[^&]++|&#?[0-9a-zA-Z]++;|&', 0)"
-    decoded = f"if(startswith(piece, '&'), {let('code', code, character)}, piece)"
-    return f"array_join(transform({pieces}, piece -> {decoded}), '')"
-
-
-def raw_text(html: str) -> str:
-    """The decoded text of some markup, with its white space as written."""
-    return decode_entities(f"regexp_replace({html}, {literal(_ANY_TAG)}, '')")
+    pieces = _matches("encoded", "[^&]+|&#?[0-9a-zA-Z]++;|&", 0)
+    decoded = f"array_join(transform({pieces}, piece -> {let('code', code, character)}), '')"
+    return let("encoded", encoded, f"if(contains(encoded, '&'), {decoded}, encoded)")
 
 
 def text(html: str) -> str:
     """The decoded text of some markup, with white space collapsed and trimmed."""
-    broken_lines = f"replace({html}, '<br', ' <br')"
-    return f"trim(regexp_replace({raw_text(broken_lines)}, {literal(_WHITE_SPACE)}, ' '))"
+    untagged = f"regexp_replace(replace({html}, '<br', ' <br'), {literal(_ANY_TAG)}, '')"
+    return f"trim(regexp_replace({decode_entities(untagged)}, {literal(_WHITE_SPACE)}, ' '))"
+
+
+def digits(html: str) -> str:
+    """Just the ASCII digits of some markup's text. Those in tags, or in references like `&#178;`, don't count."""
+    other_reference = r"&(?!#0*(?:4[89]|5[0-7]);|#[xX]0*3[0-9];)(?:#?[0-9a-zA-Z]++;)?"
+    digit_or_reference = r"[0-9]+|&[^;]*;"
+    pattern = rf"\G(?:[^0-9<&]+|{_ANY_TAG}|<|{other_reference})*+({digit_or_reference})"
+    return decode_entities(f"array_join({_matches(html, pattern, 1)}, '')")
 
 
-def own_text(inner_html: str) -> str:
-    """The decoded text directly inside an element, without that of its children."""
-    return decode_entities(f"regexp_replace({inner_html}, {literal(_WHOLE_ELEMENT)}, '')")
+def without_children(inner_html: str) -> str:
+    """The part of an element's inner markup that is its own text."""
+    return f"regexp_replace({inner_html}, {literal(_WHOLE_ELEMENT)}, '')"

@@ -6,9 +6,14 @@ INTEGER = "-?[0-9]++"
 DECIMAL = rf"{INTEGER}(?:\.[0-9]++)?"
 
 
+def int_or_zero(digits: str) -> str:
+    """A text of ASCII digits as an int: 0 if it is empty or null, null on overflow."""
+    return f"try_cast(concat_ws('', '0', {digits}) AS INT)"
+
+
 def joined_digits(text: str) -> str:
     """All ASCII digits of a text as one int: "85,50 m²" gives 8550. 0 without digits, null on overflow."""
-    return f"try_cast(concat_ws('', '0', regexp_replace({text}, '[^0-9]+', '')) AS INT)"
+    return int_or_zero(f"regexp_replace({text}, '[^0-9]+', '')")
 
 
 def plain_int(text: str) -> str:
@@ -19,7 +24,7 @@ def plain_int(text: str) -> str:
 def plain_number(text: str, sql_type: str) -> str:
     """A plain decimal as `sql_type`, truncated for integer types. Doubles also take NaN; all else is null."""
     if sql_type == "double":
-        value = f"nullif(nullif(double({text}), double('inf')), double('-inf'))"
+        value = f"if(abs(double({text})) = double('inf'), NULL, double({text}))"
         return f"if({matches_whole(text, DECIMAL + '|NaN')}, {value}, NULL)"
     return f"if({matches_whole(text, DECIMAL)}, try_cast(substring_index({text}, '.', 1) AS {sql_type}), NULL)"
 

@@ -17,6 +17,11 @@ def literal(value: str | int | float | date | None) -> str:
     return str(value)
 
 
+def array_of(values: Iterable) -> str:
+    """Python values as an array literal."""
+    return f"array({', '.join(map(literal, values))})"
+
+
 def one_of(expression: str, values: Iterable) -> str:
     """Whether `expression` is among the Python `values`; false if there are none."""
     choices = ", ".join(map(literal, values))

@@ -1,6 +1,5 @@
 """The history load with manifest and history kept in a relational database."""
 
-import logging
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import replace
@@ -9,15 +8,13 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.functions.numbers import is_finite
-from casaflow.jobs.history import check_pending, cleaned_records
+from casaflow.jobs.history import cleaned_records, pending_states, ready_urls
 from casaflow.operators.frames import with_columns
 from casaflow.schemas import HISTORY_COLUMNS
 from casaflow.sources.csv_exports import Exports
 from casaflow.sources.database import Database
 from casaflow.sources.scratch import materialised
 
-logger = logging.getLogger(__name__)
-
 _HISTORY_TEXTS = ("neighborhood", "currency", "property_type", "operation_type")
 
 
@@ -59,11 +56,10 @@ def load_pending(spark: SparkSession, database: Database, files: Exports) -> Non
     leaves both undone. Staged rows carry their place in their file, which exposes those of a repeated task.
     """
     pending = database.read(spark, database.manifest_table).where("loaded = false").select("url", "loaded")
-    states, counts = check_pending(materialised(pending, "pending-rows"), files)
-    if "ready" not in counts:
-        logger.info("There are no files to load")
+    # The database doesn't tell Spark how few rows are pending, and its manifest may change meanwhile.
+    states = pending_states(materialised(pending, "pending-rows"), files)
+    if (ready := ready_urls(materialised(states, "pending-files"))) is None:
         return
-    ready = states.where("file_state = 'ready'").select("url")
     rows = _storable(cleaned_records(files.only(ready))).selectExpr(
         "sha2(source_url, 256) AS file_id", "record_no", *HISTORY_COLUMNS
     )
@@ -88,4 +84,3 @@ def load_pending(spark: SparkSession, database: Database, files: Exports) -> Non
         )
     finally:
         database.execute(spark, f"DROP TABLE {staged_rows}", f"DROP TABLE {staged_urls}")
-    logger.info("Loaded %d files", counts["ready"])

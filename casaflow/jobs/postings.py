@@ -1,9 +1,12 @@
 """Stored tables that are fed from crawled postings."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from casaflow.operators import crawls, lifecycle, live
 from casaflow.operators.frames import cached
+from casaflow.portals import Crawl
 from casaflow.schemas import AD, CRAWL
 from casaflow.sources.scratch import materialised
 from casaflow.sources.stored import StoredTable
@@ -18,6 +21,13 @@ def store_postings(distinct_postings: DataFrame, path: str) -> StoredTable:
     return table
 
 
+def unsettled_crawls(saved: Sequence[Crawl], postings_table: StoredTable) -> list[Crawl]:
+    """The saved crawls that the table lacks, and the newest that it has of each source."""
+    partitions = postings_table.partitions()
+    stored = [crawl for crawl in saved if tuple(map(str, crawl)) in partitions]
+    return sorted(set(saved) - set(stored) | set(crawls.newest_crawls(stored)))
+
+
 def insert_with_quarantine(
     distinct_postings: DataFrame, target_path: str, quarantine_path: str
 ) -> tuple[StoredTable, StoredTable]:

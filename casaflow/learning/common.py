@@ -11,7 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.functions.sql import literal
+from casaflow.functions.sql import array_of, literal
 from casaflow.sources import storage
 
 logger = logging.getLogger(__name__)
@@ -73,7 +73,7 @@ def with_prior(examples: DataFrame, feature_count: int, labels: Sequence[float])
 
     These decide the fit only if there is nothing else, so training never fails for lack of rows.
     """
-    prior = examples.sparkSession.sql(f"SELECT explode(array({', '.join(map(literal, labels))})) AS label")
+    prior = examples.sparkSession.sql(f"SELECT explode({array_of(labels)}) AS label")
     weighted = examples.selectExpr("features", "double(label)", "1D AS weight")
     return weighted.union(with_features(prior, ["0"] * feature_count).selectExpr("features", "label", "1e-6"))
 

@@ -64,7 +64,8 @@ class SalePriceModel:
         median = f"percentile_approx({_LOG_PER_M2}, 0.5)"
         city_level = literal(training.selectExpr(median).first()[0])
         premium = f"({median} - {city_level}) * count(*) / (count(*) + {_PREMIUM_PRIOR_ADS})"
-        premiums = materialised(aggregate(training, [f"{folded('neighborhood')} AS place"], premium=premium), "premiums")
+        by_place = aggregate(training, [f"{folded('neighborhood')} AS place"], premium=premium)
+        premiums = materialised(by_place, "premiums")
         typical = _with_premium(training, premiums).where(
             f"abs({_LOG_PER_M2} - {city_level} - premium) <= {_OUTLIER_DISTANCE}"
         )

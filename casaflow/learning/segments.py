@@ -62,7 +62,8 @@ class SegmentModel:
             weight="sum(listings)",
             **{name: mean(axis) for name, axis in point.items()},
         )
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01)
+        # Only the row solver copes with fewer cells than segments.
+        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01, solver="row")
         centres = k_means.fit(with_features(cells, list(point))).clusterCenters()
         return cls(means, deviations, sorted(centre.tolist() for centre in centres))
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from casaflow.functions.sql import literal, mapped
+from casaflow.functions.sql import first_label, literal, mapped
 from casaflow.functions.text import folded, match_key
 from casaflow.operators.frames import computed_once
 
@@ -17,19 +17,37 @@ STREET_TYPES = {
 # What ads say instead of an address.
 PLACEHOLDERS = ("consultar", "a consultar", "sin direccion", "direccion no disponible", "no disponible", "s/d")
 
+_FULL_TYPES = {word: name for name, words in STREET_TYPES.items() for word in words}
+_MONTHS = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre"
 _GROUND_FLOOR = r"\b(?:pb|planta baja)\b"
-_FLOOR = r"\bpiso ([0-9]{1,2})\b|\b([0-9]{1,2})(?:[°º]|(?:er|do|ro|to|mo|vo|no)? piso\b)"
-_STREET_TYPE = "|".join(word for words in STREET_TYPES.values() for word in words)
+_FLOOR = r"(?<=\bpiso )[0-9]{1,2}\b|\b[0-9]{1,2}(?=[°º]|(?:er|do|ro|to|mo|vo|no)? piso\b)"
 
-# Kind of street, street, "al" for a whole block, house number, and the words right after it. A street may
-# begin with a number ("9 de julio"), and without a house number it is the whole text.
+# Kind of street, street, "al" for a whole block, house number, and the three words after it. A date ("9 de
+# julio") is part of the street, and without a house number the street is the whole text.
 _ADDRESS = (
-    rf"\A(?:({_STREET_TYPE}) )?(.+?)"
-    r"(?: (al |nro |n[°º] ?)?([0-9]{1,5})(?![^ ]| de (?:enero|febrero|marzo|abril|mayo|junio|julio|agosto|"
-    r"septiembre|octubre|noviembre|diciembre))((?: [^ ]++){0,3})|(?: s/n)?\z)"
+    rf"\A(?:({'|'.join(_FULL_TYPES)}) )?(.+?)"
+    rf"(?: (al |nro |n[°º] ?)?([0-9]{{1,5}})(?![^ ]| de (?:{_MONTHS}))((?: [^ ]++){{0,3}})|(?: s/n)?\z)"
 )
 
 
+def _plain_words(address: str) -> str:
+    """An address as folded words and whole numbers with single spaces; empty for a placeholder."""
+    steps = {
+        "’": "'",
+        r"(?<=[0-9])\.(?=[0-9]{3}(?![0-9]))": "",
+        "[^a-z0-9/°º']+": " ",
+        rf"^ ?(?:{'|'.join(PLACEHOLDERS)})\b.*": "",
+    }
+    words = folded(address)
+    for pattern, replacement in steps.items():
+        words = f"regexp_replace({words}, {literal(pattern)}, {literal(replacement)})"
+    return f"trim({words})"
+
+
+def _part(group: int) -> str:
+    return f"nullif(regexp_extract(_words, {literal(_ADDRESS)}, {group}), '')"
+
+
 def standardise_addresses(listings: DataFrame) -> DataFrame:
     """Add `street_type`, `street`, `house_number`, `block`, `floor`, `precision` and `building_key`.
 
@@ -37,28 +55,24 @@ def standardise_addresses(listings: DataFrame) -> DataFrame:
     "street" without any number, and "unknown" for empty and placeholder texts. Spellings of one building share
     a `building_key`, whatever their case, accents, punctuation, floor, kind of street or trailing remarks.
     """
-    words = rf"trim(regexp_replace(replace({folded('address')}, '’', '\''), '[^a-z0-9/°º\']+', ' '))"
-    is_placeholder = literal(f"^(?:$|(?:{'|'.join(PLACEHOLDERS)})(?![^ ]))")
-    tidy = computed_once(listings, _words=words)
-
-    def part(group: int) -> str:
-        return f"nullif(regexp_extract(if(_words RLIKE {is_placeholder}, '', _words), {literal(_ADDRESS)}, {group}), '')"
-
     parts = computed_once(
-        tidy, _type=part(1), street=part(2), _is_block=f"{part(3)} <=> 'al '", _number=f"int({part(4)})", _rest=part(5)
+        computed_once(listings, _words=_plain_words("address")),
+        _type=_part(1),
+        street=_part(2),
+        _is_block=f"{_part(3)} <=> 'al '",
+        _number=f"int({_part(4)})",
+        _rest=_part(5),
+    )
+    precision = first_label(
+        {"unknown": "street IS NULL", "street": "_number IS NULL", "block": "_is_block"}, "building"
     )
-    floor = f"try_cast(nullif(regexp_replace(regexp_extract(_rest, {literal(_FLOOR)}, 0), '[^0-9]', ''), '') AS INT)"
-    full_types = {word: name for name, spellings in STREET_TYPES.items() for word in spellings}
     return parts.selectExpr(
         *listings.columns,
-        f"{mapped('_type', full_types)} AS street_type",
+        f"{mapped('_type', _FULL_TYPES)} AS street_type",
         "street",
         "if(_is_block, NULL, _number) AS house_number",
         "_number - _number % 100 AS block",
-        f"if(_rest RLIKE {literal(_GROUND_FLOOR)}, 0, {floor}) AS floor",
-        """CASE
-            WHEN street IS NULL THEN 'unknown' WHEN _number IS NULL THEN 'street' WHEN _is_block THEN 'block'
-            ELSE 'building'
-        END AS precision""",
+        f"if(_rest RLIKE {literal(_GROUND_FLOOR)}, 0, int(regexp_substr(_rest, {literal(_FLOOR)}))) AS floor",
+        f"{precision} AS precision",
         f"if(_is_block, NULL, concat({match_key('street')}, ':', _number)) AS building_key",
     )

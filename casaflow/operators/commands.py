@@ -41,19 +41,16 @@ def parse_updates(updates: DataFrame) -> DataFrame:
     A message that is no command has command "default". An update that is no message has a null action.
     """
     command, pair = literal(_COMMAND), literal(_PAIR)
+    typed = computed_once(
+        open_updates(updates),
+        command=f"coalesce(get(regexp_extract_all(message_text, {command}, 1), 0), 'default')",
+        arguments=f"regexp_extract(message_text, {command}, 2)",
+    )
     # Reversed, so that looking a key up finds its last value.
-    pairs = (
-        open_updates(updates)
-        .selectExpr(
-            "*",
-            f"coalesce(nullif(regexp_extract(message_text, {command}, 1), ''), 'default') AS command",
-            f"regexp_extract(message_text, {command}, 2) AS arguments",
-        )
-        .selectExpr(
-            "*",
-            f"reverse(regexp_extract_all(arguments, {pair}, 1)) AS keys",
-            f"reverse(regexp_extract_all(arguments, {pair}, 2)) AS given",
-        )
+    pairs = typed.selectExpr(
+        "*",
+        f"reverse(regexp_extract_all(arguments, {pair}, 1)) AS keys",
+        f"reverse(regexp_extract_all(arguments, {pair}, 2)) AS given",
     )
     return pairs.selectExpr(
         "event_id",

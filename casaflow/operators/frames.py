@@ -83,14 +83,20 @@ def with_wildcards(rows: DataFrame, /, **values: str) -> DataFrame:
     return rows
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark plans with: exact for files, but hardly reduced by any filter or aggregation."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Share a small input among the cores ahead of costly parsing. Large inputs are not shuffled."""
+    """Share an input of a few small files among the cores ahead of costly parsing. Others are not shuffled."""
     if rows.isStreaming:
         return rows
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size, cores = estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // SPREAD_MIN_BYTES)
-    return rows.repartition(tasks, *keys) if tasks > 1 and size < cores * SPREAD_MAX_BYTES else rows
+    if size >= cores * SPREAD_MAX_BYTES or tasks <= max(1, len(rows.inputFiles())):
+        return rows
+    return rows.repartition(tasks, *keys)
 
 
 @contextmanager

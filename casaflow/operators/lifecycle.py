@@ -10,6 +10,7 @@ from casaflow.functions.sql import mapped
 from casaflow.functions.vocabulary import HISTORY_TYPES
 from casaflow.operators.frames import aggregate, first_per_key, lookup, with_columns
 from casaflow.schemas import AD, CRAWL, SOURCE
+from casaflow.sources.scratch import materialised
 
 DROP_PERCENT = 5
 
@@ -74,8 +75,7 @@ def next_good_crawl(day: str) -> str:
 
 def time_on_market(postings: DataFrame) -> DataFrame:
     """Per ad: when it was first and last seen, the good crawls that missed it, and when it was gone."""
-    # Both aggregations start from this one shuffle, so the pages behind it are parsed once.
-    seen = postings.select(*CRAWL, "url").distinct()
+    seen = materialised(postings.select(*CRAWL, "url").distinct(), "ads-per-crawl")
     ads = aggregate(seen, AD, first_seen="min(crawl_date)", last_seen="max(crawl_date)", crawls_seen="int(count(*))")
     spanned = "array_position(crawled_on, last_seen) - array_position(crawled_on, first_seen) + 1"
     gone_on = next_good_crawl("last_seen")

@@ -21,8 +21,8 @@ def month_links(listings: DataFrame) -> DataFrame:
     ads = listings.where(f"l2 = {literal(CITY)} AND {DOLLAR_SALES} AND price BETWEEN 10000 AND 5000000")
     dated = ads.selectExpr("listing_id", f"trunc({strict_date('created_on')}, 'MONTH') AS month", "price")
     levels = aggregate(dated.where("month IS NOT NULL"), ["listing_id", "month"], level="avg(ln(price))")
-    before = "OVER (PARTITION BY listing_id ORDER BY month)"
-    pairs = levels.selectExpr(f"lag(month) {before} AS earlier", "month AS later", f"level - lag(level) {before} AS step")
+    by_ad = "OVER (PARTITION BY listing_id ORDER BY month)"
+    pairs = levels.selectExpr(f"lag(month) {by_ad} AS earlier", "month AS later", f"level - lag(level) {by_ad} AS step")
     return aggregate(pairs.where("earlier IS NOT NULL"), ["earlier", "later"], pairs="count(*)", change="sum(step)")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from casaflow.functions.sql import literal, record
+from casaflow.functions.sql import array_of, literal, record
 from casaflow.operators.frames import aggregate
 
 _DIGEST_LENGTH = 64
@@ -24,8 +24,7 @@ def profile(table: DataFrame) -> DataFrame:
     All columns share one scan and one shuffle by value, in which long texts travel as their SHA-256 digest.
     """
     cells = table.selectExpr(f"inline(array({', '.join(_cell(*column) for column in table.dtypes)}))")
-    names = f"explode(array({', '.join(map(literal, table.columns))})) AS column_name"
-    even_if_empty = table.sparkSession.sql(f"SELECT {names}, 0 AS copies")
+    even_if_empty = table.sparkSession.sql(f"SELECT explode({array_of(table.columns)}) AS column_name, 0 AS copies")
     values = aggregate(
         cells.unionByName(even_if_empty, allowMissingColumns=True),
         ["column_name", "value", "length", "blank"],

@@ -1,5 +1,7 @@
 """Exchange rates, in pesos per dollar, out of saved quote responses."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +37,24 @@ def dollar_price(rate: float | None) -> str:
     return f"if(price > 0, if(currency = 'ARS', price / double({literal(rate)}), price), NULL)"
 
 
+def _rate_calendar(quotes: DataFrame, last_day: date | None) -> DataFrame:
+    """Each `day` from the first usable quote to `last_day`, with the `rate` in force and its `rate_date`."""
+    daily = aggregate(usable_quotes(quotes), ["date(fetched_at) AS rate_date"], rate="max_by(rate, fetched_at)")
+    # One entry per day, however often rates were fetched.
+    series = daily.selectExpr("sort_array(collect_list((rate_date, rate))) AS days")
+    valid_to = f"coalesce(get(days, index + 1).rate_date - 1, {literal(last_day)}) AS valid_to"
+    spans = series.selectExpr(f"inline(transform(days, (quote, index) -> (quote.rate_date, quote.rate, {valid_to})))")
+    return spans.selectExpr("rate_date", "rate", "explode(sequence(rate_date, valid_to)) AS day")
+
+
 def with_dollar_prices(history: DataFrame, quotes: DataFrame) -> DataFrame:
     """History rows with the `rate` in force on their day, its `rate_date`, and `price_usd`.
 
     Each day's last quote is carried forward into a calendar, which turns the as-of join into a lookup by
     day. The history isn't shuffled.
     """
-    daily = aggregate(usable_quotes(quotes), ["date(fetched_at) AS rate_date"], rate="max_by(rate, fetched_at)")
     first_day, last_day = quotes.selectExpr("date(min(fetched_at))", "date(max(fetched_at))").first()
-    valid_to = f"coalesce(lead(rate_date) OVER (ORDER BY rate_date) - 1, {literal(last_day)}) AS valid_to"
-    calendar = daily.selectExpr("*", valid_to).selectExpr("*", "explode(sequence(rate_date, valid_to)) AS day")
+    calendar = _rate_calendar(quotes, last_day)
     if last_day and (last_day - first_day).days <= MAX_BROADCAST_DAYS:
         calendar = F.broadcast(calendar)
     return history.join(calendar, F.expr(f"day = least(created_on, {literal(last_day)})"), "left").selectExpr(

@@ -14,6 +14,7 @@ from casaflow.functions.sql import first_label, literal
 from casaflow.functions.vocabulary import requested_operation
 from casaflow.operators.frames import aggregate, first_per_key, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.schemas import AD
+from casaflow.sources.scratch import measured
 
 HITS = 10
 FILTERS = ("neighborhood", "rooms", "price", "currency", "property_type")
@@ -46,7 +47,8 @@ def batch_searches(requests: DataFrame) -> DataFrame:
 def _in_cells(listings: DataFrame, searches: DataFrame) -> DataFrame:
     """Add `asked_price`: the price if any search names it, else null, so that all other prices share a cell."""
     prices = searches.where("want_price IS NOT NULL").selectExpr("want_price AS price").distinct()
-    return lookup(listings, prices.selectExpr("price", "price AS asked_price"), ["price"], "left")
+    asked = measured(prices, "asked-prices").selectExpr("price", "price AS asked_price")
+    return lookup(listings, asked, ["price"], "left")
 
 
 def _per_filter(cells: DataFrame, searches: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 
 from casaflow.functions.numbers import rounded_mean
-from casaflow.functions.sql import literal
+from casaflow.functions.sql import array_of, literal, mapped
+from casaflow.functions.vocabulary import HISTORY_TYPES
 from casaflow.operators.comparables import (
     ARGUMENTS,
     FOR_SALE,
@@ -55,6 +56,28 @@ def with_values(requests: DataFrame, cells: DataFrame, rate: float | None) -> Da
     )
 
 
+def with_any_case_types(requests: DataFrame) -> DataFrame:
+    """Requests whose `tipo` is spelt as in the history, so that "departamento" finds what "Departamento" does."""
+    return with_columns(requests, tipo=f"coalesce({mapped('upper(tipo)', HISTORY_TYPES)}, tipo)")
+
+
+def estimate(
+    history: DataFrame,
+    rate: float | None,
+    location: str,
+    rooms: int | None = None,
+    property_type: str | None = None,
+    surface: int | None = None,
+) -> DataFrame:
+    """One home's `comparables`, `value_ars` and `value_usd`. Only its neighborhood's ads are read."""
+    request = history.sparkSession.sql(
+        "SELECT string(?) AS ubicacion, int(?) AS ambientes, string(?) AS tipo, int(?) AS superficie",
+        args=[location, rooms, property_type, surface],
+    )
+    cells = price_cells(history.where(f"neighborhood = {literal(location)}"))
+    return with_values(with_any_case_types(request), cells, rate).drop(*ARGUMENTS)
+
+
 def comparable_medians(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each request with, per currency, its `comparables` and their approximate `median_price`."""
     cells = summarise(history, prices=f"kll_sketch_agg_bigint(price, {SKETCH_SIZE})")
@@ -69,7 +92,7 @@ def comparable_medians(requests: DataFrame, history: DataFrame) -> DataFrame:
 
 def lookup_table(cells: DataFrame) -> DataFrame:
     """Estimates for every combination of given and omitted arguments, at the `LOOKUP_SURFACES`."""
-    surfaces = f"array(NULL, {', '.join(map(str, LOOKUP_SURFACES))})"
+    surfaces = array_of([None, *LOOKUP_SURFACES])
     served = f"filter({surfaces}, surface -> surface IS NULL OR abs(size - 2 * surface) <= {2 * TOLERANCE})"
     banded = aggregate(
         cells.selectExpr("*", f"explode({served}) AS superficie"),

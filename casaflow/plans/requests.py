@@ -98,7 +98,8 @@ def batch_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_comparable_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median price of each valuation's comparables, which placeholder prices can't distort."""
-    medians = valuation.comparable_medians(_valuations(spark, data_dir), read_table(spark, data_dir, "property_history"))
+    history = read_table(spark, data_dir, "property_history")
+    medians = valuation.comparable_medians(_valuations(spark, data_dir), history)
     return medians.selectExpr("request_id", "currency", "comparables", "median_price")
 
 

@@ -30,7 +30,8 @@ SELECT fetch_id, pos, crawl_date, operation,
     coalesce(numbers[list_position(codes, 'icono-cantidad_banos')], 0) AS bathrooms,
     trim(regexp_replace(regexp_extract_all(card, 'card__address">(.*?)</h2>', 1)[1], '<.*?>', '', 'g')) AS address,
     split_part(trim(regexp_replace(
-        regexp_extract_all(card, 'card__title--primary[^>]*>(.*?)</p>', 1)[-1], '<.*?>', '', 'g')), ',', 1) AS neighborhood,
+        regexp_extract_all(card, 'card__title--primary[^>]*>(.*?)</p>', 1)[-1], '<.*?>', '', 'g')
+    ), ',', 1) AS neighborhood,
     coalesce(numbers[list_position(codes, 'icono-ambiente_cochera')], 0) AS garage,
     codes,
     list_count([url, address, neighborhood, price::TEXT, expenses::TEXT, if(on_request, '', currency_word)]) = 6

@@ -6,7 +6,8 @@ WITH elements AS (
 ), picked AS (
     SELECT *,
         [entry FOR entry IN json_extract(ad, '$.priceOperationTypes[*]')
-            IF operation = if(lower(entry ->> '$.operationType.name') IN ('venta', 'sale'), 'sale', 'rent')][-1] AS offer,
+            IF operation = if(lower(entry ->> '$.operationType.name') IN ('venta', 'sale'), 'sale', 'rent')
+        ][-1] AS offer,
         coalesce(json_keys(ad, '$.mainFeatures'), []) AS codes,
         [try_cast(concat('0', regexp_replace(feature ->> 'value', '[^0-9]', '', 'g')) AS INT)
             FOR feature IN json_extract(ad, '$.mainFeatures.*')] AS numbers

@@ -1,6 +1,7 @@
 -- uses: chat_messages
 WITH matched AS (
-    SELECT *, regexp_extract(message_text, '^/(\w+)([[:space:]]+\w+=\w[\w[:space:],*+=]*)?$', ['name', 'rest']) AS typed,
+    SELECT *,
+        regexp_extract(message_text, '^/(\w+)([[:space:]]+\w+=\w[\w[:space:],*+=]*)?$', ['name', 'rest']) AS typed,
         [split(rtrim(trim(piece, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)), '='), '=')
             FOR piece IN split(typed['rest'], ',')] AS pieces,
         [piece FOR piece IN pieces IF len(piece) = 2] AS pairs

@@ -2,7 +2,9 @@
 WITH earlier AS (
     SELECT page, operation, url, min({price: price, currency: currency}) AS was FROM live_listings GROUP BY ALL
 ), later AS (
-    SELECT page, operation, url, min({price: price, currency: currency}) AS becomes FROM refresh_all_portals GROUP BY ALL
+    SELECT page, operation, url, min({price: price, currency: currency}) AS becomes
+    FROM refresh_all_portals
+    GROUP BY ALL
 )
 SELECT page, operation, url,
     CASE WHEN was IS NULL THEN 'added' WHEN becomes IS NULL THEN 'removed' ELSE 'changed' END AS change_type,

@@ -1,6 +1,7 @@
 -- uses: distinct_crawl_postings
 WITH seen AS (
-    SELECT page, operation, url, min(crawl_date) AS first_seen, max(crawl_date) AS last_seen, count(*)::INT AS crawls_seen
+    SELECT page, operation, url, min(crawl_date) AS first_seen, max(crawl_date) AS last_seen,
+        count(*)::INT AS crawls_seen
     FROM distinct_crawl_postings
     GROUP BY ALL
 ), dated AS (

@@ -4,13 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.jobs.chat import ChatDesk
 from casaflow.jobs.refresh import LiveTable
+from casaflow.operators.frames import estimated_bytes
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal
 from casaflow.schemas import HISTORY_COLUMNS
 from casaflow.sources.inputs import read_table
 from casaflow.sources.scratch import new_folder
 from casaflow.sources.stored import StoredTable
 from casaflow.streaming import chat, history, portals
-from casaflow.streaming.runtime import StreamRun, replay
+from casaflow.streaming.runtime import SHUFFLE_PARTITIONS, StreamRun, replay
+
+_BYTES_PER_PARTITION = 2 * 1024 * 1024
 
 
 class _Replay:
@@ -20,10 +23,19 @@ class _Replay:
         self.spark, self.data_dir = spark, data_dir
         self.folder = new_folder(spark, "replay")
         self.output = f"{self.folder}/output"
-        self.run = StreamRun(f"{self.folder}/checkpoint")
-
-    def stream(self, table: str) -> DataFrame:
-        return replay(read_table(self.spark, self.data_dir, table), f"{self.folder}/landing/{table}")
+        self._input_bytes = 0
+
+    def stream(self, name: str) -> DataFrame:
+        table = read_table(self.spark, self.data_dir, name)
+        self._input_bytes += estimated_bytes(table)
+        return replay(table, f"{self.folder}/landing/{name}")
+
+    @property
+    def run(self) -> StreamRun:
+        """Every state partition writes files in every batch, so small inputs get fewer than the session's."""
+        needed = 2 + self._input_bytes // _BYTES_PER_PARTITION
+        partitions = min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
+        return StreamRun(f"{self.folder}/checkpoint", partitions=partitions)
 
     def stored_output(self) -> DataFrame:
         return StoredTable(self.spark, self.output).read()

@@ -13,6 +13,7 @@ from casaflow.functions.vocabulary import CURRENCIES, PROPERTY_TYPES
 from casaflow.operators.frames import aggregate, spread
 from casaflow.portals.api_searches import with_results
 from casaflow.portals.base import Crawl, Portal
+from casaflow.sources.scratch import measured
 
 OPERATION = "rent"
 
@@ -66,7 +67,8 @@ class ApiPortal(Portal):
     def only(self, crawls: Sequence[Crawl]) -> Self:
         days = [crawl.crawl_date for crawl in crawls if crawl.page == self.page]
         searches = self.searches.where(one_of("crawl_date", days))
-        return type(self)(searches, self.items.join(searches.select("search_id"), "search_id", "left_semi"))
+        search_ids = measured(searches.select("search_id"), "search-ids")
+        return type(self)(searches, self.items.join(search_ids, "search_id", "left_semi"))
 
     def responses(self) -> DataFrame:
         """The item responses as fetch rows that have a `search_id` but no `crawl_date` yet. Works on streams."""

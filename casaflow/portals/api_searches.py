@@ -24,11 +24,12 @@ def planned_offsets(searches: DataFrame) -> DataFrame:
 
     A term whose total is unknown gets the full grid.
     """
+    in_grid = f"result_offset BETWEEN 0 AND {MAX_RESULTS}"
     terms = aggregate(
         with_results(searches),
         ["crawl_date", "term"],
         total="min_by(total, search_id) FILTER (WHERE result_offset = 0 AND total IS NOT NULL)",
-        saved=f"collect_set(result_offset) FILTER (WHERE ids IS NOT NULL AND result_offset BETWEEN 0 AND {MAX_RESULTS})",
+        saved=f"collect_set(result_offset) FILTER (WHERE ids IS NOT NULL AND {in_grid})",
     )
     return (
         terms.where("total IS NULL OR total >= 0")

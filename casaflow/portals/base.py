@@ -113,7 +113,7 @@ class PagePortal(Portal):
 
     @abstractmethod
     def _last_page(self, announcement: str) -> str:
-        """The number of the list's last page; null if the announcement is unusable."""
+        """The number of the list's last page; null or 0 if the announcement is unusable."""
 
     def crawls(self) -> DataFrame:
         return self.pages.selectExpr(f"{self.page} AS page", "operation", "crawl_date").distinct()

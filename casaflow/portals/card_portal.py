@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from casaflow.functions import markup
-from casaflow.functions.numbers import joined_digits, plain_int
+from casaflow.functions.numbers import int_or_zero
 from casaflow.functions.sql import let, literal, record
 from casaflow.functions.vocabulary import CURRENCIES, PROPERTY_TYPES
 from casaflow.portals.base import PagePortal
@@ -20,14 +20,14 @@ def type_from_url(url: str) -> str:
 
 
 def _number(inner_html: str) -> str:
-    return joined_digits(markup.raw_text(inner_html))
+    return int_or_zero(markup.digits(inner_html))
 
 
 def _offer(card: str) -> str:
     """A card's price and currency. The currency is null if the card should state one but doesn't."""
     currency_text = markup.text(markup.select_first("price_tag", ".card__currency"))
     stated = record(
-        price=joined_digits(markup.own_text("price_tag")),
+        price=_number(markup.without_children("price_tag")),
         currency=let("word", currency_text, f"if(word IS NULL, NULL, {CURRENCIES.normalised('word')})"),
     )
     on_request = record(price="0", currency=literal(CURRENCIES.default))
@@ -86,5 +86,4 @@ class CardPortal(PagePortal):
         return f"try_element_at({markup.select_children(markup.visible('html'), '.pagination__page', 'a')}, -2)"
 
     def _last_page(self, announcement: str) -> str:
-        digits = f"regexp_replace({markup.raw_text(announcement)}, '[^0-9]+', '')"
-        return let("digits", digits, f"if({plain_int('digits')} > {MAX_PAGES}, {MAX_PAGES}, {plain_int('digits')})")
+        return f"least(coalesce({_number(announcement)}, 0), {MAX_PAGES})"

@@ -1,12 +1,13 @@
 """The portal that embeds its postings in each page as JSON."""
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
 from casaflow.functions import markup
 from casaflow.functions.json_text import parse_json
-from casaflow.functions.numbers import joined_digits
+from casaflow.functions.numbers import int_or_zero, joined_digits
 from casaflow.functions.sql import let, literal, record
 from casaflow.functions.vocabulary import CURRENCIES, OPERATIONS, PROPERTY_TYPES
 from casaflow.operators.frames import aggregate, computed_once
@@ -33,10 +34,9 @@ ELEMENTS = """array<struct<
 
 
 def _array_text(html: str) -> str:
-    start, end = literal(ARRAY_START), literal(ARRAY_END)
-    between = f"substring_index(substr(script, instr(script, {start}) + {len(ARRAY_START)}), {end}, 1)"
-    marked = f"contains(script, {start}) AND contains(script, {end})"
-    return let("script", markup.script_text(html, SCRIPT_ID), f"if({marked}, {between}, NULL)")
+    script = markup.script_text(html, SCRIPT_ID)
+    after_start = f"get(split({script}, {literal(re.escape(ARRAY_START))}, 2), 1)"
+    return f"try_element_at(split({after_start}, {literal(re.escape(ARRAY_END))}, 2), -2)"
 
 
 def _amount(number: str) -> str:
@@ -118,4 +118,4 @@ class JsonPortal(PagePortal):
         return markup.select_first(markup.visible("html"), "h1")
 
     def _last_page(self, announcement: str) -> str:
-        return f"int({joined_digits(markup.raw_text(announcement))} div {POSTINGS_PER_PAGE}) + 1"
+        return f"int({int_or_zero(markup.digits(announcement))} div {POSTINGS_PER_PAGE}) + 1"

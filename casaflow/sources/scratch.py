@@ -7,6 +7,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow.operators.frames import estimated_bytes
+
+# Spark's default limit for broadcasting a table by itself.
+_SMALL_BYTES = 10 * 1024 * 1024
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -36,3 +41,11 @@ def materialised(rows: DataFrame, label: str) -> DataFrame:
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def measured(rows: DataFrame, label: str) -> DataFrame:
+    """Rows that are probably few, `materialised` unless Spark can already tell that they are.
+
+    Otherwise Spark shuffles the large side of a join before it finds out that it could have broadcast these.
+    """
+    return rows if estimated_bytes(rows) <= _SMALL_BYTES else materialised(rows, label)

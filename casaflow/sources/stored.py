@@ -20,7 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.operators.frames import first_per_key
+from casaflow.operators.frames import first_per_key, lookup
 from casaflow.schemas import column_types
 from casaflow.sources import storage
 
@@ -98,7 +98,7 @@ class StoredTable:
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet, so that repeating the call adds nothing."""
         if self.exists() and set(keys) <= set((stored := self.read()).columns):
-            rows = rows.join(stored, list(keys), "left_anti").selectExpr(*rows.columns)
+            rows = lookup(rows, stored.selectExpr(*keys).distinct(), keys, "left_anti")
         self.append(rows)
 
     def upsert(self, rows: DataFrame, keys: Sequence[str]) -> None:
@@ -121,6 +121,11 @@ class StoredTable:
         named = {tuple(map(str, partition)) for partition in partitions}
         self._commit(rows, lambda partition, written: partition not in named | written, batch, notes)
 
+    def compact(self) -> None:
+        """Rewrite the table into well-sized files, after many small appends."""
+        table = StoredTable(self.spark, self.path, self._version().partition_by)
+        table.replace(self.read().hint("rebalance", *table.partition_by))
+
     def superseded_folders(self) -> list[str]:
         """The writes that the table no longer uses, for a retention job that runs while no writer does."""
         used = {folder.partition("/")[0] for folder in self._version().folders}
@@ -168,10 +173,8 @@ class StoredTable:
         return folders
 
     def _version(self) -> _Version:
-        names = [name for name in storage.list_names(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        if not names:
-            return _Version()
-        return _Version(**json.loads(storage.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        newest = storage.last_match(self.spark, f"{self.path}/_versions/*.json")
+        return _Version(**json.loads(storage.read_text(self.spark, newest))) if newest else _Version()
 
     def _publish(self, version: _Version) -> None:
         path = f"{self.path}/_versions/{version.number:012d}.json"

@@ -10,17 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from casaflow.sources.csv_exports import file_url
 from casaflow.sources.stored import Batch, StoredTable
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class StreamRun:
-    """Where a query keeps its progress, and its pace: a batch `every` interval, or until it has caught up."""
+    """Where a query keeps its progress, and its pace: a batch `every` interval, or until it has caught up.
+
+    A query's state keeps the number of `partitions` of its first start, by default the session's shuffle partitions.
+    """
 
     checkpoint: str
     every: str | None = None
+    partitions: int | None = None
 
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder. Spark's file sink publishes each batch exactly once."""
-        return self._start(rows.writeStream.format("parquet").option("path", path))
+        return self._start(rows.sparkSession, rows.writeStream.format("parquet").option("path", path))
 
     def upsert_into(self, aggregation: DataFrame, path: str, keys: Sequence[str]) -> StreamingQuery:
         """Keep a stored table equal to a streaming aggregation, by upserting the groups that each batch changes."""
@@ -37,11 +43,17 @@ class StreamRun:
             query_id = batch_rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handle(batch_rows, Batch(query_id or self.checkpoint, number))
 
-        return self._start(rows.writeStream.outputMode(output_mode).foreachBatch(with_identity))
+        return self._start(rows.sparkSession, rows.writeStream.outputMode(output_mode).foreachBatch(with_identity))
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+        usual = spark.conf.get(SHUFFLE_PARTITIONS)
+        # A query copies the session's settings when it starts.
+        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
+        try:
+            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+        finally:
+            spark.conf.set(SHUFFLE_PARTITIONS, usual)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:
