@@ -7,7 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.jobs import database_load
+from casaflow.functions.vocabulary import OPERATIONS
+from casaflow.jobs.database import load_pending
 from casaflow.operators import search, valuation
 from casaflow.plans.catalog import QUERIES
 from casaflow.session import build_session
@@ -45,9 +46,10 @@ def _parser() -> argparse.ArgumentParser:
         load.add_argument("--multiline", action="store_true", help="keep records with quoted line breaks")
 
     refresh = command("refresh", "replace sources of the live table by their latest crawl")
-    refresh.add_argument("--portal", nargs="+", choices=PORTALS, default=list(PORTALS))
-    refresh.add_argument("--operation", nargs="+", choices=["rent", "sale"], help="rent weekly, sale every 30 days")
     refresh.add_argument("--keep-last-good", action="store_true", help="pass over crawls without postings")
+    for by_source in (refresh, command("publish-live", "copy sources of the live table to the CASAFLOW_DB_* database")):
+        by_source.add_argument("--portal", nargs="+", choices=PORTALS, default=list(PORTALS))
+        by_source.add_argument("--operation", nargs="+", choices=OPERATIONS.spellings)
 
     command("archive", "store new crawls, their price versions and their history rows")
     command("answer", "answer the chat updates that weren't handled yet")
@@ -59,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help='time between batches, like "1 minute"; without it, catch up and stop')
 
     find = command("search", "show the first live listings that match")
-    find.add_argument("operation", choices=["rent", "sale"])
+    find.add_argument("operation", choices=OPERATIONS.spellings)
     for column in search.FILTERS:
         find.add_argument(f"--{column.replace('_', '-')}", type=int if column in ("rooms", "price") else str)
 
@@ -88,9 +90,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "ingest":
             warehouse.ingest(_exports(spark, options))
         case "ingest-database":
-            database_load.load_pending(spark, Database.from_settings(os.environ), _exports(spark, options))
+            load_pending(spark, Database.from_settings(os.environ), _exports(spark, options))
         case "refresh":
             warehouse.refresh(options.portal, options.operation, options.keep_last_good)
+        case "publish-live":
+            warehouse.publish_live(Database.from_settings(os.environ), options.portal, options.operation)
         case "archive":
             warehouse.archive()
         case "answer":

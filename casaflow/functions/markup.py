@@ -75,6 +75,18 @@ def visible(html: str) -> str:
     return f"regexp_replace({html}, {literal(_HIDDEN)}, '')"
 
 
+def is_well_formed(html: str) -> str:
+    """Whether every element that needs an end tag has one, in the right order."""
+    tags = _matches(visible(html), f"{_VOID_TAG}|<(/?{_NAME}){_TAG_REST}", 1)
+    # The open elements are kept as a path like "/html/body/div"; a wrong end tag makes it null for good.
+    step = """CASE
+        WHEN tag = '' THEN path
+        WHEN NOT startswith(tag, '/') THEN concat(path, '/', tag)
+        WHEN endswith(path, tag) THEN left(path, length(path) - length(tag))
+    END"""
+    return f"(aggregate({tags}, '', (path, tag) -> {step}) <=> '')"
+
+
 def script_text(html: str, element_id: str) -> str:
     """The raw text of the element with this id; null if there is none."""
     return f"get({_matches(html, _marked_element(_NAME, 'id', element_id, f'({_UP_TO_END_TAG})'), 2)}, 0)"

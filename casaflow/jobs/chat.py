@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from casaflow import schemas
 from casaflow.operators import answers, commands, rates, valuation
+from casaflow.scratch import materialised
 from casaflow.sources.inputs import read_location, table_path
-from casaflow.sources.scratch import materialised
 from casaflow.sources.stored import StoredTable
 
 

@@ -4,11 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import cached
 from casaflow.operators import crawls, lifecycle, live
-from casaflow.operators.frames import cached
 from casaflow.portals import Crawl
 from casaflow.schemas import AD, CRAWL
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 from casaflow.sources.stored import StoredTable
 
 _POSTING_KEY = (*CRAWL, "url")

@@ -6,10 +6,11 @@ from typing import Self
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
 
-from casaflow.functions.numbers import strict_date
+from casaflow.frames import with_columns
+from casaflow.functions.numbers import is_known, strict_date
 from casaflow.learning.common import ErrorReport, clamped, fit_linear, is_held_out, with_features
-from casaflow.operators.frames import with_columns
 
+_PLAUSIBLE = "surface_total BETWEEN 10 AND 2000"
 _LABELLED = "surface_covered BETWEEN 10 AND surface_total"
 _USUAL_SHARE = 0.9
 
@@ -26,8 +27,7 @@ _FEATURES = (*_TYPES, *_SHAPE, *(f"if({is_type}, double({shape}), 0)" for is_typ
 
 def examples(listings: DataFrame) -> DataFrame:
     """The raw ads with a plausible total surface, each marked as `held_out` or not."""
-    plausible = listings.where("surface_total BETWEEN 10 AND 2000")
-    return with_columns(plausible, held_out=is_held_out(strict_date("created_on")))
+    return with_columns(listings.where(_PLAUSIBLE), held_out=is_held_out(strict_date("created_on")))
 
 
 @dataclass(frozen=True)
@@ -54,6 +54,12 @@ class CoveredSurfaceModel:
         scored = self.regression.transform(with_features(ads, _FEATURES))
         return scored.selectExpr(*ads.columns, f"surface_total * {clamped('prediction', 0.1, 1)} AS predicted_covered")
 
+    def fill(self, ads: DataFrame) -> DataFrame:
+        """Raw ads with a missing covered surface predicted from a plausible total, marked as `is_predicted`."""
+        lacks_it = f"NOT {is_known('surface_covered')} AND ({_PLAUSIBLE}) IS TRUE"
+        filled = f"if({lacks_it}, predicted_covered, surface_covered)"
+        return with_columns(self.predict(ads), is_predicted=lacks_it, surface_covered=filled).drop("predicted_covered")
+
     def evaluate(self, ads: DataFrame) -> ErrorReport:
         """The held-out error beside that of taking the whole surface for covered."""
         errors = self.predict(ads.where(f"{_LABELLED} AND held_out")).selectExpr(

@@ -6,11 +6,11 @@ from typing import Self
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, lookup, with_columns
 from casaflow.learning.common import ErrorReport, clamped, with_features, with_prior
-from casaflow.operators.frames import aggregate, lookup, with_columns
 from casaflow.operators.lifecycle import BY_AD, good_crawls, next_good_crawl
 from casaflow.schemas import AD, CRAWL, SOURCE
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 
 _LOG_PER_M2 = "if(price > 0 AND total_surf BETWEEN 10 AND 2000, ln(price / total_surf), NULL)"
 _MARKET = (*CRAWL, "neighborhood", "currency")

@@ -7,11 +7,11 @@ from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, with_columns
 from casaflow.functions.numbers import strict_date
 from casaflow.functions.sql import array_of
 from casaflow.functions.vocabulary import HISTORY_TYPES
 from casaflow.learning.common import ErrorReport, is_held_out
-from casaflow.operators.frames import aggregate, with_columns
 
 # Words are hashed into this many counts, so the model's size doesn't depend on the vocabulary.
 HASHED_WORDS = 2**14

@@ -7,12 +7,12 @@ from typing import Self
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow.frames import aggregate, lookup, with_columns
 from casaflow.functions.sql import literal
 from casaflow.functions.text import folded
 from casaflow.learning.common import HOLD_OUT_FROM, ErrorReport, clamped, fit_linear, is_held_out, with_features
-from casaflow.operators.frames import aggregate, lookup, with_columns
 from casaflow.operators.market import DOLLAR_SALES
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 
 LOWEST_PRICE, HIGHEST_PRICE = 10_000, 5_000_000
 

@@ -1 +1,5 @@
-"""DataFrame-to-DataFrame operators. They read and write no stored table; `casaflow.jobs` does that."""
+"""DataFrame-to-DataFrame operators.
+
+They touch no stored table; `casaflow.jobs` does that. Those that iterate, or need an intermediate result more
+than once, keep it in the shared scratch folder.
+"""

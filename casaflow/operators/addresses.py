@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import computed_once
 from casaflow.functions.sql import first_label, literal, mapped
 from casaflow.functions.text import folded, match_key
-from casaflow.operators.frames import computed_once
 
 # The kinds of street, and the ways in which ads abbreviate them.
 STREET_TYPES = {

@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, lookup, top_per_key, union_all, with_columns
 from casaflow.functions import replies
 from casaflow.functions.numbers import plain_int
 from casaflow.functions.sql import first_label
 from casaflow.functions.vocabulary import requested_operation
 from casaflow.operators import search, valuation
-from casaflow.operators.frames import aggregate, lookup, top_per_key, union_all, with_columns
 
 REPLY_COLUMNS = ("event_id", "chat_id", "action", "reply")
 

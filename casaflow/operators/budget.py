@@ -7,7 +7,7 @@ requests are joined to the ranges rather than to everything they could afford.
 
 from pyspark.sql import DataFrame
 
-from casaflow.operators.frames import aggregate, lookup, top_per_key, with_columns, with_wildcards
+from casaflow.frames import aggregate, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.operators.rates import in_pesos
 from casaflow.operators.search import HITS
 

@@ -12,10 +12,10 @@ import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, union_all
 from casaflow.functions.numbers import is_finite
-from casaflow.operators.frames import aggregate, union_all
 from casaflow.operators.market import DOLLAR_SALES
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 
 # Executors get `_clip_histogram` with the task and needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import computed_once, spread
 from casaflow.functions.json_text import parse_json
 from casaflow.functions.sql import literal, mapped
-from casaflow.operators.frames import computed_once, spread
 
 UPDATE = "struct<update_id: bigint, message: struct<chat: struct<id: string>, text: string>>"
 

@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from casaflow.operators.frames import aggregate, lookup, with_columns, with_wildcards
+from casaflow.frames import aggregate, lookup, with_columns, with_wildcards
 
 TOLERANCE = 10
 FOR_SALE = "operation_type = 'Venta'"

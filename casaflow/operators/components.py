@@ -6,8 +6,8 @@ Nodes only ever need their least neighbour, which is an ordinary aggregate, so n
 
 from pyspark.sql import DataFrame
 
-from casaflow.operators.frames import aggregate, lookup
-from casaflow.sources.scratch import materialised
+from casaflow.frames import aggregate, lookup
+from casaflow.scratch import materialised
 
 _BOTH_ENDS = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
 

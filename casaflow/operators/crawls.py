@@ -4,9 +4,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, first_per_key, union_all
 from casaflow.functions.sql import one_of
-from casaflow.operators.frames import aggregate, first_per_key, union_all
 from casaflow.portals.base import FETCH_COLUMNS, RESULT_LIST, Crawl, PagePortal, Portal
+from casaflow.portals.card_portal import CardPortal
+from casaflow.portals.repair import repaired
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
 
 FETCH_ORDER = ("fetch_id", "pos")
@@ -62,6 +64,12 @@ def sound_postings(fetches: DataFrame) -> DataFrame:
     return _each_posting(fetches.where(_IN_A_CRAWL)).where("is_sound")
 
 
+def cards_of_broken_pages(pages: DataFrame) -> DataFrame:
+    """The sound postings of card pages whose markup may be cut or ill-nested, read as a browser would."""
+    cards = sound_postings(CardPortal(repaired(pages)).fetches())
+    return cards.selectExpr(*FETCH_ORDER, "crawl_date", "operation", *POSTING_COLUMNS)
+
+
 def faulty_postings(fetches: DataFrame) -> DataFrame:
     """The postings that made their fetch fail, with whatever could be read of them."""
     return _each_posting(fetches.where("reason = 'bad_posting'")).where("NOT is_sound").drop("is_sound")

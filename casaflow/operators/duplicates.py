@@ -6,10 +6,11 @@ can lie within the surface tolerance of each other, so like flats in one buildin
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, computed_once, lookup, with_columns
 from casaflow.functions.text import match_key
 from casaflow.operators.components import connected_components
-from casaflow.operators.frames import aggregate, computed_once, lookup, with_columns
-from casaflow.sources.scratch import materialised
+from casaflow.operators.rates import dollar_price
+from casaflow.scratch import materialised
 
 SURFACE_TOLERANCE = 2
 
@@ -79,3 +80,17 @@ def duplicate_clusters(listings: DataFrame) -> DataFrame:
     ads = lookup(listings.select("operation", "url").distinct(), roots, ["operation", "url"], "left")
     labelled = with_columns(ads, cluster_url="coalesce(cluster_url, url)")
     return lookup(labelled, sizes, ["operation", "cluster_url"], "left").fillna({"cluster_size": 1})
+
+
+def price_spreads(listings: DataFrame, rate: float | None) -> DataFrame:
+    """Per home that is priced under several urls: its cheapest ad, and how much more the dearest asks in dollars."""
+    priced = with_columns(listings, usd=dollar_price(rate)).where("usd IS NOT NULL")
+    homes = aggregate(
+        lookup(priced, duplicate_clusters(listings).where("cluster_size > 1"), ["operation", "url"]),
+        ["operation", "cluster_url"],
+        priced_ads="count(DISTINCT url)",
+        cheapest_url="min((usd, url)).url",
+        lowest_usd="min(usd)",
+        highest_usd="max(usd)",
+    )
+    return homes.where("priced_ads > 1").selectExpr("*", "highest_usd / lowest_usd AS price_ratio")

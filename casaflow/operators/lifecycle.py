@@ -5,12 +5,12 @@ All inputs hold each ad at most once per crawl, so a window over one ad has at m
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, first_per_key, lookup, with_columns
 from casaflow.functions.features import bedrooms_for
 from casaflow.functions.sql import mapped
 from casaflow.functions.vocabulary import HISTORY_TYPES
-from casaflow.operators.frames import aggregate, first_per_key, lookup, with_columns
 from casaflow.schemas import AD, CRAWL, SOURCE
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 
 DROP_PERCENT = 5
 

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casaflow.frames import aggregate, with_columns
 from casaflow.operators.comparables import FOR_SALE
-from casaflow.operators.frames import aggregate, with_columns
 from casaflow.operators.medians import exact_medians
 from casaflow.operators.rates import dollar_price
 from casaflow.operators.valuation import MEAN_PRICE

@@ -8,8 +8,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from casaflow.operators.frames import aggregate, lookup, with_columns
-from casaflow.sources.scratch import materialised
+from casaflow.frames import aggregate, lookup, with_columns
+from casaflow.scratch import materialised
 
 # Buckets are about 0.05 percent of their values wide, and 0.0005 wide close to zero.
 _BUCKET = "floor(2048 * signum(value) * log1p(abs(value)))"

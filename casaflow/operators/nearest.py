@@ -6,10 +6,10 @@ In either direction a request reads the next few ads, and the closest of both se
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import lookup, top_per_key, with_wildcards
 from casaflow.functions.numbers import is_finite
 from casaflow.functions.sql import record
 from casaflow.operators.comparables import ARGUMENTS, FOR_SALE, SIZE
-from casaflow.operators.frames import lookup, top_per_key, with_wildcards
 
 NEIGHBOURS = 5
 

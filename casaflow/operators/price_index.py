@@ -7,10 +7,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate
 from casaflow.functions.numbers import strict_date
 from casaflow.functions.sql import literal
 from casaflow.operators.cleaning import CITY
-from casaflow.operators.frames import aggregate
 from casaflow.operators.market import DOLLAR_SALES
 
 _INDEX = pa.schema([("month_start", pa.date32()), ("pairs", pa.int64()), ("index_value", pa.float64())])

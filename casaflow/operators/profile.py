@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate
 from casaflow.functions.sql import array_of, literal, record
-from casaflow.operators.frames import aggregate
 
 _DIGEST_LENGTH = 64
 

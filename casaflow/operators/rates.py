@@ -5,9 +5,9 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from casaflow.frames import aggregate, computed_once
 from casaflow.functions.json_text import parse_json
 from casaflow.functions.sql import literal
-from casaflow.operators.frames import aggregate, computed_once
 
 QUOTE = "struct<blue: struct<value_sell: double>>"
 

@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from casaflow.functions.sql import first_label, literal
+from casaflow.frames import aggregate, first_per_key, lookup, top_per_key, with_columns, with_wildcards
+from casaflow.functions.sql import array_of, first_label, literal, row
 from casaflow.functions.vocabulary import requested_operation
-from casaflow.operators.frames import aggregate, first_per_key, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.schemas import AD
-from casaflow.sources.scratch import measured
+from casaflow.scratch import measured
 
 HITS = 10
 FILTERS = ("neighborhood", "rooms", "price", "currency", "property_type")
@@ -103,6 +103,28 @@ def with_outcomes(searches: DataFrame, listings: DataFrame) -> DataFrame:
     return with_columns(counted, outcome=outcome).drop("is_known")
 
 
+def relaxation_hints(searches: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each search that finds nothing, with the one `dropped_filter` that would give it the most `matches`.
+
+    Searches that no single dropped filter helps are left out. Ties go to the first filter by name.
+    """
+    variants = (
+        searches.select(*WANTED)
+        .distinct()
+        .selectExpr("*", f"explode({array_of([None, *FILTERS])}) AS dropped_filter")
+        .selectExpr(
+            f"{row(WANTED)} AS asked",
+            "dropped_filter",
+            "want_operation",
+            *(f"if(dropped_filter = '{column}', NULL, want_{column}) AS want_{column}" for column in FILTERS),
+        )
+    )
+    found = with_match_counts(variants, listings).where("matches > 0")
+    best = first_per_key(found, ["asked"], ["dropped_filter IS NOT NULL", "-matches", "dropped_filter"])
+    hints = best.where("dropped_filter IS NOT NULL").selectExpr("asked.*", "dropped_filter", "matches")
+    return lookup(searches, hints, WANTED)
+
+
 def demand_vs_supply(searches: DataFrame, listings: DataFrame) -> DataFrame:
     """Per operation and neighborhood: the searches, those that find nothing, and the different ads on offer."""
     located = searches.where("want_operation IS NOT NULL AND want_neighborhood != ''")

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, lookup, with_columns
 from casaflow.functions.sql import record
 from casaflow.functions.text import folded
-from casaflow.operators.frames import aggregate, lookup, with_columns
 
 MAX_EDITS = 2
 
@@ -45,3 +45,10 @@ def suggest_locations(requests: DataFrame, listings: DataFrame) -> DataFrame:
     return lookup(unknown, best, ["typed"], "left").selectExpr(
         "ubicacion", "requests", "best.neighborhood AS suggestion", "best.distance"
     )
+
+
+def with_corrected_locations(requests: DataFrame, listings: DataFrame) -> DataFrame:
+    """The requests with each unknown `ubicacion` replaced by its suggestion, where there is one."""
+    corrections = suggest_locations(requests, listings).select("ubicacion", "suggestion")
+    suggested = lookup(requests, corrections, ["ubicacion"], "left")
+    return with_columns(suggested, ubicacion="coalesce(suggestion, ubicacion)").drop("suggestion")

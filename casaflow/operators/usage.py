@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from casaflow.operators.frames import aggregate, with_columns
+from casaflow.frames import aggregate, with_columns
 
 SESSION_GAP_MINUTES = 30
 ACTIVITY_DAYS = (1, 7, 30)

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, lookup, with_columns, with_wildcards
 from casaflow.functions.numbers import rounded_mean
 from casaflow.functions.sql import array_of, literal, mapped
 from casaflow.functions.vocabulary import HISTORY_TYPES
@@ -14,7 +15,6 @@ from casaflow.operators.comparables import (
     summarise,
     within_band,
 )
-from casaflow.operators.frames import aggregate, lookup, with_columns, with_wildcards
 from casaflow.operators.medians import exact_medians
 from casaflow.operators.rates import in_pesos
 

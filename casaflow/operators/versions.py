@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import first_per_key, with_columns
 from casaflow.functions.numbers import strict_date
-from casaflow.operators.frames import first_per_key, with_columns
 from casaflow.schemas import RAW_COLUMNS
 
 # Latest date, lowest price, least currency, with nulls last. The digest makes the choice among the

@@ -43,7 +43,7 @@ def _definitions(name: str) -> dict[str, str]:
     return found | {name: statement}
 
 
-def reference_sql(name: str) -> str:
+def brute_force_sql(name: str) -> str:
     """One DuckDB statement over the input tables that returns the rows of the named query, by brute force."""
     steps = ",\n".join(f"{step} AS (\n{statement})" for step, statement in _definitions(name).items())
     return f"WITH {steps}\nSELECT * FROM {name}"

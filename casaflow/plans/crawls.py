@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from casaflow.jobs import postings as posting_jobs
 from casaflow.jobs.refresh import set_aside_failures
 from casaflow.operators import crawls, lifecycle
-from casaflow.portals import CardPortal, Portal, api_searches, repair
+from casaflow.portals import ApiPortal, CardPortal, JsonPortal, Portal, api_searches
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
-from casaflow.sources.inputs import all_portals, api_portal, card_portal, json_portal, read_table
-from casaflow.sources.scratch import new_folder
+from casaflow.scratch import new_folder
+from casaflow.sources.inputs import all_portals, read_portal, read_table
 
 _PLACE = ("fetch_id", "pos", "crawl_date", "operation")
 
@@ -27,23 +27,22 @@ def _distinct_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_json_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of every good page with embedded JSON."""
-    return _extracted(json_portal(spark, data_dir))
+    return _extracted(read_portal(spark, data_dir, JsonPortal))
 
 
 def extract_card_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of every good page of HTML cards."""
-    return _extracted(card_portal(spark, data_dir))
+    return _extracted(read_portal(spark, data_dir, CardPortal))
 
 
 def extract_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The postings of every good item response, tied to the crawl of its search."""
-    return _extracted(api_portal(spark, data_dir), "item_id")
+    return _extracted(read_portal(spark, data_dir, ApiPortal), "item_id")
 
 
 def extract_cards_from_broken_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every card that can be read once its page is mended as a browser would. A faulty card costs no other."""
-    mended = CardPortal(repair.repaired(read_table(spark, data_dir, "card_pages")))
-    return crawls.sound_postings(mended.fetches()).selectExpr(*_PLACE, *POSTING_COLUMNS)
+    return crawls.cards_of_broken_pages(read_table(spark, data_dir, "card_pages"))
 
 
 def distinct_crawl_postings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +75,7 @@ def insert_postings_with_quarantine(spark: SparkSession, data_dir: str) -> DataF
 
 def portal_value_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw operation, currency and type names of the JSON portal, and which silently fall to a default."""
-    return json_portal(spark, data_dir).value_audit()
+    return read_portal(spark, data_dir, JsonPortal).value_audit()
 
 
 def feature_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +85,12 @@ def feature_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def plan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every result page of the JSON portal, from the count in each list's heading."""
-    return json_portal(spark, data_dir).planned_pages()
+    return read_portal(spark, data_dir, JsonPortal).planned_pages()
 
 
 def plan_card_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every result page of the card portal, from each list's pagination links."""
-    return card_portal(spark, data_dir).planned_pages()
+    return read_portal(spark, data_dir, CardPortal).planned_pages()
 
 
 def plan_api_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,12 +105,12 @@ def plan_api_id_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_missing_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The result pages that are planned but have no good fetch yet, to resume stopped crawls."""
-    return crawls.missing_pages([json_portal(spark, data_dir), card_portal(spark, data_dir)])
+    return crawls.missing_pages([read_portal(spark, data_dir, JsonPortal), read_portal(spark, data_dir, CardPortal)])
 
 
 def api_unfetched_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that a search listed but that never arrived as postings."""
-    return api_portal(spark, data_dir).unfetched_ids()
+    return read_portal(spark, data_dir, ApiPortal).unfetched_ids()
 
 
 def crawl_run_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.operators import clipping, market, price_index, rates, valuation
+from casaflow.scratch import new_folder
 from casaflow.sources.inputs import read_table
-from casaflow.sources.scratch import new_folder
 from casaflow.sources.stored import StoredTable
 
 

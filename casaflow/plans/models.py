@@ -2,14 +2,16 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow.frames import aggregate
+from casaflow.functions.features import LABELLED
 from casaflow.learning import covered_surface, delisting, property_type, sale_price, segments
 from casaflow.learning.common import train_and_save
+from casaflow.operators import cleaning
 from casaflow.operators.crawls import distinct_postings, read_fetches
-from casaflow.operators.frames import aggregate
 from casaflow.portals.api_portal import item_titles
 from casaflow.schemas import AD
+from casaflow.scratch import materialised, new_folder
 from casaflow.sources.inputs import all_portals, read_table
-from casaflow.sources.scratch import materialised, new_folder
 
 
 def learn_sale_price(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,6 +27,16 @@ def learn_covered_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return model.predict(ads).select("listing_id", "surface_total", "surface_covered", "held_out", "predicted_covered")
 
 
+def rescue_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ads that cleaning drops but that labelled values and a predicted covered surface make complete."""
+    listings = read_table(spark, data_dir, "raw_listings")
+    model_dir = new_folder(spark, "covered-surface-model")
+    model = train_and_save(covered_surface.CoveredSurfaceModel, covered_surface.examples(listings), model_dir)
+    filled = cleaning.fill_features(cleaning.rejects(listings), LABELLED).drop(*cleaning.ORIGIN_COLUMNS.values())
+    mended = materialised(model.fill(filled), "mended-rejects")
+    return cleaning.clean(mended, keep=["listing_id", "reason", "is_predicted"])
+
+
 def learn_property_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every title of a typed export row or an API item, with its predicted property type."""
     ads = property_type.examples(read_table(spark, data_dir, "raw_listings"))

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from casaflow.jobs.chat import ChatDesk
 from casaflow.operators import budget, commands, comparables, crawls, nearest, search, suggestions, usage, valuation
 from casaflow.operators.rates import latest_rate
+from casaflow.scratch import materialised, new_folder
 from casaflow.sources.inputs import all_portals, read_table, table_path
-from casaflow.sources.scratch import new_folder
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,6 +56,12 @@ def batch_search_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.selectExpr("request_id", "matches", "outcome")
 
 
+def empty_search_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every search that finds nothing, the one filter whose removal would find the most."""
+    hints = search.relaxation_hints(_searches(spark, data_dir), read_table(spark, data_dir, "live_listings"))
+    return hints.selectExpr("request_id", "dropped_filter", "matches")
+
+
 def budget_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten largest homes, in either currency, that each search's price can afford."""
     rate = latest_rate(read_table(spark, data_dir, "fx_quotes"))
@@ -96,6 +102,16 @@ def batch_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
     return valued.selectExpr("request_id", "comparables", "value_ars", "value_usd")
 
 
+def forgiving_valuation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every requested home's value after its place's spelling and its type's case are corrected."""
+    history = read_table(spark, data_dir, "property_history")
+    located = suggestions.with_corrected_locations(_valuations(spark, data_dir), history.where(comparables.FOR_SALE))
+    corrected = materialised(valuation.with_any_case_types(located), "corrected-requests")
+    rate = latest_rate(read_table(spark, data_dir, "fx_quotes"))
+    valued = valuation.with_values(corrected, valuation.price_cells(history), rate)
+    return valued.selectExpr("request_id", "ubicacion", "tipo", "comparables", "value_ars", "value_usd")
+
+
 def approx_comparable_median(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median price of each valuation's comparables, which placeholder prices can't distort."""
     history = read_table(spark, data_dir, "property_history")

@@ -2,17 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow.frames import estimated_bytes
 from casaflow.jobs.chat import ChatDesk
 from casaflow.jobs.refresh import LiveTable
-from casaflow.operators.frames import estimated_bytes
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal
 from casaflow.schemas import HISTORY_COLUMNS
+from casaflow.scratch import new_folder
 from casaflow.sources.inputs import read_table
-from casaflow.sources.scratch import new_folder
 from casaflow.sources.stored import StoredTable
 from casaflow.streaming import chat, history, portals
-from casaflow.streaming.runtime import SHUFFLE_PARTITIONS, StreamRun, replay
+from casaflow.streaming.runtime import StreamRun, replay
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 2 * 1024 * 1024
 
 
@@ -34,8 +35,8 @@ class _Replay:
     def run(self) -> StreamRun:
         """Every state partition writes files in every batch, so small inputs get fewer than the session's."""
         needed = 2 + self._input_bytes // _BYTES_PER_PARTITION
-        partitions = min(needed, int(self.spark.conf.get(SHUFFLE_PARTITIONS)))
-        return StreamRun(f"{self.folder}/checkpoint", partitions=partitions)
+        partitions = min(needed, int(self.spark.conf.get(_PARTITIONS)))
+        return StreamRun(f"{self.folder}/checkpoint", settings={_PARTITIONS: str(partitions)})
 
     def stored_output(self) -> DataFrame:
         return StoredTable(self.spark, self.output).read()
@@ -98,8 +99,8 @@ def stream_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The API portal's postings with their crawl and term, joined as searches and items stream in."""
     job = _Replay(spark, data_dir)
     arriving = ApiPortal(job.stream("api_searches"), job.stream("api_items"))
-    portals.api_postings(arriving, job.output, job.run).awaitTermination()
-    return spark.read.schema(portals.API_POSTINGS).parquet(job.output)
+    portals.api_postings(arriving, job.output, job.folder, job.run).awaitTermination()
+    return job.stored_output()
 
 
 def stream_price_drops(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,14 +6,14 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, spread
 from casaflow.functions.json_text import parse_json
 from casaflow.functions.numbers import joined_digits
 from casaflow.functions.sql import literal, one_of, record
 from casaflow.functions.vocabulary import CURRENCIES, PROPERTY_TYPES
-from casaflow.operators.frames import aggregate, spread
 from casaflow.portals.api_searches import with_results
 from casaflow.portals.base import Crawl, Portal
-from casaflow.sources.scratch import measured
+from casaflow.scratch import measured
 
 OPERATION = "rent"
 
@@ -49,7 +49,7 @@ class ApiPortal(Portal):
     items: DataFrame
 
     page = 2
-    source_table = "api_items"
+    input_tables = ("api_searches", "api_items")
     # The portal's attribute ids.
     feature_codes = {
         "expenses": "MAINTENANCE_FEE",

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, computed_once
 from casaflow.functions.json_text import parse_json
-from casaflow.operators.frames import aggregate, computed_once
 
 # The API's limits: results per search call, results per term, and ids per item call.
 RESULTS_PER_CALL = 50

@@ -13,8 +13,8 @@ from typing import ClassVar, NamedTuple, Self
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import computed_once, first_per_key, spread
 from casaflow.functions.sql import first_label, literal, record
-from casaflow.operators.frames import computed_once, first_per_key, spread
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
 
 FETCH_COLUMNS = ("source_table", *CRAWL, "fetch_id", "reason", "raw_text", "postings")
@@ -44,7 +44,8 @@ class Portal(ABC):
     """The saved fetches of one portal."""
 
     page: ClassVar[int]
-    source_table: ClassVar[str]
+    # The tables that the portal is built from; the last one holds the postings.
+    input_tables: ClassVar[Sequence[str]]
     feature_codes: ClassVar[Mapping[str, str]]
 
     @abstractmethod
@@ -92,7 +93,7 @@ class Portal(ABC):
         )
         return computed_once(texts, postings=f"transform({drafts}, draft -> {posting})").selectExpr(
             "* EXCEPT (raw_text)",
-            f"{literal(self.source_table)} AS source_table",
+            f"{literal(self.input_tables[-1])} AS source_table",
             f"{self.page} AS page",
             f"{reason} AS reason",
             f"if({reason} IS NULL, NULL, raw_text) AS raw_text",

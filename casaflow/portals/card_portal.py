@@ -52,7 +52,7 @@ class CardPortal(PagePortal):
     site: str = "https://portal-b.example"
 
     page = 1
-    source_table = "card_pages"
+    input_tables = ("card_pages",)
     # The classes of the portal's feature icons.
     feature_codes = {
         "total_surf": "icono-superficie_total",

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from casaflow.frames import aggregate, computed_once
 from casaflow.functions import markup
 from casaflow.functions.json_text import parse_json
 from casaflow.functions.numbers import int_or_zero, joined_digits
 from casaflow.functions.sql import let, literal, record
 from casaflow.functions.vocabulary import CURRENCIES, OPERATIONS, PROPERTY_TYPES
-from casaflow.operators.frames import aggregate, computed_once
 from casaflow.portals.base import PagePortal
 
 POSTINGS_PER_PAGE = 20
@@ -50,7 +50,7 @@ class JsonPortal(PagePortal):
     site: str = "https://portal-a.example"
 
     page = 0
-    source_table = "json_pages"
+    input_tables = ("json_pages",)
     page_url_suffix = ".html"
     # The portal's keys in `mainFeatures`.
     feature_codes = {

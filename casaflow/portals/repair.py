@@ -13,8 +13,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.functions.markup import VOID_TAGS
-from casaflow.operators.frames import spread
+from casaflow.frames import spread
+from casaflow.functions.markup import VOID_TAGS, is_well_formed
 
 # Executors get this helper with the task and needn't have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -85,5 +85,7 @@ def _well_formed_batch(pages: pd.Series) -> pd.Series:
 
 
 def repaired(pages: DataFrame) -> DataFrame:
-    """Saved result pages with their `html` made well-formed."""
-    return spread(pages, "fetch_id").withColumn("html", F.pandas_udf(_well_formed_batch, "string")("html"))
+    """Saved result pages with their `html` made well-formed. Only the damaged ones are sent to Python."""
+    damaged = F.expr(f"if({is_well_formed('html')}, NULL, html)")
+    mended = F.pandas_udf(_well_formed_batch, "string")(damaged)
+    return spread(pages, "fetch_id").withColumn("html", F.coalesce(mended, "html"))

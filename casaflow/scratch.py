@@ -7,7 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.operators.frames import estimated_bytes
+from casaflow.frames import estimated_bytes
 
 # Spark's default limit for broadcasting a table by itself.
 _SMALL_BYTES = 10 * 1024 * 1024

@@ -1,11 +1,15 @@
 """Input tables, always read with their declared schema."""
 
+from typing import TypeVar
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow import schemas
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal, Portal
 from casaflow.sources.stored import StoredTable
 
+AnyPortal = TypeVar("AnyPortal", bound=Portal)
+
 
 def read_location(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """The declared columns of plain Parquet files, or of a table that one of the jobs maintains."""
@@ -25,21 +29,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_location(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
-def json_portal(spark: SparkSession, data_dir: str) -> JsonPortal:
-    """The JSON portal's saved pages in a data folder."""
-    return JsonPortal(read_table(spark, data_dir, "json_pages"))
-
-
-def card_portal(spark: SparkSession, data_dir: str) -> CardPortal:
-    """The card portal's saved pages in a data folder."""
-    return CardPortal(read_table(spark, data_dir, "card_pages"))
-
-
-def api_portal(spark: SparkSession, data_dir: str) -> ApiPortal:
-    """The API portal's saved responses in a data folder."""
-    return ApiPortal(read_table(spark, data_dir, "api_searches"), read_table(spark, data_dir, "api_items"))
+def read_portal(spark: SparkSession, data_dir: str, kind: type[AnyPortal]) -> AnyPortal:
+    """One portal's saved fetches in a data folder."""
+    return kind(*(read_table(spark, data_dir, name) for name in kind.input_tables))
 
 
 def all_portals(spark: SparkSession, data_dir: str) -> list[Portal]:
     """The saved fetches of all three portals in a data folder."""
-    return [json_portal(spark, data_dir), card_portal(spark, data_dir), api_portal(spark, data_dir)]
+    return [read_portal(spark, data_dir, kind) for kind in (JsonPortal, CardPortal, ApiPortal)]

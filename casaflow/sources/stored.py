@@ -20,7 +20,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.operators.frames import first_per_key, lookup
+from casaflow.frames import first_per_key, lookup
 from casaflow.schemas import column_types
 from casaflow.sources import storage
 

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from casaflow.frames import cached, with_columns
 from casaflow.functions.sql import literal
 from casaflow.jobs.chat import ChatDesk
 from casaflow.operators import answers, commands, usage
-from casaflow.operators.frames import cached, with_columns
 from casaflow.schemas import column_types
-from casaflow.sources.scratch import materialised
+from casaflow.scratch import materialised
 from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming.runtime import StreamRun
 
@@ -46,7 +46,7 @@ def unique_updates(updates: DataFrame, path: str, run: StreamRun, forget_after:
         unique = timed.dropDuplicatesWithinWatermark(["digest"])
     else:
         unique = keyed.dropDuplicates(["digest"])
-    return run.append_to(unique.selectExpr(*column_types(UNIQUE_UPDATES)), path)
+    return run.with_state_on_disk().append_to(unique.selectExpr(*column_types(UNIQUE_UPDATES)), path)
 
 
 def hourly_commands(updates: DataFrame, counts_path: str, run: StreamRun) -> StreamingQuery:

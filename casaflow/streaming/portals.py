@@ -6,19 +6,15 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from casaflow.frames import cached, first_per_key, lookup, union_all
+from casaflow.functions.sql import literal
 from casaflow.jobs.refresh import LiveTable
 from casaflow.operators import crawls, lifecycle
-from casaflow.operators.frames import cached, first_per_key, lookup, union_all
 from casaflow.portals import ApiPortal, PagePortal
-from casaflow.schemas import AD, CRAWL, column_types
+from casaflow.schemas import AD, CRAWL
 from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming.runtime import StreamRun
 
-API_POSTINGS = "fetch_id bigint, pos int, crawl_date date, term string, url string, price int, currency string"
-
-# The responses of one search are shared among this many slices of the join's state.
-SLICES_PER_SEARCH = 8
-
 
 def refresh_live_table(
     portals: Sequence[PagePortal], table: LiveTable, quarantine_path: str, run: StreamRun
@@ -44,22 +40,32 @@ def refresh_live_table(
     return run.each_batch(arrivals, apply)
 
 
-def api_postings(portal: ApiPortal, path: str, run: StreamRun) -> StreamingQuery:
+def api_postings(portal: ApiPortal, postings_path: str, work_dir: str, run: StreamRun) -> StreamingQuery:
     """Append each posting of the portal's streams, with its search's crawl and term, once both have arrived.
 
-    Responses are reduced to the few fields that are written before they enter the join's state.
+    Without a watermark, a join of two streams would hold on to every response for ever. A response has just one
+    search, so here only those still `waiting` for it are kept in `work_dir`, beside the `searches` seen so far.
     """
-    kept = "transform(postings, posting -> struct(posting.pos, posting.url, posting.price, posting.currency))"
-    responses = (
-        portal.responses()
-        .where("reason IS NULL")
-        .selectExpr("search_id", f"int(pmod(fetch_id, {SLICES_PER_SEARCH})) AS slice", "fetch_id", f"{kept} AS kept")
-    )
-    searches = portal.searches.selectExpr(
-        "search_id", f"explode(sequence(0, {SLICES_PER_SEARCH - 1})) AS slice", "crawl_date", "term"
-    )
-    postings = responses.join(searches, ["search_id", "slice"]).selectExpr("*", "inline(kept)")
-    return run.append_to(postings.selectExpr(*column_types(API_POSTINGS)), path)
+    spark = portal.items.sparkSession
+    postings = StoredTable(spark, postings_path)
+    searches, waiting = StoredTable(spark, f"{work_dir}/searches"), StoredTable(spark, f"{work_dir}/waiting")
+    search_columns = ["search_id", "crawl_date", "term"]
+    columns = ["fetch_id", "pos", "crawl_date", "term", "url", "price", "currency"]
+
+    def apply(arrived: DataFrame, batch: Batch) -> None:
+        searches.append(arrived.where("fetch_id IS NULL").select(search_columns), batch)
+        # Any new match has one side in this batch. Ids rise over time, so the range skips most stored files.
+        low, high = arrived.selectExpr("min(search_id)", "max(search_id)").first()
+        known = searches.read().where(f"search_id BETWEEN {literal(low)} AND {literal(high)}")
+
+        responses = replace(portal, items=arrived.where("fetch_id IS NOT NULL")).responses()
+        good = responses.where("reason IS NULL").select("search_id", "fetch_id", "postings")
+        with cached(good.unionByName(waiting.read_or_empty(good)).join(known, "search_id", "left")) as joined:
+            postings.append(joined.where("term IS NOT NULL").selectExpr("*", "inline(postings)").select(columns), batch)
+            waiting.replace(joined.where("term IS NULL").select(good.columns), batch)
+
+    arrivals = portal.searches.select(search_columns).unionByName(portal.items, allowMissingColumns=True)
+    return run.each_batch(arrivals, apply)
 
 
 def price_drops(portal: PagePortal, first_postings_path: str, drops_path: str, run: StreamRun) -> StreamingQuery:

@@ -1,8 +1,10 @@
 """Reading files as streams, and starting queries on them."""
 
-from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from math import ceil
+from threading import Lock
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -10,19 +12,36 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from casaflow.sources.csv_exports import file_url
 from casaflow.sources.stored import Batch, StoredTable
 
-SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
+
+def _configure(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @dataclass(frozen=True)
 class StreamRun:
     """Where a query keeps its progress, and its pace: a batch `every` interval, or until it has caught up.
 
-    A query's state keeps the number of `partitions` of its first start, by default the session's shuffle partitions.
+    `settings` are session settings that hold for this query only.
     """
 
     checkpoint: str
     every: str | None = None
-    partitions: int | None = None
+    settings: Mapping[str, str] = field(default_factory=dict)
+
+    def with_state_on_disk(self) -> Self:
+        """The same run with its state in RocksDB, for state that may outgrow the executors' memory."""
+        provider = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+        on_disk = {
+            "spark.sql.streaming.stateStore.providerClass": provider,
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        }
+        return replace(self, settings={**on_disk, **self.settings})
 
     def append_to(self, rows: DataFrame, path: str) -> StreamingQuery:
         """Append a stream to a Parquet folder. Spark's file sink publishes each batch exactly once."""
@@ -47,13 +66,14 @@ class StreamRun:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         pace = {"processingTime": self.every} if self.every else {"availableNow": True}
-        usual = spark.conf.get(SHUFFLE_PARTITIONS)
-        # A query copies the session's settings when it starts.
-        spark.conf.set(SHUFFLE_PARTITIONS, self.partitions or usual)
-        try:
-            return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
-        finally:
-            spark.conf.set(SHUFFLE_PARTITIONS, usual)
+        # A query copies the session's settings when it starts, so they are changed for just that moment.
+        with _STARTING:
+            usual = {key: spark.conf.get(key, None) for key in self.settings}
+            try:
+                _configure(spark, self.settings)
+                return writer.option("checkpointLocation", self.checkpoint).trigger(**pace).start()
+            finally:
+                _configure(spark, usual)
 
 
 def parquet_stream(spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000) -> DataFrame:

@@ -2,24 +2,28 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from casaflow import schemas
+from casaflow.functions.vocabulary import OPERATIONS
 from casaflow.jobs import postings, refresh
 from casaflow.jobs.chat import ChatDesk
+from casaflow.jobs.database import publish_live
 from casaflow.jobs.history import STORED_HISTORY, HistoryLoad
 from casaflow.operators import crawls, valuation
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal
+from casaflow.scratch import materialised
 from casaflow.sources import inputs, storage
 from casaflow.sources.csv_exports import Exports
-from casaflow.sources.scratch import materialised
+from casaflow.sources.database import Database
 from casaflow.sources.stored import StoredTable
 from casaflow.streaming import chat, history, portals
 from casaflow.streaming.runtime import StreamRun, parquet_stream
 
-PORTALS = {"json": inputs.json_portal, "card": inputs.card_portal, "api": inputs.api_portal}
+PORTALS = {"json": JsonPortal, "card": CardPortal, "api": ApiPortal}
 
 STREAMS = (
     "files",
@@ -77,9 +81,18 @@ class Warehouse:
         self, names: Collection[str] = PORTALS, operations: Collection[str] | None = None, keep_last_good: bool = False
     ) -> list[refresh.CrawlReport]:
         """Replace sources of the live table by their latest crawl."""
-        chosen = [PORTALS[name](self.spark, self.data_dir) for name in names]
+        chosen = [inputs.read_portal(self.spark, self.data_dir, PORTALS[name]) for name in names]
         return refresh.refresh(chosen, self.live(), self.path("failed_fetches"), operations, keep_last_good)
 
+    def publish_live(
+        self, database: Database, names: Collection[str] = PORTALS, operations: Collection[str] | None = None
+    ) -> None:
+        """Copy sources of the live table to a database; `unpublished` then holds the rows that it can't take."""
+        pages = [PORTALS[name].page for name in names]
+        sources = list(product(pages, operations or OPERATIONS.spellings))
+        left_out = publish_live(database, self.live().listings(), sources)
+        StoredTable(self.spark, self.path("unpublished")).replace(left_out)
+
     def archive(self) -> None:
         """Keep what a refresh forgets: the postings of all crawls, their price versions and their history rows.
 
@@ -124,7 +137,7 @@ class Warehouse:
                 return portals.refresh_live_table(pages, self.live(), self.path("failed_fetches"), run)
             case "api-postings":
                 calls = ApiPortal(self._arriving("api_searches"), self._arriving("api_items"))
-                return portals.api_postings(calls, output, run)
+                return portals.api_postings(calls, output, self.path("api_calls"), run)
             case "price-drops":
                 portal = JsonPortal(self._arriving("json_pages"))
                 return portals.price_drops(portal, self.path("first_postings"), output, run)

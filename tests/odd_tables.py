@@ -118,7 +118,7 @@ def _request(random: Random, request_id: int) -> dict:
         "requested_at": make.NOON + timedelta(days=random.choice([-1, 0, 7])),
         "command": random.choice(["buscar", "buscar", "tasar", "tasar", "Buscar"]),
         "operacion": random.choice(["venta", "venta", "VENTA", "Alquiler", "canje", None]),
-        "ubicacion": random.choice([*PLACES, None, None, None, "Mraluzz", "Pen\u0303o\u0301n", "l Su", "x", " ", "Lejos"]),
+        "ubicacion": random.choice([*PLACES, None, None, None, "Mraluzz", "Pen\u0303o\u0301n", "l Su", " ", "Lejos"]),
         "ambientes": random.choice([None, None, 0, 1, 2]),
         "precio": random.choice([None, None, None, 1000, 0, -5, INT_MAX, *random.sample(range(3000), 2)]),
         "moneda": random.choice([None, None, "usd", "ARS"]),

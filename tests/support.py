@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from casaflow import schemas
-from casaflow.plans.catalog import reference_sql
+from casaflow.plans.catalog import brute_force_sql
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
@@ -83,9 +83,9 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
 
 
 def assert_matches_sql(result: DataFrame, name: str, data_dir: str) -> int:
-    """Compare a result with the reference SQL of the named query, and return the number of rows."""
+    """Compare a result with the brute-force SQL of the named query, and return the number of rows."""
     with database(data_dir) as connection:
-        expected = connection.sql(reference_sql(name))
+        expected = connection.sql(brute_force_sql(name))
         assert result.columns == expected.columns
         rows = expected.fetchall()
     assert_same_rows(tuples(result), rows)

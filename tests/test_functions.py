@@ -93,6 +93,10 @@ CASES = {
         markup.select_all(markup.visible("text"), "p"),
         {"<!-- <p>1</p> --><script>'<p>2</p>'</script><pre>3</pre><p>4</p>": ["4"]},
     ),
+    "well-formed": (
+        markup.is_well_formed("text"),
+        {"<p>1<br><b>2</b></p><!-- <i> -->": True, "<p><b></p></b>": False, "<p>": False, "<ab></b>": False},
+    ),
     "children": (
         markup.select_children("text", ".list", "li"),
         {'<ul class="list"><br><li>1<ul><li>2</li></ul></li><b><li>3</li></b></ul>': ["<li>1<ul><li>2</li></ul></li>"]},

@@ -6,8 +6,9 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from casaflow import schemas
-from casaflow.jobs import database_load, history, postings, refresh
+from casaflow.jobs import history, postings, refresh
 from casaflow.jobs.chat import ChatDesk
+from casaflow.jobs.database import load_pending, publish_live, read_history, trial_tables
 from casaflow.operators import crawls
 from casaflow.portals import Crawl, JsonPortal
 from casaflow.sources.csv_exports import CsvTexts
@@ -63,27 +64,42 @@ def test_a_load_without_pending_files_writes_nothing(spark, tmp_path, files, man
     assert set(tmp_path.rglob("*")) == before
 
 
-def test_a_database_load_survives_a_failed_transaction_and_repeated_tasks(spark, files, manifest):
-    class Unreliable(Database):
-        def append(self, rows, table, comparable=()):
-            super().append(rows.union(rows), table, comparable)
+class RepeatingTasks(Database):
+    def append(self, rows, table, nullable_texts=()):
+        super().append(rows.union(rows), table, nullable_texts)
 
-    class Failing(Database):
-        def execute(self, spark, *statements):
-            super().execute(spark, *statements, *(["NOT SQL"] if "INSERT" in statements[0] else []))
 
-    with embedded_database(spark) as database:
-        database_load.create_tables(database, manifest, frame(spark, schemas.PROPERTY_HISTORY, []))
+class FailingTransactions(Database):
+    def execute(self, spark, *statements):
+        super().execute(spark, *statements, *([] if "DROP" in statements[0] else ["NOT SQL"]))
+
+
+def test_a_database_load_survives_a_failed_transaction_and_repeated_tasks(spark, files, manifest):
+    no_history = frame(spark, schemas.PROPERTY_HISTORY, [])
+    with embedded_database(spark) as server, trial_tables(server, manifest, no_history) as database:
         with pytest.raises(Py4JJavaError):
-            database_load.load_pending(spark, Failing(database.url), files)
-        assert database_load.read_history(spark, database).count() == 0
+            load_pending(spark, FailingTransactions(**vars(database)), files)
+        assert read_history(spark, database).count() == 0
 
         for _ in range(2):
-            database_load.load_pending(spark, Unreliable(database.url), files)
-            assert database_load.read_history(spark, database).count() == 2
+            load_pending(spark, RepeatingTasks(**vars(database)), files)
+            assert read_history(spark, database).count() == 2
         assert tuples(database.read(spark, database.manifest_table), "url", "loaded") == FLAGS_AFTER_LOAD
 
 
+def test_publishing_replaces_sources_in_the_table_of_their_operation(spark):
+    old = [make.live_row(url="old", page=page, operation=name) for page in (0, 1) for name in ("rent", "sale")]
+    new = [make.live_row(url="new")] * 2 + [make.live_row(url="refused", price=-1), make.live_row(page=1)]
+    with embedded_database(spark) as database:
+        every_source = [(row["page"], row["operation"]) for row in old]
+        publish_live(database, frame(spark, schemas.LIVE_LISTINGS, old), every_source)
+        listings = frame(spark, schemas.LIVE_LISTINGS, new)
+        left_out = publish_live(RepeatingTasks(database.url), listings, [(0, "sale"), (0, "rent")])
+        assert tuples(left_out, "url", "verdict") == [("refused", "negative_amount")]
+        assert tuples(database.read(spark, "live_listings_sale"), "page", "url") == [(0, "new"), (0, "new"), (1, "old")]
+        assert tuples(database.read(spark, "live_listings_rent"), "page", "url") == [(1, "old")]
+
+
 def test_bad_lines_and_refused_files_are_quarantined_once(spark, tmp_path):
     export = make.csv_file("a", [make.raw_listing(), make.raw_listing(title="two\nlines")])
     texts = [export | {"csv_text": export["csv_text"] + "\n1,2"}, {"url": "b", "csv_text": None}]

@@ -12,7 +12,7 @@ from casaflow.learning import covered_surface, delisting, property_type, sale_pr
 from casaflow.learning.common import train_and_save
 from casaflow.plans import models
 from tests import builders as make
-from tests.support import database, frame, tuples
+from tests.support import database, frame, tuples, write_tables
 
 
 def as_pandas(rows):
@@ -56,6 +56,21 @@ def test_covered_surfaces_are_predicted_even_without_training_rows(spark, tmp_pa
     assert tuples(predicted, "held_out", "round(predicted_covered)") == [(False, 90)]
 
 
+def test_rejected_ads_are_rescued_by_labels_and_by_the_model(spark, tmp_path):
+    complete = [make.raw_listing(surface_total=size, surface_covered=0.8 * size) for size in range(40, 90)]
+    rejected = [
+        make.raw_listing(listing_id=2, bathrooms=None, description="Baños: 3"),
+        make.raw_listing(listing_id=3, surface_total=None, surface_covered=None, title="Superficie total: 50"),
+        make.raw_listing(listing_id=4, surface_total=5.0, surface_covered=None),
+        make.raw_listing(listing_id=5, price=None, surface_covered=None),
+    ]
+    rescued = models.rescue_rejected_listings(spark, write_tables(tmp_path, raw_listings=complete + rejected))
+    assert tuples(rescued, "listing_id", "reason", "is_predicted", "bathrooms", "round(surface_covered)") == [
+        (2, "bathrooms", False, 3, 60),
+        (3, "surface_covered", True, 1, 40),
+    ]
+
+
 def test_property_types_beat_the_commonest_type(spark, sample_dir):
     titles = as_pandas(models.learn_property_type(spark, sample_dir))
     assert titles.title.is_unique and titles.api_items_seen.sum() > 0

@@ -2,11 +2,12 @@
 
 import pytest
 
+from casaflow.frames import aggregate, lookup, spread, top_per_key
 from casaflow.jobs.refresh import LiveTable
 from casaflow.operators import cleaning, crawls, search
-from casaflow.operators.frames import aggregate, lookup, spread, top_per_key
 from casaflow.plans.catalog import QUERIES
-from casaflow.sources.inputs import json_portal, read_table
+from casaflow.portals import JsonPortal
+from casaflow.sources.inputs import read_portal, read_table
 from tests.support import physical_plan
 
 JOINING_QUERIES = (
@@ -40,7 +41,7 @@ def test_cleaning_is_one_pruned_and_filtered_scan(spark, odd_dir, settings):
 
 
 def test_a_page_is_parsed_once_and_judged_without_a_shuffle(spark, odd_dir):
-    plan = physical_plan(crawls.postings(json_portal(spark, odd_dir).fetches()).where("price > 0"))
+    plan = physical_plan(crawls.postings(read_portal(spark, odd_dir, JsonPortal).fetches()).where("price > 0"))
     assert "Exchange" not in plan and plan.count("listCondominium") == 1
 
 

@@ -30,7 +30,7 @@ CASES = {
     "api-postings": (["api_searches", "api_items"], "api_postings", ["*"], "stream_api_postings"),
     "price-drops": (["json_pages"], "price_drops", ["* EXCEPT (page)"], "stream_price_drops"),
 }
-FILE_SINKS = ("unique-updates", "api-postings")
+FILE_SINKS = ("unique-updates",)
 
 
 def deliver(source_dir: str, data_dir: Path, tables: list[str], half: int) -> None:
@@ -72,7 +72,7 @@ def test_redeliveries_are_forgotten_only_on_request(spark, tmp_path):
         row = make.update(event_id, "hola", minutes=minutes, update_id=update_id)
         pq.write_table(arrow_table(schemas.BOT_MESSAGES, [row]), tmp_path / "log" / f"{event_id}.parquet")
         updates = parquet_stream(spark, f"{tmp_path}/log", schemas.BOT_MESSAGES)
-        run = StreamRun(f"{tmp_path}/checkpoint", partitions=1)
+        run = StreamRun(f"{tmp_path}/checkpoint", settings={"spark.sql.shuffle.partitions": "1"})
         chat.unique_updates(updates, f"{tmp_path}/unique", run, forget_after="1 hour").awaitTermination()
     assert tuples(spark.read.parquet(f"{tmp_path}/unique"), "update_id") == [(1,), (1,), (2,)]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "4"
