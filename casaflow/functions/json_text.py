@@ -5,16 +5,19 @@ readable part of a cut document. A half-downloaded response must not pass for a
 embedded in an object whose last member is only reached if everything before it is well-formed.
 """
 
-from casaflow.functions.sql import literal
+from casaflow.functions.sql import let, literal
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+_OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
-def _member(text: str, name: str, sql_type: str) -> str:
+def _embedded(text: str, members: str) -> str:
     envelope = f"""concat('{{"document":', {text}, ',"complete":true}}')"""
-    return f"from_json({envelope}, {literal(f'{name} {sql_type}')}, {_STRICT}).{name}"
+    return f"from_json({envelope}, {literal(members)}, {_OPTIONS})"
 
 
 def parse_json(text: str, sql_type: str) -> str:
     """The document as `sql_type` if the whole text is valid JSON, else null. Mistyped fields are null."""
-    return f"if({_member(text, 'complete', 'boolean')}, {_member(text, 'document', sql_type)}, NULL)"
+    # Spark flags bad syntax and mistyped fields alike. Reading a flagged text again without types tells them apart.
+    is_valid = f"if(parsed.flaw IS NULL, parsed.complete, {_embedded(text, 'complete boolean')}.complete)"
+    parsed = _embedded(text, f"document {sql_type}, complete boolean, flaw string")
+    return let("parsed", parsed, f"if({is_valid}, parsed.document, NULL)")

@@ -1,8 +1,8 @@
 """Element selection and text extraction for well-formed HTML, as regular expressions that run in the JVM.
 
 A selector is `tag`, `.class` or `tag.class`. Elements may carry several classes, order and quote their
-attributes in any way and nest freely, with up to `SAME_TAG_DEPTH` levels of their own tag inside them.
-No pattern backtracks over content, so damaged markup may be misread but can't stall a task;
+attributes in any way and nest freely; only levels of an element's own tag inside it are counted, up to a
+`depth`. No pattern backtracks over content, so damaged markup may be misread but can't stall a task;
 `casaflow.portals.repair` makes such markup well-formed first.
 """
 
@@ -31,16 +31,15 @@ _WHITE_SPACE = r"[\s\u00a0]+"
 _NAMED_ENTITIES = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
 
 
-def _content_pattern() -> str:
+def _content(depth: int) -> str:
     """Captures all up to the end tag of the element whose name is group 1; nothing if it closed itself."""
     nested = _UP_TO_END_TAG
-    for _ in range(SAME_TAG_DEPTH):
+    for _ in range(depth):
         nested = rf"(?:[^<]+|<(?!/?{_SAME_NAME})[^<]*|<(?!/)(?:[^<>]*/>|{nested}<?))*+"
     return f"((?<=/>)|{nested})"
 
 
-_CONTENT = _content_pattern()
-_WHOLE_ELEMENT = rf"{_VOID_TAG}|<({_NAME}){_TAG_REST}{_CONTENT}(?:<{_TAG_REST})?"
+_WHOLE_ELEMENT = rf"{_VOID_TAG}|<({_NAME}){_TAG_REST}{_content(SAME_TAG_DEPTH)}(?:<{_TAG_REST})?"
 
 
 def _up_to_value(attribute_name: str) -> str:
@@ -50,20 +49,23 @@ def _up_to_value(attribute_name: str) -> str:
 
 
 def _marked_element(name: str, attribute_name: str, word: str, content: str) -> str:
-    """An element with a word in an attribute. Group 1 is its name; `content` follows its start tag.
+    """An element with a word in an attribute. Group 1 is its name; `content` must be group 2.
 
     The pattern begins with the word, which Java finds without reading every character, and looks back for the tag.
+    The look-behind always ends at the nearest "<"; the empty group 3 then tells whether the element starts there.
     """
     word = re.escape(word)
     value = rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""
     element = f"({name})(?={_up_to_value(attribute_name)}(?:{value})){_TAG_REST}{content}"
-    return rf"""{word}(?=[\s"'>])(?<=<(?:(?={element})())?+[^<]{{0,65535}})\3[^<]*"""
+    return rf"""{word}(?=[\s"'>])(?<=<(?:(?={element})())?+[^<]{{0,65535}}?)\3[^<]*"""
 
 
-def _element(selector: str, content: str = _CONTENT) -> str:
+def _element(selector: str, content: str) -> str:
     tag, _, class_name = selector.partition(".")
     name = f"(?i:{tag}){_NAME_END}" if tag else _NAME
-    return _marked_element(name, "class", class_name, content) if class_name else f"<({name}){_TAG_REST}{content}"
+    if class_name:
+        return _marked_element(name, "class", class_name, content)
+    return f"<({name}){_TAG_REST}(?={content})"
 
 
 def _matches(html: str, pattern: str, group: int) -> str:
@@ -97,9 +99,9 @@ def holds(html: str, selector: str) -> str:
     return f"({html} RLIKE {literal(_element(selector, '()'))})"
 
 
-def select_all(html: str, selector: str) -> str:
+def select_all(html: str, selector: str, depth: int = SAME_TAG_DEPTH) -> str:
     """The inner markup of every matching element, in document order."""
-    return _matches(html, _element(selector), 2)
+    return _matches(html, _element(selector, _content(depth)), 2)
 
 
 def select_first(html: str, selector: str) -> str:

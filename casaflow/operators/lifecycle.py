@@ -10,7 +10,7 @@ from casaflow.functions.features import bedrooms_for
 from casaflow.functions.sql import mapped
 from casaflow.functions.vocabulary import HISTORY_TYPES
 from casaflow.schemas import AD, CRAWL, SOURCE
-from casaflow.scratch import materialised
+from casaflow.scratch import materialised, measured
 
 DROP_PERCENT = 5
 
@@ -65,7 +65,7 @@ def price_drops(ad_sightings: DataFrame) -> DataFrame:
 
 def good_crawls(postings: DataFrame) -> DataFrame:
     """Per source, the sorted days `crawled_on` with any posting; the calendar bounds their number."""
-    return aggregate(postings, SOURCE, crawled_on="sort_array(collect_set(crawl_date))")
+    return measured(aggregate(postings, SOURCE, crawled_on="sort_array(collect_set(crawl_date))"), "good-crawls")
 
 
 def next_good_crawl(day: str) -> str:

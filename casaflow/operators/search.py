@@ -23,7 +23,7 @@ HIT_COLUMNS = (*FILTERS, "url")
 HIT_ORDER = ("price", "url", "neighborhood", "rooms", "currency", "property_type")
 
 # Listings that agree in these match exactly the same searches.
-_CELL = ("operation", "neighborhood", "rooms", "asked_price", "currency", "property_type")
+_CELL = ("operation", "neighborhood", "rooms", "want_price", "currency", "property_type")
 
 
 def as_searches(requests: DataFrame) -> DataFrame:
@@ -45,15 +45,18 @@ def batch_searches(requests: DataFrame) -> DataFrame:
 
 
 def _in_cells(listings: DataFrame, searches: DataFrame) -> DataFrame:
-    """Add `asked_price`: the price if any search names it, else null, so that all other prices share a cell."""
+    """Each listing with a null `want_price`, and once more with its own price if any search names that.
+
+    Prices are the one filter with many values, so they would otherwise keep the cells from being few.
+    """
     prices = searches.where("want_price IS NOT NULL").selectExpr("want_price AS price").distinct()
     asked = measured(prices, "asked-prices").selectExpr("price", "price AS asked_price")
-    return lookup(listings, asked, ["price"], "left")
+    return with_wildcards(lookup(listings, asked, ["price"], "left"), want_price="asked_price")
 
 
 def _per_filter(cells: DataFrame, searches: DataFrame) -> DataFrame:
     """One copy of each row for every asked filter that it matches."""
-    optional = dict(zip(WANTED[1:], _CELL[1:], strict=True))
+    optional = {f"want_{column}": column for column in FILTERS if column != "price"}
     copies = with_wildcards(cells.selectExpr("*", "operation AS want_operation"), **optional)
     return lookup(copies, searches.select(*WANTED).distinct(), WANTED, "left_semi")
 

@@ -6,7 +6,7 @@ from typing import Self
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import aggregate, spread
+from casaflow.frames import aggregate, lookup, spread
 from casaflow.functions.json_text import parse_json
 from casaflow.functions.numbers import joined_digits
 from casaflow.functions.sql import literal, one_of, record
@@ -93,7 +93,7 @@ class ApiPortal(Portal):
 
     def fetches(self) -> DataFrame:
         """Item responses and failed searches. Only responses whose search was saved have a `crawl_date`."""
-        responses = self.responses().join(self.searches.select("search_id", "crawl_date"), "search_id", "left")
+        responses = lookup(self.responses(), self.searches.select("search_id", "crawl_date"), ["search_id"], "left")
         failed_searches = (
             with_results(self.searches)
             .where("ids IS NULL")

@@ -13,6 +13,9 @@ from casaflow.portals.base import PagePortal
 # The portal serves no result page beyond this one.
 MAX_PAGES = 99
 
+# Layout nests `div` elements far deeper within a card than any tag nests within one of its fields.
+_CARD_DEPTH = 48
+
 
 def type_from_url(url: str) -> str:
     """The property type that a card's absolute link names first, as in `https://host/casa-en-venta--7`."""
@@ -78,7 +81,7 @@ class CardPortal(PagePortal):
             features=_features("card"),
             is_complete="true",
         )
-        cards = markup.select_all(markup.visible("raw_text"), "div.listing__item")
+        cards = markup.select_all(markup.visible("raw_text"), "div.listing__item", _CARD_DEPTH)
         return self._judge(self._texts(), f"transform({cards}, (card, index) -> {let('offer', _offer('card'), draft)})")
 
     def _announcement(self) -> str:

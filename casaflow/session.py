@@ -11,6 +11,12 @@ SETTINGS = {
     # Hot join keys are split even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # One row may hold a whole page or file, and a batch of them must fit into a task's memory.
+    "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # A micro-batch generates more classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the Python call site of every column costs several calls into the JVM.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

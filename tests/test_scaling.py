@@ -4,11 +4,11 @@ import pytest
 
 from casaflow.frames import aggregate, lookup, spread, top_per_key
 from casaflow.jobs.refresh import LiveTable
-from casaflow.operators import cleaning, crawls, search
+from casaflow.operators import cleaning, crawls, exports, search
 from casaflow.plans.catalog import QUERIES
 from casaflow.portals import JsonPortal
 from casaflow.sources.inputs import read_portal, read_table
-from tests.support import physical_plan
+from tests.support import assert_matches_sql, physical_plan
 
 JOINING_QUERIES = (
     "batch_search_top10",
@@ -72,6 +72,11 @@ def test_a_lookup_splits_a_hot_key(spark, settings):
     assert "skew=true" in physical_plan(joined)
 
 
+def test_records_of_large_files_are_shuffled_without_loss(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 7000)
+    assert_matches_sql(QUERIES["read_listing_files"](spark, odd_dir), "read_listing_files", odd_dir)
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10**5), "id"))
     assert "Exchange" not in physical_plan(spread(spark.range(10**10), "id"))
