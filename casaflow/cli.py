@@ -17,7 +17,7 @@ from casaflow.sources.database import Database
 from casaflow.sources.inputs import table_path
 from casaflow.sources.stored import StoredTable
 from casaflow.streaming.runtime import csv_file_stream
-from casaflow.warehouse import PORTALS, STREAMS, Warehouse
+from casaflow.warehouse import MODELS, PORTALS, STREAMS, Warehouse
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -39,6 +39,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="NAME")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
 
+    export = command("load-export", "clean raw_listings into the history and merge them into the current ads")
+    export.add_argument("number", type=int, help="rises from export to export; a repeated number is ignored")
     for load in (
         command("ingest", "load pending exports into the history", exports=True),
         command("ingest-database", "load pending exports into the CASAFLOW_DB_* database", False, exports=True),
@@ -51,9 +53,11 @@ def _parser() -> argparse.ArgumentParser:
         by_source.add_argument("--portal", nargs="+", choices=PORTALS, default=list(PORTALS))
         by_source.add_argument("--operation", nargs="+", choices=OPERATIONS.spellings)
 
+    command("repair-types", "correct the card portal's property types in the live table")
     command("archive", "store new crawls, their price versions and their history rows")
     command("answer", "answer the chat updates that weren't handled yet")
     command("publish-lookup", "replace the table of precomputed valuations")
+    command("train", "train a model and print the folder that it is saved in").add_argument("name", choices=MODELS)
     command("compact", "rewrite a stored table into well-sized files").add_argument("table")
 
     stream = command("stream", "run a streaming job", exports=True)
@@ -87,6 +91,8 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
             QUERIES[options.name](spark, options.data).write.parquet(options.output)
         case "query":
             return QUERIES[options.name](spark, options.data)
+        case "load-export":
+            warehouse.load_export(options.number)
         case "ingest":
             warehouse.ingest(_exports(spark, options))
         case "ingest-database":
@@ -95,12 +101,16 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
             warehouse.refresh(options.portal, options.operation, options.keep_last_good)
         case "publish-live":
             warehouse.publish_live(Database.from_settings(os.environ), options.portal, options.operation)
+        case "repair-types":
+            warehouse.live().repair_card_types()
         case "archive":
             warehouse.archive()
         case "answer":
             warehouse.answer()
         case "publish-lookup":
             warehouse.publish_lookup_table()
+        case "train":
+            print(warehouse.train(options.name))
         case "compact":
             StoredTable(spark, warehouse.path(options.table)).compact()
         case "stream":

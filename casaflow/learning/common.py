@@ -8,7 +8,7 @@ from typing import NamedTuple, Protocol, Self
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from casaflow.functions.sql import array_of, literal
@@ -35,6 +35,9 @@ class Supervised(Protocol):
     @classmethod
     def train(cls, ads: DataFrame) -> Self: ...
 
+    @classmethod
+    def load(cls, spark: SparkSession, model_dir: str) -> Self: ...
+
     def save(self, model_dir: str) -> None: ...
 
     def predict(self, ads: DataFrame, /) -> DataFrame: ...

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.regression import LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.frames import with_columns
 from casaflow.functions.numbers import is_known, strict_date
@@ -43,8 +43,8 @@ class CoveredSurfaceModel:
         return cls(fit_linear(training, _FEATURES, "surface_covered / surface_total", prior=_USUAL_SHARE))
 
     @classmethod
-    def load(cls, model_dir: str) -> Self:
-        return cls(LinearRegressionModel.load(f"{model_dir}/regression"))
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
+        return cls(LinearRegressionModel.read().session(spark).load(f"{model_dir}/regression"))
 
     def save(self, model_dir: str) -> None:
         self.regression.save(f"{model_dir}/regression")

@@ -4,7 +4,7 @@ from dataclasses import dataclass
 from typing import Self
 
 from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.frames import aggregate, lookup, with_columns
 from casaflow.learning.common import ErrorReport, clamped, with_features, with_prior
@@ -45,7 +45,7 @@ def examples(distinct_postings: DataFrame) -> DataFrame:
         crawl_no="array_position(crawled_on, crawl_date)",
         next_crawl=next_good_crawl("crawl_date"),
     )
-    return placed.selectExpr(
+    described = placed.selectExpr(
         *AD,
         "crawl_date",
         "price",
@@ -59,6 +59,7 @@ def examples(distinct_postings: DataFrame) -> DataFrame:
         f"if(next_crawl IS NULL, NULL, int(NOT (lead(crawl_date) OVER ({BY_AD}) <=> next_crawl))) AS label",
         "crawl_no > 1 AND crawl_no = size(crawled_on) - 1 AS held_out",
     )
+    return materialised(described, "delisting-examples")
 
 
 @dataclass(frozen=True)
@@ -75,8 +76,8 @@ class DelistingModel:
         return cls(logistic.fit(with_prior(training, len(_FEATURES), [0.0, 1.0])))
 
     @classmethod
-    def load(cls, model_dir: str) -> Self:
-        return cls(GeneralizedLinearRegressionModel.load(f"{model_dir}/regression"))
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
+        return cls(GeneralizedLinearRegressionModel.read().session(spark).load(f"{model_dir}/regression"))
 
     def save(self, model_dir: str) -> None:
         self.regression.save(f"{model_dir}/regression")

@@ -5,7 +5,7 @@ from typing import Self
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.frames import aggregate, with_columns
 from casaflow.functions.numbers import strict_date
@@ -49,8 +49,8 @@ class PropertyTypeModel:
         return cls(NaiveBayes(smoothing=0.01, weightCol="weight").fit(_with_counts(counted.union(each_type))))
 
     @classmethod
-    def load(cls, model_dir: str) -> Self:
-        return cls(NaiveBayesModel.load(f"{model_dir}/classifier"))
+    def load(cls, spark: SparkSession, model_dir: str) -> Self:
+        return cls(NaiveBayesModel.read().session(spark).load(f"{model_dir}/classifier"))
 
     def save(self, model_dir: str) -> None:
         self.classifier.save(f"{model_dir}/classifier")

@@ -11,7 +11,8 @@ from casaflow.frames import aggregate, lookup, top_per_key, with_columns, with_w
 from casaflow.operators.rates import in_pesos
 from casaflow.operators.search import HITS
 
-BINS_PER_DOUBLING = 4
+# Each grid over the budgets has cells 2^4 times as wide as the one before.
+_BITS_PER_GRID = 4
 
 _OPTIONAL = ("neighborhood", "rooms", "property_type")
 _FILTER = ("want_operation", *(f"want_{column}" for column in _OPTIONAL))
@@ -19,10 +20,6 @@ _CHEAPEST = ("price_ars", "url")
 _LARGEST = ("total_surf DESC", "hit_no")
 
 
-def _price_bin(pesos: str) -> str:
-    return f"int({BINS_PER_DOUBLING} * log2(1D + {pesos}))"
-
-
 def _contenders(offers: DataFrame, budgets: DataFrame) -> DataFrame:
     """Per asked filter, the ten cheapest offers of each surface; no other offer can ever be a hit.
 
@@ -51,6 +48,22 @@ def _budget_ranges(contenders: DataFrame) -> DataFrame:
     ).where("from_budget <= to_budget")
 
 
+def _containing_ranges(budgets: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Join each budget to the ranges of its filter that contain it.
+
+    A range is filed under the coarsest grid whose cells are no wider than itself, so it covers an end of every cell
+    that it touches. A cell thus holds at most twenty ranges, however closely prices and budgets crowd together.
+    """
+    grid = f"int((length(bin(to_budget - from_budget + 1)) - 1) div {_BITS_PER_GRID} * {_BITS_PER_GRID})"
+    filed = with_columns(ranges, grid=grid).selectExpr(
+        "*", "explode(sequence(shiftright(from_budget, grid), shiftright(to_budget, grid))) AS cell"
+    )
+    probes = budgets.selectExpr("*", f"explode(sequence(0, 63, {_BITS_PER_GRID})) AS grid").selectExpr(
+        "*", "shiftright(budget, grid) AS cell"
+    )
+    return lookup(probes, filed, [*_FILTER, "grid", "cell"]).where("budget BETWEEN from_budget AND to_budget")
+
+
 def largest_affordable(searches: DataFrame, listings: DataFrame, rate: float | None) -> DataFrame:
     """Each search that names a price, with the ten largest matching homes that cost at most that in pesos."""
     budget = in_pesos("want_price", "if(want_currency = 'USD', 'USD', 'ARS')", rate)
@@ -63,11 +76,7 @@ def largest_affordable(searches: DataFrame, listings: DataFrame, rate: float | N
         "total_surf",
         f"{in_pesos('price', 'currency', rate)} AS price_ars",
     )
-    ranges = _budget_ranges(_contenders(offers, budgets)).selectExpr(
-        "*", f"explode(sequence({_price_bin('from_budget')}, {_price_bin('to_budget')})) AS price_bin"
-    )
-    binned = with_columns(budgets, price_bin=_price_bin("budget"))
-    hits = lookup(binned, ranges, [*_FILTER, "price_bin"]).where("budget BETWEEN from_budget AND to_budget")
+    hits = _containing_ranges(budgets, _budget_ranges(_contenders(offers, budgets)))
     keys = [*_FILTER, "budget"]
     answers = top_per_key(hits, keys, _LARGEST, HITS).select(*keys, "hit_no", "url", "total_surf", "price_ars")
     return lookup(requests, answers, keys)

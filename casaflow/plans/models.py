@@ -56,8 +56,7 @@ def learn_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def learn_delisting_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every ad of its source's latest good crawl, with the probability that the next crawl will lack it."""
-    postings = distinct_postings(read_fetches(all_portals(spark, data_dir)))
-    ads = materialised(delisting.examples(postings), "delisting-examples")
+    ads = delisting.examples(distinct_postings(read_fetches(all_portals(spark, data_dir))))
     model = train_and_save(delisting.DelistingModel, ads, new_folder(spark, "delisting-model"))
     live_ads = model.predict(ads.where("label IS NULL"))
     return live_ads.selectExpr(*AD, "crawl_date", "price", "currency", "times_seen", "delisting_risk")

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,19 +13,22 @@ from casaflow.functions.vocabulary import OPERATIONS
 from casaflow.jobs import postings, refresh
 from casaflow.jobs.chat import ChatDesk
 from casaflow.jobs.database import publish_live
-from casaflow.jobs.history import STORED_HISTORY, HistoryLoad
+from casaflow.jobs.history import STORED_HISTORY, HistoryLoad, append_cleaned, merge_export, quarantine_rejects
+from casaflow.learning import covered_surface, delisting, property_type, sale_price, segments
+from casaflow.learning.common import train_and_save
 from casaflow.operators import crawls, valuation
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal
 from casaflow.scratch import materialised
 from casaflow.sources import inputs, storage
 from casaflow.sources.csv_exports import Exports
 from casaflow.sources.database import Database
-from casaflow.sources.stored import StoredTable
+from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming import chat, history, portals
 from casaflow.streaming.runtime import StreamRun, parquet_stream
 
 PORTALS = {"json": JsonPortal, "card": CardPortal, "api": ApiPortal}
 
+MODELS = ("sale-price", "covered-surface", "property-type", "segments", "delisting")
 STREAMS = (
     "files",
     "price-averages",
@@ -61,17 +65,28 @@ class Warehouse:
     def live(self) -> refresh.LiveTable:
         table = refresh.LiveTable(self.spark, self.path("live"))
         if not table.stored.exists() and self._has_input("live_listings"):
-            table.load(inputs.read_table(self.spark, self.data_dir, "live_listings"))
+            table.load(self._input("live_listings"))
         return table
 
     def desk(self) -> ChatDesk:
         sources = (self.live().stored.path, self.history().path, self._input_path("fx_quotes"))
         return ChatDesk(self.spark, *sources, self.path("outbox"), self.path("unanswered"))
 
+    def load_export(self, export_no: int) -> None:
+        """Take in the data folder's `raw_listings` as a numbered export, which counts once however often it is run.
+
+        Its ads go to `history` or `rejects`, and into `current_ads`, the table of each ad's latest version.
+        """
+        listings = self._input("raw_listings")
+        batch = Batch("exports", export_no)
+        append_cleaned(listings, self.history().path, batch)
+        quarantine_rejects(listings, self.path("rejects"), batch)
+        merge_export(listings, self.path("current_ads"), batch)
+
     def ingest(self, files: Exports) -> None:
         """Take over the urls that are new in the data folder's `file_manifest`, then load all pending files."""
         load = HistoryLoad(self.spark, self.path("manifest"), files, self.history().path, self.path("load_report"))
-        listed = inputs.read_table(self.spark, self.data_dir, "file_manifest")
+        listed = self._input("file_manifest")
         unlisted = listed.join(load.manifest.read_or_empty(listed), "url", "left_anti")
         if not load.manifest.exists() or not unlisted.isEmpty():
             load.manifest.append(unlisted)
@@ -114,6 +129,28 @@ class Warehouse:
         estimates = valuation.lookup_table(valuation.price_cells(self.history().read()))
         StoredTable(self.spark, self.path("valuation_lookup")).replace(estimates)
 
+    def train(self, name: str) -> str:
+        """Train one of `MODELS` on the current tables and return the new folder that it is saved in."""
+        model_dir = self.path(f"models/{name}/{datetime.now(UTC):%Y%m%dT%H%M%S}")
+        match name:
+            case "sale-price":
+                train_and_save(sale_price.SalePriceModel, sale_price.examples(self.history().read()), model_dir)
+            case "covered-surface":
+                ads = covered_surface.examples(self._input("raw_listings"))
+                train_and_save(covered_surface.CoveredSurfaceModel, ads, model_dir)
+            case "property-type":
+                ads = property_type.examples(self._input("raw_listings"))
+                train_and_save(property_type.PropertyTypeModel, ads, model_dir)
+            case "segments":
+                homes = segments.homes_for_sale(self.history().read())
+                segments.SegmentModel.train(homes).save(self.spark, model_dir)
+            case "delisting":
+                ads = delisting.examples(StoredTable(self.spark, self.path("postings")).read())
+                train_and_save(delisting.DelistingModel, ads, model_dir)
+            case _:
+                raise ValueError(f"Unknown model {name!r}; choose from {MODELS}")
+        return model_dir
+
     def stream(self, name: str, every: str | None = None, files: DataFrame | None = None) -> StreamingQuery:
         """Start one of `STREAMS`. The input tables that it follows must be folders in which files arrive."""
         run = StreamRun(self.path(f"checkpoints/{name}"), every)
@@ -143,6 +180,9 @@ class Warehouse:
                 return portals.price_drops(portal, self.path("first_postings"), output, run)
         raise ValueError(f"Unknown stream {name!r}; choose from {STREAMS}")
 
+    def _input(self, name: str) -> DataFrame:
+        return inputs.read_table(self.spark, self.data_dir, name)
+
     def _input_path(self, name: str) -> str:
         return inputs.table_path(self.data_dir, name)
 

@@ -113,6 +113,15 @@ def test_the_sql_function_equals_the_batch_estimate(spark, odd_dir):
     assert sorted(answers) == tuples(batch, "command", "currency", "comparables", "estimated_value")
 
 
+def test_crowded_prices_and_budgets_are_not_compared_one_by_one(spark):
+    count, cheapest = 30_000, 10**9
+    homes = [make.live_row(total_surf=size, price=cheapest + size, currency="ARS") for size in range(count)]
+    asked = [{"request_id": size, "operacion": "venta", "precio": cheapest + size} for size in range(count)]
+    searches = search.as_searches(frame(spark, schemas.BATCH_REQUESTS, asked))
+    hits = budget.largest_affordable(searches, frame(spark, schemas.LIVE_LISTINGS, homes), 500.0)
+    assert tuples(hits, "count(*)", "bool_and(total_surf = request_id + 1 - hit_no)") == [(10 * count - 45, True)]
+
+
 def test_without_a_rate_there_are_no_values_and_no_budget_hits(spark):
     request = {"operacion": "venta", "ubicacion": "Miraluz", "precio": 10**6}
     requests = frame(spark, schemas.BATCH_REQUESTS, [request])

@@ -1,12 +1,14 @@
 """A day in the life of a warehouse, driven from the command line."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from casaflow.cli import main
 from casaflow.plans.catalog import QUERIES
 from casaflow.sources.stored import StoredTable
+from casaflow.warehouse import MODELS
 from tests import builders as make
 from tests.support import tuples, write_tables
 
@@ -17,6 +19,7 @@ def run(spark, tmp_path, monkeypatch, capsys):
     monkeypatch.setattr("casaflow.cli.build_session", lambda name: spark)
     data_dir = write_tables(
         tmp_path / "data",
+        raw_listings=[make.raw_listing(), make.raw_listing(price=None)],
         file_manifest=[{"url": "https://files.example/2020.csv", "loaded": False}],
         json_pages=[make.result_page(1, make.json_html([make.json_ad("/casa", 300_000)]), operation="sale")],
         # The chat message is made up for the test.
@@ -45,6 +48,7 @@ def test_jobs_feed_each_other(spark, tmp_path, run):
     assert tuples(stored("history"), "price") == [(100_000,), (300_000,)]
 
     run("refresh", "--operation", "sale")
+    run("repair-types")
     assert "https://portal-a.example/casa" in run("search", "sale", "--property-type", "casa")
     assert "600000" in run("estimate", "Miraluz", "--property-type", "casa")
 
@@ -54,6 +58,20 @@ def test_jobs_feed_each_other(spark, tmp_path, run):
     assert tuples(stored("valuation_lookup").where("comparables = 2"), "estimated_value") == [(200_000,)]
 
 
+def test_a_numbered_export_counts_once(spark, tmp_path, run):
+    for number in ("1", "1", "2"):
+        run("load-export", number)
+    stored = {name: StoredTable(spark, f"{tmp_path}/tables/{name}").read() for name in ("history", "rejects")}
+    assert {name: rows.count() for name, rows in stored.items()} == {"history": 2, "rejects": 2}
+    assert tuples(StoredTable(spark, f"{tmp_path}/tables/current_ads").read(), "price", "exported") == [(100_000, 4)]
+
+
+def test_every_model_can_be_trained_even_on_next_to_nothing(run):
+    run("archive")
+    for name in MODELS:
+        assert list(Path(run("train", name).strip()).glob("*.json"))
+
+
 def test_csv_files_stream_in_from_a_folder(spark, tmp_path, run):
     run("stream", "files", "--csv-folder", f"{tmp_path}/csv")
     assert tuples(StoredTable(spark, f"{tmp_path}/tables/history").read(), "source_url") == [("2020.csv",)]

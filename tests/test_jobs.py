@@ -13,7 +13,7 @@ from casaflow.operators import crawls
 from casaflow.portals import Crawl, JsonPortal
 from casaflow.sources.csv_exports import CsvTexts
 from casaflow.sources.database import Database, embedded_database
-from casaflow.sources.stored import StoredTable
+from casaflow.sources.stored import Batch, StoredTable
 from tests import builders as make
 from tests.support import frame, tuples, write_tables
 
@@ -117,7 +117,8 @@ def test_bad_lines_and_refused_files_are_quarantined_once(spark, tmp_path):
 def test_a_late_older_export_is_counted_once_and_displaces_nothing(spark, tmp_path):
     newer, older = make.raw_listing(title="newer"), make.raw_listing(created_on="2019-01-01", price=1.0)
     for export_no, row in [(1, newer), (2, older), (2, older)]:
-        current = history.merge_export(frame(spark, schemas.RAW_LISTINGS, [row]), str(tmp_path), export_no)
+        export = frame(spark, schemas.RAW_LISTINGS, [row])
+        current = history.merge_export(export, str(tmp_path), Batch("exports", export_no))
     assert tuples(current.read(), "title", "string(first_created_on)", "exported") == [("newer", "2019-01-01", 2)]
 
 

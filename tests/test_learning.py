@@ -52,7 +52,7 @@ def test_covered_surfaces_beat_the_total_surface(spark, sample_dir):
 def test_covered_surfaces_are_predicted_even_without_training_rows(spark, tmp_path):
     ads = covered_surface.examples(frame(spark, schemas.RAW_LISTINGS, [{"listing_id": 1, "surface_total": 100.0}]))
     train_and_save(covered_surface.CoveredSurfaceModel, ads, str(tmp_path))
-    predicted = covered_surface.CoveredSurfaceModel.load(str(tmp_path)).predict(ads)
+    predicted = covered_surface.CoveredSurfaceModel.load(spark, str(tmp_path)).predict(ads)
     assert tuples(predicted, "held_out", "round(predicted_covered)") == [(False, 90)]
 
 
@@ -90,7 +90,7 @@ def test_a_type_that_never_occurs_does_not_shift_the_others(spark, tmp_path):
     ads = property_type.examples(frame(spark, schemas.RAW_LISTINGS, rows))
     train_and_save(property_type.PropertyTypeModel, ads, str(tmp_path))
     titles = frame(spark, "title string", [{"title": "CHALET con jardín nuevo"}, {"title": "piso"}])
-    assert tuples(property_type.PropertyTypeModel.load(str(tmp_path)).predict(titles), "predicted_type") == [
+    assert tuples(property_type.PropertyTypeModel.load(spark, str(tmp_path)).predict(titles), "predicted_type") == [
         ("Casa",),
         ("Departamento",),
     ]
@@ -128,6 +128,6 @@ def test_delisting_risk_finds_that_bargains_go_first(spark, tmp_path):
     report = json.loads((tmp_path / "report.json").read_text())
     assert report["rows"] >= 100 and report["model_error"] < 0.75 * report["baseline_error"]
 
-    live = as_pandas(delisting.DelistingModel.load(str(tmp_path)).predict(ads.where("label IS NULL")))
+    live = as_pandas(delisting.DelistingModel.load(spark, str(tmp_path)).predict(ads.where("label IS NULL")))
     assert set(live.url) == {ad["url"] for ad in seen if ad["crawl_date"] == make.week(4)}
     assert list(live.groupby("price").delisting_risk.mean()) == pytest.approx([0.7, 0.1], abs=0.1)
