@@ -23,9 +23,9 @@ def store_postings(distinct_postings: DataFrame, path: str) -> StoredTable:
 
 def unsettled_crawls(saved: Sequence[Crawl], postings_table: StoredTable) -> list[Crawl]:
     """The saved crawls that the table lacks, and the newest that it has of each source."""
-    partitions = postings_table.partitions()
-    stored = [crawl for crawl in saved if tuple(map(str, crawl)) in partitions]
-    return sorted(set(saved) - set(stored) | set(crawls.newest_crawls(stored)))
+    stored = list(map(Crawl.from_partition, postings_table.partitions()))
+    settled = set(stored) - set(crawls.newest_crawls(stored))
+    return [crawl for crawl in saved if crawl not in settled]
 
 
 def insert_with_quarantine(

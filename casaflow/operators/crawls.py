@@ -26,6 +26,11 @@ def newest_crawls(crawls: Sequence[Crawl]) -> list[Crawl]:
     return list({crawl.source: crawl for crawl in sorted(crawls)}.values())
 
 
+def in_crawls(crawls: Sequence[Crawl]) -> str:
+    """Whether a row of any portal belongs to one of the crawls."""
+    return " OR ".join(f"page = {crawl.page} AND {crawl.condition}" for crawl in crawls) or "false"
+
+
 def read_fetches(portals: Sequence[Portal], crawls: Sequence[Crawl] | None = None) -> DataFrame:
     """The fetch rows of the portals: of all crawls, or only of the given ones."""
     if crawls is not None:

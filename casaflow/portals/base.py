@@ -30,6 +30,12 @@ class Crawl(NamedTuple):
     operation: str
     crawl_date: date
 
+    @classmethod
+    def from_partition(cls, values: Sequence[str]) -> Self:
+        """The crawl that a table partitioned by `schemas.CRAWL` names by these texts."""
+        page, operation, day = values
+        return cls(int(page), operation, date.fromisoformat(day))
+
     @property
     def source(self) -> tuple[int, str]:
         return self.page, self.operation

@@ -11,6 +11,8 @@ SETTINGS = {
     # Hot join keys are split even where that costs one more shuffle afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Wildcards and surface bands multiply rows after a shuffle, so even a small one is worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
     # One row may hold a whole page or file, and a batch of them must fit into a task's memory.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # A micro-batch generates more classes than the default cache holds, and would compile them all again.

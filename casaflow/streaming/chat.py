@@ -18,8 +18,8 @@ UNIQUE_UPDATES = "update_id bigint, chat_id string, message_text string"
 def answer_updates(updates: DataFrame, desk: ChatDesk, run: StreamRun) -> StreamingQuery:
     """Answer arriving updates into the desk's outbox.
 
-    Listings and history are reduced once, at the start, to the little that any answer can need, so a batch never
-    scans either table. Restart the query to answer from newer listings or a newer rate.
+    Listings and history are reduced once, at the start, to the rows and sums that any answer can need, and
+    batches read only those. Restart the query to answer from newer listings or a newer rate.
     """
     listings = materialised(answers.searchable(desk.listings()), "searchable-listings")
     price_cells = materialised(desk.price_cells(), "price-cells")

@@ -10,7 +10,7 @@ from casaflow.frames import cached, first_per_key, lookup, union_all
 from casaflow.functions.sql import literal
 from casaflow.jobs.refresh import LiveTable
 from casaflow.operators import crawls, lifecycle
-from casaflow.portals import ApiPortal, PagePortal
+from casaflow.portals import ApiPortal, Crawl, PagePortal
 from casaflow.schemas import AD, CRAWL
 from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming.runtime import StreamRun
@@ -71,23 +71,33 @@ def api_postings(portal: ApiPortal, postings_path: str, work_dir: str, run: Stre
 def price_drops(portal: PagePortal, first_postings_path: str, drops_path: str, run: StreamRun) -> StreamingQuery:
     """Keep the table of price drops current while the portal's pages stream in.
 
-    A late page can change any earlier conclusion, so each ad's first posting per crawl is stored too. A batch
-    rewrites only the crawls that it has pages of, and works out the drops of only the ads on those pages.
+    A late page can change the drops of its own crawl and of any later one, so each ad's first posting per crawl is
+    stored too. Both tables are partitioned by crawl, and a batch revises only the ads on its pages.
     """
     spark = portal.pages.sparkSession
-    firsts, drops = StoredTable(spark, first_postings_path, partition_by=CRAWL), StoredTable(spark, drops_path)
+    firsts, drops = (StoredTable(spark, path, partition_by=CRAWL) for path in (first_postings_path, drops_path))
+
+    def store_firsts(postings: DataFrame, arrived_crawls: Sequence[Crawl], batch: Batch) -> None:
+        contenders = postings.unionByName(firsts.read_or_empty(postings).where(crawls.in_crawls(arrived_crawls)))
+        merged = first_per_key(contenders, [*CRAWL, "url"], crawls.FETCH_ORDER)
+        firsts.replace_partitions(merged.hint("rebalance", *CRAWL), batch=batch)
+
+    def revise_drops(ads: DataFrame, arrived_crawls: Sequence[Crawl], batch: Batch) -> None:
+        affected = [
+            crawl
+            for crawl in map(Crawl.from_partition, firsts.partitions())
+            if any(crawl.source == arrived.source and crawl >= arrived for arrived in arrived_crawls)
+        ]
+        fresh = lifecycle.price_drops(lifecycle.sightings(lookup(firsts.read(), ads, AD, "left_semi")))
+        revised = fresh.unionByName(lookup(drops.read_or_empty(fresh), ads, AD, "left_anti"))
+        drops.replace_partitions(revised.where(crawls.in_crawls(affected)).hint("rebalance", *CRAWL), affected, batch)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
         saved = replace(portal, pages=arrived)
-        in_batch = " OR ".join(crawl.condition for crawl in crawls.saved_crawls([saved])) or "false"
+        arrived_crawls = crawls.saved_crawls([saved])
         postings = crawls.postings(saved.fetches()).select(*CRAWL, "url", "price", "currency", *crawls.FETCH_ORDER)
         with cached(postings):
-            contenders = postings.unionByName(firsts.read_or_empty(postings).where(in_batch))
-            merged = first_per_key(contenders, [*CRAWL, "url"], crawls.FETCH_ORDER)
-            firsts.replace_partitions(merged.hint("rebalance", *CRAWL), batch=batch)
-
-            ads = postings.select(*AD).distinct()
-            fresh = lifecycle.price_drops(lifecycle.sightings(lookup(firsts.read(), ads, AD, "left_semi")))
-            drops.replace(fresh.unionByName(lookup(drops.read_or_empty(fresh), ads, AD, "left_anti")), batch)
+            store_firsts(postings, arrived_crawls, batch)
+            revise_drops(postings.select(*AD).distinct(), arrived_crawls, batch)
 
     return run.each_batch(portal.pages, apply)
