@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casaflow.frames import cached
 from casaflow.functions.sql import array_of, literal
 from casaflow.sources import storage
 
@@ -47,9 +48,10 @@ class Supervised(Protocol):
 
 def train_and_save(kind: type[Supervised], examples: DataFrame, model_dir: str) -> Supervised:
     """Train a model and keep it in a new folder, with its held-out error beside the baseline's in `report.json`."""
-    model = kind.train(examples)
+    with cached(examples):
+        model = kind.train(examples)
+        report = model.evaluate(examples)
     model.save(model_dir)
-    report = model.evaluate(examples)
     logger.info("%s in %s: %s", kind.__name__, model_dir, report)
     storage.create_text(examples.sparkSession, f"{model_dir}/report.json", json.dumps(report._asdict()))
     return model
@@ -60,6 +62,11 @@ def is_held_out(day: str, hold_out_from: date = HOLD_OUT_FROM) -> str:
     return f"({day} >= {literal(hold_out_from)}) IS TRUE"
 
 
+def rough_median(number: str) -> str:
+    """An aggregate that is off the median by at most a thousandth of the rows."""
+    return f"percentile_approx({number}, 0.5, 1000)"
+
+
 def clamped(number: str, low: float, high: float) -> str:
     """A number forced into a range; null becomes the low end."""
     return f"least(greatest({number}, {literal(float(low))}), {literal(float(high))})"

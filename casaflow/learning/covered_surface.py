@@ -6,9 +6,9 @@ from typing import Self
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.frames import with_columns
+from casaflow.frames import spread, with_columns
 from casaflow.functions.numbers import is_known, strict_date
-from casaflow.learning.common import ErrorReport, clamped, fit_linear, is_held_out, with_features
+from casaflow.learning.common import ErrorReport, clamped, fit_linear, is_held_out, rough_median, with_features
 
 _PLAUSIBLE = "surface_total BETWEEN 10 AND 2000"
 _LABELLED = "surface_covered BETWEEN 10 AND surface_total"
@@ -26,8 +26,10 @@ _FEATURES = (*_TYPES, *_SHAPE, *(f"if({is_type}, double({shape}), 0)" for is_typ
 
 
 def examples(listings: DataFrame) -> DataFrame:
-    """The raw ads with a plausible total surface, each marked as `held_out` or not."""
-    return with_columns(listings.where(_PLAUSIBLE), held_out=is_held_out(strict_date("created_on")))
+    """The raw ads with a plausible total surface, without their texts, each marked as `held_out` or not."""
+    needed = ("listing_id", "property_type", "rooms", "surface_total", "surface_covered")
+    ads = spread(listings.where(_PLAUSIBLE), *needed)
+    return ads.selectExpr(*needed, f"{is_held_out(strict_date('created_on'))} AS held_out")
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class CoveredSurfaceModel:
         """The held-out error beside that of taking the whole surface for covered."""
         errors = self.predict(ads.where(f"{_LABELLED} AND held_out")).selectExpr(
             "count(*)",
-            "percentile_approx(abs(predicted_covered - surface_covered), 0.5)",
-            "percentile_approx(surface_total - surface_covered, 0.5)",
+            rough_median("abs(predicted_covered - surface_covered)"),
+            rough_median("surface_total - surface_covered"),
         )
         return ErrorReport("median absolute error in square metres", *errors.first())

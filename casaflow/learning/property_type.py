@@ -21,13 +21,13 @@ _WORDS = r"regexp_extract_all(lower(title), '\\p{L}+', 0)"
 
 
 def examples(listings: DataFrame) -> DataFrame:
-    """`title`, the type's number as `label`, and `held_out` for the raw ads that have a title and a known type."""
+    """The titles of raw ads with a known type: its number as `label`, `held_out`, and how many `ads` agree in all."""
     labelled = listings.selectExpr(
         "title",
         f"double(array_position({_TYPES}, property_type) - 1) AS label",
         f"{is_held_out(strict_date('created_on'))} AS held_out",
     )
-    return labelled.where("title != '' AND label >= 0")
+    return aggregate(labelled.where("title != '' AND label >= 0"), labelled.columns, ads="count(*)")
 
 
 def _with_counts(worded: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class PropertyTypeModel:
     @classmethod
     def train(cls, ads: DataFrame) -> Self:
         """Fit to the `examples` that aren't held out. Titles with the same words are counted first."""
-        counted = aggregate(ads.where("NOT held_out"), ["label", f"{_WORDS} AS words"], weight="count(*)")
+        counted = aggregate(ads.where("NOT held_out"), ["label", f"{_WORDS} AS words"], weight="sum(ads)")
         # One wordless example of each type keeps the types' numbers in place even if one of them never occurs.
         each_type = ads.sparkSession.range(0, len(HISTORY_TYPES), 1, 1).selectExpr("double(id)", "array()", "1L")
         return cls(NaiveBayes(smoothing=0.01, weightCol="weight").fit(_with_counts(counted.union(each_type))))
@@ -64,6 +64,8 @@ class PropertyTypeModel:
         """The share of wrong held-out answers, beside that of always answering the commonest training type."""
         commonest = int(self.classifier.pi.toArray().argmax())
         errors = self.predict(ads.where("held_out")).selectExpr(
-            "count(*)", f"avg(int(predicted_type != {_TYPES}[int(label)]))", f"avg(int(label != {commonest}))"
+            "coalesce(sum(ads), 0)",
+            f"sum(if(predicted_type = {_TYPES}[int(label)], 0, ads)) / sum(ads)",
+            f"sum(if(label = {commonest}, 0, ads)) / sum(ads)",
         )
         return ErrorReport("share of wrong types", *errors.first())

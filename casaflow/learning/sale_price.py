@@ -7,10 +7,18 @@ from typing import Self
 from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.frames import aggregate, lookup, with_columns
+from casaflow.frames import aggregate, lookup, spread, with_columns
 from casaflow.functions.sql import literal
 from casaflow.functions.text import folded
-from casaflow.learning.common import HOLD_OUT_FROM, ErrorReport, clamped, fit_linear, is_held_out, with_features
+from casaflow.learning.common import (
+    HOLD_OUT_FROM,
+    ErrorReport,
+    clamped,
+    fit_linear,
+    is_held_out,
+    rough_median,
+    with_features,
+)
 from casaflow.operators.market import DOLLAR_SALES
 from casaflow.scratch import materialised
 
@@ -43,7 +51,8 @@ def examples(history: DataFrame) -> DataFrame:
         price BETWEEN {LOWEST_PRICE} AND {HIGHEST_PRICE}
         AND surface_total BETWEEN 10 AND 2000 AND surface_covered BETWEEN 10 AND 2000
     """
-    return with_columns(history.where(f"{DOLLAR_SALES} AND {plausible}"), held_out=is_held_out("created_on"))
+    ads = spread(history.where(f"{DOLLAR_SALES} AND {plausible}"), "created_on", "surface_total", "surface_covered")
+    return with_columns(ads, held_out=is_held_out("created_on"))
 
 
 def _with_premium(homes: DataFrame, premiums: DataFrame) -> DataFrame:
@@ -61,7 +70,7 @@ class SalePriceModel:
     def train(cls, ads: DataFrame) -> Self:
         """Fit to the `examples` that aren't held out."""
         training = ads.where("NOT held_out")
-        median = f"percentile_approx({_LOG_PER_M2}, 0.5)"
+        median = rough_median(_LOG_PER_M2)
         city_level = literal(training.selectExpr(median).first()[0])
         premium = f"({median} - {city_level}) * count(*) / (count(*) + {_PREMIUM_PRIOR_ADS})"
         by_place = aggregate(training, [f"{folded('neighborhood')} AS place"], premium=premium)
@@ -88,12 +97,12 @@ class SalePriceModel:
     def evaluate(self, ads: DataFrame) -> ErrorReport:
         """The held-out error beside that of each neighborhood's median training price."""
         training = ads.where("NOT held_out")
-        median = "percentile_approx(price, 0.5)"
+        median = rough_median("price")
         usual_prices = aggregate(training, ["neighborhood"], usual=median)
         trial = lookup(self.predict(ads.where("held_out")), usual_prices, ["neighborhood"], "left")
         errors = trial.withColumn("overall", training.selectExpr(median).scalar()).selectExpr(
             "count(*)",
-            "percentile_approx(abs(predicted_price - price) / price, 0.5)",
-            "percentile_approx(abs(coalesce(usual, overall) - price) / price, 0.5)",
+            rough_median("abs(predicted_price - price) / price"),
+            rough_median("abs(coalesce(usual, overall) - price) / price"),
         )
         return ErrorReport("median relative error", *errors.first())

@@ -32,7 +32,8 @@ def rescue_rejected_listings(spark: SparkSession, data_dir: str) -> DataFrame:
     listings = read_table(spark, data_dir, "raw_listings")
     model_dir = new_folder(spark, "covered-surface-model")
     model = train_and_save(covered_surface.CoveredSurfaceModel, covered_surface.examples(listings), model_dir)
-    filled = cleaning.fill_features(cleaning.rejects(listings), LABELLED).drop(*cleaning.ORIGIN_COLUMNS.values())
+    rejected = cleaning.rejects(cleaning.spread_ads(listings))
+    filled = cleaning.fill_features(rejected, LABELLED).drop(*cleaning.ORIGIN_COLUMNS.values())
     mended = materialised(model.fill(filled), "mended-rejects")
     return cleaning.clean(mended, keep=["listing_id", "reason", "is_predicted"])
 

@@ -131,8 +131,9 @@ class PagePortal(Portal):
 
     def planned_pages(self) -> DataFrame:
         """The crawl frontier: every page that the earliest usable first page of each result list announces."""
-        first_pages = computed_once(self.pages.where("page_no = 1"), announcement=self._announcement())
-        announced = first_pages.where("announcement IS NOT NULL").selectExpr(
+        first_pages = spread(self.pages.where("page_no = 1"), "fetch_id")
+        searched = computed_once(first_pages, announcement=self._announcement())
+        announced = searched.where("announcement IS NOT NULL").selectExpr(
             *RESULT_LIST, "fetch_id", f"{self._last_page('announcement')} AS last_page"
         )
         lists = first_per_key(announced, RESULT_LIST, ["fetch_id"]).where("last_page >= 1")
