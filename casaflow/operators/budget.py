@@ -7,8 +7,9 @@ requests are joined to the ranges rather than to everything they could afford.
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import aggregate, lookup, top_per_key, with_columns, with_wildcards
+from casaflow.frames import aggregate, is_small, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.operators.rates import in_pesos
+from casaflow.operators.running import with_least_before
 from casaflow.operators.search import HITS
 
 # Each grid over the budgets has cells 2^4 times as wide as the one before.
@@ -21,30 +22,21 @@ _LARGEST = ("total_surf DESC", "hit_no")
 
 
 def _contenders(offers: DataFrame, budgets: DataFrame) -> DataFrame:
-    """Per asked filter, the ten cheapest offers of each surface; no other offer can ever be a hit.
-
-    What remains of a filter is bounded by the number of different surfaces, not by the number of listings.
-    """
+    """Per asked filter, the ten cheapest offers of each surface; no other offer can ever be a hit."""
     asked = aggregate(budgets, _FILTER, lowest_budget="min(budget)", highest_budget="max(budget)")
     shortlist = top_per_key(offers, ["want_operation", *_OPTIONAL, "total_surf"], _CHEAPEST, HITS)
     copies = with_wildcards(shortlist, **{f"want_{column}": column for column in _OPTIONAL})
-    affordable = lookup(copies, asked, _FILTER).where("price_ars <= highest_budget")
+    affordable = lookup(copies, asked, _FILTER).where("price_ars <= highest_budget").drop(*_OPTIONAL)
     return top_per_key(affordable, [*_FILTER, "total_surf"], _CHEAPEST, HITS)
 
 
-def _budget_ranges(contenders: DataFrame) -> DataFrame:
+def _budget_ranges(contenders: DataFrame, in_blocks: bool) -> DataFrame:
     """Add the asked budgets, `from_budget` to `to_budget`, for which each contender is a hit."""
-    # The k-th lowest of the earlier prices is the running minimum of max(price, (k-1)-th lowest before it).
-    earlier = f"""
-        PARTITION BY {", ".join(_FILTER)} ORDER BY {", ".join(_LARGEST)}
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    """
-    ranked = with_columns(contenders, kth_lowest="0L")
-    for _ in range(HITS):
-        step = "if(price_ars > kth_lowest, price_ars, kth_lowest)"
-        ranked = with_columns(ranked, kth_lowest=f"min({step}) OVER ({earlier})")
+    in_order = with_columns(contenders, position="-bigint(total_surf)", turn="hit_no", value="price_ars")
     return with_columns(
-        ranked, from_budget="greatest(price_ars, lowest_budget)", to_budget="least(kth_lowest - 1, highest_budget)"
+        with_least_before(in_order, _FILTER, HITS, in_blocks),
+        from_budget="greatest(price_ars, lowest_budget)",
+        to_budget=f"least(least[{HITS - 1}] - 1, highest_budget)",
     ).where("from_budget <= to_budget")
 
 
@@ -76,7 +68,8 @@ def largest_affordable(searches: DataFrame, listings: DataFrame, rate: float | N
         "total_surf",
         f"{in_pesos('price', 'currency', rate)} AS price_ars",
     )
-    hits = _containing_ranges(budgets, _budget_ranges(_contenders(offers, budgets)))
+    ranges = _budget_ranges(_contenders(offers, budgets), in_blocks=not is_small(listings))
+    hits = _containing_ranges(budgets, ranges)
     keys = [*_FILTER, "budget"]
     answers = top_per_key(hits, keys, _LARGEST, HITS).select(*keys, "hit_no", "url", "total_surf", "price_ars")
     return lookup(requests, answers, keys)

@@ -1,20 +1,22 @@
 """Exact medians of groups of any size.
 
-Spark's own `median` gathers all different values of a group in the memory of one task. Here a histogram
-first locates the middle of each group, and only the values in that narrow bucket are put in order.
+Spark's own `median` gathers all different values of a group in the memory of one task. Here a histogram locates
+the middle of each group, a much finer one narrows that bucket down, and only what is left is put in order.
 """
 
 from collections.abc import Sequence
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 
 from casaflow.frames import aggregate, lookup, with_columns
 from casaflow.scratch import materialised
 
-# Buckets are about 0.05 percent of their values wide, and 0.0005 wide close to zero.
-_BUCKET = "floor(2048 * signum(value) * log1p(abs(value)))"
+# On this scale a coarse bucket is about 0.05 percent of its values wide, and holds 2^16 fine ones.
+_SCALE = "signum(value) * log1p(abs(value))"
+_BUCKETS = {"coarse": f"floor({2**11} * {_SCALE})", "fine": f"floor({2**27} * {_SCALE})"}
 
-# Whether a run of `copies` equal or adjacent values, with `before` values ahead of it, holds a middle rank.
+# Whether a bucket of `copies` values, with `before` values ahead of it, holds one of the middle ranks.
 _HOLDS_MIDDLE = "2 * before <= known AND known <= 2 * (before + copies)"
 
 
@@ -23,23 +25,20 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, /, **totals:
 
     `totals` are further sums per key, written over each different `value` and its number of `copies`.
     """
-    counts = aggregate(rows, [*keys, f"double({value}) AS value"], copies="count(*)")
-    counts = materialised(with_columns(counts, bucket=_BUCKET), "value-counts")
+    counts = materialised(aggregate(rows, [*keys, f"double({value}) AS value"], copies="count(*)"), "value-counts")
+    counts = with_columns(counts, **_BUCKETS)
 
     group = f"PARTITION BY {', '.join(keys)}"
-    buckets = aggregate(counts, [*keys, "bucket"], **totals, copies="sum(if(value IS NULL, 0, copies))")
-    middle_buckets = (
-        with_columns(
-            buckets,
-            known=f"sum(copies) OVER ({group})",
-            before=f"sum(copies) OVER ({group} ORDER BY bucket) - copies",
-            **{name: f"sum({name}) OVER ({group})" for name in totals},
-        )
-        .where(_HOLDS_MIDDLE)
-        .drop("copies")
-    )
-    middle_values = with_columns(
-        lookup(counts, middle_buckets, [*keys, "bucket"]),
-        before=f"before + sum(copies) OVER ({group}, bucket ORDER BY value) - copies",
+    summary = [*keys, "known", *totals]
+    middle = with_columns(
+        aggregate(counts, [*keys, "coarse"], **totals, copies="sum(if(value IS NULL, 0, copies))"),
+        known=f"sum(copies) OVER ({group})",
+        before=f"sum(copies) OVER ({group} ORDER BY coarse) - copies",
+        **{name: f"sum({name}) OVER ({group})" for name in totals},
     ).where(_HOLDS_MIDDLE)
-    return aggregate(middle_values, [*keys, "known", *totals], median="(min(value) + max(value)) / 2")
+    for outer, inner in pairwise([*_BUCKETS, "value"]):
+        inside = lookup(counts, middle.select(*summary, outer, "before"), [*keys, outer])
+        histogram = aggregate(inside, [*summary, outer, "before", inner], copies="sum(copies)")
+        before = f"before + sum(copies) OVER ({group}, {outer} ORDER BY {inner}) - copies"
+        middle = with_columns(histogram, before=before).where(_HOLDS_MIDDLE)
+    return aggregate(middle, summary, median="(min(value) + max(value)) / 2")

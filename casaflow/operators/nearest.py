@@ -1,15 +1,16 @@
 """The sale ads closest in size to each home being valued, however far away they are.
 
-Ads and requests are laid along the surface axis twice, looking upwards and, mirrored, looking downwards.
-In either direction a request reads the next few ads, and the closest of both sets are its answer.
+The surface axis is swept twice, from the top down and from the bottom up. On each sweep a request reads the few
+nearest ads that were passed before it, and the closest of both sets are its answer.
 """
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import lookup, top_per_key, with_wildcards
+from casaflow.frames import is_small, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.functions.numbers import is_finite
-from casaflow.functions.sql import record
+from casaflow.functions.sql import row
 from casaflow.operators.comparables import ARGUMENTS, FOR_SALE, SIZE
+from casaflow.operators.running import with_least_before
 
 NEIGHBOURS = 5
 
@@ -22,8 +23,7 @@ _BOTH_WAYS = "explode(array(1, -1)) AS direction"
 def _reachable_ads(history: DataFrame, asked: DataFrame) -> DataFrame:
     """Per asked kind of home, direction and whole square metre, the first ads that a request can run into.
 
-    Requests have whole surfaces, so they enter a square metre only at its ends. What remains of a kind is
-    bounded by the number of different whole surfaces, not by the number of ads.
+    Requests have whole surfaces, so they enter a square metre only at its ends.
     """
     ads = (
         history.where(f"{FOR_SALE} AND {is_finite('surface_total')}")
@@ -41,20 +41,14 @@ def nearest_comparables(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each request that names a place and a surface, with its `NEIGHBOURS` closest ads, numbered in `hit_no`."""
     requests = requests.where("ubicacion IS NOT NULL AND superficie IS NOT NULL")
     asked = requests.select(*ARGUMENTS).distinct()
-    ads = _reachable_ads(history, asked).selectExpr(
-        *_KIND, "direction", "metre", "hit_no", f"{record(**{column: column for column in _AD})} AS ad"
-    )
-    # Upwards a request starts in its own square metre, downwards in the one below, ahead of all ads there.
-    starts = asked.selectExpr("*", _BOTH_WAYS).selectExpr(
-        "*", "if(direction = 1, superficie, superficie - 1L) AS metre", "0 AS hit_no"
-    )
-    axis = f"PARTITION BY {', '.join(_KIND)}, direction ORDER BY direction * metre, hit_no"
-    ahead = ", ".join(f"lead(ad, {step}) IGNORE NULLS OVER ({axis})" for step in range(1, NEIGHBOURS + 1))
-    candidates = (
-        ads.unionByName(starts, allowMissingColumns=True)
-        .selectExpr(*ARGUMENTS, f"array({ahead}) AS ahead")
-        .where("superficie IS NOT NULL")
-        .selectExpr(*ARGUMENTS, "inline(array_compact(ahead))")
+    nearest_first = row(["place", "-unix_date(created_on) AS age", "price", "currency", "surface_total", "created_on"])
+    ads = _reachable_ads(history, asked).selectExpr(*_KIND, "direction", "metre", f"{nearest_first} AS value")
+    # Looking upwards a request sees its own square metre and beyond; looking downwards, those below it.
+    lookouts = asked.selectExpr("*", _BOTH_WAYS).selectExpr("*", "superficie - if(direction = 1, 0L, 1L) AS metre")
+    axis = with_columns(
+        ads.unionByName(lookouts, allowMissingColumns=True), position="-direction * metre", turn="value IS NULL"
     )
+    swept = with_least_before(axis, [*_KIND, "direction"], NEIGHBOURS, in_blocks=not is_small(history))
+    candidates = swept.where("superficie IS NOT NULL").selectExpr(*ARGUMENTS, "inline(array_compact(least))")
     closest = top_per_key(candidates, ARGUMENTS, ["abs(double(surface_total) - superficie)", *_TIES], NEIGHBOURS)
     return lookup(requests, closest, ARGUMENTS)

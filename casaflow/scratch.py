@@ -7,10 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.frames import estimated_bytes
-
-# Spark's default limit for broadcasting a table by itself.
-_SMALL_BYTES = 10 * 1024 * 1024
+from casaflow.frames import is_small
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -48,4 +45,4 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
 
     Otherwise Spark shuffles the large side of a join before it finds out that it could have broadcast these.
     """
-    return rows if estimated_bytes(rows) <= _SMALL_BYTES else materialised(rows, label)
+    return rows if is_small(rows) else materialised(rows, label)

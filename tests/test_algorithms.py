@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 
 from casaflow import schemas
-from casaflow.operators import addresses, budget, clipping, commands, duplicates, search, valuation
+from casaflow.operators import addresses, budget, clipping, commands, duplicates, running, search, valuation
 from casaflow.operators.components import connected_components
 from casaflow.operators.medians import exact_medians
 from casaflow.operators.price_index import repeat_listing_index
@@ -27,6 +27,7 @@ def test_exact_medians(spark):
         "far apart": [-1e30, 1e9],
         "ties": [1.0] * 50 + [2.0] * 50,
         "one bucket": [1 + random.random() / 1e6 for _ in range(400)],
+        "one fine bucket": [1 + random.random() / 1e12 for _ in range(400)],
         "wide": [random.lognormvariate(0, 5) * random.choice([-1, 1, 1]) for _ in range(1001)],
         "some unknown": [None, None, None, 0.0, 4.0, 5.0],
         "all unknown": [None],
@@ -39,6 +40,25 @@ def test_exact_medians(spark):
     )
 
 
+@pytest.mark.parametrize("block_bits", [0, 3, 16])
+def test_least_values_so_far_are_carried_across_blocks(spark, monkeypatch, block_bits):
+    monkeypatch.setattr(running, "BLOCK_BITS", block_bits)
+    random = Random(0)
+    rows = sorted(
+        (random.choice("ab"), position, turn, random.choice([None, random.randrange(20) - position]))
+        for turn, position in enumerate(random.choices(range(-90, 90), k=200))
+    )
+    names = ("key", "position", "turn", "value")
+    given = frame(spark, "key string, position int, turn int, value int", [dict(zip(names, row)) for row in rows])
+
+    def least_before(place: int) -> list:
+        earlier = sorted(row[3] for row in rows[:place] if row[0] == rows[place][0] and row[3] is not None)
+        return (earlier + [None] * 3)[:3]
+
+    expected = [(*row, least_before(place)) for place, row in enumerate(rows)]
+    assert tuples(running.with_least_before(given, ["key"], 3)) == expected
+
+
 def test_components_follow_long_chains_and_large_stars(spark):
     nodes = Random(0).sample(range(10_000), 700)
     chain, star, ring = nodes[:300], nodes[300:650], nodes[650:]

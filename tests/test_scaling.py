@@ -2,9 +2,10 @@
 
 import pytest
 
+from casaflow import frames
 from casaflow.frames import aggregate, lookup, spread, top_per_key
 from casaflow.jobs.refresh import LiveTable
-from casaflow.operators import cleaning, crawls, exports, search
+from casaflow.operators import cleaning, crawls, exports, running, search
 from casaflow.plans.catalog import QUERIES
 from casaflow.portals import JsonPortal
 from casaflow.sources.inputs import read_portal, read_table
@@ -77,6 +78,16 @@ def test_records_of_large_files_are_shuffled_without_loss(spark, odd_dir, monkey
     assert_matches_sql(QUERIES["read_listing_files"](spark, odd_dir), "read_listing_files", odd_dir)
 
 
+@pytest.mark.parametrize(
+    "name", ["budget_search", "nearest_comparables", "batch_search_top10", "refresh_api_portal", "ingest_pending_files"]
+)
+def test_the_route_for_large_tables_gives_the_same_rows(spark, odd_dir, monkeypatch, settings, name):
+    monkeypatch.setattr(frames, "SMALL_BYTES", 0)
+    monkeypatch.setattr(running, "BLOCK_BITS", 2)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
+
+
 def test_only_small_inputs_are_spread(spark):
     assert "Exchange" in physical_plan(spread(spark.range(10**5), "id"))
     assert "Exchange" not in physical_plan(spread(spark.range(10**10), "id"))
