@@ -14,9 +14,6 @@ from casaflow.functions.sql import record, row
 SPREAD_MIN_BYTES = 64 * 1024
 SPREAD_MAX_BYTES = 32 * 1024 * 1024
 
-# Spark's default limit for broadcasting a table by itself.
-SMALL_BYTES = 10 * 1024 * 1024
-
 
 def with_columns(rows: DataFrame, /, **expressions: str) -> DataFrame:
     """Add or replace columns given as SQL expressions."""
@@ -91,11 +88,6 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether the rows are known to be few enough for one task."""
-    return estimated_bytes(rows) <= SMALL_BYTES
-
-
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Share an input of a few small files among the cores ahead of costly parsing. Others are not shuffled."""
     if rows.isStreaming:

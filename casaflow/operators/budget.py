@@ -7,9 +7,9 @@ requests are joined to the ranges rather than to everything they could afford.
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import aggregate, is_small, lookup, top_per_key, with_columns, with_wildcards
+from casaflow.frames import aggregate, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.operators.rates import in_pesos
-from casaflow.operators.running import with_least_before
+from casaflow.operators.running import needs_blocks, with_least_before
 from casaflow.operators.search import HITS
 
 # Each grid over the budgets has cells 2^4 times as wide as the one before.
@@ -68,7 +68,7 @@ def largest_affordable(searches: DataFrame, listings: DataFrame, rate: float | N
         "total_surf",
         f"{in_pesos('price', 'currency', rate)} AS price_ars",
     )
-    ranges = _budget_ranges(_contenders(offers, budgets), in_blocks=not is_small(listings))
+    ranges = _budget_ranges(_contenders(offers, budgets), needs_blocks(listings))
     hits = _containing_ranges(budgets, ranges)
     keys = [*_FILTER, "budget"]
     answers = top_per_key(hits, keys, _LARGEST, HITS).select(*keys, "hit_no", "url", "total_surf", "price_ars")

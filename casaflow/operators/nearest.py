@@ -6,11 +6,11 @@ nearest ads that were passed before it, and the closest of both sets are its ans
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import is_small, lookup, top_per_key, with_columns, with_wildcards
+from casaflow.frames import lookup, top_per_key, with_columns, with_wildcards
 from casaflow.functions.numbers import is_finite
 from casaflow.functions.sql import row
 from casaflow.operators.comparables import ARGUMENTS, FOR_SALE, SIZE
-from casaflow.operators.running import with_least_before
+from casaflow.operators.running import needs_blocks, with_least_before
 
 NEIGHBOURS = 5
 
@@ -48,7 +48,7 @@ def nearest_comparables(requests: DataFrame, history: DataFrame) -> DataFrame:
     axis = with_columns(
         ads.unionByName(lookouts, allowMissingColumns=True), position="-direction * metre", turn="value IS NULL"
     )
-    swept = with_least_before(axis, [*_KIND, "direction"], NEIGHBOURS, in_blocks=not is_small(history))
+    swept = with_least_before(axis, [*_KIND, "direction"], NEIGHBOURS, needs_blocks(history, requests))
     candidates = swept.where("superficie IS NOT NULL").selectExpr(*ARGUMENTS, "inline(array_compact(least))")
     closest = top_per_key(candidates, ARGUMENTS, ["abs(double(surface_total) - superficie)", *_TIES], NEIGHBOURS)
     return lookup(requests, closest, ARGUMENTS)

@@ -8,15 +8,23 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from casaflow.frames import top_per_key, with_columns
+from casaflow.frames import estimated_bytes, top_per_key, with_columns
 from casaflow.scratch import materialised
 
 # With 32-bit positions, a key has at most 2^16 blocks of 2^16 positions each.
 BLOCK_BITS = 16
 
+# Up to this many compressed bytes of input, one task sweeps a key faster than blocks could be set up.
+SINGLE_SCAN_BYTES = 2 * 1024 * 1024
+
 _ORDER = ("position", "turn")
 
 
+def needs_blocks(*sources: DataFrame) -> bool:
+    """Whether the tables that an axis is built from may be too large for one task per key."""
+    return sum(map(estimated_bytes, sources)) > SINGLE_SCAN_BYTES
+
+
 def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
     """Add `least`. The k-th least so far is the running minimum of max(value, the (k-1)-th least before it)."""
     earlier = f"""OVER (
@@ -34,8 +42,8 @@ def with_least_before(rows: DataFrame, keys: Sequence[str], count: int, in_block
     """Add `least`: the `count` least `value`s of the key's earlier rows, in order, with nulls for any missing.
 
     Rows are ordered by their whole `position`, then by `turn`, and each position must hold only a few of them.
-    A null value doesn't count, so a row can read the result without taking part. Rows that stem from a table
-    known to be small can do without `in_blocks`.
+    A null value doesn't count, so a row can read the result without taking part.
+    `in_blocks` never changes the result; `needs_blocks` tells when it can be turned off.
     """
     if not in_blocks:
         return _scan(rows, keys, _ORDER, count)

@@ -7,7 +7,10 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from casaflow.frames import is_small
+from casaflow.frames import estimated_bytes
+
+# Spark's default limit for broadcasting a table by itself.
+SMALL_BYTES = 10 * 1024 * 1024
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,4 +48,4 @@ def measured(rows: DataFrame, label: str) -> DataFrame:
 
     Otherwise Spark shuffles the large side of a join before it finds out that it could have broadcast these.
     """
-    return rows if is_small(rows) else materialised(rows, label)
+    return rows if estimated_bytes(rows) <= SMALL_BYTES else materialised(rows, label)

@@ -11,10 +11,13 @@ import numpy as np
 import pytest
 
 from casaflow import schemas
+from casaflow.frames import aggregate
+from casaflow.functions.text import match_key
 from casaflow.operators import addresses, budget, clipping, commands, duplicates, running, search, valuation
 from casaflow.operators.components import connected_components
 from casaflow.operators.medians import exact_medians
 from casaflow.operators.price_index import repeat_listing_index
+from casaflow.plans.live import standardise_addresses
 from casaflow.sources.inputs import read_table
 from tests import builders as make
 from tests.support import assert_matches_sql, assert_same_rows, frame, records, tuples
@@ -186,3 +189,12 @@ ADDRESSES = {
 def test_addresses_are_split_into_canonical_parts(spark):
     split = addresses.standardise_addresses(frame(spark, "address string", [{"address": text} for text in ADDRESSES]))
     assert {row[0]: row[1:] for row in tuples(split)} == ADDRESSES
+
+
+def test_spellings_of_one_address_share_a_building(spark, sample_dir):
+    split = standardise_addresses(spark, sample_dir)
+    assert split.count() == read_table(spark, sample_dir, "live_listings").count()
+    buildings = aggregate(
+        split, [match_key("address")], spellings="count(DISTINCT address)", keys="count(DISTINCT building_key)"
+    )
+    assert tuples(buildings, "max(spellings) > 1", "max(keys)") == [(True, 1)]

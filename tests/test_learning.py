@@ -11,6 +11,7 @@ from casaflow import schemas
 from casaflow.learning import covered_surface, delisting, property_type, sale_price, segments
 from casaflow.learning.common import train_and_save
 from casaflow.plans import models
+from casaflow.plans.catalog import brute_force_sql
 from tests import builders as make
 from tests.support import database, frame, tuples, write_tables
 
@@ -131,3 +132,11 @@ def test_delisting_risk_finds_that_bargains_go_first(spark, tmp_path):
     live = as_pandas(delisting.DelistingModel.load(spark, str(tmp_path)).predict(ads.where("label IS NULL")))
     assert set(live.url) == {ad["url"] for ad in seen if ad["crawl_date"] == make.week(4)}
     assert list(live.groupby("price").delisting_risk.mean()) == pytest.approx([0.7, 0.1], abs=0.1)
+
+
+def test_every_ad_of_the_last_good_crawls_gets_a_risk(spark, odd_dir):
+    risks = tuples(models.learn_delisting_risk(spark, odd_dir), *schemas.AD, "delisting_risk")
+    with database(odd_dir) as connection:
+        crawled = connection.sql(brute_force_sql("refresh_keep_last_good")).filter("crawl_date IS NOT NULL")
+        assert [row[:3] for row in risks] == sorted(crawled.select(*schemas.AD).fetchall())
+    assert all(0 < row[3] < 1 for row in risks)

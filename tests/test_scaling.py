@@ -2,7 +2,7 @@
 
 import pytest
 
-from casaflow import frames
+from casaflow import scratch
 from casaflow.frames import aggregate, lookup, spread, top_per_key
 from casaflow.jobs.refresh import LiveTable
 from casaflow.operators import cleaning, crawls, exports, running, search
@@ -82,7 +82,8 @@ def test_records_of_large_files_are_shuffled_without_loss(spark, odd_dir, monkey
     "name", ["budget_search", "nearest_comparables", "batch_search_top10", "refresh_api_portal", "ingest_pending_files"]
 )
 def test_the_route_for_large_tables_gives_the_same_rows(spark, odd_dir, monkeypatch, settings, name):
-    monkeypatch.setattr(frames, "SMALL_BYTES", 0)
+    monkeypatch.setattr(scratch, "SMALL_BYTES", 0)
+    monkeypatch.setattr(running, "SINGLE_SCAN_BYTES", 0)
     monkeypatch.setattr(running, "BLOCK_BITS", 2)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
