@@ -65,8 +65,10 @@ def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str =
 
     The null-safe condition also gives each side a shuffle of its own, even when `answers` was just grouped
     by the same keys. Adaptive execution needs that to split a hot key of `rows` over several tasks, and it
-    still broadcasts `answers` if their measured size allows.
+    still broadcasts `answers` if their measured size allows. The session is told to split such keys even where
+    that costs one more shuffle afterwards, whoever built it.
     """
+    rows.sparkSession.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
     renamed = answers.toDF(*(f"_{column}" if column in keys else column for column in answers.columns))
     joined = rows.join(renamed, F.expr(" AND ".join(f"{key} <=> _{key}" for key in keys)), how)
     return joined.drop(*(f"_{key}" for key in keys))

@@ -11,9 +11,9 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from casaflow import storage
 from casaflow.frames import cached
 from casaflow.functions.sql import array_of, literal
-from casaflow.sources import storage
 
 logger = logging.getLogger(__name__)
 

@@ -8,11 +8,11 @@ from typing import Self
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow import storage
 from casaflow.frames import aggregate
 from casaflow.functions.sql import literal
 from casaflow.learning.common import with_features
 from casaflow.operators.market import DOLLAR_SALES
-from casaflow.sources import storage
 
 SEGMENTS = 8
 

@@ -20,9 +20,9 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow import storage
 from casaflow.frames import first_per_key, lookup
 from casaflow.schemas import column_types
-from casaflow.sources import storage
 
 Partition = tuple[str, ...]
 

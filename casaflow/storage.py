@@ -41,6 +41,16 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file under a name that nothing has yet."""
+    file_system, location = _locate(spark, path)
+    stream = file_system.create(location, False)
+    try:
+        stream.write(bytearray(content))
+    finally:
+        stream.close()
+
+
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
     file_system, location = _locate(spark, path)

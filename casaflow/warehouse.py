@@ -8,7 +8,7 @@ from itertools import product
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from casaflow import schemas
+from casaflow import schemas, storage
 from casaflow.functions.vocabulary import OPERATIONS
 from casaflow.jobs import postings, refresh
 from casaflow.jobs.chat import ChatDesk
@@ -19,7 +19,7 @@ from casaflow.learning.common import train_and_save
 from casaflow.operators import crawls, valuation
 from casaflow.portals import ApiPortal, CardPortal, JsonPortal
 from casaflow.scratch import materialised
-from casaflow.sources import inputs, storage
+from casaflow.sources import inputs
 from casaflow.sources.csv_exports import Exports
 from casaflow.sources.database import Database
 from casaflow.sources.stored import Batch, StoredTable

@@ -3,8 +3,8 @@ from pathlib import Path
 
 import pytest
 
+from casaflow import storage
 from casaflow.session import build_session
-from casaflow.sources import storage
 from tests import odd_tables
 
 

@@ -6,9 +6,10 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import PySparkException
 
+from casaflow import storage
 from casaflow import schemas, scratch
 from casaflow.operators import exports
-from casaflow.sources import csv_exports, storage
+from casaflow.sources import csv_exports
 from casaflow.sources.database import Database
 from casaflow.sources.stored import Batch, StoredTable
 from tests import builders as make
