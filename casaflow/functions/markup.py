@@ -1,156 +1,47 @@
-"""Element selection and text extraction for well-formed HTML, as regular expressions that run in the JVM.
-
-A selector is `tag`, `.class` or `tag.class`. Elements may carry several classes, order and quote their
-attributes in any way and nest freely; only levels of an element's own tag inside it are counted, up to a
-`depth`. No pattern backtracks over content, so damaged markup may be misread but can't stall a task;
-`casaflow.portals.repair` makes such markup well-formed first.
-"""
+"""Columns out of HTML pages."""
 
 import re
-from html.entities import name2codepoint
-
-from casaflow.functions.sql import let, literal
+from collections.abc import Callable
 
-SAME_TAG_DEPTH = 12
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-# The HTML elements that have no end tag.
-VOID_TAGS = ("area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr")
+from casaflow.functions.sql import literal
+from casaflow.html_tree import RAW_TEXT_TAGS, Page
+from casaflow.shipping import ship_package
 
-# Runs of characters are greedy inside a possessive or atomic group. That rules out backtracking just as a
-# possessive run would, and Java matches it several times faster.
-_NAME = r"(?>[a-zA-Z][\w-]*)"
-_NAME_END = r"(?![\w-])"
+# Runs of characters are greedy inside a possessive group. That rules out backtracking just as a possessive run
+# would, and Java matches it several times faster.
 _QUOTED = r""""[^"]*"|'[^']*'"""
-_TAG_REST = rf"(?:[^<>=]+|=\s*(?:{_QUOTED})?)*+>"
-_ANY_TAG = rf"</?[a-zA-Z]{_TAG_REST}"
-_VOID_TAG = rf"<(?i:{'|'.join(VOID_TAGS)}){_NAME_END}{_TAG_REST}"
-_SAME_NAME = rf"(?i:\1){_NAME_END}"
-_UP_TO_END_TAG = rf"(?:[^<]+|<(?!/{_SAME_NAME}))*+"
-_HIDDEN = rf"<(?:!--(?:[^-]+|-(?!->))*+(?:-->)?|(?i:(script|style)){_NAME_END}{_UP_TO_END_TAG}(?:<{_TAG_REST})?)"
-_WHITE_SPACE = r"[\s\u00a0]+"
-_NAMED_ENTITIES = ",".join(f"{name}:{code}" for name, code in {**name2codepoint, "apos": 39}.items())
-
-
-def _content(depth: int) -> str:
-    """Captures all up to the end tag of the element whose name is group 1; nothing if it closed itself."""
-    nested = _UP_TO_END_TAG
-    for _ in range(depth):
-        nested = rf"(?:[^<]+|<(?!/?{_SAME_NAME})[^<]*|<(?!/)(?:[^<>]*/>|{nested}<?))*+"
-    return f"((?<=/>)|{nested})"
-
-
-_WHOLE_ELEMENT = rf"{_VOID_TAG}|<({_NAME}){_TAG_REST}{_content(SAME_TAG_DEPTH)}(?:<{_TAG_REST})?"
-
-
-def _up_to_value(attribute_name: str) -> str:
-    """Skips a start tag's other attributes and stops where the named one's value begins."""
-    wanted = rf"(?>\s*(?i:{attribute_name})\s*=\s*)"
-    return rf"(?:(?!{wanted})\s*[^\s<>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?)*+{wanted}"
-
-
-def _marked_element(name: str, attribute_name: str, word: str, content: str) -> str:
-    """An element with a word in an attribute. Group 1 is its name; `content` must be group 2.
-
-    The pattern begins with the word, which Java finds without reading every character, and looks back for the tag.
-    The look-behind always ends at the nearest "<"; the empty group 3 then tells whether the element starts there.
-    """
-    word = re.escape(word)
-    value = rf""""(?:[^"]*\s)?{word}[\s"]|'(?:[^']*\s)?{word}[\s']|{word}[\s>]"""
-    element = f"({name})(?={_up_to_value(attribute_name)}(?:{value})){_TAG_REST}{content}"
-    return rf"""{word}(?=[\s"'>])(?<=<(?:(?={element})())?+[^<]{{0,65535}}?)\3[^<]*"""
-
-
-def _element(selector: str, content: str) -> str:
-    tag, _, class_name = selector.partition(".")
-    name = f"(?i:{tag}){_NAME_END}" if tag else _NAME
-    if class_name:
-        return _marked_element(name, "class", class_name, content)
-    return f"<({name}){_TAG_REST}(?={content})"
-
-
-def _matches(html: str, pattern: str, group: int) -> str:
-    return f"regexp_extract_all({html}, {literal(pattern)}, {group})"
-
+_NAME_END = r"(?=[\s/>])"
+_TAG_REST = rf"(?:[^>=]+|=\s*(?:{_QUOTED})?)*+>"
+_ATTRIBUTE = rf"\s*[^\s>=]+(?:\s*=\s*(?:{_QUOTED}|[^\s>]*))?"
+_COMMENT = r"!--(?:[^-]+|-(?!->))*+"
 
-def visible(html: str) -> str:
-    """The markup without comments, scripts and styles, whose text may look like elements."""
-    return f"regexp_replace({html}, {literal(_HIDDEN)}, '')"
 
-
-def is_well_formed(html: str) -> str:
-    """Whether every element that needs an end tag has one, in the right order."""
-    tags = _matches(visible(html), f"{_VOID_TAG}|<(/?{_NAME}){_TAG_REST}", 1)
-    # The open elements are kept as a path like "/html/body/div"; a wrong end tag makes it null for good.
-    step = """CASE
-        WHEN tag = '' THEN path
-        WHEN NOT startswith(tag, '/') THEN concat(path, '/', tag)
-        WHEN endswith(path, tag) THEN left(path, length(path) - length(tag))
-    END"""
-    return f"(aggregate({tags}, '', (path, tag) -> {step}) <=> '')"
+def _raw_text(name_group: int) -> str:
+    return rf"(?:[^<]+|<(?!/(?i:\{name_group}){_NAME_END}))*+"
 
 
 def script_text(html: str, element_id: str) -> str:
-    """The raw text of the element with this id; null if there is none."""
-    return f"get({_matches(html, _marked_element(_NAME, 'id', element_id, f'({_UP_TO_END_TAG})'), 2)}, 0)"
-
-
-def holds(html: str, selector: str) -> str:
-    """Whether any element matches."""
-    return f"({html} RLIKE {literal(_element(selector, '()'))})"
-
-
-def select_all(html: str, selector: str, depth: int = SAME_TAG_DEPTH) -> str:
-    """The inner markup of every matching element, in document order."""
-    return _matches(html, _element(selector, _content(depth)), 2)
-
-
-def select_first(html: str, selector: str) -> str:
-    """The inner markup of the first matching element; null if there is none."""
-    return f"get({select_all(html, selector)}, 0)"
-
-
-def select_children(html: str, selector: str, tag: str) -> str:
-    """The outer markup of every element matching `selector > tag`."""
-    children = f"flatten(transform({select_all(html, selector)}, parent -> {_matches('parent', _WHOLE_ELEMENT, 0)}))"
-    return f"filter({children}, child -> child RLIKE {literal(f'^<(?i:{tag}){_NAME_END}')})"
-
-
-def attribute(html: str, tag: str, name: str) -> str:
-    """The decoded attribute of the first element with this tag; null if either is missing."""
-    start = f"(?i:{tag}){_NAME_END}"
-    value = r"""["']?+((?<=")[^"]*|(?<=')[^']*|[^\s>]*)"""
-    pattern = rf"\A(?:[^<]+|<(?!{start}))*+<{start}{_up_to_value(name)}{value}"
-    return decode_entities(f"get({_matches(html, pattern, 1)}, 0)")
-
-
-def decode_entities(encoded: str) -> str:
-    """Replace numeric character references and the named ones of HTML 4; anything else stays as written."""
-    code = f"""CASE
-        WHEN piece NOT LIKE '&%;' THEN NULL
-        WHEN piece RLIKE '^&#[0-9]{{1,9}};' THEN int(btrim(piece, '&#;'))
-        WHEN piece RLIKE '^&#[xX][0-9a-fA-F]{{1,7}};' THEN int(conv(btrim(piece, '&#xX;'), 16, 10))
-        ELSE int(str_to_map({literal(_NAMED_ENTITIES)})[btrim(piece, '&;')])
-    END"""
-    character = "if(code IS NULL, piece, format_string('%c', if(code >= 1 AND code <= 1114111, code, 65533)))"
-    pieces = _matches("encoded", "[^&]+|&#?[0-9a-zA-Z]++;|&", 0)
-    decoded = f"array_join(transform({pieces}, piece -> {let('code', code, character)}), '')"
-    return let("encoded", encoded, f"if(contains(encoded, '&'), {decoded}, encoded)")
-
-
-def text(html: str) -> str:
-    """The decoded text of some markup, with white space collapsed and trimmed."""
-    untagged = f"regexp_replace(replace({html}, '<br', ' <br'), {literal(_ANY_TAG)}, '')"
-    return f"trim(regexp_replace({decode_entities(untagged)}, {literal(_WHITE_SPACE)}, ' '))"
+    """SQL for the raw text of the first element with this id, or null. It passes once over the tags before it."""
+    value = re.escape(element_id)
+    wanted = rf"""\s*(?i:id)\s*=\s*(?:"{value}"|'{value}'|{value}(?=[\s>]))"""
+    has_id = f"(?=(?:(?!{wanted}){_ATTRIBUTE})*+{wanted})"
+    name = r"[a-zA-Z][^\s/>]*+"
+    raw_element = f"((?i:{'|'.join(RAW_TEXT_TAGS)})){_NAME_END}{_TAG_REST}{_raw_text(1)}"
+    skipped = f"[^<]+|<(?!{name}{has_id})(?:{_COMMENT}|{raw_element}|{name}{_TAG_REST}|(?![a-zA-Z]))"
+    pattern = rf"\A(?:{skipped})*+<({name}){has_id}{_TAG_REST}({_raw_text(2)})"
+    return f"get(regexp_extract_all({html}, {literal(pattern)}, 3), 0)"
 
 
-def digits(html: str) -> str:
-    """Just the ASCII digits of some markup's text. Those in tags, or in references like `&#178;`, don't count."""
-    other_reference = r"&(?!#0*(?:4[89]|5[0-7]);|#[xX]0*3[0-9];)(?:#?[0-9a-zA-Z]++;)?"
-    digit_or_reference = r"[0-9]+|&[^;]*;"
-    pattern = rf"\G(?:[^0-9<&]+|{_ANY_TAG}|<|{other_reference})*+({digit_or_reference})"
-    return decode_entities(f"array_join({_matches(html, pattern, 1)}, '')")
+def with_reading(rows: DataFrame, name: str, html: str, read: Callable[[Page], object], kind: pa.DataType) -> DataFrame:
+    """Add a column with what a function reads from the page in the column `html`; null if that is null."""
 
+    def read_batch(pages: pa.Array) -> pa.Array:
+        return pa.array([read(Page(page.as_py())) if page.is_valid else None for page in pages], kind)
 
-def without_children(inner_html: str) -> str:
-    """The part of an element's inner markup that is its own text."""
-    return f"regexp_replace({inner_html}, {literal(_WHOLE_ELEMENT)}, '')"
+    ship_package(rows.sparkSession)
+    return rows.withColumn(name, F.arrow_udf(read_batch, from_arrow_type(kind))(html))

@@ -7,8 +7,6 @@ from pyspark.sql import DataFrame
 from casaflow.frames import aggregate, first_per_key, union_all
 from casaflow.functions.sql import one_of
 from casaflow.portals.base import FETCH_COLUMNS, RESULT_LIST, Crawl, PagePortal, Portal
-from casaflow.portals.card_portal import CardPortal
-from casaflow.portals.repair import repaired
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
 
 FETCH_ORDER = ("fetch_id", "pos")
@@ -69,10 +67,11 @@ def sound_postings(fetches: DataFrame) -> DataFrame:
     return _each_posting(fetches.where(_IN_A_CRAWL)).where("is_sound")
 
 
-def cards_of_broken_pages(pages: DataFrame) -> DataFrame:
-    """The sound postings of card pages whose markup may be cut or ill-nested, read as a browser would."""
-    cards = sound_postings(CardPortal(repaired(pages)).fetches())
-    return cards.selectExpr(*FETCH_ORDER, "crawl_date", "operation", *POSTING_COLUMNS)
+def first_sound_postings(fetches: DataFrame) -> DataFrame:
+    """Each ad's first sound posting per crawl. Every table numbers its own fetches, so tables count in name order."""
+    in_crawl = fetches.where(_IN_A_CRAWL).selectExpr(*CRAWL, "source_table", "fetch_id", "inline(postings)")
+    sound = in_crawl.where("is_sound").select(*CRAWL, *POSTING_COLUMNS, "source_table", *FETCH_ORDER)
+    return first_per_key(sound, [*CRAWL, "url"], ["source_table", *FETCH_ORDER])
 
 
 def faulty_postings(fetches: DataFrame) -> DataFrame:

@@ -41,8 +41,9 @@ def extract_api_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extract_cards_from_broken_html(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every card that can be read once its page is mended as a browser would. A faulty card costs no other."""
-    return crawls.cards_of_broken_pages(read_table(spark, data_dir, "card_pages"))
+    """Every card that a browser would show whole enough to read, even on a cut page. A faulty card costs no other."""
+    cards = crawls.sound_postings(read_portal(spark, data_dir, CardPortal).fetches())
+    return cards.selectExpr(*_PLACE, *POSTING_COLUMNS)
 
 
 def distinct_crawl_postings(spark: SparkSession, data_dir: str) -> DataFrame:

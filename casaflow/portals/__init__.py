@@ -2,7 +2,7 @@
 
 from casaflow.portals.api_portal import ApiPortal
 from casaflow.portals.base import Crawl, PagePortal, Portal
-from casaflow.portals.card_portal import CardPortal
+from casaflow.portals.card_portal import CardPortal, DamagedCardPortal
 from casaflow.portals.json_portal import JsonPortal
 
-__all__ = ["ApiPortal", "CardPortal", "Crawl", "JsonPortal", "PagePortal", "Portal"]
+__all__ = ["ApiPortal", "CardPortal", "Crawl", "DamagedCardPortal", "JsonPortal", "PagePortal", "Portal"]

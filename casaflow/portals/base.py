@@ -11,10 +11,14 @@ from dataclasses import dataclass, replace
 from datetime import date
 from typing import ClassVar, NamedTuple, Self
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from casaflow.frames import computed_once, first_per_key, spread
+from casaflow.functions.markup import with_reading
+from casaflow.functions.numbers import joined_digits
 from casaflow.functions.sql import first_label, literal, record
+from casaflow.html_tree import Page
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
 
 FETCH_COLUMNS = ("source_table", *CRAWL, "fetch_id", "reason", "raw_text", "postings")
@@ -114,13 +118,14 @@ class PagePortal(Portal):
 
     page_url_suffix: ClassVar[str] = ""
 
+    @staticmethod
     @abstractmethod
-    def _announcement(self) -> str:
-        """The markup in `html` that tells how long a result list is; null if the page has none."""
+    def _announcement(page: Page) -> str | None:
+        """The text that tells how long a result list is, if the page has one."""
 
     @abstractmethod
-    def _last_page(self, announcement: str) -> str:
-        """The number of the list's last page; null or 0 if the announcement is unusable."""
+    def _last_page(self, number: str) -> str:
+        """The list's last page, from the number in that text; null or 0 if the number is unusable."""
 
     def crawls(self) -> DataFrame:
         return self.pages.selectExpr(f"{self.page} AS page", "operation", "crawl_date").distinct()
@@ -132,10 +137,9 @@ class PagePortal(Portal):
     def planned_pages(self) -> DataFrame:
         """The crawl frontier: every page that the earliest usable first page of each result list announces."""
         first_pages = spread(self.pages.where("page_no = 1"), "fetch_id")
-        searched = computed_once(first_pages, announcement=self._announcement())
-        announced = searched.where("announcement IS NOT NULL").selectExpr(
-            *RESULT_LIST, "fetch_id", f"{self._last_page('announcement')} AS last_page"
-        )
+        searched = with_reading(first_pages, "text", "html", self._announcement, pa.string())
+        announced = computed_once(searched, text="text").where("text IS NOT NULL")
+        announced = announced.selectExpr(*RESULT_LIST, "fetch_id", f"{self._last_page(joined_digits('text'))} last_page")
         lists = first_per_key(announced, RESULT_LIST, ["fetch_id"]).where("last_page >= 1")
         # One list may announce millions of pages, so its numbers are generated chunk by chunk in many tasks.
         chunks = lists.selectExpr("*", f"explode(sequence(1, last_page, {_PAGES_PER_CHUNK})) AS first_page")

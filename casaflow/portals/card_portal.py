@@ -2,19 +2,24 @@
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from casaflow.functions import markup
-from casaflow.functions.numbers import int_or_zero
-from casaflow.functions.sql import let, literal, record
+from casaflow.functions.markup import with_reading
+from casaflow.functions.numbers import joined_digits
+from casaflow.functions.sql import literal, record
 from casaflow.functions.vocabulary import CURRENCIES, PROPERTY_TYPES
+from casaflow.html_tree import Element, Page
 from casaflow.portals.base import PagePortal
 
 # The portal serves no result page beyond this one.
 MAX_PAGES = 99
 
-# Layout nests `div` elements far deeper within a card than any tag nests within one of its fields.
-_CARD_DEPTH = 48
+# The texts of a card, each null if its element is missing.
+_CARD = pa.struct(
+    dict.fromkeys(("link", "price", "currency", "expenses", "address", "title"), pa.string())
+    | {"on_request": pa.bool_(), "features": pa.list_(pa.struct({"icon": pa.string(), "text": pa.string()}))}
+)
 
 
 def type_from_url(url: str) -> str:
@@ -22,27 +27,35 @@ def type_from_url(url: str) -> str:
     return PROPERTY_TYPES.normalised(f"regexp_extract({url}, '^(?:[^/]*+/){{3}}([^/-]*+)')")
 
 
-def _number(inner_html: str) -> str:
-    return int_or_zero(markup.digits(inner_html))
-
-
-def _offer(card: str) -> str:
-    """A card's price and currency. The currency is null if the card should state one but doesn't."""
-    currency_text = markup.text(markup.select_first("price_tag", ".card__currency"))
-    stated = record(
-        price=_number(markup.without_children("price_tag")),
-        currency=let("word", currency_text, f"if(word IS NULL, NULL, {CURRENCIES.normalised('word')})"),
-    )
-    on_request = record(price="0", currency=literal(CURRENCIES.default))
-    offer = f"if({markup.holds('price_tag', '.card__noprice')}, {on_request}, {stated})"
-    return let("price_tag", markup.select_first(card, "p.card__price"), offer)
+def _card_texts(page: Page, card: Element, end: int) -> dict:
+    def first(selector: str, within: Element | None = card) -> Element | None:
+        return within and page.first(selector, within.number + 1, min(within.end, end))
+
+    def text(element: Element | None, own: bool = False) -> str | None:
+        return element and page.text(element, own)
+
+    link, price = first("a"), first("p.card__price")
+    titles = page.select(".card__title--primary", card.number + 1, end)
+    items = [(first("i", item), item) for item in page.select(".card__main-features>li", card.number + 1, end)]
+    return {
+        "link": link and link.attribute("href"),
+        "price": text(price, own=True),
+        "currency": text(first(".card__currency", price)),
+        "expenses": text(first(".card__expenses")),
+        "address": text(first(".card__address")),
+        "title": text(titles[-1]) if titles else None,
+        "on_request": first(".card__noprice", price) is not None,
+        "features": [{"icon": icon and (icon.attribute("class") or ""), "text": text(item)} for icon, item in items],
+    }
 
 
-def _features(card: str) -> str:
-    """A card's feature list. The code is null if an entry has no icon."""
-    icon = f"coalesce({markup.attribute('item', 'i', 'class')}, if({markup.holds('item', 'i')}, '', NULL))"
-    items = markup.select_children(card, ".card__main-features", "li")
-    return f"transform({items}, item -> {record(code=icon, value=_number('item'))})"
+def _read_cards(page: Page) -> list[dict]:
+    """Each card's texts. An unclosed card would hold all later ones, so on such a page it ends where the next begins."""
+    cards = page.select("div.listing__item")
+    ends = [card.end for card in cards]
+    if "div" in page.unclosed:
+        ends[:-1] = map(min, ends, [card.number for card in cards[1:]])
+    return [_card_texts(page, card, end) for card, end in zip(cards, ends)]
 
 
 @dataclass(frozen=True)
@@ -67,26 +80,37 @@ class CardPortal(PagePortal):
     }
 
     def fetches(self) -> DataFrame:
-        last_title = f"try_element_at({markup.select_all('card', '.card__title--primary')}, -1)"
+        currency = f"""CASE
+            WHEN card.on_request THEN {literal(CURRENCIES.default)}
+            WHEN card.currency IS NOT NULL THEN {CURRENCIES.normalised("card.currency")}
+        END"""
         draft = record(
             pos="index + 1",
             item_id="string(NULL)",
-            url=f"concat({literal(self.site)}, {markup.attribute('card', 'a', 'href')})",
+            url=f"concat({literal(self.site)}, card.link)",
             property_type=literal(PROPERTY_TYPES.default),
-            price="offer.price",
-            currency="offer.currency",
-            expenses=_number(markup.select_first("card", ".card__expenses")),
-            address=markup.text(markup.select_first("card", ".card__address")),
-            neighborhood=f"substring_index({markup.text(last_title)}, ',', 1)",
-            features=_features("card"),
+            price=f"if(card.on_request, 0, {joined_digits('card.price')})",
+            currency=currency,
+            expenses=joined_digits("card.expenses"),
+            address="card.address",
+            neighborhood="substring_index(card.title, ',', 1)",
+            features=f"transform(card.features, item -> {record(code='item.icon', value=joined_digits('item.text'))})",
             is_complete="true",
         )
-        cards = markup.select_all(markup.visible("raw_text"), "div.listing__item", _CARD_DEPTH)
-        return self._judge(self._texts(), f"transform({cards}, (card, index) -> {let('offer', _offer('card'), draft)})")
+        pages = with_reading(self._texts(), "cards", "raw_text", _read_cards, pa.list_(_CARD))
+        return self._judge(pages, f"transform(cards, (card, index) -> {draft})").drop("cards")
 
-    def _announcement(self) -> str:
+    @staticmethod
+    def _announcement(page: Page) -> str | None:
         # The last link is "next"; the one before it names the last page.
-        return f"try_element_at({markup.select_children(markup.visible('html'), '.pagination__page', 'a')}, -2)"
+        links = page.select(".pagination__page>a")
+        return page.text(links[-2]) if len(links) > 1 else None
+
+    def _last_page(self, number: str) -> str:
+        return f"least(coalesce({number}, 0), {MAX_PAGES})"
+
+
+class DamagedCardPortal(CardPortal):
+    """The same portal's pages from the table of those that arrived cut or ill-nested."""
 
-    def _last_page(self, announcement: str) -> str:
-        return f"least(coalesce({_number(announcement)}, 0), {MAX_PAGES})"
+    input_tables = ("damaged_card_pages",)

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame
 from casaflow.frames import aggregate, computed_once
 from casaflow.functions import markup
 from casaflow.functions.json_text import parse_json
-from casaflow.functions.numbers import int_or_zero, joined_digits
+from casaflow.functions.numbers import joined_digits
 from casaflow.functions.sql import let, literal, record
 from casaflow.functions.vocabulary import CURRENCIES, OPERATIONS, PROPERTY_TYPES
+from casaflow.html_tree import Page
 from casaflow.portals.base import PagePortal
 
 POSTINGS_PER_PAGE = 20
@@ -25,7 +26,7 @@ ELEMENTS = """array<struct<
     priceOperationTypes: array<struct<
         operationType: struct<name: string>, prices: array<struct<amount: double, currency: string>>>>,
     expenses: struct<amount: double>,
-    mainFeatures: map<string, struct<value: string>>,
+    mainFeatures: map<string, string>,
     realEstateType: struct<name: string>,
     postingLocation: struct<
         address: struct<name: string>,
@@ -67,7 +68,8 @@ class JsonPortal(PagePortal):
         is_own = f"{OPERATIONS.normalised('entry.operationType.name')} = operation"
         offer = f"get(try_element_at(filter(ad.priceOperationTypes, entry -> {is_own}), -1).prices, 0)"
         place = "ad.postingLocation.location"
-        feature = record(code="entry.key", value=joined_digits("entry.value.value"))
+        # Each feature is parsed on its own, so that one of an odd shape doesn't cost the others.
+        feature = record(code="entry.key", value=joined_digits("from_json(entry.value, 'value string').value"))
         draft = record(
             pos="index + 1",
             item_id="string(NULL)",
@@ -114,8 +116,10 @@ class JsonPortal(PagePortal):
             .selectExpr("field_name", "raw_value", "verdict.*", "occurrences")
         )
 
-    def _announcement(self) -> str:
-        return markup.select_first(markup.visible("html"), "h1")
+    @staticmethod
+    def _announcement(page: Page) -> str | None:
+        heading = page.first("h1")
+        return heading and page.text(heading)
 
-    def _last_page(self, announcement: str) -> str:
-        return f"int({int_or_zero(markup.digits(announcement))} div {POSTINGS_PER_PAGE}) + 1"
+    def _last_page(self, number: str) -> str:
+        return f"int({number} div {POSTINGS_PER_PAGE}) + 1"

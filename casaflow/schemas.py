@@ -45,6 +45,7 @@ INPUT_TABLES = {
     "live_listings": LIVE_LISTINGS,
     "json_pages": RESULT_PAGES,
     "card_pages": RESULT_PAGES,
+    "damaged_card_pages": RESULT_PAGES,
     "api_searches": API_SEARCHES,
     "api_items": API_ITEMS,
     "bot_messages": BOT_MESSAGES,

@@ -1,18 +1,20 @@
-"""The HTML selectors against a walk over the element trees that random markup was written from."""
+"""Reading HTML: random markup against the trees that it was written from, and made-up damaged markup."""
 
+import time
 from dataclasses import dataclass
 from html import unescape
 from random import Random
 
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
-from casaflow.functions import markup
-from tests.support import evaluate
+from casaflow.html_tree import Page
 
-TAGS = ["div", "div", "span", "li", "link-box", "a"]
+TAGS = ["div", "div", "span", "section", "link-box", "b"]
 CLASSES = ["card", "card", "card-top", "discard", "wide"]
 TEXTS = ["a card here", " 1.250 ", "m&#178;", "&#55;", "&amp;lt;", "\n", "&nbsp;", "<img alt='9 > 8'>", "x > y"]
-NOISE = ["", "", ' title="a card > 3"', " data-class='card'", " hidden", " id=card"]
+NOISE = ["", "", ' title="a < card > 3"', " data-class='card'", " hidden", " id=card"]
 
 
 @dataclass
@@ -59,39 +61,68 @@ def cards(root: Element) -> list[Element]:
     return [element for element in root.descendants() if "card" in element.classes]
 
 
-def digits(text: str) -> str:
-    return "".join(character for character in text if character in "0123456789")
-
-
-CASES = {
-    "by class": (markup.select_all("text", ".card"), lambda root: [card.inner for card in cards(root)]),
-    "by tag and class": (
-        markup.select_all("text", "div.card"),
-        lambda root: [card.inner for card in cards(root) if card.tag == "div"],
-    ),
-    "by tag": (
-        markup.select_all("text", "li"),
-        lambda root: [element.inner for element in root.descendants() if element.tag == "li"],
-    ),
-    "children": (
-        markup.select_children("text", ".card", "li"),
-        lambda root: [str(child) for card in cards(root) for child in card.child_elements() if child.tag == "li"],
-    ),
-    "text": (markup.text("text"), lambda root: " ".join(root.text().split())),
-    "digits": (markup.digits("text"), lambda root: digits(root.text())),
-    "own digits": (markup.digits(markup.without_children("text")), lambda root: digits(root.text(deep=False))),
+WALKS = {
+    ".card": cards,
+    "div.card": lambda root: [card for card in cards(root) if card.tag == "div"],
+    "span": lambda root: [element for element in root.descendants() if element.tag == "span"],
+    ".card>b": lambda root: [
+        element
+        for element in root.descendants()
+        if element.tag == "b" and any(element is child for card in cards(root) for child in card.children)
+    ],
 }
 
 
-@pytest.mark.parametrize("name", CASES)
-def test_selector(spark, name):
-    expression, walk = CASES[name]
+@pytest.mark.parametrize("selector", WALKS)
+def test_selected_elements_have_the_texts_of_the_tree(selector):
     random = Random(0)
-    expected = {root.inner: walk(root) for root in (random_element(random, 6) for _ in range(400))}
-    assert evaluate(spark, expression, expected) == expected
-
-
-def test_an_element_ends_after_all_levels_of_its_own_tag(spark):
-    inner = "<div>" * 48 + "</div>" * 48 + "last"
-    html = f'<div class="card">{inner}</div>outside</div>'
-    assert evaluate(spark, markup.select_all("text", "div.card", depth=48), [html]) == {html: [inner]}
+    for root in (random_element(random, 6) for _ in range(400)):
+        page = Page(root.inner)
+        found = [(page.text(element), page.text(element, own=True)) for element in page.select(selector)]
+        texts = [(element.text(), element.text(deep=False)) for element in WALKS[selector](root)]
+        assert found == [tuple(" ".join(text.split()) for text in pair) for pair in texts]
+
+
+@pytest.mark.parametrize(
+    ("markup", "elements"),
+    [
+        ("<ul><li>1<li>2<ul><li>3</ul></ul>4", "ul=123 li=1 li=23 ul=3 li=3"),
+        ("<p>1<h2>2</h3>3", "p=1 h2=2"),
+        ("<p><b>1<div>2</div>3</p>", "p=1 b=1 div=2"),
+        ("<div><b>1</div>2</b></div>", "div=1 b=1"),
+        ("<span><div>1</span>2</div>3", "span=123 div=12"),
+        ("<a><div>1</a>2</div>3", "a=12 div=12"),
+        ("<table><tr><td>1<td></div>2<tr><td>3</table>4", "table=123 tr=12 td=1 td=2 tr=3 td=3"),
+        ("<dl><dt>1<dd>2</dl>", "dl=12 dt=1 dd=2"),
+        ("<DIV>1<2<br>3<!-- <p> --><i/>4", "div=1<2 34 br= i="),
+        ("<p>1<script>'</p>'</SCRIPT >2<style>", "p=12 script= style="),
+        ('<div>1<a href="/cu>t', "div=1"),
+        ("<div>1<!-- cut <p>", "div=1"),
+        (f"<b>R&D &amp;lt; &nope; &#128512; &#{'9' * 5000};", "b=R&D &lt; &nope; 😀 \ufffd"),
+    ],
+)
+def test_markup_is_read_by_the_rules_of_browsers(markup, elements):
+    page = Page(markup)
+    assert " ".join(f"{element.tag}={page.text(element)}" for element in page.elements[1:]) == elements
+
+
+def test_attributes_are_read_however_they_are_written():
+    page = Page("""<a data-href="1" href="/x?a=1&amp;b&copy=2"><a download HREF = /y/ href=z><a><a href=''>""")
+    assert [link.attribute("href") for link in page.select("a")] == ["/x?a=1&b&copy=2", "/y/", None, ""]
+
+
+_PIECES = [f"<{slash}{tag}>" for tag in "div p ul li a b h2 br td table template".split() for slash in ("", "/")]
+
+
+@given(st.lists(st.sampled_from([*_PIECES, "text", " < ", "<!--", "-->", '<a x="', "<script>"])))
+def test_any_markup_gives_properly_nested_elements(pieces):
+    for element in Page("".join(pieces)).elements[1:]:
+        assert element.parent.number < element.number < element.end <= element.parent.end
+        assert element.parent.first_text <= element.first_text <= element.end_text <= element.parent.end_text
+
+
+@pytest.mark.parametrize("piece", ["<div></span>", "<span><li>", "<a ", '<a b="', "<script ", "<!--", "<b></p>", "&#1"])
+def test_hostile_pages_take_linear_time(piece):
+    start = time.process_time()
+    Page(piece * 100_000).select("div")
+    assert time.process_time() - start < 5
