@@ -2,7 +2,8 @@
 
 On its own, `from_json` accepts single quotes, ignores whatever follows the first value and returns the
 readable part of a cut document. A half-downloaded response must not pass for a whole one, so the text is
-embedded in an object whose last member is only reached if everything before it is well-formed.
+embedded in an object whose last member is only reached if everything before it is well-formed. A text
+that goes on with further members would still fit there, so it must fit into an array as well.
 """
 
 from casaflow.functions.sql import let, literal
@@ -10,7 +11,7 @@ from casaflow.functions.sql import let, literal
 _OPTIONS = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'flaw')"
 
 
-def _embedded(text: str, members: str) -> str:
+def _embedded(text: str, members: str = "complete boolean") -> str:
     envelope = f"""concat('{{"document":', {text}, ',"complete":true}}')"""
     return f"from_json({envelope}, {literal(members)}, {_OPTIONS})"
 
@@ -18,6 +19,7 @@ def _embedded(text: str, members: str) -> str:
 def parse_json(text: str, sql_type: str) -> str:
     """The document as `sql_type` if the whole text is valid JSON, else null. Mistyped fields are null."""
     # Spark flags bad syntax and mistyped fields alike. Reading a flagged text again without types tells them apart.
-    is_valid = f"if(parsed.flaw IS NULL, parsed.complete, {_embedded(text, 'complete boolean')}.complete)"
+    fits_object = f"if(parsed.flaw IS NULL, parsed.complete, {_embedded(text)}.complete)"
+    fits_array = _embedded(f"concat('[', {text}, ']')") + ".complete"
     parsed = _embedded(text, f"document {sql_type}, complete boolean, flaw string")
-    return let("parsed", parsed, f"if({is_valid}, parsed.document, NULL)")
+    return let("parsed", parsed, f"if({fits_object} AND {fits_array}, parsed.document, NULL)")

@@ -68,6 +68,10 @@ CASES = {
             '{"b": [], "a": 2}': 2,
             '{"a": 1} x': None,
             '{"a": 1}}': None,
+            '{"a": 1},"x":1': None,
+            '{"a": 1},"complete":true} garbage': None,
+            '{"a": 1},{"a": 2}': None,
+            '{"a": 1}],"x":[1': None,
             '{"a": 1, "b": {"c": tru}}': None,
             '{"a": 1, "b"': None,
             "{'a': 1}": None,
@@ -75,49 +79,16 @@ CASES = {
             "": None,
         },
     ),
-    "class selector": (
-        markup.select_all("text", "div.ad"),
+    "script": (
+        markup.script_text("text", "data"),
         {
-            '<div id="x" class="new ad top">1</div><DIV CLASS=ad>2</DIV>': ["1", "2"],
-            "<div title='a > b' class = 'ad ad'>1</div >": ["1"],
-            '<div class="ad"><div><div>1</div></div><div/>2</div>3</div>': ["<div><div>1</div></div><div/>2"],
-            '<div class="ad">1<div class="ad">2</div></div>': ['1<div class="ad">2</div>', "2"],
-            '<div class="ad-banner"></div><div class="bad"></div><p class="ad"></p>': [],
-            '<div data-class="ad">an ad here</div><div title=" class=ad "></div>': [],
-            '<div class="ad">this ad is cut': ["this ad is cut"],
-            '<div class="ad"/>1</div>': [""],
-            '<div class="ad">' + "<div>" * 5000: ["<div>" * 5000],
+            '<p>1 < 2</p><SCRIPT title="a < b > c" ID=data>"<b>"</Script>': '"<b>"',
+            f'<script alt="{"x" * 70_000}" id="data">long</script>': "long",
+            "<!-- <script id='data'>1</script> --><script>'<p id=data>2'</script><script id='data'>3": "3",
+            '<script data-id="data" title=" id=data ">1</script><script id="database">2</script>': None,
+            "<b>data " * 50_000 + '<script id="data': None,
         },
     ),
-    "hidden markup": (
-        markup.select_all(markup.visible("text"), "p"),
-        {"<!-- <p>1</p> --><script>'<p>2</p>'</script><pre>3</pre><p>4</p>": ["4"]},
-    ),
-    "well-formed": (
-        markup.is_well_formed("text"),
-        {"<p>1<br><b>2</b></p><!-- <i> -->": True, "<p><b></p></b>": False, "<p>": False, "<ab></b>": False},
-    ),
-    "children": (
-        markup.select_children("text", ".list", "li"),
-        {'<ul class="list"><br><li>1<ul><li>2</li></ul></li><b><li>3</li></b></ul>': ["<li>1<ul><li>2</li></ul></li>"]},
-    ),
-    "attribute": (
-        markup.attribute("text", "a", "href"),
-        {
-            '<abbr href="0"><a data-href="1" href="/x?a=1&amp;b=2">': "/x?a=1&b=2",
-            "<a download href=/y>": "/y",
-            '<a><a href="/second">': None,
-            '<a href="">': "",
-        },
-    ),
-    "text": (
-        markup.text("text"),
-        {
-            " <b>Pe&ntilde;&#243;n</b>&nbsp;\n D&#x27;Or<br>2 ": "Peñón D'Or 2",
-            "&amp;lt; R&D &nope; &#128512; &#99999999;": "&lt; R&D &nope; 😀 \ufffd",
-        },
-    ),
-    "digits of markup": (markup.digits("text"), {'<h2 id="7">8&#53; m&#178; &sup2; < 1.&#x30;</h2>': "8510", "": ""}),
 }
 
 

@@ -1,16 +1,14 @@
 """Extraction from single pages and responses. All of them, the damaged ones too, are made up for the tests."""
 
-from html.parser import HTMLParser
+import time
 
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 
 from casaflow import schemas
-from casaflow.functions.markup import VOID_TAGS
-from casaflow.operators import crawls
+from casaflow.operators import commands, crawls, rates
 from casaflow.plans.crawls import extract_card_postings, extract_cards_from_broken_html
-from casaflow.portals import ApiPortal, CardPortal, JsonPortal, repair
+from casaflow.portals import ApiPortal, CardPortal, JsonPortal, api_searches
+from casaflow.sources.inputs import read_table
 from tests import builders as make
 from tests.support import frame, records, tuples, write_tables
 
@@ -102,44 +100,69 @@ def test_a_long_result_list_is_planned_without_gaps(spark):
     assert tuples(planned, "count(*)", "count(DISTINCT page_url)", "max(page_no)") == [(25001, 25001, 25001)]
 
 
-@pytest.mark.parametrize(
-    ("broken", "mended"),
-    [
-        ("<ul><li>1<li>2</ul>3", "<ul><li>1</li><li>2</li></ul>3"),
-        ("<p>1<h2>2</h3>3", "<p>1</p><h2>2</h2>3"),
-        ("<div><b>1</div>2</b></div>", "<div><b>1</b></div>2"),
-        ("<span><div>1</span>2</div>", "<span><div>12</div></span>"),
-        ("<div>1 < 2<br><!-- <p> -->", "<div>1 &lt; 2<br></div>"),
-        ('<div>1<a href="/cu', "<div>1</div>"),
-        ("<div>R&D", "<div>R&amp;D</div>"),
-    ],
-)
-def test_markup_is_mended_by_the_rules_of_browsers(broken, mended):
-    assert repair.well_formed(broken) == mended
+def test_no_depth_length_or_spelling_hides_a_card_or_a_field(spark):
+    features = '<li><i class="icono-cantidad_ambientes"></i>2 amb.</li><li><i class="icono-superficie_total"></i>50</li>'
+    price = '<span class="card__currency">USD</span> 1.000<span class="card__expenses">9.000</span>'
+    plain = make.card(price=price, address="Av. Heleril 1234", features=features)
+    cards = [
+        plain,
+        plain.replace("<ul", "<div>" * 200 + "</div>" * 200 + "<ul"),
+        plain.replace("Heleril", "<span>" * 200 + "Heleril" + "</span>" * 200),
+        plain.replace("<div ", f'<div data-image="{"A" * 70_000}" ', 1),
+        plain.replace(" class=", ' data-tip="precio < 100 >" class='),
+        plain.replace("USD", "U&dollar;S").replace("Av.", "Av&period;"),
+        plain.replace("</li>", "").replace("</p>", ""),
+        f"<!-- {plain} --><script>{plain}</script><textarea>{plain}</textarea>{plain}",
+    ]
+    found = crawls.postings(CardPortal(saved(spark, make.card_html(cards))).fetches())
+    assert tuples(found, "pos", "price", "currency", "expenses", "rooms", "total_surf", "address") == [
+        (pos, 1000, "USD", 9000, 2, 50, "Av. Heleril 1234") for pos in range(1, len(cards) + 1)
+    ]
+
+
+def test_an_unclosed_card_takes_nothing_from_the_next(spark):
+    other = make.card("/2").replace("2 amb.", "5 amb.").replace("Miraluz", "Belvarena")
+    found = crawls.postings(CardPortal(saved(spark, make.card_html([make.card()[:-6], other]))).fetches())
+    assert tuples(found, "pos", "rooms", "neighborhood") == [(1, 2, "Miraluz"), (2, 5, "Belvarena")]
 
 
-class _Nesting(HTMLParser):
-    def __init__(self):
-        super().__init__()
-        self.open_tags = []
+def test_a_page_that_repeats_the_class_name_is_read_as_fast_as_any(spark):
+    def seconds(filler: str) -> float:
+        fetches = CardPortal(saved(spark, make.card_html([filler * 20_000, make.card()]))).fetches()
+        start = time.perf_counter()
+        assert crawls.postings(fetches).count() == 1
+        return time.perf_counter() - start
 
-    def handle_starttag(self, tag, attrs):
-        if tag not in VOID_TAGS:
-            self.open_tags.append(tag)
+    usual = seconds("another__word ")
+    assert seconds("listing__item ") < 3 * usual + 1
 
-    def handle_endtag(self, tag):
-        assert self.open_tags.pop() == tag
 
+def test_a_feature_of_an_odd_shape_leaves_the_others_intact(spark):
+    ad = make.json_ad(mainFeatures={"CFT1": {"value": "3"}, "Z": "si", "CFT2": [1], "CFT100": {"value": 50}})
+    found = crawls.postings(JsonPortal(saved(spark, make.json_html([ad]))).fetches())
+    assert tuples(found, "rooms", "bedrooms", "total_surf") == [(3, 0, 50)]
 
-_TAGS = [f"<{slash}{name}>" for name in ("div", "p", "ul", "li", "a", "b", "h2", "br") for slash in ("", "/")]
 
+def test_only_the_picked_amount_can_fail_a_page_by_overflowing(spark):
+    offers = [("Alquiler", [{"amount": 5}, {"amount": 2**40}]), ("Venta", [{"amount": 2**40}])]
+    ad = make.json_ad(priceOperationTypes=[{"operationType": {"name": n}, "prices": prices} for n, prices in offers])
+    pages = [make.result_page(n, make.json_html([ad]), operation=name) for n, name in enumerate(("rent", "sale"))]
+    assert reasons(JsonPortal(frame(spark, schemas.RESULT_PAGES, pages))) == [None, "bad_posting"]
 
-@settings(database=None, deadline=None)
-@given(st.lists(st.sampled_from([*_TAGS, "text", "&amp;", " < "])))
-def test_any_mended_markup_nests_properly(pieces):
-    checker = _Nesting()
-    checker.feed(repair.well_formed("".join(pieces)))
-    assert not checker.open_tags
+
+@pytest.mark.parametrize("ending", [',"x":1', ',"complete":true} garbage'])
+def test_every_source_refuses_json_that_goes_on_after_its_value(spark, ending):
+    def spoilt(schema: str, row: dict, *good_rows: dict):
+        return frame(spark, schema, [row | {"body": row["body"] + ending}, *good_rows])
+
+    searches = spoilt(schemas.API_SEARCHES, make.api_search(1))
+    items = spoilt(schemas.API_ITEMS, make.api_response(2, 1, [make.api_item()]))
+    assert reasons(ApiPortal(searches, items)) == ["unreadable", "unreadable"]
+    assert api_searches.planned_id_batches(searches).isEmpty()
+    assert reasons(JsonPortal(saved(spark, make.json_html(f"[]{ending}")))) == ["unreadable"]
+    assert commands.messages(spoilt(schemas.BOT_MESSAGES, make.update(1, "/ayuda"))).isEmpty()
+    quotes = spoilt(schemas.FX_QUOTES, make.quote(make.NOON, 999), make.quote(make.NOON.replace(hour=9), 100))
+    assert rates.latest_rate(quotes) == 100
 
 
 def test_cards_are_read_from_cut_and_ill_nested_pages(spark, tmp_path):
@@ -156,8 +179,26 @@ def test_cards_are_read_from_cut_and_ill_nested_pages(spark, tmp_path):
     assert found == [(*place, 1000, 2, "Heleril 1") for place in places]
 
 
-def test_mending_changes_nothing_on_good_pages(spark, sample_dir):
+def test_good_pages_give_the_same_cards_when_each_is_judged_alone(spark, sample_dir):
     expected = tuples(extract_card_postings(spark, sample_dir))
     good_pages = {row[0] for row in expected}
     mended = tuples(extract_cards_from_broken_html(spark, sample_dir))
     assert [row for row in mended if row[0] in good_pages] == expected
+
+
+def test_of_damaged_pages_only_cut_ones_lose_anything(spark, sample_dir):
+    # Damage made up for the test: left-out, crossed and stray end tags, and a download cut after nine tenths.
+    damage = """CASE pmod(fetch_id, 4)
+        WHEN 0 THEN regexp_replace(html, '</(?:p|li)>', '')
+        WHEN 1 THEN replace(html, '</span></li>', '</li></span>')
+        WHEN 2 THEN replace(html, '</h2>', '</h3></em></table>')
+        ELSE left(html, int(0.9 * length(html)))
+    END AS html"""
+    pages = read_table(spark, sample_dir, "card_pages").selectExpr("* EXCEPT (html)", damage)
+    whole = extract_cards_from_broken_html(spark, sample_dir)
+    intact = {row[:2]: row for row in tuples(whole)}
+    recovered = {row[:2]: row for row in tuples(crawls.sound_postings(CardPortal(pages).fetches()), *whole.columns)}
+    assert len(recovered) > 0.95 * len(intact)
+    for (fetch_id, pos), card in intact.items():
+        is_at_the_cut = fetch_id % 4 == 3 and (fetch_id, pos + 1) not in recovered
+        assert is_at_the_cut or recovered[fetch_id, pos] == card
