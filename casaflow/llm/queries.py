@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from casaflow.llm.corpus import read_table, words_of
 from casaflow.llm.decontamination import find_contamination
 from casaflow.llm.line_templates import drop_template_lines
+from casaflow.llm.main_text import extract_main_text, label_by_markup, train_extractor
 from casaflow.llm.near_duplicates import Similarity, group_near_duplicates
 from casaflow.llm.packing import pack_documents
 from casaflow.llm.quality import judge_documents
@@ -22,6 +23,12 @@ FILE_END_ID = 2
 SEQUENCE_END_ID = 1
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract every page's article, after training on common layouts and on a sample of pages that mark theirs."""
+    pages = read_table(spark, data_dir, "pages")
+    return extract_main_text(pages, train_extractor(label_by_markup(pages)))
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents whose three-word shingles are at least 85 percent alike, and keep each group's first."""
     return group_near_duplicates(read_table(spark, data_dir, "documents"), Similarity(shingle_words=3, percent=85))
