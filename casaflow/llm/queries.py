@@ -1,5 +1,8 @@
 """Each operator applied to its whole table of a data folder. Bulky results are reduced to counts and digests."""
 
+from collections.abc import Callable
+from importlib.resources import files
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.llm.corpus import read_table, words_of
@@ -83,3 +86,8 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = remove_repeated_words(read_table(spark, data_dir, "documents"))
     digest = f"sha2(array_join({words_of('text')}, ' '), 256) AS kept_sha256"
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)
+
+
+def brute_force_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
+    """The DuckDB statement that returns a query's rows by brute force, for those that have one in `sql/`."""
+    return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")

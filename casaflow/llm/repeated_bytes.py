@@ -165,7 +165,8 @@ def remove_repeated_bytes(docs: DataFrame, repeats: ByteRepeats = ByteRepeats())
     for what is left of a character that was cut.
 
     Rows without an id are left out, rows that share one are one document (see `identified`), and no rows give none.
-    A null text is empty, and texts shorter than a repeat stay. Long texts are searched whole. Other columns are ignored.
+    A null text is empty, and texts shorter than a repeat stay. Long texts are searched whole. Other columns are
+    ignored.
     """
     bundles = Bundles(docs)
     excerpts = bundles.map_with_recurring(

@@ -44,7 +44,9 @@ def repetitive(seed: int) -> list[str | None]:
     rng = random.Random(seed)
     passages = [prose(rng, n_words) for n_words in (12, 13, 14, 18, 20, 34, 35, 36, 52, 90)]
     article = prose(rng, 150)
-    texts = [f"{prose(rng, rng.randint(0, 40))} {rng.choice(passages)}\n{prose(rng, rng.randint(0, 40))}" for _ in range(150)]
+    texts = [
+        f"{prose(rng, rng.randint(0, 40))} {rng.choice(passages)}\n{prose(rng, rng.randint(0, 40))}" for _ in range(150)
+    ]
     texts += [edited(rng, article, rng.randint(0, 6)) for _ in range(40)]
     texts += [" ".join(rng.choices("ab", weights=(12, 1), k=120)) for _ in range(20)]
     texts += ["x" * 99, "x" * 100, "x" * 101, "é" * 400, "ha " * 35, "ho " * 36, article.replace(" ", "\t\n"), None]
@@ -60,6 +62,13 @@ def documents(spark, texts: Iterable[str | None], **columns) -> DataFrame:
     return frame(spark, TABLES["documents"], rows)
 
 
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """Add columns with names that the operators use for their own results and intermediate values."""
+    names = """bucket bundle chosen component component_id content document dropped_lines end host ids item_id kept key
+    leaks length line lines n_bytes n_edits n_rows n_tokens n_words offset piece rank spans start tokens words a.b"""
+    return rows.selectExpr("*", *(f"'other' AS `{name}`" for name in names.split() if name not in rows.columns))
+
+
 def stored_texts(data_dir: str) -> dict[int, str]:
     table = pq.read_table(f"{data_dir}/documents.parquet").sort_by("doc_id")
     return dict(zip(table["doc_id"].to_pylist(), table["text"].fill_null("").to_pylist()))

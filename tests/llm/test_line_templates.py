@@ -9,13 +9,13 @@ from tests.support import tuples
 def test_lines_with_variable_fields_go_and_prose_stays(spark):
     # Made-up boilerplate, names and addresses.
     rng, texts, expected = random.Random(1), [], {}
-    notice = prose(rng, 60)
+    notice, sections = prose(rng, 60), ("arts", "sports", "news", "cars", "food")
     for number in range(60):
         own = [f"Posted by {prose(rng, 7)}", "", prose(rng, 40), f"{1900 + number}"]
         lines = [
             f"Page {number} of 60",
             own[0],
-            f"Posted by {prose(rng, 1)} in the section {rng.choice(['arts', 'sports', 'news', 'cars', 'food'])} this week",
+            f"Posted by {prose(rng, 1)} in the section {rng.choice(sections)} this week",
             *own[1:],
             f"Write to  user{number}@mail.example or see https://site.example/{prose(rng, 1)}\r",
             f"{notice} {prose(rng, 1)} {notice}",
@@ -63,8 +63,8 @@ def test_stored_documents_lose_their_frequent_lines_and_little_else(spark, sampl
     for text in set(texts.values()):
         for line in set(text.split("\n")):
             holders[line] = holders.get(line, 0) + 1
-    n_rare_dropped = 0
-    for doc_id, (text, dropped) in by_id(queries.template_line_removal(spark, sample_dir), "text", "dropped_lines").items():
+    cleaned, n_rare_dropped = queries.template_line_removal(spark, sample_dir), 0
+    for doc_id, (text, dropped) in by_id(cleaned, "text", "dropped_lines").items():
         lines = texts[doc_id].split("\n")
         kept = [line for number, line in enumerate(lines) if number not in dropped]
         assert text == "\n".join(kept)

@@ -26,7 +26,8 @@ STORY_TEXT = f"Bridge delayed\n\n{FIRST}\n\nWhat next\n\n{SECOND}"
 PAGES = {
     "semantic": f"""<header><h1>The Daily</h1><nav><ul>{LINKS}</ul></nav></header><main><article>{STORY}
         <footer>Filed under bridges.</footer></article><section id=comments><h2>2 comments</h2>
-        <article><p>{OTHER * 5}</p></article></section></main><aside><p>{OTHER}</p></aside><footer>© The Daily</footer>""",
+        <article><p>{OTHER * 5}</p></article></section></main><aside><p>{OTHER}</p></aside>
+        <footer>© The Daily</footer>""",
     "named": f"""<body class="single has-sidebar"><div id=cookieBar><p>{OTHER}</p></div><ul class=mainMenu>{LINKS}</ul>
         <div class="layout sidebar-right"><div class="post-body">{STORY}<div class="ad-slot"><p>{OTHER}</p></div></div>
         <div class="user-comments"><div class="content"><p>{OTHER * 3}</p></div></div></div></body>""",
@@ -35,7 +36,8 @@ PAGES = {
     "table": f"<table><tr><td><ul>{LINKS}</ul><td>{STORY}<tr><td><a href=/a>About</a> | <a href=/b>Jobs</a></table>",
     "in a form": f"<form><nav><ul>{LINKS}</ul></nav><div>{STORY}</div><footer>{OTHER}</footer></form>",
     "interrupted": f"""<article><header><h1>Bridge delayed</h1><p class=byline>By A. Writer</p></header><p>{FIRST}
-        <aside><p>{OTHER}</aside><form><p>Get our newsletter every morning.<button>Join</button></form><h2>What next</h2>
+        <aside><p>{OTHER}</aside><form><p>Get our newsletter every morning.<button>Join</button></form>
+        <h2>What next</h2>
         <script>document.write("<p>no</p>")</script><p hidden>{OTHER}<p>{SECOND}<!-- <p>no</p> --><div class="sh""",
     "bare": STORY,
 }
@@ -102,7 +104,7 @@ def test_odd_rows_have_their_defined_results(spark, model):
         {"page_id": 4, "html": f"<nav><ul>{LINKS}</ul></nav><footer>{OTHER}</footer>"},
         {"page_id": 5, "html": long_page},
     ]
-    pages = frame(spark, TABLES["pages"], rows).selectExpr("*", "0 AS text", "'x' AS n_chars", "1 AS main_text", "2 AS draw")
+    pages = frame(spark, TABLES["pages"], rows).selectExpr("*", "0 text", "'x' n_chars", "1 main_text", "2 draw")
     texts = {None: STORY_TEXT, 1: STORY_TEXT, 2: "", 3: "", 4: "", 5: "\n\n".join([FIRST] * 8000)}
     expected = [(page_id, texts[page_id], len(texts[page_id])) for page_id in (None, 1, 1, 2, 3, 4, 5)]
     assert tuples(extract_main_text(pages, model), "page_id", "text", "n_chars") == expected

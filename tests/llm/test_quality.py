@@ -38,7 +38,9 @@ def test_the_prior_recovers_the_distribution_of_the_hosts(spark):
     assert fit_prior(hosts) == pytest.approx((2, 8), rel=0.15)
 
 
-@pytest.mark.parametrize("counts", [[], [(9, 3)], [(1, 0), (1, 1)], [(5, 0), (7, 0)], [(5, 5), (7, 7)], [(4, 1), (8, 2)]])
+@pytest.mark.parametrize(
+    "counts", [[], [(9, 3)], [(1, 0), (1, 1)], [(5, 0), (7, 0)], [(5, 5), (7, 7)], [(4, 1), (8, 2)]]
+)
 def test_the_prior_is_defined_for_any_hosts(spark, counts):
     prior = fit_prior(frame(spark, _HOSTS, [{"n_docs": n, "n_failed": k} for n, k in counts]))
     assert min(prior) >= 0 and 2 <= sum(prior) <= 1000

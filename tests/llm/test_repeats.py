@@ -56,7 +56,9 @@ def test_stored_documents_lose_the_same_bytes_as_by_brute_force(spark, sample_di
     assert by_id(cleaned, "n_bytes - n_removed", "n_spans", "kept_sha256") == expected
 
 
-@pytest.mark.parametrize("repeats", [WordRepeats(), WordRepeats(crowded=4), WordRepeats(length=6), WordRepeats(length=1)])
+@pytest.mark.parametrize(
+    "repeats", [WordRepeats(), WordRepeats(crowded=4), WordRepeats(length=6), WordRepeats(length=1)]
+)
 def test_repeated_passages_go_as_by_brute_force(spark, monkeypatch, repeats):
     monkeypatch.setattr(bundles, "CELL_FINGERPRINTS", 3000)
     texts = repetitive(2)
