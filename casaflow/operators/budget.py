@@ -6,10 +6,11 @@ requests are joined to the ranges rather than to everything they could afford.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from casaflow.frames import aggregate, lookup, top_per_key, with_columns, with_wildcards
 from casaflow.operators.rates import in_pesos
-from casaflow.operators.running import needs_blocks, with_least_before
+from casaflow.operators.running import with_kth_least_before
 from casaflow.operators.search import HITS
 
 # Each grid over the budgets has cells 2^4 times as wide as the one before.
@@ -30,13 +31,15 @@ def _contenders(offers: DataFrame, budgets: DataFrame) -> DataFrame:
     return top_per_key(affordable, [*_FILTER, "total_surf"], _CHEAPEST, HITS)
 
 
-def _budget_ranges(contenders: DataFrame, in_blocks: bool) -> DataFrame:
-    """Add the asked budgets, `from_budget` to `to_budget`, for which each contender is a hit."""
-    in_order = with_columns(contenders, position="-bigint(total_surf)", turn="hit_no", value="price_ars")
+def _budget_ranges(contenders: DataFrame) -> DataFrame:
+    """Add the asked budgets, `from_budget` to `to_budget`, for which each contender is a hit.
+
+    However many listings a filter matches, it has at most ten contenders per distinct surface to sweep.
+    """
     return with_columns(
-        with_least_before(in_order, _FILTER, HITS, in_blocks),
+        with_kth_least_before(contenders, _FILTER, [F.desc("total_surf"), F.asc("hit_no")], "price_ars", HITS),
         from_budget="greatest(price_ars, lowest_budget)",
-        to_budget=f"least(least[{HITS - 1}] - 1, highest_budget)",
+        to_budget="least(kth_least - 1, highest_budget)",
     ).where("from_budget <= to_budget")
 
 
@@ -68,7 +71,7 @@ def largest_affordable(searches: DataFrame, listings: DataFrame, rate: float | N
         "total_surf",
         f"{in_pesos('price', 'currency', rate)} AS price_ars",
     )
-    ranges = _budget_ranges(_contenders(offers, budgets), needs_blocks(listings))
+    ranges = _budget_ranges(_contenders(offers, budgets))
     hits = _containing_ranges(budgets, ranges)
     keys = [*_FILTER, "budget"]
     answers = top_per_key(hits, keys, _LARGEST, HITS).select(*keys, "hit_no", "url", "total_surf", "price_ars")

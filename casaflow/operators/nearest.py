@@ -1,7 +1,8 @@
 """The sale ads closest in size to each home being valued, however far away they are.
 
 The surface axis is swept twice, from the top down and from the bottom up. On each sweep a request reads the few
-nearest ads that were passed before it, and the closest of both sets are its answer.
+nearest ads that were passed before it, and the closest of both sets are its answer. A sweep meets at most five ads
+and one request per distinct square metre, however many there are.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,6 @@ from casaflow.frames import lookup, top_per_key, with_columns, with_wildcards
 from casaflow.functions.numbers import is_finite
 from casaflow.functions.sql import row
 from casaflow.operators.comparables import ARGUMENTS, FOR_SALE, SIZE
-from casaflow.operators.running import needs_blocks, with_least_before
 
 NEIGHBOURS = 5
 
@@ -41,14 +41,14 @@ def nearest_comparables(requests: DataFrame, history: DataFrame) -> DataFrame:
     """Each request that names a place and a surface, with its `NEIGHBOURS` closest ads, numbered in `hit_no`."""
     requests = requests.where("ubicacion IS NOT NULL AND superficie IS NOT NULL")
     asked = requests.select(*ARGUMENTS).distinct()
+    sweep = f"PARTITION BY {', '.join(_KIND)}, direction ORDER BY direction * metre DESC, ad DESC NULLS LAST"
     nearest_first = row(["place", "-unix_date(created_on) AS age", "price", "currency", "surface_total", "created_on"])
-    ads = _reachable_ads(history, asked).selectExpr(*_KIND, "direction", "metre", f"{nearest_first} AS value")
+    ads = _reachable_ads(history, asked).selectExpr(*_KIND, "direction", "metre", f"{nearest_first} AS ad")
+    ads = with_columns(ads, passed=f"collect_list(ad) OVER ({sweep} ROWS {NEIGHBOURS - 1} PRECEDING)")
     # Looking upwards a request sees its own square metre and beyond; looking downwards, those below it.
     lookouts = asked.selectExpr("*", _BOTH_WAYS).selectExpr("*", "superficie - if(direction = 1, 0L, 1L) AS metre")
-    axis = with_columns(
-        ads.unionByName(lookouts, allowMissingColumns=True), position="-direction * metre", turn="value IS NULL"
-    )
-    swept = with_least_before(axis, [*_KIND, "direction"], NEIGHBOURS, needs_blocks(history, requests))
-    candidates = swept.where("superficie IS NOT NULL").selectExpr(*ARGUMENTS, "inline(array_compact(least))")
+    axis = ads.unionByName(lookouts, allowMissingColumns=True)
+    swept = with_columns(axis, nearest=f"last(passed, true) OVER ({sweep} ROWS UNBOUNDED PRECEDING)")
+    candidates = swept.where("superficie IS NOT NULL").selectExpr(*ARGUMENTS, "inline(nearest)")
     closest = top_per_key(candidates, ARGUMENTS, ["abs(double(surface_total) - superficie)", *_TIES], NEIGHBOURS)
     return lookup(requests, closest, ARGUMENTS)

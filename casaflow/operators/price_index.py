@@ -3,55 +3,101 @@
 Only an ad's own price changes enter it, so it isn't moved by changes in the mix of homes on offer.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from casaflow.frames import aggregate
+from casaflow.frames import aggregate, lookup
 from casaflow.functions.numbers import strict_date
 from casaflow.functions.sql import literal
 from casaflow.operators.cleaning import CITY
+from casaflow.operators.components import connected_components
 from casaflow.operators.market import DOLLAR_SALES
+from casaflow.scratch import materialised
+from casaflow.shipping import ship_package
+
+# Up to this many pairs of months (32 MB) are fetched once; more stay in Spark, at the price of one job per iteration.
+MAX_FETCHED_LINKS = 1_000_000
 
 _INDEX = pa.schema([("month_start", pa.date32()), ("pairs", pa.int64()), ("index_value", pa.float64())])
 
 
 def month_links(listings: DataFrame) -> DataFrame:
-    """Per pair of months: the ads seen in both with none between, and the sum of their log price changes."""
+    """Per pair of months, counted from 1970: the ads seen in both with none between, and their log price changes."""
     ads = listings.where(f"l2 = {literal(CITY)} AND {DOLLAR_SALES} AND price BETWEEN 10000 AND 5000000")
-    dated = ads.selectExpr("listing_id", f"trunc({strict_date('created_on')}, 'MONTH') AS month", "price")
+    dated = ads.selectExpr("listing_id", f"{strict_date('created_on')} AS day", "price")
+    dated = dated.selectExpr("*", "12L * (year(day) - 1970) + month(day) - 1 AS month")
     levels = aggregate(dated.where("month IS NOT NULL"), ["listing_id", "month"], level="avg(ln(price))")
     by_ad = "OVER (PARTITION BY listing_id ORDER BY month)"
     pairs = levels.selectExpr(f"lag(month) {by_ad} AS earlier", "month AS later", f"level - lag(level) {by_ad} AS step")
     return aggregate(pairs.where("earlier IS NOT NULL"), ["earlier", "later"], pairs="count(*)", change="sum(step)")
 
 
-def _solve(links: pa.Table) -> pa.Table:
-    """The least-squares month effects of all months that are linked to the earliest."""
-    earlier, later, pairs, change = (column.to_numpy() for column in links.columns)
-    months, ends = np.unique([earlier, later], return_inverse=True)
-    start, end = ends.reshape(2, -1)
-    shared = np.zeros((len(months), len(months)))
-    shared[start, end] = shared[end, start] = pairs
-    net_change = np.bincount(end, change, len(months)) - np.bincount(start, change, len(months))
+def _linked_months(links: DataFrame) -> DataFrame:
+    """The months that pairs link to the earliest, in order, each with its pairs and their net change towards it."""
+    ends = links.selectExpr("pairs", "stack(2, earlier, -change, later, change) AS (month, gain)")
+    months = aggregate(ends, ["month"], pairs="sum(pairs)", gain="sum(gain)")
+    roots = connected_components(links.selectExpr("earlier AS node", "later AS other")).toDF("month", "root")
+    rooted = lookup(months, roots, ["month"], "left")
+    base = links.selectExpr("min(earlier)").scalar()
+    return rooted.where(F.coalesce("root", "month") == base).drop("root").orderBy("month")
+
+
+def _places(months: np.ndarray, links: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The links between the given months as the places of their two ends among them, and their numbers of pairs."""
+    earlier, later, pairs = (links[column].to_numpy() for column in ("earlier", "later", "pairs"))
+    linked = np.isin(earlier, months)
+    return np.searchsorted(months, earlier[linked]), np.searchsorted(months, later[linked]), pairs[linked]
+
+
+def _gains(earlier: np.ndarray, later: np.ndarray, pairs: np.ndarray, effects: np.ndarray) -> np.ndarray:
+    """The net change towards each month that some links would show under the given effects."""
+    flows = pairs * (effects[later] - effects[earlier])
+    return np.bincount(later, flows, len(effects)) - np.bincount(earlier, flows, len(effects))
+
+
+def _gains_in_spark(months: np.ndarray, links: DataFrame, effects: np.ndarray) -> np.ndarray:
+    def task_sums(batches):
+        total = sum((_gains(*_places(months, batch), effects) for batch in batches), np.zeros(len(months)))
+        yield pa.record_batch({"month": months, "gain": total})
+
+    ship_package(links.sparkSession)
+    sums = aggregate(links.mapInArrow(task_sums, "month bigint, gain double"), ["month"], gain="sum(gain)")
+    return sums.toArrow().sort_by("month")["gain"].to_numpy()
 
-    linked = frontier = months == months[0]
-    while frontier.any():
-        frontier = shared[frontier].any(axis=0) & ~linked
-        linked = linked | frontier
 
-    month_pairs = shared.sum(axis=0)
-    free = np.flatnonzero(linked)[1:]
-    effects = np.zeros(len(months))
-    effects[free] = np.linalg.solve((np.diag(month_pairs) - shared)[np.ix_(free, free)], net_change[free])
-    return pa.table([months[linked], month_pairs[linked].astype(int), 100 * np.exp(effects[linked])], schema=_INDEX)
+def _conjugate_gradients(apply: Callable[[np.ndarray], np.ndarray], diagonal: np.ndarray, target: np.ndarray):
+    """Solve a symmetric positive system that is known only by its effect on a vector, with the first unknown at 0."""
+    scale = np.append(0, 1 / diagonal[1:])
+    solution, residual, direction = np.zeros(len(target)), target, scale * target
+    error = first_error = np.sum(residual * direction)
+    while error > 1e-28 * first_error:
+        response = apply(direction)
+        step = error / np.sum(direction * response)
+        solution, residual = solution + step * direction, residual - step * response
+        earlier_error, error = error, np.sum(scale * residual**2)
+        direction = scale * residual + error / earlier_error * direction
+    return solution
 
 
 def repeat_listing_index(listings: DataFrame) -> DataFrame:
     """The index per month, 100 in the earliest month of any pair.
 
-    Spark reduces all ads to the normal equations, whose size depends only on the number of calendar months
-    (630 rows for three years). Just that small system is solved locally.
+    Spark reduces all ads to the sparse normal equations and finds the linked months. The equations are solved
+    iteratively on vectors with one number per month, of which the calendar has 120,000.
     """
-    links = month_links(listings).toArrow()
-    return listings.sparkSession.createDataFrame(_solve(links) if links.num_rows else _INDEX.empty_table())
+    links = materialised(month_links(listings), "month-links")
+    months, pairs, gains = (column.to_numpy() for column in _linked_months(links).toArrow().columns)
+    if not len(months):
+        return listings.sparkSession.createDataFrame(_INDEX.empty_table())
+    if links.count() <= MAX_FETCHED_LINKS:
+        apply = partial(_gains, *_places(months, links.toArrow()))
+    else:
+        apply = partial(_gains_in_spark, months, links)
+    index = 100 * np.exp(_conjugate_gradients(apply, pairs, gains))
+    first_days = months.astype("datetime64[M]").astype("datetime64[D]")
+    return listings.sparkSession.createDataFrame(pa.table([first_days, pairs, index], schema=_INDEX))

@@ -1,57 +1,40 @@
-"""The few least values so far along an integer axis, without putting a whole key in order in one task.
+"""The k-th least value so far, in one streaming pass."""
 
-The axis is cut into blocks. A first scan over just the least values of each block finds what each block inherits
-from those before it; a second one then runs within the blocks, all in parallel.
-"""
+import heapq
+from collections.abc import Iterable, Iterator, Sequence
+from functools import partial
 
-from collections.abc import Sequence
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
+from casaflow.shipping import ship_package
 
-from casaflow.frames import estimated_bytes, top_per_key, with_columns
-from casaflow.scratch import materialised
 
-# With 32-bit positions, a key has at most 2^16 blocks of 2^16 positions each.
-BLOCK_BITS = 16
+def _sweep(k: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    current_key, negated_least = None, []
+    for batch in batches:
+        bounds = []
+        for key, value in zip(batch["_key"].to_pylist(), batch["_value"].to_pylist()):
+            if key != current_key:
+                current_key, negated_least = key, []
+            if len(negated_least) < k:
+                bounds.append(None)
+                heapq.heappush(negated_least, -value)
+            else:
+                bounds.append(-negated_least[0])
+                heapq.heappushpop(negated_least, -value)
+        yield batch.drop_columns(["_key", "_value"]).append_column("kth_least", pa.array(bounds, pa.int64()))
 
-# Up to this many compressed bytes of input, one task sweeps a key faster than blocks could be set up.
-SINGLE_SCAN_BYTES = 2 * 1024 * 1024
 
-_ORDER = ("position", "turn")
+def with_kth_least_before(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], value: str, k: int
+) -> DataFrame:
+    """Add `kth_least`: the k-th least integer `value` of the key's earlier rows, or null if there are fewer.
 
-
-def needs_blocks(*sources: DataFrame) -> bool:
-    """Whether the tables that an axis is built from may be too large for one task per key."""
-    return sum(map(estimated_bytes, sources)) > SINGLE_SCAN_BYTES
-
-
-def _scan(rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int) -> DataFrame:
-    """Add `least`. The k-th least so far is the running minimum of max(value, the (k-1)-th least before it)."""
-    earlier = f"""OVER (
-        PARTITION BY {", ".join(keys)} ORDER BY {", ".join(order)} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
-    )"""
-    names = [f"_least_{place}" for place in range(count)]
-    scanned, candidate = rows, "value"
-    for name in names:
-        scanned = scanned.selectExpr("*", f"min({candidate}) {earlier} AS {name}")
-        candidate = f"CASE value > {name} WHEN true THEN value WHEN false THEN {name} END"
-    return scanned.selectExpr(*rows.columns, f"array({', '.join(names)}) AS least")
-
-
-def with_least_before(rows: DataFrame, keys: Sequence[str], count: int, in_blocks: bool = True) -> DataFrame:
-    """Add `least`: the `count` least `value`s of the key's earlier rows, in order, with nulls for any missing.
-
-    Rows are ordered by their whole `position`, then by `turn`, and each position must hold only a few of them.
-    A null value doesn't count, so a row can read the result without taking part.
-    `in_blocks` never changes the result; `needs_blocks` tells when it can be turned off.
+    A window would need k passes for this. Here a key's rows stream by, and only k values are kept.
     """
-    if not in_blocks:
-        return _scan(rows, keys, _ORDER, count)
-    block = [*keys, "block"]
-    blocked = with_columns(materialised(rows, "axis"), block=f"shiftright(position, {BLOCK_BITS})")
-    heads = top_per_key(blocked.select(*block, "value"), block, ["value NULLS LAST"], count)
-    block_starts = _scan(heads, keys, ["block", "hit_no"], count).where("hit_no = 1")
-    inherited = block_starts.selectExpr(*block, "explode(array_compact(least)) AS value")
-    # Inherited values have no position, which puts them first in their block.
-    scanned = _scan(blocked.unionByName(inherited, allowMissingColumns=True), block, _ORDER, count)
-    return scanned.where("position IS NOT NULL").drop("block")
+    ship_package(rows.sparkSession)
+    keyed = rows.withColumns({"_key": F.to_json(F.struct(*keys)), "_value": F.col(value)})
+    ordered = keyed.repartition("_key").sortWithinPartitions("_key", *order)
+    return ordered.mapInArrow(partial(_sweep, k), f"{rows.schema.toDDL()}, kth_least bigint")
