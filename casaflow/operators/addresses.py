@@ -17,16 +17,35 @@ STREET_TYPES = {
 # What ads say instead of an address.
 PLACEHOLDERS = ("consultar", "a consultar", "sin direccion", "direccion no disponible", "no disponible", "s/d")
 
+# Titles in street names, and their usual abbreviations.
+TITLES = {
+    "almirante": ("alte", "almte"),
+    "capitan": ("cap",),
+    "coronel": ("cnel",),
+    "doctor": ("dr",),
+    "general": ("gral",),
+    "gobernador": ("gob", "gdor"),
+    "ingeniero": ("ing",),
+    "presidente": ("pte", "pres"),
+    "santa": ("sta",),
+    "sargento": ("sgto",),
+    "teniente": ("tte",),
+}
+
 _FULL_TYPES = {word: name for name, words in STREET_TYPES.items() for word in words}
+_FULL_TITLES = {word: name for name, words in TITLES.items() for word in words}
 _MONTHS = "enero|febrero|marzo|abril|mayo|junio|julio|agosto|septiembre|octubre|noviembre|diciembre"
 _GROUND_FLOOR = r"\b(?:pb|planta baja)\b"
-_FLOOR = r"(?<=\bpiso )[0-9]{1,2}\b|\b[0-9]{1,2}(?=[°º]|(?:er|do|ro|to|mo|vo|no)? piso\b)"
+# In "Heleril 12 piso 3" the floor is the number after the word, and in "Heleril 12, 3 piso" the one before it.
+_FLOOR = r"\bpiso [0-9]{1,3}(?![0-9])[^ ]*|\b[0-9]{1,2}(?:[°º][^ ]*(?: piso\b)?|[a-z]{2,3} piso\b| piso\b(?! [0-9]))"
+_UNIT = r"\b(?:depto|dpto|dto|departamento|unidad|uf|oficina|of|local|cuerpo) (?:[a-z]|[0-9]+[a-z]?)\b"
+_NUMBERED_ROAD = "(?:ruta(?: nacional| provincial)?|autopista|diagonal) (?:nro |n[°º] ?)?[0-9]{1,3}(?![^ ])"
 
-# Kind of street, street, "al" for a whole block, house number, and the three words after it. A date ("9 de
-# julio") is part of the street, and without a house number the street is the whole text.
+# Kind of street, street, "al" for a whole block, and house number. A date ("9 de julio") and a road's number are part
+# of the street, and without a house number the street is the whole text.
 _ADDRESS = (
-    rf"\A(?:({'|'.join(_FULL_TYPES)}) )?(.+?)"
-    rf"(?: (al |nro |n[°º] ?)?([0-9]{{1,5}})(?![^ ]| de (?:{_MONTHS}))((?: [^ ]++){{0,3}})|(?: s/n)?\z)"
+    rf"\A(?:({'|'.join(_FULL_TYPES)}) )?((?>{_NUMBERED_ROAD}|.).*?)"
+    rf"(?: (al |nro |n[°º] ?)?([0-9]{{1,9}})(?:[a-z]|bis)?(?![^ ]| de (?:{_MONTHS}))|(?: s/n\b.*)?\z)"
 )
 
 
@@ -41,11 +60,23 @@ def _plain_words(address: str) -> str:
     words = folded(address)
     for pattern, replacement in steps.items():
         words = f"regexp_replace({words}, {literal(pattern)}, {literal(replacement)})"
-    return f"trim({words})"
+    spelt_out = f"coalesce({mapped('word', _FULL_TITLES)}, word)"
+    return f"array_join(transform(split(trim({words}), ' '), word -> {spelt_out}), ' ')"
+
+
+def _building(words: str) -> str:
+    """The words of an address without those for the floor and the unit, wherever they stand."""
+    inside = rf"(?:(?:{_GROUND_FLOOR}|{_FLOOR})(?: [a-z](?![^ ]))?|{_UNIT}) ?"
+    return f"trim(regexp_replace({words}, {literal(inside)}, ''))"
+
+
+def _floor(words: str) -> str:
+    number = f"int(regexp_substr(regexp_substr({words}, {literal(_FLOOR)}), '[0-9]+'))"
+    return f"coalesce({number}, if({words} RLIKE {literal(_GROUND_FLOOR)}, 0, NULL))"
 
 
 def _part(group: int) -> str:
-    return f"nullif(regexp_extract(_words, {literal(_ADDRESS)}, {group}), '')"
+    return f"nullif(regexp_extract(_building, {literal(_ADDRESS)}, {group}), '')"
 
 
 def standardise_addresses(listings: DataFrame) -> DataFrame:
@@ -56,12 +87,11 @@ def standardise_addresses(listings: DataFrame) -> DataFrame:
     a `building_key`, whatever their case, accents, punctuation, floor, kind of street or trailing remarks.
     """
     parts = computed_once(
-        computed_once(listings, _words=_plain_words("address")),
+        computed_once(computed_once(listings, _words=_plain_words("address")), _building=_building("_words")),
         _type=_part(1),
         street=_part(2),
         _is_block=f"{_part(3)} <=> 'al '",
         _number=f"int({_part(4)})",
-        _rest=_part(5),
     )
     precision = first_label(
         {"unknown": "street IS NULL", "street": "_number IS NULL", "block": "_is_block"}, "building"
@@ -72,7 +102,7 @@ def standardise_addresses(listings: DataFrame) -> DataFrame:
         "street",
         "if(_is_block, NULL, _number) AS house_number",
         "_number - _number % 100 AS block",
-        f"if(_rest RLIKE {literal(_GROUND_FLOOR)}, 0, int(regexp_substr(_rest, {literal(_FLOOR)}))) AS floor",
+        f"{_floor('_words')} AS floor",
         f"{precision} AS precision",
         f"if(_is_block, NULL, concat({match_key('street')}, ':', _number)) AS building_key",
     )

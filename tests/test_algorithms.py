@@ -13,7 +13,17 @@ import pytest
 from casaflow import schemas
 from casaflow.frames import aggregate
 from casaflow.functions.text import match_key
-from casaflow.operators import addresses, budget, clipping, commands, duplicates, running, search, valuation
+from casaflow.operators import (
+    addresses,
+    budget,
+    clipping,
+    commands,
+    duplicates,
+    price_index,
+    running,
+    search,
+    valuation,
+)
 from casaflow.operators.components import connected_components
 from casaflow.operators.medians import exact_medians
 from casaflow.operators.price_index import repeat_listing_index
@@ -43,23 +53,17 @@ def test_exact_medians(spark):
     )
 
 
-@pytest.mark.parametrize("block_bits", [0, 3, 16])
-def test_least_values_so_far_are_carried_across_blocks(spark, monkeypatch, block_bits):
-    monkeypatch.setattr(running, "BLOCK_BITS", block_bits)
+def test_the_kth_least_value_so_far_is_carried_across_batches(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     random = Random(0)
-    rows = sorted(
-        (random.choice("ab"), position, turn, random.choice([None, random.randrange(20) - position]))
-        for turn, position in enumerate(random.choices(range(-90, 90), k=200))
-    )
-    names = ("key", "position", "turn", "value")
-    given = frame(spark, "key string, position int, turn int, value int", [dict(zip(names, row)) for row in rows])
+    rows = [(turn, random.choice(["a", "b", None]), random.randrange(40) - turn // 9) for turn in range(200)]
+    given = frame(spark, "turn int, key string, value bigint", [dict(zip(("turn", "key", "value"), r)) for r in rows])
 
-    def least_before(place: int) -> list:
-        earlier = sorted(row[3] for row in rows[:place] if row[0] == rows[place][0] and row[3] is not None)
-        return (earlier + [None] * 3)[:3]
+    def third_least_before(turn: int, key: str | None) -> int | None:
+        return [*sorted(value for _, other, value in rows[:turn] if other == key), None, None, None][2]
 
-    expected = [(*row, least_before(place)) for place, row in enumerate(rows)]
-    assert tuples(running.with_least_before(given, ["key"], 3)) == expected
+    expected = [(turn, key, value, third_least_before(turn, key)) for turn, key, value in rows]
+    assert tuples(running.with_kth_least_before(given, ["key"], [given["turn"]], "value", 3)) == expected
 
 
 def test_components_follow_long_chains_and_large_stars(spark):
@@ -86,7 +90,9 @@ def test_clipping_is_the_same_when_every_cut_falls_inside_a_bin(spark, odd_dir):
     assert_matches_sql(clipped, "clipped_price_per_m2", odd_dir)
 
 
-def test_repeat_listing_index_equals_a_regression_over_single_pairs(spark):
+@pytest.mark.parametrize("fetched_links", [0, price_index.MAX_FETCHED_LINKS])
+def test_repeat_listing_index_equals_a_regression_over_single_pairs(spark, monkeypatch, fetched_links):
+    monkeypatch.setattr(price_index, "MAX_FETCHED_LINKS", fetched_links)
     random = Random(0)
     seen = [(random.randrange(40), random.randint(2, 8), random.uniform(1e4, 1e6)) for _ in range(150)]
     unlinked = [(100, 10, 1e5), (100, 11, 2e5), (101, 1, 1e5)]
@@ -112,6 +118,15 @@ def test_repeat_listing_index_equals_a_regression_over_single_pairs(spark):
     assert repeat_listing_index(listings.where("listing_id = 101")).isEmpty()
 
 
+def test_repeat_listing_index_follows_a_chain_of_twenty_thousand_months(spark):
+    months = [date(year, month, 1) for year in range(100, 1767) for month in range(1, 13)]
+    prices = [100_000.0 + 1000 * (number % 50) for number in range(len(months))]
+    ads = [make.raw_listing(created_on=month.isoformat(), price=price) for month, price in zip(months, prices)]
+    found = tuples(repeat_listing_index(frame(spark, schemas.RAW_LISTINGS, ads)))
+    assert [row[0] for row in found] == months
+    assert [row[2] for row in found] == pytest.approx([price / 1000 for price in prices], rel=1e-7)
+
+
 def test_one_search_equals_its_batch_answer(spark, odd_dir):
     listings = read_table(spark, odd_dir, "live_listings")
     request = {"operacion": "venta", "ubicacion": "Miraluz", "tipo": "casa"}
@@ -175,10 +190,20 @@ ADDRESSES = {
     "AVENIDA NANDU, 1250, Piso 10": ("avenida", "nandu", 1250, 1200, 10, "building", "nandu:1250"),
     "Ñandú  Nº 1250 3° B ": (None, "nandu", 1250, 1200, 3, "building", "nandu:1250"),
     "Ñandú 1.250 PB": (None, "nandu", 1250, 1200, 0, "building", "nandu:1250"),
-    "Ñandú 1250 Sala con pisos de roble, piso 4 con sol": (None, "nandu", 1250, 1200, None, "building", "nandu:1250"),
+    "Ñandú 1250 Sala con pisos de roble, piso 4 con sol": (None, "nandu", 1250, 1200, 4, "building", "nandu:1250"),
     "Pje. D’Orza 7 2do piso": ("pasaje", "d'orza", 7, 0, 2, "building", "dorza:7"),
     "Av. 9 de Julio 1020": ("avenida", "9 de julio", 1020, 1000, None, "building", "9dejulio:1020"),
     "Calle 14 350": ("calle", "14", 350, 300, None, "building", "14:350"),
+    "Heleril 100 depto B piso 5": (None, "heleril", 100, 100, 5, "building", "heleril:100"),
+    "Heleril 100, Torre Norte, piso 5": (None, "heleril", 100, 100, 5, "building", "heleril:100"),
+    "Piso 3, Heleril 100": (None, "heleril", 100, 100, 3, "building", "heleril:100"),
+    "Depto 4, Heleril 100": (None, "heleril", 100, 100, None, "building", "heleril:100"),
+    "Heleril 100A": (None, "heleril", 100, 100, None, "building", "heleril:100"),
+    "Heleril 12 piso 3": (None, "heleril", 12, 0, 3, "building", "heleril:12"),
+    "Ruta 8 1200": (None, "ruta 8", 1200, 1200, None, "building", "ruta8:1200"),
+    "Ruta 8": (None, "ruta 8", None, None, None, "street", None),
+    "Gral. Paz 100": (None, "general paz", 100, 100, None, "building", "generalpaz:100"),
+    "General Paz 100": (None, "general paz", 100, 100, None, "building", "generalpaz:100"),
     "Avalos al 2700": (None, "avalos", None, 2700, None, "block", None),
     "Calle Orzovento s/n": ("calle", "orzovento", None, None, None, "street", None),
     "Consultar dirección": (None, None, None, None, None, "unknown", None),
