@@ -1,5 +1,6 @@
 """The risk that a live ad will be gone by its source's next crawl, to rank stale search results down."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -70,10 +71,19 @@ class DelistingModel:
 
     @classmethod
     def train(cls, ads: DataFrame) -> Self:
-        """Fit to the `examples` whose outcome is known and that aren't held out."""
-        training = with_features(ads.where("label IS NOT NULL AND NOT held_out"), _FEATURES)
+        """Fit to the `examples` whose outcome is known and that aren't held out.
+
+        If the features explain no more than so many would by chance (Akaike's criterion), all ads get the base rate.
+        """
+        known = ads.where("label IS NOT NULL AND NOT held_out")
         logistic = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-3, weightCol="weight")
-        return cls(logistic.fit(with_prior(training, len(_FEATURES), [0.0, 1.0])))
+
+        def fit(features: Sequence[str]) -> GeneralizedLinearRegressionModel:
+            return logistic.fit(with_prior(with_features(known, features), len(features), [0.0, 1.0]))
+
+        regression = fit(_FEATURES)
+        explains_enough = regression.summary.nullDeviance - regression.summary.deviance > 2 * len(_FEATURES)
+        return cls(regression if explains_enough else fit(["0"] * len(_FEATURES)))
 
     @classmethod
     def load(cls, spark: SparkSession, model_dir: str) -> Self:

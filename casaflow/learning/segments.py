@@ -16,8 +16,6 @@ from casaflow.operators.market import DOLLAR_SALES
 
 SEGMENTS = 8
 
-# Training sees the points pooled into cells this many standard deviations wide.
-_CELL_WIDTH = 0.1
 _AXES = ("double(rooms)", "ln(surface_total)", "ln(price / surface_total)")
 
 
@@ -44,7 +42,7 @@ class SegmentModel:
 
     @classmethod
     def train(cls, homes: DataFrame, segments: int = SEGMENTS, seed: int = 0) -> Self:
-        """Cluster `homes_for_sale`. K-means iterates over weighted grid cells, so the ads are read only twice."""
+        """Cluster `homes_for_sale`. Each distinct home is one point, weighted by its number of listings."""
 
         def mean(value: str) -> str:
             return f"sum(listings * {value}) / sum(listings)"
@@ -55,16 +53,9 @@ class SegmentModel:
         if not any(deviations):
             return cls(means, deviations, [[0.0] * len(_AXES)])
 
-        point = {f"axis_{number}": axis for number, axis in enumerate(_scaled(means, deviations))}
-        cells = aggregate(
-            homes,
-            [f"floor({axis} / {_CELL_WIDTH})" for axis in point.values()],
-            weight="sum(listings)",
-            **{name: mean(axis) for name, axis in point.items()},
-        )
-        # Only the row solver copes with fewer cells than segments.
-        k_means = KMeans(k=segments, seed=seed, weightCol="weight", maxIter=100, tol=0.01, solver="row")
-        centres = k_means.fit(with_features(cells, list(point))).clusterCenters()
+        # Only the row solver copes with fewer points than segments.
+        k_means = KMeans(k=segments, seed=seed, weightCol="listings", maxIter=50, tol=1e-5, solver="row")
+        centres = k_means.fit(with_features(homes, _scaled(means, deviations))).clusterCenters()
         return cls(means, deviations, sorted(centre.tolist() for centre in centres))
 
     @classmethod

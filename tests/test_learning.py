@@ -10,6 +10,7 @@ import pytest
 from casaflow import schemas
 from casaflow.learning import covered_surface, delisting, property_type, sale_price, segments
 from casaflow.learning.common import train_and_save
+from casaflow.operators.crawls import first_occurrences
 from casaflow.plans import models
 from casaflow.plans.catalog import brute_force_sql
 from tests import builders as make
@@ -108,6 +109,12 @@ def test_market_segments_are_tight_and_stable(spark, sample_dir):
     assert (((points[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1) == ads.segment).mean() >= 0.95
 
 
+def test_all_segments_are_used_even_within_two_tight_groups(spark):
+    rows = [make.history_row(rooms=rooms, price=100_000 * rooms + step) for rooms in (1, 5) for step in range(300)]
+    homes = segments.homes_for_sale(frame(spark, schemas.PROPERTY_HISTORY, rows))
+    assert tuples(segments.SegmentModel.train(homes).assign(homes), "count(DISTINCT segment)") == [(8,)]
+
+
 def test_a_saved_segment_model_assigns_new_ads_although_an_axis_is_constant(spark, tmp_path):
     rows = [make.history_row(price=price) for price in (20_000, 20_000, 900_000)]
     homes = segments.homes_for_sale(frame(spark, schemas.PROPERTY_HISTORY, rows))
@@ -134,6 +141,23 @@ def test_delisting_risk_finds_that_bargains_go_first(spark, tmp_path):
     assert list(live.groupby("price").delisting_risk.mean()) == pytest.approx([0.7, 0.1], abs=0.1)
 
 
+def test_delisting_risk_is_the_base_rate_where_nothing_foretells_it(spark):
+    random = Random(1)
+    first = [make.live_row(url=str(number), rooms=random.randint(1, 5), crawl_date=make.MAY) for number in range(400)]
+    second = [ad | {"crawl_date": make.week(1)} for ad in first[:300]]
+    schema = f"{schemas.LIVE_LISTINGS}, crawl_date date, occurrences bigint"
+    ads = delisting.examples(frame(spark, schema, first + second))
+    risks = delisting.DelistingModel.train(ads).predict(ads)
+    assert tuples(risks, "min(delisting_risk)", "max(delisting_risk)") == [pytest.approx((0.25, 0.25), abs=1e-3)]
+
+
+def test_delisting_risk_beats_the_base_rate_on_a_longer_archive(spark, sample_dir):
+    postings = spark.read.parquet(f"{sample_dir}/later_postings.parquet").selectExpr("*", "0 fetch_id", "price pos")
+    ads = delisting.examples(first_occurrences(postings))
+    report = delisting.DelistingModel.train(ads).evaluate(ads)
+    assert report.model_error < 0.98 * report.baseline_error
+
+
 def test_every_ad_of_the_last_good_crawls_gets_a_risk(spark, odd_dir):
     risks = tuples(models.learn_delisting_risk(spark, odd_dir), *schemas.AD, "delisting_risk")
     with database(odd_dir) as connection:
