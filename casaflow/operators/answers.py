@@ -11,7 +11,7 @@ from casaflow.operators import search, valuation
 
 REPLY_COLUMNS = ("event_id", "chat_id", "action", "reply")
 
-_LINE_ORDER = ("price", "url", "line")
+_LINE_ORDER = (*search.CHEAPEST, "line")
 
 
 def _not_numbers(*arguments: str) -> str:
@@ -44,14 +44,14 @@ def _answerable(commands: DataFrame, action: str) -> DataFrame:
 
 def searchable(listings: DataFrame) -> DataFrame:
     """The listings that can appear in any search reply. They answer every search just as the whole table does."""
-    lines = with_columns(listings.select("operation", *search.HIT_COLUMNS), line=replies.listing_line())
-    return top_per_key(lines, ["operation", *search.FILTERS], _LINE_ORDER, search.HITS).drop("line", "hit_no")
+    needed = listings.select("operation", *search.HIT_COLUMNS)
+    return top_per_key(needed, ["operation", *search.FILTERS], search.CHEAPEST, search.HITS).drop("hit_no")
 
 
 def search_replies(commands: DataFrame, listings: DataFrame) -> DataFrame:
     """`REPLY_COLUMNS` and the number of `hits` for each answerable search. Equal searches share one text."""
     searches = search.as_searches(_answerable(commands, "search"))
-    matches = search.first_matches(searches, with_columns(listings, line=replies.listing_line()), _LINE_ORDER)
+    matches = search.first_matches(searches, listings, _LINE_ORDER, line=replies.listing_line())
     texts = aggregate(matches, search.WANTED, lines="sort_array(collect_list((hit_no, line))).line")
     return lookup(searches, texts, search.WANTED, "left").selectExpr(
         "event_id",

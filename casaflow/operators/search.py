@@ -20,7 +20,8 @@ HITS = 10
 FILTERS = ("neighborhood", "rooms", "price", "currency", "property_type")
 WANTED = ("want_operation", *(f"want_{column}" for column in FILTERS))
 HIT_COLUMNS = (*FILTERS, "url")
-HIT_ORDER = ("price", "url", "neighborhood", "rooms", "currency", "property_type")
+CHEAPEST = ("price", "url")
+HIT_ORDER = (*CHEAPEST, "neighborhood", "rooms", "currency", "property_type")
 
 # Listings that agree in these match exactly the same searches.
 _CELL = ("operation", "neighborhood", "rooms", "want_price", "currency", "property_type")
@@ -61,9 +62,13 @@ def _per_filter(cells: DataFrame, searches: DataFrame) -> DataFrame:
     return lookup(copies, searches.select(*WANTED).distinct(), WANTED, "left_semi")
 
 
-def first_matches(searches: DataFrame, listings: DataFrame, order: Sequence[str] = HIT_ORDER) -> DataFrame:
-    """The first `HITS` listings of each distinct filter, with its `WANTED` columns and `hit_no`."""
-    shortlist = top_per_key(_in_cells(listings, searches), _CELL, order, HITS)
+def first_matches(searches: DataFrame, listings: DataFrame, order: Sequence[str] = HIT_ORDER, **more: str) -> DataFrame:
+    """The first `HITS` listings of each distinct filter, with its `WANTED` columns and `hit_no`.
+
+    The `order` begins with price and url. Listings of one cell that agree in those are alike, so `more` columns that
+    the rest of the order needs are computed only for each cell's first listings.
+    """
+    shortlist = with_columns(top_per_key(_in_cells(listings, searches), _CELL, CHEAPEST, HITS), **more)
     return top_per_key(_per_filter(shortlist, searches), WANTED, order, HITS)
 
 
