@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from casaflow.functions.sql import record, row
+from casaflow.functions.sql import one_of, record, row
 
 # Compressed bytes per task below which a shuffle costs more than it saves, and from which Spark's own
 # file splitting keeps every core busy.
@@ -60,6 +60,16 @@ def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], limi
     return with_columns(rows, hit_no=rank).where(f"hit_no <= {limit}")
 
 
+def among(rows: DataFrame, values: DataFrame, max_listed: int) -> DataFrame:
+    """The rows that have one of the `values` in the column of the same name.
+
+    Up to `max_listed` values become a filter, with which the scan skips files and row groups. More are joined.
+    """
+    (column,) = values.columns
+    listed = [value for (value,) in values.limit(max_listed + 1).collect()]
+    return rows.where(one_of(column, listed)) if len(listed) <= max_listed else rows.join(values, column, "left_semi")
+
+
 def lookup(rows: DataFrame, answers: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join many rows to the few answers of their key; null keys equal each other.
 

@@ -12,8 +12,10 @@ so running readers are undisturbed. A table has one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from itertools import count
 from typing import NamedTuple
 from urllib.parse import unquote
 from uuid import uuid4
@@ -26,6 +28,10 @@ from casaflow.schemas import column_types
 
 Partition = tuple[str, ...]
 
+# As soon as a partition has this many writes of one generation, they are merged into one of the next. A stream's table
+# thus has a logarithmic number of folders, and each row is rewritten a logarithmic number of times.
+MERGE_WRITES = 16
+
 
 class Batch(NamedTuple):
     """One of a writer's rising batch numbers. A table ignores a batch that it already holds."""
@@ -50,6 +56,15 @@ def _partition_of(folder: str) -> Partition:
     return tuple("" if value == "__HIVE_DEFAULT_PARTITION__" else unquote(value) for value in values)
 
 
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix("write=")
+
+
+def _generation(folder: str) -> int:
+    """A write's name begins with one more "w" each time that its rows are merged."""
+    return _write_of(folder).count("w")
+
+
 class StoredTable:
     """A table at `path`. Partition columns must not be null; readers needn't name them."""
 
@@ -57,6 +72,7 @@ class StoredTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = list(partition_by)
+        self._newest_seen = _Version()
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
@@ -75,13 +91,12 @@ class StoredTable:
         version = self._version()
         if not version.number:
             raise FileNotFoundError(f"No table is stored at {self.path}")
-        reader = self.spark.read.schema(", ".join(f"{name} {kind}" for name, kind in version.columns.items()))
-        folders = [f"{self.path}/data/{folder}" for folder in version.folders]
-        if not version.partition_by:
-            return reader.parquet(*folders, *filter(None, [version.adopted]))
-        rows = reader.option("basePath", f"{self.path}/data").parquet(*folders).selectExpr(*version.columns)
-        # Spark reads an empty partition value back as null.
-        return rows.fillna("", subset=list(version.partition_by))
+        return self._scan(version, version.folders, version.adopted).selectExpr(*version.columns)
+
+    def read_with_origins(self) -> DataFrame:
+        """A partitioned table with one more column, `write`, by which `revise` finds rows again."""
+        version = self._version()
+        return self._scan(version, version.folders)
 
     def read_or_empty(self, like: DataFrame) -> DataFrame:
         """The table, or no rows with the columns of `like` if it doesn't exist yet."""
@@ -93,7 +108,8 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Add rows. Columns that either side lacks are null there."""
-        self._commit(rows, lambda partition, written: True, batch)
+        self._commit(rows, lambda folder, written: True, batch)
+        self._merge_writes()
 
     def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
         """Add the rows whose key isn't stored yet, so that repeating the call adds nothing."""
@@ -108,7 +124,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, batch: Batch | None = None) -> None:
         """Put rows in place of the whole table. They may be derived from it."""
-        self._commit(rows, lambda partition, written: False, batch)
+        self._commit(rows, lambda folder, written: False, batch)
 
     def replace_partitions(
         self,
@@ -119,7 +135,22 @@ class StoredTable:
     ) -> None:
         """Put rows in place of the partitions that they fall into, and empty any other of `partitions`."""
         named = {tuple(map(str, partition)) for partition in partitions}
-        self._commit(rows, lambda partition, written: partition not in named | written, batch, notes)
+        self._commit(rows, lambda folder, written: _partition_of(folder) not in named | written, batch, notes)
+
+    def revise(self, outdated: DataFrame, keys: Sequence[str], rows: DataFrame, batch: Batch | None = None) -> None:
+        """Take out some rows of `read_with_origins`, known by their keys, and add others.
+
+        Only the folders that hold an outdated row are rewritten.
+        """
+        version = self._version()
+        origins = outdated.selectExpr("write", *(f"string({column})" for column in self.partition_by)).distinct()
+        origins = set(map(tuple, origins.collect()))
+        stale = {folder for folder in version.folders if (_write_of(folder), *_partition_of(folder)) in origins}
+        if stale:
+            others = lookup(self._scan(version, stale), outdated.select(*keys), keys, "left_anti")
+            rows = rows.unionByName(others.drop("write"))
+        self._commit(rows.hint("rebalance", *self.partition_by), lambda folder, written: folder not in stale, batch)
+        self._merge_writes()
 
     def compact(self) -> None:
         """Rewrite the table into well-sized files, after many small appends."""
@@ -132,22 +163,43 @@ class StoredTable:
         written = storage.list_names(self.spark, f"{self.path}/data")
         return [f"{self.path}/data/{name}" for name in written if name not in used]
 
+    def _scan(self, version: _Version, folders: Iterable[str], adopted: str | None = None) -> DataFrame:
+        schema = ", ".join(f"{name} {kind}" for name, kind in version.columns.items())
+        paths = [f"{self.path}/data/{folder}" for folder in folders]
+        if not version.partition_by:
+            return self.spark.read.schema(schema).parquet(*paths, *filter(None, [adopted]))
+        rows = self.spark.read.schema(f"{schema}, write string").option("basePath", f"{self.path}/data").parquet(*paths)
+        # Spark reads an empty partition value back as null.
+        return rows.selectExpr(*version.columns, "write").fillna("", subset=list(version.partition_by))
+
+    def _merge_writes(self) -> None:
+        for generation in count(1):
+            version = self._version()
+            alike = [folder for folder in version.folders if _generation(folder) == generation]
+            n_writes = Counter(map(_partition_of, alike))
+            due = {folder for folder in alike if n_writes[_partition_of(folder)] >= MERGE_WRITES}
+            if not due:
+                return
+            rows = self._scan(version, due).selectExpr(*version.columns).hint("rebalance", *self.partition_by)
+            self._commit(rows, lambda folder, written, due=due: folder not in due, generation=generation + 1)
+
     def _commit(
         self,
         rows: DataFrame,
-        keeps: Callable[[Partition, set[Partition]], bool],
-        batch: Batch | None,
+        keeps: Callable[[str, set[Partition]], bool],
+        batch: Batch | None = None,
         notes: Mapping[str, str] | None = None,
+        generation: int = 1,
     ) -> None:
         before = self._version()
         if batch and batch.number <= before.batches.get(batch.writer, -1):
             return
         if before.number and list(before.partition_by) != self.partition_by:
             raise ValueError(f"{self.path} is partitioned by {before.partition_by}, not {self.partition_by}")
-        new_folders = self._write(rows)
+        new_folders = self._write(rows, generation)
         written = set(map(_partition_of, new_folders))
-        kept = [folder for folder in before.folders if keeps(_partition_of(folder), written)]
-        adopted = before.adopted if keeps((), written) else None
+        kept = [folder for folder in before.folders if keeps(folder, written)]
+        adopted = before.adopted if keeps("", written) else None
         self._publish(
             _Version(
                 number=before.number + 1,
@@ -160,8 +212,8 @@ class StoredTable:
             )
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        folders = [f"write=w{uuid4().hex}"]
+    def _write(self, rows: DataFrame, generation: int) -> list[str]:
+        folders = [f"write={'w' * generation}{uuid4().hex}"]
         rows.write.partitionBy(*self.partition_by).parquet(f"{self.path}/data/{folders[0]}")
         for column in self.partition_by:
             folders = [
@@ -172,10 +224,21 @@ class StoredTable:
             ]
         return folders
 
+    def _version_path(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012d}.json"
+
     def _version(self) -> _Version:
-        newest = storage.last_match(self.spark, f"{self.path}/_versions/*.json")
-        return _Version(**json.loads(storage.read_text(self.spark, newest))) if newest else _Version()
+        """Versions are numbered without gaps, so the newest is found by galloping on from the last one seen."""
+        number, step, galloping = self._newest_seen.number, 1, True
+        while step:
+            found = storage.exists(self.spark, self._version_path(number + step))
+            number += step * found
+            galloping &= found
+            step = step * 2 if galloping else step // 2
+        if number > self._newest_seen.number:
+            self._newest_seen = _Version(**json.loads(storage.read_text(self.spark, self._version_path(number))))
+        return self._newest_seen
 
     def _publish(self, version: _Version) -> None:
-        path = f"{self.path}/_versions/{version.number:012d}.json"
-        storage.create_text(self.spark, path, json.dumps(asdict(version)))
+        storage.create_text(self.spark, self._version_path(version.number), json.dumps(asdict(version)))
+        self._newest_seen = version

@@ -1,5 +1,6 @@
-"""Small files and listings on whichever Hadoop file system a path names. Nothing here deletes anything."""
+"""Small files and listings on whichever Hadoop file system a path names. Nothing that exists is replaced."""
 
+from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -18,11 +19,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def last_match(spark: SparkSession, pattern: str) -> str | None:
-    """The path that sorts last among those matching a glob pattern, if any does."""
-    file_system, location = _locate(spark, pattern)
-    matches = file_system.globStatus(location)
-    return matches[-1].getPath().toString() if matches else None
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder has this path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
@@ -52,13 +52,23 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a small file so that readers see all of it or nothing. An existing file is never replaced."""
+    """Create a small file so that readers see all of it or nothing. An existing file is never replaced.
+
+    Of two writers at the same moment one fails, on local disks and on file systems whose renames are atomic.
+    """
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
-    try:
-        stream.write(bytearray(text.encode()))
-    finally:
-        stream.close()
-    if file_system.exists(location) or not file_system.rename(draft, location):
-        raise FileExistsError(path)
+    suffix = f".{uuid4().hex}.draft"
+    if file_system.getUri().getScheme() == "file":
+        # Renaming a local file would overwrite; linking it doesn't.
+        target = Path(file_system.pathToFile(location).getPath())
+        target.parent.mkdir(parents=True, exist_ok=True)
+        draft = target.with_name(target.name + suffix)
+        draft.write_text(text, encoding="utf-8")
+        try:
+            target.hardlink_to(draft)
+        finally:
+            draft.unlink()
+    else:
+        write_bytes(spark, path + suffix, text.encode())
+        if file_system.exists(location) or not file_system.rename(location.suffix(suffix), location):
+            raise FileExistsError(path)
