@@ -1,5 +1,7 @@
 """Queries that replay stored tables through a streaming job, in several batches, and return what it stored."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.frames import estimated_bytes
@@ -11,7 +13,7 @@ from casaflow.scratch import new_folder
 from casaflow.sources.inputs import read_table
 from casaflow.sources.stored import StoredTable
 from casaflow.streaming import chat, history, portals
-from casaflow.streaming.runtime import StreamRun, replay
+from casaflow.streaming.runtime import StreamRun, replay, replay_csv_files
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BYTES_PER_PARTITION = 2 * 1024 * 1024
@@ -26,10 +28,10 @@ class _Replay:
         self.output = f"{self.folder}/output"
         self._input_bytes = 0
 
-    def stream(self, name: str) -> DataFrame:
+    def stream(self, name: str, land: Callable[[DataFrame, str], DataFrame] = replay) -> DataFrame:
         table = read_table(self.spark, self.data_dir, name)
         self._input_bytes += estimated_bytes(table)
-        return replay(table, f"{self.folder}/landing/{name}")
+        return land(table, f"{self.folder}/landing/{name}")
 
     @property
     def run(self) -> StreamRun:
@@ -45,7 +47,8 @@ class _Replay:
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history that results from loading every CSV export once, as it arrives."""
     job = _Replay(spark, data_dir)
-    history.ingest_files(job.stream("listing_files"), job.output, f"{job.folder}/refused", job.run).awaitTermination()
+    files = job.stream("listing_files", replay_csv_files)
+    history.ingest_files(files, job.output, f"{job.folder}/refused", job.run).awaitTermination()
     return job.stored_output().selectExpr("source_url AS url", *HISTORY_COLUMNS)
 
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from casaflow.jobs.history import cleaned_records, refused_files
-from casaflow.operators import market
-from casaflow.sources.csv_exports import CsvTexts
+from casaflow.frames import cached
+from casaflow.jobs.history import cleaned_records
+from casaflow.operators import exports, market
 from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming.runtime import StreamRun
 
@@ -15,8 +15,9 @@ def ingest_files(files: DataFrame, history_path: str, refused_path: str, run: St
     history, refused = StoredTable(files.sparkSession, history_path), StoredTable(files.sparkSession, refused_path)
 
     def load(arrived: DataFrame, batch: Batch) -> None:
-        history.append(cleaned_records(CsvTexts(arrived)).drop("record_no"), batch)
-        refused.append(refused_files(CsvTexts(arrived)), batch)
+        with cached(exports.parse(exports.records(arrived))) as parsed:
+            history.append(cleaned_records(parsed).drop("record_no"), batch)
+            refused.append(exports.parsed_states(parsed).where("file_state != 'ready'").toDF("url", "reason"), batch)
 
     return run.each_batch(files, load)
 

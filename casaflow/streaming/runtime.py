@@ -9,6 +9,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from casaflow.frames import spread
 from casaflow.sources.csv_exports import file_url
 from casaflow.sources.stored import Batch, StoredTable
 
@@ -94,3 +95,17 @@ def replay(table: DataFrame, landing_folder: str, batches: int = 3) -> DataFrame
     table.write.option("maxRecordsPerFile", ceil(table.count() / batches)).parquet(landing_folder)
     files = spark.read.schema(table.schema).parquet(landing_folder).inputFiles()
     return parquet_stream(spark, landing_folder, table.schema.toDDL(), max(1, ceil(len(files) / batches)))
+
+
+def replay_csv_files(files: DataFrame, landing_folder: str, batches: int = 3) -> DataFrame:
+    """Rows of `url` and `csv_text` as real CSV files that arrive in about `batches` micro-batches.
+
+    A url needn't be a valid path, so each file lands in a folder named after its digest. A null text lands as an
+    empty file.
+    """
+    named = files.selectExpr("url", "csv_text", "sha2(url, 256) AS digest")
+    contents = named.selectExpr("digest", "coalesce(csv_text, '')")
+    spread(contents, "digest").write.partitionBy("digest").text(landing_folder, lineSep="\r\n")
+    arriving = csv_file_stream(files.sparkSession, landing_folder, files_per_batch=files.count() // batches + 1)
+    arriving = arriving.selectExpr("regexp_extract(url, '=([0-9a-f]+)/') AS digest", "csv_text")
+    return arriving.join(named.select("digest", "url"), "digest").select("url", "csv_text")

@@ -5,11 +5,12 @@ import pytest
 from casaflow import scratch
 from casaflow.frames import aggregate, lookup, spread, top_per_key
 from casaflow.jobs.refresh import LiveTable
-from casaflow.operators import cleaning, crawls, exports, running, search
+from casaflow.operators import answers, cleaning, commands, crawls, exports, search
 from casaflow.plans.catalog import QUERIES
 from casaflow.portals import JsonPortal
+from casaflow.sources.csv_exports import csv_table
 from casaflow.sources.inputs import read_portal, read_table
-from tests.support import assert_matches_sql, physical_plan
+from tests.support import assert_matches_sql, frame, physical_plan
 
 JOINING_QUERIES = (
     "batch_search_top10",
@@ -26,7 +27,7 @@ JOINING_QUERIES = (
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
-def test_joins_have_equality_keys_and_stay_in_the_jvm(spark, odd_dir, settings, name):
+def test_joins_have_equality_keys_and_call_no_udf(spark, odd_dir, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(QUERIES[name](spark, odd_dir))
     assert "Join" in plan
@@ -73,18 +74,24 @@ def test_a_lookup_splits_a_hot_key(spark, settings):
     assert "skew=true" in physical_plan(joined)
 
 
-def test_records_of_large_files_are_shuffled_without_loss(spark, odd_dir, monkeypatch):
-    monkeypatch.setattr(exports, "LARGE_FILE_BYTES", 7000)
-    assert_matches_sql(QUERIES["read_listing_files"](spark, odd_dir), "read_listing_files", odd_dir)
+def test_pending_files_are_parsed_in_one_scan_that_skips_the_others(spark, odd_dir, settings):
+    settings({"spark.sql.maxMetadataStringLength": "5000"})
+    pending = frame(spark, "url string", [{"url": "a"}, {"url": "b"}])
+    plan = physical_plan(exports.parse(csv_table(spark, f"{odd_dir}/listing_files.parquet").only(pending).records()))
+    assert plan.count("FileScan") == 1 and "In(url, [a,b])" in plan
+
+
+def test_reply_lines_are_formatted_only_for_shortlisted_listings(spark, odd_dir):
+    due = answers.with_outcomes(commands.parse_updates(read_table(spark, odd_dir, "bot_messages")))
+    plan = physical_plan(answers.search_replies(due, read_table(spark, odd_dir, "live_listings")))
+    assert "WindowGroupLimit" in plan.rpartition("format_number")[2]
 
 
 @pytest.mark.parametrize(
     "name", ["budget_search", "nearest_comparables", "batch_search_top10", "refresh_api_portal", "ingest_pending_files"]
 )
-def test_the_route_for_large_tables_gives_the_same_rows(spark, odd_dir, monkeypatch, settings, name):
+def test_joins_without_broadcasts_give_the_same_rows(spark, odd_dir, monkeypatch, settings, name):
     monkeypatch.setattr(scratch, "SMALL_BYTES", 0)
-    monkeypatch.setattr(running, "SINGLE_SCAN_BYTES", 0)
-    monkeypatch.setattr(running, "BLOCK_BITS", 2)
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     assert_matches_sql(QUERIES[name](spark, odd_dir), name, odd_dir)
 

@@ -1,15 +1,15 @@
 """Stored tables, the scratch folder, CSV folders and database settings."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import PySparkException
 
-from casaflow import storage
-from casaflow import schemas, scratch
+from casaflow import schemas, scratch, storage
 from casaflow.operators import exports
-from casaflow.sources import csv_exports
+from casaflow.sources import csv_exports, stored
 from casaflow.sources.database import Database
 from casaflow.sources.stored import Batch, StoredTable
 from tests import builders as make
@@ -58,6 +58,29 @@ def test_each_writers_batch_counts_once(spark, tmp_path):
     assert tuples(table.read()) == [("one", 0), ("one", 1), ("two", 0)]
 
 
+def test_appends_are_merged_and_the_newest_version_is_found_in_few_probes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored, "MERGE_WRITES", 3)
+    table = StoredTable(spark, str(tmp_path), partition_by=["key"])
+    for number in range(10):
+        table.append(pairs(spark, ("a", number)), Batch("stream", number))
+    table.append(pairs(spark, ("a", 9)), Batch("stream", 9))
+    probes, exists = [], storage.exists
+    monkeypatch.setattr(storage, "exists", lambda *path: probes.append(path) or exists(*path))
+    rows = StoredTable(spark, str(tmp_path)).read()
+    assert tuples(rows) == [("a", number) for number in range(10)]
+    assert len(rows.inputFiles()) == 2 and len(probes) <= 8
+
+
+def test_a_revision_rewrites_only_the_folders_of_outdated_rows(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path), partition_by=["key"])
+    table.append(pairs(spark, ("a/", 1), ("a/", 2), ("b", 3)))
+    table.append(pairs(spark, ("a/", 4)))
+    untouched = tuples(table.read_with_origins().where("value > 2"))
+    table.revise(table.read_with_origins().where("value = 1"), ["value"], pairs(spark, ("b", 0)))
+    assert tuples(table.read()) == [("a/", 2), ("a/", 4), ("b", 0), ("b", 3)]
+    assert tuples(table.read_with_origins().where("value > 2")) == untouched
+
+
 def test_adopted_files_are_read_but_never_touched(spark, tmp_path):
     pairs(spark, ("a", 1)).write.parquet(f"{tmp_path}/plain")
     table = StoredTable(spark, f"{tmp_path}/table")
@@ -76,6 +99,13 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert storage.read_text(spark, f"{tmp_path}/note") == "ñ"
 
 
+def test_of_many_writers_at_once_exactly_one_succeeds(spark, tmp_path):
+    with ThreadPoolExecutor(8) as pool:
+        writes = [pool.submit(storage.create_text, spark, f"{tmp_path}/note", str(number)) for number in range(8)]
+    winners = [str(number) for number, write in enumerate(writes) if write.exception() is None]
+    assert winners == [storage.read_text(spark, f"{tmp_path}/note")]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
@@ -92,6 +122,7 @@ def export_folder(tmp_path) -> tuple[Path, list[dict]]:
         make.csv_file("x/año 1/a+b%.csv", [make.raw_listing(description="1\n2")] + ads[:2], schemas.RAW_COLUMNS[::-1]),
         make.csv_file("x/windows.csv", ads[:1], line_end="\r\n"),
         make.csv_file("x/narrow.csv", ads[:1], ["price"]),
+        {"url": "x/twice.csv", "csv_text": make.csv_file("", [make.raw_listing(title=" #\x1f\\ ")])["csv_text"] * 2},
     ]
     for file in files:
         (tmp_path / file["url"]).parent.mkdir(exist_ok=True)
@@ -105,8 +136,8 @@ def test_files_in_a_folder_read_like_their_texts_even_when_split(spark, settings
     settings({"spark.sql.files.maxPartitionBytes": "8000"})
     on_disk = csv_exports.csv_folder(spark, str(folder), "x/", multiline)
     in_table = csv_exports.CsvTexts(frame(spark, schemas.LISTING_FILES, files), multiline)
-    found, expected = (tuples(exports.listings(source.records()).drop("record_no")) for source in (on_disk, in_table))
-    assert found == expected and len(found) == 303 + multiline
+    found, expected = (tuples(exports.parse(source.records()).drop("record_no")) for source in (on_disk, in_table))
+    assert found == expected and sum(row[1] == "good" for row in found) == 306 + multiline
     assert tuples(exports.file_states(on_disk.headers())) == tuples(exports.file_states(in_table.headers()))
 
 
@@ -114,9 +145,8 @@ def test_files_in_a_folder_read_like_their_texts_even_when_split(spark, settings
 def test_a_folder_is_narrowed_to_some_urls_by_filter_or_by_join(spark, export_folder, monkeypatch, listed_urls):
     monkeypatch.setattr(csv_exports, "MAX_LISTED_URLS", listed_urls)
     wanted = frame(spark, "url string", [{"url": "windows.csv"}, {"url": "absent.csv"}])
-    assert tuples(csv_exports.csv_folder(spark, str(export_folder[0])).only(wanted).records(), "url") == [
-        ("windows.csv",)
-    ]
+    parsed = exports.parse(csv_exports.csv_folder(spark, str(export_folder[0])).only(wanted).records())
+    assert tuples(parsed, "url", "outcome") == [("windows.csv", "good"), ("windows.csv", "ready")]
 
 
 def test_database_settings_come_from_configuration():
