@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from casaflow.frames import cached, with_columns
-from casaflow.functions.sql import literal
+from casaflow.frames import aggregate, cached, with_columns
 from casaflow.jobs.chat import ChatDesk
 from casaflow.operators import answers, commands, usage
 from casaflow.schemas import column_types
@@ -59,17 +58,30 @@ def chat_sessions(updates: DataFrame, sessions_path: str, run: StreamRun) -> Str
     """Keep each chat's sessions current, in a table partitioned by the day `ended_on`.
 
     Spark's session windows emit only closed sessions and drop late rows, so the stored table is the state
-    instead. A batch rewrites just the days from its earliest message on, as only those sessions can change.
+    instead. A batch reads only the sessions within its own span of time, and rewrites only the folders of those
+    that its messages continue. Messages that begin a session are simply appended.
     """
     table = StoredTable(updates.sparkSession, sessions_path, partition_by=["ended_on"])
+    gap = f"INTERVAL {usage.SESSION_GAP_MINUTES} MINUTES"
+
+    def sessions(pieces: DataFrame) -> DataFrame:
+        return with_columns(usage.merged_sessions(pieces), ended_on="date(ended_at)")
+
+    def continued(bursts: DataFrame) -> DataFrame:
+        first, last = bursts.selectExpr(f"min(started_at) - {gap}", f"max(ended_at) + {gap}").first()
+        in_span = f"ended_on >= DATE'{first}' AND started_at <= TIMESTAMP_NTZ'{last}'" if first else "false"
+        # A chat has at most 48 bursts a day, so its spans fit into one row.
+        spans = aggregate(bursts, ["chat_id"], spans="collect_list(struct(started_at, ended_at))")
+        touches = f"exists(spans, span -> span.started_at <= ended_at + {gap} AND started_at <= span.ended_at + {gap})"
+        return table.read_with_origins().where(in_span).join(spans, "chat_id").where(touches).drop("spans")
 
     def merge(arrived: DataFrame, batch: Batch) -> None:
-        (first_day,) = arrived.selectExpr(f"date(min(ts) - INTERVAL {usage.SESSION_GAP_MINUTES} MINUTES)").first()
-        pieces = usage.message_bursts(commands.parse_updates(arrived))
-        if table.exists():
-            pieces = pieces.unionByName(table.read().where(f"ended_on >= {literal(first_day)}").drop("ended_on"))
-        sessions = with_columns(usage.merged_sessions(pieces), ended_on="date(ended_at)")
-        reopened = [partition for partition in table.partitions() if first_day and partition[0] >= str(first_day)]
-        table.replace_partitions(sessions.hint("rebalance", "ended_on"), reopened, batch)
+        with cached(usage.message_bursts(commands.parse_updates(arrived))) as bursts:
+            if not table.exists():
+                table.append(sessions(bursts).hint("rebalance", "ended_on"), batch)
+                return
+            with cached(continued(bursts)) as outdated:
+                merged = sessions(bursts.unionByName(outdated.select(bursts.columns)))
+                table.revise(outdated, ["chat_id", "started_at"], merged, batch)
 
     return run.each_batch(updates, merge)

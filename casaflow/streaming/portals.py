@@ -6,12 +6,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from casaflow.frames import cached, first_per_key, lookup, union_all
+from casaflow.frames import among, cached, first_per_key, union_all
 from casaflow.functions.sql import literal
-from casaflow.jobs.refresh import LiveTable
+from casaflow.jobs.refresh import MAX_LISTED_ADS, LiveTable
 from casaflow.operators import crawls, lifecycle
-from casaflow.portals import ApiPortal, Crawl, PagePortal
-from casaflow.schemas import AD, CRAWL
+from casaflow.portals import ApiPortal, PagePortal
+from casaflow.schemas import CRAWL
 from casaflow.sources.stored import Batch, StoredTable
 from casaflow.streaming.runtime import StreamRun
 
@@ -30,12 +30,15 @@ def refresh_live_table(
     def apply(arrived: DataFrame, batch: Batch) -> None:
         saved = [replace(portal, pages=arrived.where(f"portal = {portal.page}").drop("portal")) for portal in portals]
         newest = crawls.newest_crawls(crawls.saved_crawls(saved))
-        current = [crawl for crawl in newest if crawl.crawl_date >= table.shown_crawl(*crawl.source)]
-        if not current:
+        shown = [crawl for crawl in newest if crawl.crawl_date == table.shown_crawl(*crawl.source)]
+        newer = [crawl for crawl in newest if crawl.crawl_date > table.shown_crawl(*crawl.source)]
+        if not shown + newer:
             return
-        with cached(crawls.read_fetches(saved, current)) as fetches:
+        with cached(crawls.read_fetches(saved, shown + newer)) as fetches:
             quarantine.append(crawls.failures(fetches), batch)
-            table.extend_crawls(crawls.postings(fetches), current)
+            for update, some_crawls in ((table.extend_crawls, shown), (table.replace_sources, newer)):
+                if some_crawls:
+                    update(crawls.postings(fetches.where(crawls.in_crawls(some_crawls))), some_crawls)
 
     return run.each_batch(arrivals, apply)
 
@@ -71,33 +74,28 @@ def api_postings(portal: ApiPortal, postings_path: str, work_dir: str, run: Stre
 def price_drops(portal: PagePortal, first_postings_path: str, drops_path: str, run: StreamRun) -> StreamingQuery:
     """Keep the table of price drops current while the portal's pages stream in.
 
-    A late page can change the drops of its own crawl and of any later one, so each ad's first posting per crawl is
-    stored too. Both tables are partitioned by crawl, and a batch revises only the ads on its pages.
+    A late page can change the drops of its own crawl and of any later one, so each batch's first postings are appended
+    to a second table, sorted by url. A batch looks up only its own ads there, and writes only the drops that change.
     """
     spark = portal.pages.sparkSession
-    firsts, drops = (StoredTable(spark, path, partition_by=CRAWL) for path in (first_postings_path, drops_path))
-
-    def store_firsts(postings: DataFrame, arrived_crawls: Sequence[Crawl], batch: Batch) -> None:
-        contenders = postings.unionByName(firsts.read_or_empty(postings).where(crawls.in_crawls(arrived_crawls)))
-        merged = first_per_key(contenders, [*CRAWL, "url"], crawls.FETCH_ORDER)
-        firsts.replace_partitions(merged.hint("rebalance", *CRAWL), batch=batch)
-
-    def revise_drops(ads: DataFrame, arrived_crawls: Sequence[Crawl], batch: Batch) -> None:
-        affected = [
-            crawl
-            for crawl in map(Crawl.from_partition, firsts.partitions())
-            if any(crawl.source == arrived.source and crawl >= arrived for arrived in arrived_crawls)
-        ]
-        fresh = lifecycle.price_drops(lifecycle.sightings(lookup(firsts.read(), ads, AD, "left_semi")))
-        revised = fresh.unionByName(lookup(drops.read_or_empty(fresh), ads, AD, "left_anti"))
-        drops.replace_partitions(revised.where(crawls.in_crawls(affected)).hint("rebalance", *CRAWL), affected, batch)
+    firsts, drops = StoredTable(spark, first_postings_path), StoredTable(spark, drops_path, partition_by=CRAWL)
+    sighting = [*CRAWL, "url"]
+
+    def revise_drops(urls: DataFrame, batch: Batch) -> None:
+        known = first_per_key(among(firsts.read(), urls, MAX_LISTED_ADS), sighting, crawls.FETCH_ORDER)
+        with cached(lifecycle.price_drops(lifecycle.sightings(known))) as due:
+            if not drops.exists():
+                drops.append(due.hint("rebalance", *CRAWL), batch)
+                return
+            stored = among(drops.read_with_origins(), urls, MAX_LISTED_ADS)
+            outdated, added = stored.join(due, due.columns, "left_anti"), due.join(stored, due.columns, "left_anti")
+            drops.revise(outdated, sighting, added, batch)
 
     def apply(arrived: DataFrame, batch: Batch) -> None:
-        saved = replace(portal, pages=arrived)
-        arrived_crawls = crawls.saved_crawls([saved])
-        postings = crawls.postings(saved.fetches()).select(*CRAWL, "url", "price", "currency", *crawls.FETCH_ORDER)
-        with cached(postings):
-            store_firsts(postings, arrived_crawls, batch)
-            revise_drops(postings.select(*AD).distinct(), arrived_crawls, batch)
+        postings = crawls.postings(replace(portal, pages=arrived).fetches())
+        prices = postings.select(*sighting, "price", "currency", *crawls.FETCH_ORDER)
+        with cached(first_per_key(prices, sighting, crawls.FETCH_ORDER)) as first_prices:
+            firsts.append(first_prices.sortWithinPartitions("url"), batch)
+            revise_drops(first_prices.select("url"), batch)
 
     return run.each_batch(portal.pages, apply)

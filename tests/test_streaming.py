@@ -66,6 +66,36 @@ def test_restart(spark, odd_dir, tmp_path, stop_once, name):
     assert_matches_sql(stored.selectExpr(*columns), query, odd_dir)
 
 
+def ads_page(fetch_id: int, week: int, price: int, urls: range) -> dict:
+    ads = [make.json_ad(f"/{number}", price) for number in urls]
+    return make.result_page(fetch_id, make.json_html(ads), crawl_date=make.week(week))
+
+
+_CRAWLED = [ads_page(week, week, 1000 - 100 * week, range(50)) for week in range(3)]
+_CHATTED = [make.update(day, "hola", chat=day % 3, minutes=1440 * day) for day in range(1, 30)]
+
+
+@pytest.mark.parametrize(
+    ("name", "earlier", "late", "rows_written"),
+    [
+        ("portal-refresh", _CRAWLED, ads_page(9, 2, 5, range(49, 51)), 1),
+        ("price-drops", _CRAWLED, ads_page(9, 3, 5, range(1)), 2),
+        ("chat-sessions", _CHATTED, make.update(99, "hola", chat=2, minutes=2 * 1440 + 30), 1),
+    ],
+)
+def test_a_batch_of_one_row_writes_only_what_it_changes(spark, tmp_path, name, earlier, late, rows_written):
+    warehouse, tables = Warehouse(spark, str(tmp_path), f"{tmp_path}/warehouse"), CASES[name][0]
+    for table in tables:
+        (tmp_path / f"{table}.parquet").mkdir()
+    totals = []
+    for number, rows in enumerate((earlier, [late])):
+        arrival = tmp_path / f"{tables[0]}.parquet" / f"{number}.parquet"
+        pq.write_table(arrow_table(schemas.INPUT_TABLES[tables[0]], rows), arrival)
+        warehouse.stream(name).awaitTermination()
+        totals.append(sum(pq.read_metadata(file).num_rows for file in Path(warehouse.root).rglob("part-*.parquet")))
+    assert totals[1] - totals[0] == rows_written
+
+
 def test_redeliveries_are_forgotten_only_on_request(spark, tmp_path):
     (tmp_path / "log").mkdir()
     for event_id, (minutes, update_id) in enumerate([(0, 1), (30, 1), (600, 2), (610, 1)]):
