@@ -44,15 +44,18 @@ def _parser() -> argparse.ArgumentParser:
     for load in (
         command("ingest", "load pending exports into the history", exports=True),
         command("ingest-database", "load pending exports into the CASAFLOW_DB_* database", False, exports=True),
+        command("update-and-answer", "ingest, refresh all portals and answer, in one run", exports=True),
     ):
         load.add_argument("--multiline", action="store_true", help="keep records with quoted line breaks")
 
     refresh = command("refresh", "replace sources of the live table by their latest crawl")
     refresh.add_argument("--keep-last-good", action="store_true", help="pass over crawls without postings")
+    refresh.add_argument("--broken-pages", action="store_true", help="also read damaged pages, card by card")
     for by_source in (refresh, command("publish-live", "copy sources of the live table to the CASAFLOW_DB_* database")):
         by_source.add_argument("--portal", nargs="+", choices=PORTALS, default=list(PORTALS))
         by_source.add_argument("--operation", nargs="+", choices=OPERATIONS.spellings)
 
+    command("plan-crawl", "write the first requests of the next crawl")
     command("repair-types", "correct the card portal's property types in the live table")
     command("archive", "store new crawls, their price versions and their history rows")
     command("answer", "answer the chat updates that weren't handled yet")
@@ -98,7 +101,11 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame | None:
         case "ingest-database":
             load_pending(spark, Database.from_settings(os.environ), _exports(spark, options))
         case "refresh":
-            warehouse.refresh(options.portal, options.operation, options.keep_last_good)
+            warehouse.refresh(options.portal, options.operation, options.keep_last_good, options.broken_pages)
+        case "update-and-answer":
+            warehouse.update_and_answer(_exports(spark, options))
+        case "plan-crawl":
+            warehouse.plan_crawl()
         case "publish-live":
             warehouse.publish_live(Database.from_settings(os.environ), options.portal, options.operation)
         case "repair-types":

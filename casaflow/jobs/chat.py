@@ -50,6 +50,11 @@ class ChatDesk:
     def rate(self) -> float | None:
         return rates.latest_rate(read_location(self.spark, self.quotes_path, schemas.FX_QUOTES))
 
+    def outcomes(self) -> DataFrame:
+        """What became of every handled update, with its reply if it got one."""
+        answered = self.outbox.read().selectExpr("*", "'answered' AS outcome")
+        return self.unanswered.read().unionByName(answered, allowMissingColumns=True)
+
     def answer_all(self, log_path: str) -> None:
         """Handle every update of the log."""
         due = self._due(log_path)

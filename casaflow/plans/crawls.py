@@ -9,6 +9,7 @@ from casaflow.portals import ApiPortal, CardPortal, JsonPortal, Portal, api_sear
 from casaflow.schemas import CRAWL, POSTING_COLUMNS
 from casaflow.scratch import new_folder
 from casaflow.sources.inputs import all_portals, read_portal, read_table
+from casaflow.warehouse import Warehouse
 
 _PLACE = ("fetch_id", "pos", "crawl_date", "operation")
 
@@ -84,6 +85,11 @@ def feature_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.feature_coverage(all_portals(spark, data_dir))
 
 
+def plan_new_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first requests to all three portals, also for neighborhoods that were never searched."""
+    return Warehouse(spark, data_dir, new_folder(spark, "warehouse")).plan_crawl().read()
+
+
 def plan_json_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The address of every result page of the JSON portal, from the count in each list's heading."""
     return read_portal(spark, data_dir, JsonPortal).planned_pages()

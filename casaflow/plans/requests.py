@@ -6,7 +6,9 @@ from casaflow.jobs.chat import ChatDesk
 from casaflow.operators import budget, commands, comparables, crawls, nearest, search, suggestions, usage, valuation
 from casaflow.operators.rates import latest_rate
 from casaflow.scratch import materialised, new_folder
+from casaflow.sources.csv_exports import csv_table
 from casaflow.sources.inputs import all_portals, read_table, table_path
+from casaflow.warehouse import Warehouse
 
 
 def _searches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,8 +42,14 @@ def answer_all_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of every chat update, with its reply if it got one."""
     desk = ChatDesk.for_folders(spark, data_dir, new_folder(spark, "chat"))
     desk.answer_all(table_path(data_dir, "bot_messages"))
-    answered = desk.outbox.read().selectExpr("*", "'answered' AS outcome")
-    return desk.unanswered.read().unionByName(answered, allowMissingColumns=True)
+    return desk.outcomes()
+
+
+def load_refresh_and_answer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every chat update once pending exports are loaded and all portals are refreshed."""
+    warehouse = Warehouse(spark, data_dir, new_folder(spark, "warehouse"))
+    warehouse.update_and_answer(csv_table(spark, table_path(data_dir, "listing_files")))
+    return warehouse.desk().outcomes()
 
 
 def batch_search_top10(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -138,8 +138,8 @@ class PagePortal(Portal):
         """The crawl frontier: every page that the earliest usable first page of each result list announces."""
         first_pages = spread(self.pages.where("page_no = 1"), "fetch_id")
         searched = with_reading(first_pages, "text", "html", self._announcement, pa.string())
-        announced = computed_once(searched, text="text").where("text IS NOT NULL")
-        announced = announced.selectExpr(*RESULT_LIST, "fetch_id", f"{self._last_page(joined_digits('text'))} last_page")
+        texts = computed_once(searched, text="text", last_page=self._last_page(joined_digits("text")))
+        announced = texts.where("text IS NOT NULL").select(*RESULT_LIST, "fetch_id", "last_page")
         lists = first_per_key(announced, RESULT_LIST, ["fetch_id"]).where("last_page >= 1")
         # One list may announce millions of pages, so its numbers are generated chunk by chunk in many tasks.
         chunks = lists.selectExpr("*", f"explode(sequence(1, last_page, {_PAGES_PER_CHUNK})) AS first_page")

@@ -50,7 +50,7 @@ def _card_texts(page: Page, card: Element, end: int) -> dict:
 
 
 def _read_cards(page: Page) -> list[dict]:
-    """Each card's texts. An unclosed card would hold all later ones, so on such a page it ends where the next begins."""
+    """Each card's texts. An unclosed card would hold all later ones, so it is taken to end where the next begins."""
     cards = page.select("div.listing__item")
     ends = [card.end for card in cards]
     if "div" in page.unclosed:

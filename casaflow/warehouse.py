@@ -12,12 +12,13 @@ from casaflow import schemas, storage
 from casaflow.functions.vocabulary import OPERATIONS
 from casaflow.jobs import postings, refresh
 from casaflow.jobs.chat import ChatDesk
-from casaflow.jobs.database import publish_live
+from casaflow.jobs.database import publish_with_quarantine
 from casaflow.jobs.history import STORED_HISTORY, HistoryLoad, append_cleaned, merge_export, quarantine_rejects
 from casaflow.learning import covered_surface, delisting, property_type, sale_price, segments
 from casaflow.learning.common import train_and_save
 from casaflow.operators import crawls, valuation
-from casaflow.portals import ApiPortal, CardPortal, JsonPortal
+from casaflow.portals import ApiPortal, CardPortal, DamagedCardPortal, JsonPortal
+from casaflow.portals.frontier import first_requests
 from casaflow.scratch import materialised
 from casaflow.sources import inputs
 from casaflow.sources.csv_exports import Exports
@@ -93,11 +94,36 @@ class Warehouse:
         load.run()
 
     def refresh(
-        self, names: Collection[str] = PORTALS, operations: Collection[str] | None = None, keep_last_good: bool = False
+        self,
+        names: Collection[str] = PORTALS,
+        operations: Collection[str] | None = None,
+        keep_last_good: bool = False,
+        broken_pages: bool = False,
     ) -> list[refresh.CrawlReport]:
-        """Replace sources of the live table by their latest crawl."""
-        chosen = [inputs.read_portal(self.spark, self.data_dir, PORTALS[name]) for name in names]
-        return refresh.refresh(chosen, self.live(), self.path("failed_fetches"), operations, keep_last_good)
+        """Replace sources of the live table by their latest crawl.
+
+        With `broken_pages`, the card portal's `damaged_card_pages` count too, and a faulty posting costs only itself.
+        """
+        kinds = [PORTALS[name] for name in names]
+        if broken_pages and CardPortal in kinds and self._has_input(*DamagedCardPortal.input_tables):
+            kinds.append(DamagedCardPortal)
+        chosen = [inputs.read_portal(self.spark, self.data_dir, kind) for kind in kinds]
+        failed = self.path("failed_fetches")
+        return refresh.refresh(chosen, self.live(), failed, operations, keep_last_good, salvage=broken_pages)
+
+    def plan_crawl(self) -> StoredTable:
+        """Replace the table of `planned_requests` from which a fetcher starts the next crawl."""
+        live = refresh.LiveTable(self.spark, self.path("live"))
+        listings = live.listings() if live.stored.exists() else self._input("live_listings")
+        planned = StoredTable(self.spark, self.path("planned_requests"))
+        planned.replace(first_requests(listings, self._input("api_searches")))
+        return planned
+
+    def update_and_answer(self, files: Exports) -> None:
+        """`ingest`, `refresh` and then `answer`. Each can be repeated, so after a stop the whole can be too."""
+        self.ingest(files)
+        self.refresh()
+        self.answer()
 
     def publish_live(
         self, database: Database, names: Collection[str] = PORTALS, operations: Collection[str] | None = None
@@ -105,8 +131,7 @@ class Warehouse:
         """Copy sources of the live table to a database; `unpublished` then holds the rows that it can't take."""
         pages = [PORTALS[name].page for name in names]
         sources = list(product(pages, operations or OPERATIONS.spellings))
-        left_out = publish_live(database, self.live().listings(), sources)
-        StoredTable(self.spark, self.path("unpublished")).replace(left_out)
+        publish_with_quarantine(database, self.live().listings(), sources, self.path("unpublished"))
 
     def archive(self) -> None:
         """Keep what a refresh forgets: the postings of all crawls, their price versions and their history rows.
@@ -187,7 +212,7 @@ class Warehouse:
         return inputs.table_path(self.data_dir, name)
 
     def _has_input(self, name: str) -> bool:
-        return storage.last_match(self.spark, self._input_path(name)) is not None
+        return storage.exists(self.spark, self._input_path(name))
 
     def _arriving(self, name: str) -> DataFrame:
         return parquet_stream(self.spark, self._input_path(name), schemas.INPUT_TABLES[name])

@@ -8,12 +8,21 @@ from py4j.protocol import Py4JJavaError
 from casaflow import schemas
 from casaflow.jobs import history, postings, refresh
 from casaflow.jobs.chat import ChatDesk
-from casaflow.jobs.database import load_pending, publish_live, read_history, trial_tables
+from casaflow.jobs.database import (
+    load_pending,
+    publish_live,
+    publish_with_quarantine,
+    read_history,
+    read_live,
+    trial_live_tables,
+    trial_tables,
+)
 from casaflow.operators import crawls
 from casaflow.portals import Crawl, JsonPortal
 from casaflow.sources.csv_exports import CsvTexts
 from casaflow.sources.database import Database, embedded_database
 from casaflow.sources.stored import Batch, StoredTable
+from casaflow.warehouse import Warehouse
 from tests import builders as make
 from tests.support import frame, tuples, write_tables
 
@@ -96,8 +105,48 @@ def test_publishing_replaces_sources_in_the_table_of_their_operation(spark):
         listings = frame(spark, schemas.LIVE_LISTINGS, new)
         left_out = publish_live(RepeatingTasks(database.url), listings, [(0, "sale"), (0, "rent")])
         assert tuples(left_out, "url", "verdict") == [("refused", "negative_amount")]
-        assert tuples(database.read(spark, "live_listings_sale"), "page", "url") == [(0, "new"), (0, "new"), (1, "old")]
-        assert tuples(database.read(spark, "live_listings_rent"), "page", "url") == [(1, "old")]
+        assert tuples(database.read(spark, "properties_sale"), "page", "url") == [(0, "new"), (0, "new"), (1, "old")]
+        assert tuples(database.read(spark, "properties_rent"), "page", "url") == [(1, "old")]
+
+
+def test_a_stopped_publication_changes_nothing_and_a_finished_one_replaces_refused_rows_too(spark, tmp_path):
+    old = [make.live_row(url="old", address=""), make.live_row(price=-1), make.live_row(operation="Sale")]
+    new = frame(spark, schemas.LIVE_LISTINGS, [make.live_row(url="é" * 255), make.live_row(currency="x" * 256)])
+    listings, path = frame(spark, schemas.LIVE_LISTINGS, old), str(tmp_path)
+    with embedded_database(spark) as server, trial_live_tables(server, listings, path) as database:
+        with pytest.raises(Py4JJavaError):
+            publish_with_quarantine(FailingTransactions(**vars(database)), new, [(0, "sale")], path)
+        assert tuples(read_live(spark, database), "url", "address") == [("old", "")]
+        quarantine = publish_with_quarantine(database, new, [(0, "sale")], path)
+        assert tuples(read_live(spark, database), "url", "operation") == [("é" * 255, "sale")]
+        assert tuples(quarantine.read(), "verdict") == [("no_table",), ("text_too_long",)]
+
+
+def test_surfaces_that_a_database_cannot_hold_are_reported(spark, manifest, caplog):
+    rows = [make.history_row(surface_total=surface) for surface in (50.0, float("inf"), float("nan"))]
+    stored = frame(spark, schemas.PROPERTY_HISTORY, rows)
+    with embedded_database(spark) as server, trial_tables(server, manifest, stored):
+        assert "2 history rows have an infinite or NaN surface" in caplog.text
+
+
+def test_the_whole_run_can_be_repeated_after_a_stop_between_its_stages(spark, tmp_path, files, stop_once):
+    data_dir = write_tables(
+        tmp_path,
+        file_manifest=[{"url": "a", "loaded": False}],
+        live_listings=[make.live_row(url="replaced", operation="rent")],
+        json_pages=[make.result_page(1, make.json_html([make.json_ad("/fresh")]))],
+        bot_messages=[make.update(1, "/buscar operacion=alquiler"), make.update(2, "/tasar ubicacion=Miraluz")],
+        fx_quotes=[make.quote(make.NOON, 10)],
+    )
+    warehouse = Warehouse(spark, data_dir, f"{tmp_path}/warehouse")
+    stop_once(warehouse.path("live"), version=2)
+    with pytest.raises(InterruptedError):
+        warehouse.update_and_answer(files)
+    for _ in range(2):
+        warehouse.update_and_answer(files)
+    (_, offers), (_, value) = tuples(warehouse.desk().outbox.read(), "event_id", "reply")
+    assert "/fresh" in offers and "replaced" not in offers and "100,000 USD" in value
+    assert warehouse.history().read().count() == 2
 
 
 def test_bad_lines_and_refused_files_are_quarantined_once(spark, tmp_path):

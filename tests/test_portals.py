@@ -101,7 +101,8 @@ def test_a_long_result_list_is_planned_without_gaps(spark):
 
 
 def test_no_depth_length_or_spelling_hides_a_card_or_a_field(spark):
-    features = '<li><i class="icono-cantidad_ambientes"></i>2 amb.</li><li><i class="icono-superficie_total"></i>50</li>'
+    features = '<li><i class="icono-cantidad_ambientes"></i>2 amb.</li>'
+    features += '<li><i class="icono-superficie_total"></i>50</li>'
     price = '<span class="card__currency">USD</span> 1.000<span class="card__expenses">9.000</span>'
     plain = make.card(price=price, address="Av. Heleril 1234", features=features)
     cards = [
