@@ -103,6 +103,10 @@ class Words(NamedTuple):
     fingerprints: np.ndarray
     offsets: np.ndarray
 
+    def spaced_offsets(self) -> np.ndarray:
+        """The offsets if a gap of one word followed each text, which keeps the spans of neighbours from merging."""
+        return self.offsets + np.arange(len(self.offsets))
+
 
 class TextBatch:
     """Texts as one array of UTF-8 bytes, in which a line feed follows each."""
@@ -129,6 +133,12 @@ class TextBatch:
         content = self.bytes.tobytes()
         return pa.array([content[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
 
+    def first_equal(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """For each of the given spans, the number of the first one with the same bytes."""
+        content, firsts = self.bytes.tobytes(), {}
+        spans = enumerate(zip(starts.data, ends.data))
+        return np.fromiter((firsts.setdefault(content[start:end], number) for number, (start, end) in spans), np.int64)
+
     def without(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """Each text's bytes outside the given ascending, disjoint spans, as a binary column."""
         stretches = np.diff(np.column_stack((starts, ends)).ravel(), prepend=0, append=len(self.bytes))

@@ -5,7 +5,7 @@ pieces, and only the words around a hit are compared with the item, by Myers' bi
 """
 
 import unicodedata
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -30,18 +30,20 @@ _UNSPACED_LETTER = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}]"
 class Matching:
     """An item leaks if it occurs with edits to at most `error_percent` of its words.
 
+    So does an item of which only one line of at least `min_line_words` words occurs, say a question without its answer.
     Items of fewer than `min_words` words occur in clean texts by chance and aren't evidence of a leak. A benchmark of
     more than `index_bytes` is searched in parts of about that size, so that what is broadcast stays bounded.
     """
 
     error_percent: int = 20
     min_words: int = 5
+    min_line_words: int = 10
     index_bytes: int = 16 * MEGABYTE
 
 
-def _plain_words(column: pa.Array | pa.ChunkedArray) -> Words:
+def _plain_words(contents: Iterable[str]) -> Words:
     """Words regardless of case, punctuation and Unicode form. In scripts without spaces, each letter is a word."""
-    folded = (unicodedata.normalize("NFKC", text).casefold() for text in column.to_pylist())
+    folded = (unicodedata.normalize("NFKC", text).casefold() for text in contents)
     plain = pa.array([text.encode().translate(_ASCII_TO_WORDS) for text in folded], pa.large_string())
     plain = pc.replace_substring_regex(plain, _OTHER_PUNCTUATION, " ")
     return TextBatch(pc.replace_substring_regex(plain, _UNSPACED_LETTER, r" \0 ")).words()
@@ -72,17 +74,26 @@ def closest_occurrence(pattern: Sequence[int], text: Sequence[int]) -> tuple[int
     return best
 
 
+def _patterns(items: pa.Table, matching: Matching) -> Iterator[tuple[int, str, int]]:
+    """What to search for: each item's number with its text and with each of its lines, and the words that it needs."""
+    for number, text in enumerate(items["text"].to_pylist()):
+        yield number, text, matching.min_words
+        yield from ((number, line, matching.min_line_words) for line in text.splitlines() if line != text)
+
+
 class PieceIndex:
     """The pieces of some benchmark items, by their number of words and their fingerprint."""
 
     def __init__(self, items: pa.Table, matching: Matching):
-        words = _plain_words(items["text"])
+        patterns = list(_patterns(items, matching))
+        words = _plain_words(text for _, text, _ in patterns)
+        self._items = [number for number, _, _ in patterns]
         self.item_ids = items["item_id"].combine_chunks()
         self._words, self._offsets = words.fingerprints, words.offsets
         self._lengths = np.diff(words.offsets)
         self._budgets = np.minimum(self._lengths * matching.error_percent // 100, self._lengths - 1)
-        n_pieces = np.where(self._lengths >= matching.min_words, self._budgets + 1, 0)
-        owners, numbers = np.repeat(np.arange(len(items)), n_pieces), ranges(0, n_pieces)
+        n_pieces = np.where(self._lengths >= [needed for _, _, needed in patterns], self._budgets + 1, 0)
+        owners, numbers = np.repeat(np.arange(len(patterns)), n_pieces), ranges(0, n_pieces)
         starts, ends = ((numbers + step) * self._lengths[owners] // n_pieces[owners] for step in (0, 1))
         self._pieces = {}
         for width in np.unique(ends - starts).tolist():
@@ -92,37 +103,37 @@ class PieceIndex:
             self._pieces[width] = (keys[order], owners[chosen[order]], starts[chosen[order]])
 
     def _regions(self, words: Words) -> Iterator[tuple[int, int, int, int]]:
-        """Each item, text and maximal stretch of its words in which the item could occur, going by intact pieces."""
-        # Laying out one copy of the batch per item, with a gap after each text, lets one merge serve them all.
+        """Each pattern, text and maximal stretch of words in which the pattern could occur, going by intact pieces."""
+        # Laying out one copy of the batch per pattern, with a gap after each text, lets one merge serve them all.
         stride = len(words.fingerprints) + len(words.offsets)
         starts, ends = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for width, (keys, owners, piece_starts) in self._pieces.items():
             positions, places = find(keys, rolling(words.fingerprints, width))
             n_owners = np.searchsorted(keys, keys[places], "right") - places
             positions, places = np.repeat(positions, n_owners), ranges(places, n_owners)
-            items, aligned = owners[places], positions - piece_starts[places]
+            patterns, aligned = owners[places], positions - piece_starts[places]
             rows = np.searchsorted(words.offsets, positions, "right") - 1
-            shift, slack = items * stride + rows, self._budgets[items]
+            shift, slack = patterns * stride + rows, self._budgets[patterns]
             starts.append(shift + np.maximum(aligned - slack, words.offsets[rows]))
-            ends.append(shift + np.minimum(aligned + self._lengths[items] + slack, words.offsets[rows + 1]))
+            ends.append(shift + np.minimum(aligned + self._lengths[patterns] + slack, words.offsets[rows + 1]))
         starts, ends = merged_spans(np.concatenate(starts), np.concatenate(ends))
-        rows = np.searchsorted(words.offsets + np.arange(len(words.offsets)), starts % stride, "right") - 1
+        rows = np.searchsorted(words.spaced_offsets(), starts % stride, "right") - 1
         return zip(starts // stride, rows, starts % stride - rows, ends % stride - rows)
 
     def occurrences(self, words: Words) -> np.ndarray:
         """Rows of text number, item number, edits and end word: the best occurrence of each item in each text."""
         found = []
-        for item, row, start, end in self._regions(words):
-            pattern = self._words[self._offsets[item] : self._offsets[item + 1]]
+        for number, row, start, end in self._regions(words):
+            pattern = self._words[self._offsets[number] : self._offsets[number + 1]]
             n_edits, reach = closest_occurrence(pattern.tolist(), words.fingerprints[start:end].tolist())
-            if n_edits <= self._budgets[item]:
-                found.append((row, item, n_edits, start + reach - words.offsets[row]))
+            if n_edits <= self._budgets[number]:
+                found.append((row, self._items[number], n_edits, start + reach - words.offsets[row]))
         found = np.array(sorted(found), np.int64).reshape(-1, 4)
         return found[changes(found[:, 0]) | changes(found[:, 1])]
 
 
 def _search(index: Broadcast, batch: pa.RecordBatch) -> pa.RecordBatch:
-    rows, items, n_edits, end_words = index.value.occurrences(_plain_words(batch["text"])).T
+    rows, items, n_edits, end_words = index.value.occurrences(_plain_words(batch["text"].to_pylist())).T
     ids = {"doc_id": batch["doc_id"].take(rows), "item_id": index.value.item_ids.take(items)}
     return pa.record_batch(ids | {"n_edits": n_edits, "end_word": end_words})
 

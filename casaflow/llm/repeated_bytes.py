@@ -81,14 +81,6 @@ def _by_core(batch: TextBatch, windows: Anchored, length: int) -> tuple[np.ndarr
     return starts[heads], counts, _fingerprints_at(batch, cores[heads], length - _CROWDED_WINDOWS + 1)
 
 
-def _first_of_each(batch: TextBatch, starts: np.ndarray, ends: np.ndarray) -> dict[bytes, int]:
-    """The distinct contents of some spans, each with the number of the first span that has it."""
-    content, firsts = batch.bytes.tobytes(), {}
-    for number, (start, end) in enumerate(zip(starts.data, ends.data)):
-        firsts.setdefault(content[start:end], number)
-    return firsts
-
-
 def _excerpts(repeats: ByteRepeats, docs: pa.Table, recurring: Recurring) -> pa.Table:
     """The excerpts around a bundle's recurring anchors. Copies of earlier ones travel merged and without content."""
     batch = TextBatch(docs["text"])
@@ -100,8 +92,8 @@ def _excerpts(repeats: ByteRepeats, docs: pa.Table, recurring: Recurring) -> pa.
     firsts, counts, keys = map(np.concatenate, zip(usual, crowded))
     order = np.argsort(firsts)
     starts, ends, keys = firsts[order], (firsts + counts + repeats.length - 1)[order], keys[order]
-    contents = _first_of_each(batch, starts, ends)
-    originals = np.fromiter(contents.values(), np.int64)
+    originals = np.unique(batch.first_equal(starts, ends))
+    contents = batch.excerpts(starts[originals], ends[originals])
     copies = arrays.merged_spans(np.delete(starts, originals), np.delete(ends, originals))
     starts, ends = map(np.concatenate, zip((starts[originals], ends[originals]), copies))
     rows = np.searchsorted(batch.offsets, starts, "right") - 1
@@ -112,7 +104,7 @@ def _excerpts(repeats: ByteRepeats, docs: pa.Table, recurring: Recurring) -> pa.
             "doc_id": doc_ids,
             "start": starts - batch.offsets[rows],
             "end": ends - batch.offsets[rows],
-            "content": pa.array([*contents, *[None] * (len(rows) - len(contents))], pa.binary()),
+            "content": pa.concat_arrays([contents, pa.nulls(len(rows) - len(contents), pa.binary())]),
         }
     )
 

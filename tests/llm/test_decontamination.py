@@ -52,6 +52,14 @@ def test_form_is_ignored_and_odd_items_do_no_harm(spark):
     assert by_id(find_contamination(documents(spark, leaky), benchmark(spark, [])), "contaminated")[0] == (False,)
 
 
+def test_a_long_line_of_an_item_leaks_on_its_own(spark):
+    rng = random.Random(2)
+    question, answer = prose(rng, 10), prose(rng, 9)
+    docs = documents(spark, [f"{prose(rng, 5)} {part} {prose(rng, 5)}" for part in (edited(rng, question, 2), answer)])
+    found = find_contamination(docs, benchmark(spark, [(7, f"{question}\n{answer}")]))
+    assert by_id(found, "leaks.item_id") == {0: ([7],), 1: ([],)}
+
+
 def test_stored_documents_are_flagged_if_they_hold_an_item(spark, sample_dir):
     items = [" ".join(text.split()) for text in pq.read_table(f"{sample_dir}/benchmark.parquet")["text"].to_pylist()]
     texts = {doc_id: " ".join(text.split()) for doc_id, text in stored_texts(sample_dir).items()}
