@@ -88,6 +88,20 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.selectExpr("doc_id", "n_words", "n_removed", digest)
 
 
+QUERIES = (
+    page_main_texts,
+    quality_verdicts,
+    template_line_removal,
+    near_duplicate_groups,
+    repeated_byte_removal,
+    repeated_passage_removal,
+    benchmark_contamination,
+    document_token_counts,
+    stored_token_ids,
+    packed_pieces,
+)
+
+
 def brute_force_sql(query: Callable[[SparkSession, str], DataFrame]) -> str:
     """The DuckDB statement that returns a query's rows by brute force, for those that have one in `sql/`."""
     return (files(__package__) / "sql" / f"{query.__name__}.sql").read_text(encoding="utf-8")

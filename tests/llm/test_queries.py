@@ -1,9 +1,10 @@
-"""The queries that SQL can state, against that statement run by DuckDB."""
+"""The queries that SQL can state, against that statement run by DuckDB, and the command line."""
 
 import duckdb
 import pytest
 
 from casaflow.llm import queries
+from casaflow.llm.__main__ import main
 from tests.support import assert_same_rows, tuples
 
 
@@ -15,3 +16,10 @@ def test_query_returns_the_rows_of_its_sql(spark, sample_dir, query):
         expected = connection.sql(queries.brute_force_sql(query))
         assert found.columns == expected.columns
         assert_same_rows(tuples(found), expected.fetchall())
+
+
+def test_the_command_line_writes_a_result(spark, sample_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr("casaflow.llm.__main__.build_session", lambda name: spark)
+    main(["quality_verdicts", "--data", sample_dir, "--output", f"{tmp_path}/verdicts"])
+    written, docs = spark.read.parquet(f"{tmp_path}/verdicts"), spark.read.parquet(f"{sample_dir}/documents.parquet")
+    assert tuples(written, "doc_id") == tuples(docs, "doc_id")
