@@ -5,7 +5,7 @@ brings its rows to their bundle. Equal windows choose equal anchors, so a window
 unique, and any other needs to meet only the windows of its anchor.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -69,10 +69,10 @@ def _shortened(fingerprints: np.ndarray, n_cells: int) -> np.ndarray:
     return (fingerprints >> 32) * np.uint64(n_cells) & ~_LOW_HALF | fingerprints & (_LOW_HALF - 1)
 
 
-def _tallies(owners: np.ndarray, cells: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.Table:
+def _tallies(owners: np.ndarray, cells: np.ndarray, keys: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
     """One row for each run of keys that go from the same bundle to the same cell, or back."""
     starts, lengths = runs(changes(owners) | changes(cells))
-    return pa.table(
+    return pa.record_batch(
         {
             "bundle": owners[starts],
             "cell": cells[starts],
@@ -87,21 +87,54 @@ def _tally_bundle(fingerprint: Callable, n_cells: int, docs: pa.Table) -> pa.Tab
     keys = np.sort(_shortened(fingerprints, n_cells) | indexed)
     starts, counts = runs(changes(keys >> 1))
     keys = keys[starts + counts - 1]
-    return _tallies(np.full(len(keys), docs["bundle"][0].as_py()), (keys >> 32).view(np.int64), keys, counts)
-
-
-def _tally_cell(tallies: pa.Table) -> pa.Table:
-    keys, lengths = unpacked(tallies["remainders"], np.uint32)
-    counts, _ = unpacked(tallies["counts"], np.uint32)
-    order = (np.sort(keys.astype(np.uint64) << 32 | np.arange(len(keys), dtype=np.uint64)) & _LOW_HALF).view(np.int64)
-    ordered = keys[order]
-    starts, n_bundles = runs(changes(ordered >> 1))
-    totals = np.add.reduceat(counts[order], starts, dtype=np.int64) * (ordered[starts + n_bundles - 1] & 1)
-    answers = np.empty(len(keys), np.int64)
-    answers[order] = np.repeat(totals, n_bundles)
-    recurring = np.flatnonzero(answers > 1)
-    owners, cells = (np.repeat(tallies[name].to_numpy(), lengths)[recurring] for name in ("bundle", "cell"))
-    return _tallies(owners, cells, keys[recurring], answers[recurring])
+    owners = np.full(len(keys), docs["bundle"][0].as_py())
+    return pa.Table.from_batches([_tallies(owners, (keys >> 32).view(np.int64), keys, counts)])
+
+
+class _Cell:
+    """The total count of each distinct key of one cell. The key's lowest bit tells whether it was ever indexed."""
+
+    def __init__(self):
+        self._entries = np.empty(0, np.uint64)
+        self._waiting: list[np.ndarray] = []
+
+    def add(self, tallies: pa.RecordBatch) -> None:
+        keys, counts = (unpacked(tallies[name], np.uint32)[0] for name in ("remainders", "counts"))
+        self._waiting.append(keys.astype(np.uint64) << 32 | counts)
+        if sum(map(len, self._waiting)) > CELL_FINGERPRINTS:
+            self._sum_up()
+
+    def _sum_up(self) -> None:
+        entries = np.sort(np.concatenate([self._entries, *self._waiting]))
+        starts, lengths = runs(changes(entries >> 33))
+        totals = np.minimum(np.add.reduceat(entries & _LOW_HALF, starts), _LOW_HALF)
+        keys = entries[starts + lengths - 1] >> 32
+        self._entries, self._waiting = keys << 32 | totals, []
+        recurs = (totals > 1) & (keys & 1 == 1)
+        self._recurring, self._totals = keys[recurs] >> 1, totals[recurs]
+
+    def answer(self, tallies: pa.RecordBatch) -> pa.RecordBatch:
+        if self._waiting:
+            self._sum_up()
+        keys, lengths = unpacked(tallies["remainders"], np.uint32)
+        positions, places = find(self._recurring, keys.astype(np.uint64) >> 1)
+        rows = np.searchsorted(offsets_of(lengths), positions, "right") - 1
+        owners, cells = (tallies[name].to_numpy()[rows] for name in ("bundle", "cell"))
+        return _tallies(owners, cells, keys[positions], self._totals[places])
+
+
+def _tally_cells(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every cell's tallies stream by twice: to be counted, then to be answered. Only its distinct keys are held."""
+    number, cell = None, _Cell()
+    for batch in batches:
+        steps = 2 * batch["cell"].to_numpy() + batch["is_question"].to_numpy()
+        for start, length in zip(*runs(changes(steps))):
+            if steps[start] // 2 != number:
+                number, cell = steps[start] // 2, _Cell()
+            if steps[start] % 2:
+                yield cell.answer(batch.slice(start, length))
+            else:
+                cell.add(batch.slice(start, length))
 
 
 class Recurring:
@@ -151,7 +184,8 @@ class Bundles:
         n_cells = self._n_bytes // (bytes_per_fingerprint * CELL_FINGERPRINTS) + 1
         tally = partial(_tally_bundle, fingerprint, n_cells)
         sent = self._grouped(self._docs).applyInArrow(lambda docs: tally(docs), _TALLIES)
-        answers = sent.groupBy("cell").applyInArrow(_tally_cell, _TALLIES).groupBy("bundle")
+        twice = sent.repartition("cell").selectExpr("*", "explode(array(0, 1)) AS is_question")
+        answers = twice.sortWithinPartitions("cell", "is_question").mapInArrow(_tally_cells, _TALLIES).groupBy("bundle")
         return (
             self._grouped(self._docs)
             .cogroup(answers)
