@@ -8,7 +8,6 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from casaflow.frames import aggregate, spread
-from casaflow.functions.sql import literal
 from casaflow.shipping import ship_package
 
 TABLES = {
@@ -27,8 +26,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def words_of(text: str) -> str:
-    """SQL for the words of a text: whatever stands between ASCII white space."""
-    return f"regexp_extract_all({text}, {literal(WORD)}, 0)"
+    """SQL for the words of a text: whatever stands between ASCII white space.
+
+    Splitting at one character is several times faster than matching `WORD`.
+    """
+    for blank in "\t\n\v\f\r":
+        text = f"replace({text}, char({ord(blank)}), ' ')"
+    return f"array_remove(split({text}, ' '), '')"
 
 
 def texts(docs: DataFrame) -> DataFrame:

@@ -6,7 +6,9 @@ variable, which gives the line its template. Counting shared fields takes the pl
 the result doesn't depend on the order of the rows and no task gathers a leaf.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +19,7 @@ from casaflow.llm.corpus import identified, texts, words_of
 from casaflow.scratch import materialised
 
 WILDCARD = "<*>"
-_VARIABLE_TOKEN = r"(?<!\S)(?:https?://|[^\s\d@]*+[\d@])\S*+"
+_VARIABLE_SIGN = "[0-9@]"
 
 
 @dataclass(frozen=True)
@@ -35,29 +37,38 @@ class TemplateTree:
     min_documents: int = 5
 
 
+def _is_variable(text: str) -> str:
+    return f"({text} RLIKE {literal(_VARIABLE_SIGN)} OR contains({text}, '://'))"
+
+
 def _tokens(line: str) -> str:
-    return words_of(f"regexp_replace({line}, {literal(_VARIABLE_TOKEN)}, {literal(WILDCARD)})")
+    masked = f"transform({words_of(line)}, token -> if({_is_variable('token')}, {literal(WILDCARD)}, token))"
+    return f"if({_is_variable(line)}, {masked}, {words_of(line)})"
+
 
+def _each_field(tree: TemplateTree, value: Callable[[int, str], str]) -> str:
+    """An array with one value for each field of `tokens`, made from the field's number and its tokens.
 
-def _each_field(tree: TemplateTree, value: str) -> str:
-    """An array with one value for each field of `tokens`. In `value`, `i` is its number and `{}` its tokens."""
+    The fields are spelt out, since Spark compiles no code for a lambda, and there `slice` copies the whole line.
+    """
     n_fields = f"least(size(tokens), {tree.max_fields})"
-    start, end = (f"int(bigint({i}) * size(tokens) DIV {n_fields})" for i in ("i", "i + 1"))
-    field = f"slice(tokens, {start} + 1, {end} - {start})"
-    return f"transform(sequence(0, {n_fields} - 1), i -> {value.format(field)})"
+    bounds = pairwise(f"int({number}L * size(tokens) DIV {n_fields})" for number in range(tree.max_fields + 1))
+    fields = (f"slice(tokens, {start} + 1, {end} - {start})" for start, end in bounds)
+    return f"slice(array({', '.join(starmap(value, enumerate(fields)))}), 1, {n_fields})"
 
 
 def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """Each line's leaf and fields as fingerprints. Lines that agree in all of them are one `variant`."""
     lines = spread(texts(docs), "doc_id").selectExpr("doc_id", "xxhash64(text) AS content", "text")
     lines = lines.selectExpr("doc_id", "content", "posexplode(split(text, '\\n')) AS (line_no, line)")
-    lines = computed_once(lines, tokens=_tokens("line")).where(f"exists(tokens, token -> token != {literal(WILDCARD)})")
+    lines = computed_once(lines, tokens=_tokens("line"))
+    lines = lines.where(f"tokens != array_repeat({literal(WILDCARD)}, size(tokens))")
     lines = lines.selectExpr(
         "doc_id",
         "content",
         "line_no",
         f"xxhash64(size(tokens), slice(tokens, 1, {tree.leading_tokens})) AS leaf",
-        f"{_each_field(tree, 'hash({})')} AS fields",
+        _each_field(tree, lambda _, tokens: f"hash({tokens})") + " AS fields",
     )
     return with_columns(lines, variant="xxhash64(leaf, fields)")
 
@@ -102,7 +113,9 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     examples = templates.select("n_documents", "example.*").join(
         texts(docs).selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)"), ["doc_id", "line_no"]
     )
-    fields = _each_field(tree, f"if(array_contains(constant, i), array_join({{}}, ' '), {literal(WILDCARD)})")
+    fields = _each_field(
+        tree, lambda i, tokens: f"if(array_contains(constant, {i}), array_join({tokens}, ' '), {literal(WILDCARD)})"
+    )
     examples = computed_once(examples, tokens=_tokens("line"))
     return examples.selectExpr(f"array_join({fields}, ' ') AS pattern", "n_documents")
 
