@@ -1,12 +1,15 @@
 """A page as the sequence of its leaf blocks, each with features of its ancestors, its text and its place."""
 
+import math
 import re
+from bisect import bisect_left
 from collections import Counter
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
-from casaflow.html_tree import BLOCK_TAGS, Element, Page
+from casaflow.html_tree import BLOCK_TAGS, HEADINGS, Element, Page
 
 CONTENT = "content"
 
@@ -34,7 +37,7 @@ _DIGIT = re.compile(r"\d")
 
 
 class Block(NamedTuple):
-    """A stretch of text that no block element interrupts."""
+    """A stretch of text that neither a block element nor an empty line interrupts."""
 
     text: str
     features: list[str]
@@ -51,6 +54,15 @@ class _Context(NamedTuple):
     invisible: bool = False
 
 
+class _Form(NamedTuple):
+    """How a leaf is marked up below the nearest element that holds others too. An article's paragraphs share this."""
+
+    holder: Element
+    tag: str = ""
+    depth: int = 0
+    outermost_class: str = ""
+
+
 class _Leaf(NamedTuple):
     text: str
     link_share: float
@@ -99,12 +111,19 @@ def _contexts(page: Page) -> list[_Context]:
     return contexts
 
 
+def _edges(page: Page, shown: list[Element]) -> list[int]:
+    """The places among a page's texts at which blocks begin or end."""
+    edges = {edge for element in shown if element.tag in BLOCK_TAGS for edge in (element.first_text, element.end_text)}
+    line_breaks = pairwise(element.first_text for element in shown if element.tag == "br")
+    empty_lines = {end for start, end in line_breaks if "".join(page.texts[start:end]).isspace()}
+    return sorted({0, len(page.texts)} | edges | empty_lines)
+
+
 def _leaves(page: Page) -> list[_Leaf]:
     contexts = _contexts(page)
-    shown = (element for element in page.elements if not contexts[element.number].invisible)
-    edges = {edge for element in shown if element.tag in BLOCK_TAGS for edge in (element.first_text, element.end_text)}
+    shown = [element for element in page.elements if not contexts[element.number].invisible]
     leaves = []
-    for start, end in pairwise(sorted(edges | {0, len(page.texts)})):
+    for start, end in pairwise(_edges(page, shown)):
         pieces = [(page.texts[place], contexts[page.owners[place].number]) for place in range(start, end)]
         pieces = [(text, context) for text, context in pieces if not context.invisible]
         if text := " ".join("".join(text for text, _ in pieces).split()):
@@ -116,65 +135,91 @@ def _leaves(page: Page) -> list[_Leaf]:
     return leaves
 
 
-def _core(page: Page, leaves: list[_Leaf]) -> Element:
-    """The element whose own paragraphs hold the most text outside links and named side parts."""
-    weights: Counter[Element] = Counter({page.root: 0})
-    for text, link_share, context, _ in leaves:
+def _forms(page: Page, leaves: list[_Leaf]) -> list[_Form]:
+    places, forms = [leaf.place for leaf in leaves], [_Form(page.root)]
+    for element in page.elements[1:]:
+        n_leaves = bisect_left(places, element.end_text) - bisect_left(places, element.first_text)
+        holder, _, depth, name = forms[element.parent.number]
+        wrapped = _Form(holder, element.tag, depth + 1, name if depth else element.attributes.get("class", ""))
+        forms.append(_Form(element) if n_leaves > 1 or element.tag == "article" else wrapped)
+    return [forms[leaf.context.block.number] for leaf in leaves]
+
+
+def _paragraph_form(page: Page, leaves: list[_Leaf], forms: list[_Form]) -> _Form:
+    """The form with the most text outside links and side parts, favouring named content and what a headline heads."""
+    weights, headed, follows_headline = Counter({_Form(page.root): 0}), set(), False
+    for (text, link_share, context, _), form in zip(leaves, forms):
         if not context.is_aside:
-            weight = len(text) * (1 - link_share) * (4 if context.nearest_cue == CONTENT else 1)
-            is_holder = context.block.tag in ("", "article", "body", "main", "section", "td")
-            weights[context.block if is_holder else context.block.parent] += weight
-    return weights.most_common(1)[0][0]
+            weights[form] += len(text) * (1 - link_share) * (4 if context.nearest_cue == CONTENT else 1)
+            is_headline = context.block.tag == "h1" and not link_share
+            if is_headline or follows_headline:
+                headed.add(form.holder)
+            follows_headline = is_headline
+    return max(weights, key=lambda form: weights[form] * (4 if form.holder in headed else 1))
 
 
 def _side(place: int, element: Element) -> str:
     return "before" if place < element.first_text else "within" if place < element.end_text else "after"
 
 
+class _Outline:
+    """What a page's leaves have in common, and so the features of each in relation to the others.
+
+    The *core* holds the paragraphs, and the *story* is the least element that holds the core and its headline.
+    """
+
+    def __init__(self, page: Page, leaves: list[_Leaf]):
+        self._leaves, self._forms = leaves, _forms(page, leaves)
+        self._paragraphs = _paragraph_form(page, leaves, self._forms)
+        self._core = self._story = core = self._paragraphs.holder
+        plain = [leaf for leaf in leaves if not leaf.context.is_aside]
+        headlines = [leaf.place for leaf in plain if leaf.context.block.tag == "h1" and leaf.place < core.end_text]
+        self._headline = min(headlines, key=lambda place: abs(place - core.first_text), default=None)
+        while self._headline is not None and _side(self._headline, self._story) != "within":
+            self._story = self._story.parent
+        self._marks = {"in article", "in main"} & set().union(*{leaf.context.ancestors for leaf in plain})
+        self._names_content = any(leaf.context.nearest_cue == CONTENT for leaf in plain)
+
+    def _zone(self, context: _Context) -> str:
+        if context.is_aside:
+            return "aside"
+        if context.nearest_cue != "none":
+            return context.nearest_cue
+        return "beside content" if self._names_content else "unnamed"
+
+    def features(self) -> Iterator[list[str]]:
+        openings: dict[Element, str] = {}
+        for leaf, (previous, form) in zip(self._leaves, pairwise([self._paragraphs, *self._forms])):
+            text, link_share, context, place = leaf
+            zone, tag = f"zone {self._zone(context)}", f"tag {context.block.tag}"
+            links = f"link share {math.ceil(2 * link_share) + (link_share == 1)}"
+            shape = "sentence" if text.rstrip('"”»)').endswith(tuple(".!?…。")) else "phrase"
+            kind = "link" if link_share > 0.5 else "heading" if context.block.tag in HEADINGS else shape
+            opening = openings.setdefault(form.holder, kind)
+            sides = (f"{_side(place, self._core)} core", f"{_side(place, self._story)} story")
+            flags = {
+                "bias": True,
+                "headline": place == self._headline,
+                "before headline": place < (self._headline or 0),
+                "like the paragraphs": form == self._paragraphs,
+                "wrapped unlike them": form != self._paragraphs and form.depth > 1,
+                "named unlike them": form.outermost_class not in ("", self._paragraphs.outermost_class),
+                "follows sibling": form.holder is previous.holder,
+                "odd one at the end": leaf is self._leaves[-1] and form.tag != previous.tag,
+                "copyright notice": text.startswith(("©", "Copyright")),
+                "short with digits": len(text) < 60 and _DIGIT.search(text),
+            }
+            yield [
+                *(zone, tag, links, f"cue {context.nearest_cue}", *sorted(context.ancestors)),
+                *(f"not {mark}" for mark in sorted(self._marks - context.ancestors)),
+                *(f"{zone}, {trait}" for trait in (tag, *sides, links, shape, min(len(text).bit_length(), 9))),
+                f"held by core, {tag}" if form.holder is self._core else f"group opened by {opening}",
+                *(name for name, holds in flags.items() if holds),
+            ]
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in page order, with references decoded and white space collapsed."""
     page = Page(html)
     leaves = _leaves(page)
-    core = _core(page, leaves)
-    plain = [leaf for leaf in leaves if not leaf.context.is_aside]
-    headlines = [leaf for leaf in plain if leaf.context.block.tag == "h1" and leaf.place < core.end_text]
-    headline = ([leaf for leaf in headlines if leaf.place < core.first_text][-1:] + headlines + [None])[0]
-    # The story is the least element that holds both the headline and the core.
-    story = core
-    while headline and _side(headline.place, story) != "within":
-        story = story.parent
-    marked = {"in article", "in main"}.intersection(set().union(*{leaf.context.ancestors for leaf in plain}))
-    names_content = any(leaf.context.nearest_cue == CONTENT for leaf in plain)
-
-    blocks, previous_parent = [], None
-    for leaf in leaves:
-        text, link_share, (block, ancestors, nearest_cue, is_aside, _, _), place = leaf
-        zone = "aside" if is_aside else nearest_cue if nearest_cue != "none" else f"unnamed, {names_content}"
-        links = "none" if link_share == 0 else "some" if link_share < 0.5 else "most" if link_share < 1 else "all"
-        shape = "sentence" if text.rstrip('"”»)').endswith(tuple(".!?…。")) else "phrase"
-        features = [
-            "bias",
-            *ancestors,
-            *(f"not {ancestor}" for ancestor in marked - ancestors),
-            f"tag {block.tag}",
-            f"cue {nearest_cue}",
-            f"zone {zone}",
-            f"zone {zone}, tag {block.tag}",
-            f"zone {zone}, {_side(place, core)} core",
-            f"zone {zone}, {_side(place, story)} story",
-            f"zone {zone}, links {links}",
-            f"zone {zone}, {shape}",
-            f"zone {zone}, length {min(len(text).bit_length(), 9)}",
-            f"links {links}",
-            f"follows sibling {block.parent is previous_parent}",
-        ]
-        flags = {
-            "headline": leaf is headline,
-            "before headline": headline is not None and place < headline.place,
-            "child of core": core in (block, block.parent),
-            "copyright sign": "©" in text,
-            "short with digits": len(text) < 60 and _DIGIT.search(text),
-        }
-        blocks.append(Block(text, sorted(features + [name for name, holds in flags.items() if holds])))
-        previous_parent = block.parent
-    return blocks
+    return [Block(leaf.text, features) for leaf, features in zip(leaves, _Outline(page, leaves).features())]

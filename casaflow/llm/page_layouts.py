@@ -20,6 +20,7 @@ class _Composer:
         self.rng = rng
         self.style = rng.choice(["semantic", "semantic", "named", "named", "unnamed", "table"])
         self.paragraph_tag = "div" if rng.random() < 0.1 else "p"
+        self.paragraph_frame = "<div>{}</div>" if rng.random() < 0.1 else "{}"
         self.main_text: list[str] = []
 
     def phrase(self, least: int, most: int) -> str:
@@ -62,6 +63,10 @@ class _Composer:
     def extras(self) -> str:
         return self.box("extras", self.sometimes(0.6, self.title) + self.links(self.rng.choice([2, 9])))
 
+    def teasers(self) -> str:
+        tag = "article" if self.style == "semantic" else "div"
+        return self.several(2, 4, lambda: f"<{tag}><h3>{self.link(8)}</h3><p>{self.phrase(5, 50)}.</p></{tag}>")
+
     def byline(self) -> str:
         return self.box("extras", f"{self.phrase(2, 4)} {self.rng.randint(1, 28)}, {self.rng.randint(1990, 2030)}")
 
@@ -81,7 +86,8 @@ class _Composer:
     def paragraph(self) -> str:
         ending = self.rng.choices([".", "", "!!", ":", " 2.0", " 1987.", " © 2001."], [30, 5, 1, 1, 2, 2, 1])[0]
         text = self.phrase(1, self.rng.choice([4, 30, 60, 120])) + ending
-        return self.kept(self.paragraph_tag, text, self.sometimes(0.2, lambda: self.phrase(1, 4)))
+        link = self.sometimes(0.2, lambda: self.phrase(1, 4))
+        return self.paragraph_frame.format(self.kept(self.paragraph_tag, text, link))
 
     def article_part(self) -> str:
         def items(tag: str, most_words: int) -> str:
@@ -114,7 +120,8 @@ class _Composer:
         ending = self.sometimes(0.15, lambda: self.message("footer")) + self.sometimes(0.1, self.comments)
         if self.style == "semantic":
             return self.wrapped(["article"] * 4 + ["main"], head + body + ending)
-        return head + body + ending if self.style == "table" else self.box(CONTENT, head + body + ending)
+        is_loose = self.style == "table" or self.rng.random() < 0.15
+        return head + body + ending if is_loose else self.box(CONTENT, head + body + ending)
 
     def top(self) -> str:
         name = self.wrapped(["h1", "div", "p"], self.rng.choice([self.link(), self.phrase(1, 6)]))
@@ -135,7 +142,7 @@ class _Composer:
 
     def page(self) -> str:
         middle = self.article() + self.sometimes(0.3, self.extras) + self.sometimes(0.5, self.comments)
-        middle += self.sometimes(0.2, lambda: self.message("form"))
+        middle += self.sometimes(0.15, self.teasers) + self.sometimes(0.2, lambda: self.message("form"))
         if self.rng.random() < 0.4:
             middle = f"<main>{middle}</main>" if self.style == "semantic" else self.box(CONTENT, middle)
         blurb = self.several(0, 2, lambda: f"<p>{self.phrase(4, 60)}.</p>")
@@ -146,7 +153,7 @@ class _Composer:
 
     def bare_page(self) -> str:
         """Paragraphs with nothing around them, a site's frame with nothing in it, or both."""
-        frame = self.rng.choice(["{}", self.box("menu", self.links()) + "{}" + self.message("footer")])
+        frame = self.rng.choice(["{}", self.box("menu", self.links()) + "{}" + f"<div>{self.bottom()}</div>"])
         if frame != "{}" and self.rng.random() < 0.4:
             return frame.format("")
         if self.rng.random() < 0.2:

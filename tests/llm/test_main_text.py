@@ -39,6 +39,9 @@ PAGES = {
         <aside><p>{OTHER}</aside><form><p>Get our newsletter every morning.<button>Join</button></form>
         <h2>What next</h2>
         <script>document.write("<p>no</p>")</script><p hidden>{OTHER}<p>{SECOND}<!-- <p>no</p> --><div class="sh""",
+    "flat": f"<div><ul>{LINKS}</ul></div>{STORY}<div>&copy; The Daily, all rights reserved.</div>",
+    "line breaks": f"<article><h1>Bridge delayed</h1>{FIRST}<br> <br><b>What<br>next</b><br><br>{SECOND}</article>",
+    "teasers": f"<article>{STORY}</article>" + f"<article><h3><a href=/x>Also read</a></h3>{OTHER * 3}</article>" * 2,
     "bare": STORY,
 }
 
