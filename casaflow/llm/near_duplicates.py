@@ -157,9 +157,9 @@ def _roots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     members = with_columns(members, component="doc_id", in_majority="false")
     roots = None
     for pass_no in count():
-        # Outsiders probe first: once they are done, the majority needs no comparisons among itself.
-        order = ["in_majority", "centrality DESC", "doc_id"]
-        probes = top_per_key(members, ["bucket"], order, _PROBE_GROWTH**pass_no)
+        # Every pair that matters has a member outside its bucket's largest group, so only those need to probe.
+        outsiders = members.where("NOT in_majority")
+        probes = top_per_key(outsiders, ["bucket"], ["centrality DESC", "doc_id"], _PROBE_GROWTH**pass_no)
         links = _links(_probed_pairs(members, probes, similarity.percent), candidates, similarity)
         roots = connected_components(links if roots is None else links.union(roots))
         unprobed = members.join(probes.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
