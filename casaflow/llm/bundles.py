@@ -179,7 +179,7 @@ class Bundles:
         """Count fingerprints over the whole corpus, then apply a function to each bundle and its recurring ones.
 
         `fingerprint` gives a bundle's fingerprints and which of them are indexed. One recurs if it occurs twice and is
-        indexed at least once. They travel packed, at four bytes each, and a frequent one only once per bundle.
+        indexed at least once. A bundle sends each distinct one once, and all those of one cell in one row.
         """
         n_cells = self._n_bytes // (bytes_per_fingerprint * CELL_FINGERPRINTS) + 1
         tally = partial(_tally_bundle, fingerprint, n_cells)

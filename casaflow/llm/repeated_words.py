@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from casaflow.llm.arrays import TextBatch, Words, merged_spans, ranges, rolling
 from casaflow.llm.bundles import SPANS, Anchored, Bundles, Recurring, choose_anchors, span_lists
 
-_HITS = "key bigint, doc_id bigint, position bigint, indexed boolean, before binary, after binary"
+# A row is a hit, or else a span from `position` to `end` that is already known to be a repeat.
+_HITS = "key bigint, doc_id bigint, position bigint, indexed boolean, before binary, after binary, end bigint"
 _BYTES_PER_WORD = 6
 _NO_HIT = np.iinfo(np.uint64).max
 
@@ -48,6 +49,7 @@ class Hit(NamedTuple):
     position: int
     before: bytes
     after: bytes
+    end: int | None = None
 
 
 def _probes(words: Words, block: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -61,23 +63,11 @@ def _probe_fingerprints(repeats: WordRepeats, docs: pa.Table) -> tuple[np.ndarra
     return _probes(TextBatch(docs["text"]).words(), repeats.block)[1:]
 
 
-def _salted(hits: pa.Table, bundle: int) -> pa.Table:
-    """Equal hits of one bundle meet under a key of their own, and only one of them also goes to the block's key."""
-    kinds = zip(*(hits[name].to_pylist() for name in ("key", "before", "after")))
-    first_rows: dict[tuple, int] = {}
-    firsts = np.array([first_rows.setdefault(kind, row) for row, kind in enumerate(kinds)], np.int64)
-    copies = hits.filter(np.bincount(firsts)[firsts] > 1)
-    copies = copies.set_column(0, "key", pa.array(copies["key"].to_numpy() ^ (bundle + 1)))
-    return pa.concat_tables([hits.take(np.unique(firsts)), copies])
-
-
-def _hits(repeats: WordRepeats, docs: pa.Table, recurring: Recurring) -> pa.Table:
-    batch = TextBatch(docs["text"])
-    words = batch.words()
-    positions, fingerprints, is_block = _probes(words, repeats.block)
-    n_words = len(words.fingerprints)
-    keys, indexed, occurrences = np.zeros(n_words, np.uint64), np.zeros(n_words, bool), np.zeros(n_words, np.uint32)
-    keys[positions], indexed[positions], occurrences[positions] = fingerprints, is_block, recurring.counts(fingerprints)
+def _by_hit(repeats: WordRepeats, words: Words, recurring: Recurring) -> tuple[Anchored, np.ndarray]:
+    """The windows that hold a hit, in runs by the hit that they follow, and the key under which each run travels."""
+    positions, fingerprints, _ = _probes(words, repeats.block)
+    keys, occurrences = np.zeros(len(words.starts), np.uint64), np.zeros(len(words.starts), np.uint32)
+    keys[positions], occurrences[positions] = fingerprints, recurring.counts(fingerprints)
     windows = choose_anchors(np.where(occurrences > 0, keys >> 1, _NO_HIT), repeats.length - repeats.block + 1)
     windows = windows.chosen(occurrences[windows.anchors] > 0)
     firsts, counts, anchors = windows.within(words.offsets[:-1], words.offsets[1:], repeats.length)
@@ -89,18 +79,34 @@ def _hits(repeats: WordRepeats, docs: pa.Table, recurring: Recurring) -> pa.Tabl
     keys = keys[windows.anchors]
     if crowded.any():
         keys = np.where(np.repeat(crowded, n_parts), rolling(words.fingerprints, repeats.length)[windows.firsts], keys)
+    return windows, keys.view(np.int64)
 
-    rows = np.searchsorted(words.offsets, windows.anchors, "right") - 1
-    last_words = windows.firsts + windows.counts + repeats.length - 2
+
+def _hits(repeats: WordRepeats, docs: pa.Table, recurring: Recurring) -> pa.Table:
+    """A bundle's hits. Those that are equal with all their words are repeats already, and only one of them travels."""
+    batch = TextBatch(docs["text"])
+    words = batch.words()
+    (firsts, counts, anchors), keys = _by_hit(repeats, words, recurring)
+    ends = firsts + counts + repeats.length - 1
+    rows = np.searchsorted(words.offsets, anchors, "right") - 1
+    doc_ids = docs["doc_id"].to_numpy()
+    twins = batch.first_equal(words.starts[firsts], words.ends[ends - 1])
+
+    sent = np.unique(twins)
+    positions = (anchors - words.offsets[rows])[sent]
     hits = {
-        "key": keys.view(np.int64),
-        "doc_id": docs["doc_id"].to_numpy()[rows],
-        "position": windows.anchors - words.offsets[rows],
-        "indexed": indexed[windows.anchors],
-        "before": batch.excerpts(words.starts[windows.firsts], words.starts[windows.anchors]),
-        "after": batch.excerpts(words.ends[windows.anchors + repeats.block - 1], words.ends[last_words]),
+        "key": keys[sent],
+        "doc_id": doc_ids[rows[sent]],
+        "position": positions,
+        "indexed": positions % repeats.block == 0,
+        "before": batch.excerpts(words.starts[firsts[sent]], words.starts[anchors[sent]]),
+        "after": batch.excerpts(words.ends[anchors[sent] + repeats.block - 1], words.ends[ends[sent] - 1]),
     }
-    return _salted(pa.table(hits), docs["bundle"][0].as_py())
+    is_repeat, origins = np.bincount(twins)[twins] > 1, words.spaced_offsets()
+    starts, ends = merged_spans((firsts + rows)[is_repeat], (ends + rows)[is_repeat])
+    rows = np.searchsorted(origins, starts, "right") - 1
+    known = {"doc_id": doc_ids[rows], "position": starts - origins[rows], "end": ends - origins[rows]}
+    return pa.concat_tables([pa.table(hits), pa.table(known | {"key": known["doc_id"]})], promote_options="default")
 
 
 def _agreeing(words: list[bytes], others: list[bytes]) -> int:
@@ -149,8 +155,11 @@ def extend_hits(repeats: WordRepeats, hits: Iterator[Hit]) -> Iterator[Span]:
 
 
 def _extend_all(repeats: WordRepeats, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    hits = chain.from_iterable(map(Hit, *(batch[name].to_pylist() for name in Hit._fields)) for batch in batches)
-    spans = chain.from_iterable(extend_hits(repeats, group) for _, group in groupby(hits, attrgetter("key")))
+    rows = chain.from_iterable(map(Hit, *(batch[name].to_pylist() for name in Hit._fields)) for batch in batches)
+    spans = chain.from_iterable(
+        extend_hits(repeats, group) if end is None else map(attrgetter("doc_id", "position", "end"), group)
+        for (_, end), group in groupby(rows, attrgetter("key", "end"))
+    )
     while some := list(islice(spans, 50_000)):
         yield pa.record_batch(list(np.array(some, np.int64).T), ["doc_id", "start", "end"])
 
@@ -158,8 +167,7 @@ def _extend_all(repeats: WordRepeats, batches: Iterable[pa.RecordBatch]) -> Iter
 def _remove(docs: pa.Table, rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Table:
     batch = TextBatch(docs["text"])
     words = batch.words()
-    # A gap after each text keeps the spans of neighbouring texts from merging.
-    origins = words.offsets + np.arange(len(words.offsets))
+    origins = words.spaced_offsets()
     starts, ends = merged_spans(starts + origins[rows], ends + origins[rows])
     spans, n_removed = span_lists(starts, ends, origins)
     byte_at = np.insert(words.starts, words.offsets[1:], batch.offsets[1:] - 1)
@@ -181,7 +189,7 @@ def remove_repeated_words(docs: DataFrame, repeats: WordRepeats = WordRepeats())
     hits = bundles.map_with_recurring(
         partial(_probe_fingerprints, repeats), _BYTES_PER_WORD, partial(_hits, repeats), _HITS
     )
-    by_block = hits.repartition("key").sortWithinPartitions("key", hits["indexed"].desc())
+    by_block = hits.repartition("key").sortWithinPartitions("key", "end", hits["indexed"].desc())
     spans = by_block.mapInArrow(partial(_extend_all, repeats), SPANS)
     schema = "doc_id bigint, n_words bigint, n_removed bigint, spans array<struct<start: bigint, end: bigint>>"
     return bundles.map_with_spans(spans, _remove, f"{schema}, text string")
