@@ -8,7 +8,9 @@ from casaflow.llm.__main__ import main
 from tests.support import assert_same_rows, tuples
 
 
-@pytest.mark.parametrize("query", [queries.near_duplicate_groups, queries.repeated_passage_removal])
+@pytest.mark.parametrize(
+    "query", [queries.near_duplicate_groups, queries.quality_verdicts, queries.repeated_passage_removal]
+)
 def test_query_returns_the_rows_of_its_sql(spark, sample_dir, query):
     found = query(spark, sample_dir)
     with duckdb.connect() as connection:
