@@ -7,7 +7,7 @@ Nodes only ever need their least neighbour, which is an ordinary aggregate, so n
 from pyspark.sql import DataFrame
 
 from casaflow.frames import aggregate, lookup
-from casaflow.scratch import materialised
+from casaflow.scratch import materialised, retire
 
 _BOTH_ENDS = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
 
@@ -41,5 +41,6 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = edges.where("node != other").selectExpr("greatest(node, other) AS node", "least(node, other) AS other")
     edges = materialised(edges.distinct(), "edges")
     while not _only_stars(edges):
-        edges = materialised(_small_star(_large_star(edges)), "edges")
+        earlier, edges = edges, materialised(_small_star(_large_star(edges)), "edges")
+        retire(earlier)
     return edges.withColumnRenamed("other", "root")

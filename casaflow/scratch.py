@@ -4,14 +4,18 @@ import atexit
 import shutil
 import tempfile
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
+from casaflow import storage
 from casaflow.frames import estimated_bytes
 
 # Spark's default limit for broadcasting a table by itself.
 SMALL_BYTES = 10 * 1024 * 1024
 
+_own_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may fall back to a temporary one."""
@@ -40,7 +44,15 @@ def materialised(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _own_folders[stored] = folder
+    return stored
+
+
+def retire(stored: DataFrame) -> None:
+    """Delete a table that `materialised` returned in this run and that nothing reads any more. Others are refused."""
+    file_system, location = storage.locate(stored.sparkSession, _own_folders.pop(stored))
+    file_system.delete(location, True)
 
 
 def measured(rows: DataFrame, label: str) -> DataFrame:

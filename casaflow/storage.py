@@ -6,14 +6,15 @@ from uuid import uuid4
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """A path's Hadoop file system, and the path as that takes it."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it doesn't exist."""
-    file_system, location = _locate(spark, folder)
+    file_system, location = locate(spark, folder)
     if not file_system.isDirectory(location):
         return []
     return sorted(status.getPath().getName() for status in file_system.listStatus(location))
@@ -21,19 +22,19 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder has this path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def absolute(spark: SparkSession, path: str) -> str:
     """The path with its file system and folder spelled out, so that it means the same to every job."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.makeQualified(location).toString()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -43,7 +44,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Write a small file under a name that nothing has yet."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.create(location, False)
     try:
         stream.write(bytearray(content))
@@ -56,7 +57,7 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
 
     Of two writers at the same moment one fails, on local disks and on file systems whose renames are atomic.
     """
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     suffix = f".{uuid4().hex}.draft"
     if file_system.getUri().getScheme() == "file":
         # Renaming a local file would overwrite; linking it doesn't.

@@ -106,6 +106,16 @@ def test_of_many_writers_at_once_exactly_one_succeeds(spark, tmp_path):
     assert winners == [storage.read_text(spark, f"{tmp_path}/note")]
 
 
+def test_only_intermediate_tables_of_this_run_can_be_retired(spark):
+    own = scratch.materialised(pairs(spark, ("a", 1)), "pairs")
+    file = own.inputFiles()[0]
+    with pytest.raises(KeyError):
+        scratch.retire(spark.read.parquet(file))
+    assert storage.exists(spark, file)
+    scratch.retire(own)
+    assert not storage.exists(spark, file)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     named = SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": "hdfs:///shared/"})
