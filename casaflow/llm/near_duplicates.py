@@ -124,7 +124,9 @@ def _probed_pairs(members: DataFrame, probes: DataFrame, percent: int) -> DataFr
 def _links(pairs: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
     contents = candidates.select("doc_id", "text")
     pairs = lookup(pairs, contents.toDF("probe_doc_id", "probe_text"), ["probe_doc_id"])
-    return map_batches(lookup(pairs, contents, ["doc_id"]), partial(_verify, similarity), "node bigint, other bigint")
+    forests = map_batches(lookup(pairs, contents, ["doc_id"]), partial(_verify, similarity), "node long, other long")
+    # A repeated task may span its groups by other edges. Writing them first keeps a shuffle from mixing two attempts.
+    return materialised(forests, "links")
 
 
 def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
