@@ -37,7 +37,7 @@ class Matching:
 
     error_percent: int = 20
     min_words: int = 5
-    min_line_words: int = 10
+    min_line_words: int = 8
     index_bytes: int = 16 * MEGABYTE
 
 

@@ -54,8 +54,8 @@ def test_form_is_ignored_and_odd_items_do_no_harm(spark):
 
 def test_a_long_line_of_an_item_leaks_on_its_own(spark):
     rng = random.Random(2)
-    question, answer = prose(rng, 10), prose(rng, 9)
-    docs = documents(spark, [f"{prose(rng, 5)} {part} {prose(rng, 5)}" for part in (edited(rng, question, 2), answer)])
+    question, answer = prose(rng, 8), prose(rng, 7)
+    docs = documents(spark, [f"{prose(rng, 5)} {part} {prose(rng, 5)}" for part in (edited(rng, question, 1), answer)])
     found = find_contamination(docs, benchmark(spark, [(7, f"{question}\n{answer}")]))
     assert by_id(found, "leaks.item_id") == {0: ([7],), 1: ([],)}
 
