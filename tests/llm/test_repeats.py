@@ -83,6 +83,15 @@ def test_hits_that_differ_from_the_first_still_find_each_other():
     assert sorted(extend_hits(WordRepeats(length=5), iter(hits))) == [(2, 19, 24), (3, 29, 34)]
 
 
+def test_a_passage_in_very_many_documents_is_split_at_the_usual_limits(spark):
+    passage, n_docs = " ".join(f"w{number}" for number in range(36)), ByteRepeats.crowded + 1000
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", f"concat('{passage} ', id) AS text")
+    words_left = remove_repeated_words(docs).where("text != string(doc_id)")
+    # Every prefix of a number is a smaller number, so only its last digit is new.
+    bytes_left = remove_repeated_bytes(docs).where("text != string(doc_id % 10)")
+    assert words_left.isEmpty() and by_id(bytes_left, "text") == {0: (f"{passage} 0",)}
+
+
 @pytest.mark.parametrize("query", [queries.repeated_byte_removal, queries.repeated_passage_removal])
 def test_texts_are_shuffled_only_once(spark, sample_dir, query):
     rows = query(spark, sample_dir)
