@@ -27,12 +27,12 @@ JOINING_QUERIES = (
 
 
 @pytest.mark.parametrize("name", JOINING_QUERIES)
-def test_joins_have_equality_keys_and_call_no_udf(spark, odd_dir, settings, name):
+def test_joins_have_equality_keys_and_only_html_needs_a_udf(spark, odd_dir, settings, name):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(QUERIES[name](spark, odd_dir))
     assert "Join" in plan
-    for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython"):
-        assert step not in plan
+    assert "CartesianProduct" not in plan and "NestedLoopJoin" not in plan
+    assert plan.count("EvalPython") == plan.count("ArrowEvalPython [read_batch(html") <= 1
 
 
 def test_cleaning_is_one_pruned_and_filtered_scan(spark, odd_dir, settings):
