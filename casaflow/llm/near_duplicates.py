@@ -134,29 +134,34 @@ def _regrouped(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return with_columns(rows, component="coalesce(root, doc_id)").drop("root")
 
 
-def _in_open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several groups, and whether they are in their bucket's largest group."""
-    groups = aggregate(members, ["bucket", "component"], n_members="count(*)")
-    buckets = aggregate(groups, ["bucket"], n_groups="count(*)", largest="max(struct(n_members, component)).component")
-    members = lookup(members, buckets.where("n_groups > 1").drop("n_groups"), ["bucket"])
-    return materialised(with_columns(members, in_majority="component = largest").drop("largest"), "open-buckets")
+def _in_open_buckets(members: DataFrame, percent: int) -> DataFrame:
+    """The members of buckets that hold several groups, and whether they are in their bucket's largest group.
+
+    A member leaves a bucket if its `n_shared` shingles wouldn't link it even with the smallest set there.
+    """
+    groups = aggregate(members, ["bucket", "component"], n_members="count(*)", smallest="min(n_shingles)")
+    majority = "max(struct(n_members, component)).component"
+    buckets = aggregate(groups, ["bucket"], n_groups="count(*)", majority=majority, smallest="min(smallest)")
+    placed = lookup(members, buckets.where("n_groups > 1"), ["bucket"])
+    hopeful = placed.where(f"100 * n_shared >= {percent} * (n_shingles + smallest - n_shared)")
+    return materialised(with_columns(hopeful, in_majority="component = majority").select(members.columns), "members")
 
 
 def _without_loners(members: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:
-    """Leave out the documents that share too few shingles with all other groups together to be linked with any."""
+    """Count in `n_shared` the shingles that any other group has too, and leave out documents with too few to link."""
     docs = members.select("doc_id", "component").distinct().join(candidates.select("doc_id", "text"), "doc_id")
     schema = "doc_id bigint, component bigint, shingles array<bigint>"
     sets = map_batches(docs, partial(_list_shingles, similarity), schema)
     shingles = sets.selectExpr("doc_id", "component", "explode(shingles) AS shingle")
     shared = aggregate(shingles, ["shingle"], across="min(component) < max(component)").where("across")
     counts = aggregate(lookup(shingles, shared, ["shingle"], "left_semi"), ["doc_id"], n_shared="count(*)")
-    return members.join(counts, "doc_id").where(f"100 * n_shared >= {similarity.percent} * n_shingles").drop("n_shared")
+    return members.drop("n_shared").join(counts, "doc_id").where(f"100 * n_shared >= {similarity.percent} * n_shingles")
 
 
 def _roots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
     """Each linked candidate as `node` with the least document of its group as `root`."""
     members = candidates.selectExpr("* EXCEPT (text, buckets)", "explode(buckets) AS bucket")
-    members = with_columns(members, component="doc_id", in_majority="false")
+    members = with_columns(members, component="doc_id", in_majority="false", n_shared="n_shingles")
     roots = None
     for pass_no in count():
         # Every pair that matters has a member outside its bucket's largest group, so only those need to probe.
@@ -165,10 +170,10 @@ def _roots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
         links = _links(_probed_pairs(members, probes, similarity.percent), candidates, similarity)
         roots = connected_components(links if roots is None else links.union(roots))
         unprobed = members.join(probes.select("bucket", "doc_id"), ["bucket", "doc_id"], "left_anti")
-        members = _in_open_buckets(_regrouped(unprobed, roots))
+        members = _in_open_buckets(_regrouped(unprobed, roots), similarity.percent)
         if pass_no == 0 and not members.isEmpty():
-            members = _in_open_buckets(_without_loners(members, candidates, similarity))
-        if members.isEmpty():
+            members = _in_open_buckets(_without_loners(members, candidates, similarity), similarity.percent)
+        if members.where("NOT in_majority").isEmpty():
             return roots
 
 

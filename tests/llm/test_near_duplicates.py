@@ -78,18 +78,33 @@ def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     assert found == {0: (0, True), 1: (0, False), 2: (2, True), 3: (3, True)}
 
 
-def test_hot_groups_cost_linear_work(spark, monkeypatch):
-    rng = random.Random(5)
-    article, passage = prose(rng, 200), prose(rng, 100)
-    texts = [edited(rng, article, 2) for _ in range(1000)] + [article] * 500
-    texts += [f"{passage} {prose(rng, 40)}" for _ in range(1000)]
-    probed_pairs, n_compared = near_duplicates._probed_pairs, []
+@pytest.fixture
+def comparisons(monkeypatch) -> list[int]:
+    """How often each pass holds a probe against a member of its bucket."""
+    probed_pairs, counts = near_duplicates._probed_pairs, []
 
     def counted(members, probes, percent):
-        n_compared.append(members.join(probes.select("bucket"), "bucket").count())
+        counts.append(members.join(probes.select("bucket"), "bucket").count())
         return probed_pairs(members, probes, percent)
 
     monkeypatch.setattr(near_duplicates, "_probed_pairs", counted)
+    return counts
+
+
+def test_hot_groups_cost_linear_work(spark, comparisons):
+    rng = random.Random(5)
+    article, passage = prose(rng, 200), prose(rng, 100)
+    texts = [edited(rng, article, 2) for _ in range(1000)] + [article] * 500
+    texts += [f"{passage} {prose(rng, 40)}" for _ in range(1000)]
     found = by_id(group_near_duplicates(documents(spark, texts)), "component_id")
     assert found == {doc_id: (0 if doc_id < 1500 else doc_id,) for doc_id in range(2500)}
-    assert sum(n_compared) <= Banding.for_similarity(0.8, 1e-6).bands * 2001
+    assert sum(comparisons) <= Banding.for_similarity(0.8, 1e-6).bands * 2001
+
+
+def test_two_hot_groups_just_too_far_apart_are_not_compared_member_by_member(spark, comparisons):
+    rng = random.Random(6)
+    passage, endings = prose(rng, 175), (prose(rng, 25), prose(rng, 25))
+    texts = [f"{passage} {endings[doc_id % 2]} {doc_id}" for doc_id in range(2000)]
+    found = by_id(group_near_duplicates(documents(spark, texts)), "component_id")
+    assert found == {doc_id: (doc_id % 2,) for doc_id in range(2000)}
+    assert len(comparisons) == 1
