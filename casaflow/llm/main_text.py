@@ -13,6 +13,7 @@ from casaflow.llm.corpus import map_batches
 from casaflow.llm.crf import ChainModel
 from casaflow.llm.page_blocks import Block, leaf_blocks
 from casaflow.llm.page_layouts import labelled_layouts
+from casaflow.scratch import materialised
 
 BLOCK_SEPARATOR = "\n\n"
 
@@ -49,7 +50,8 @@ def _declared_articles(batch: pa.RecordBatch) -> pa.RecordBatch:
 def label_by_markup(pages: DataFrame, training: Training = Training()) -> DataFrame:
     """Labels for a corpus that has none: `html` and `main_text` of sampled pages that mark exactly one article."""
     sample = _sample(pages.selectExpr("string(html) AS html"), training)
-    return map_batches(sample, _declared_articles, "html string, main_text string", column="html").dropna()
+    labelled = map_batches(sample, _declared_articles, "html string, main_text string", column="html")
+    return materialised(labelled.dropna(), "labelled-pages")
 
 
 def _labels(blocks: list[Block], main_text: str) -> list[int]:
