@@ -39,8 +39,7 @@ def _sample(pages: DataFrame, training: Training) -> DataFrame:
 def _declared_article(html: str) -> str | None:
     if html.lower().count("<article") != 1:
         return None
-    blocks = (block for block in leaf_blocks(html) if "in article" in block.features)
-    return BLOCK_SEPARATOR.join(block.text for block in blocks if "zone aside" not in block.features) or None
+    return BLOCK_SEPARATOR.join(block.text for block in leaf_blocks(html) if block.is_marked_as_article) or None
 
 
 def _declared_articles(batch: pa.RecordBatch) -> pa.RecordBatch:

@@ -41,6 +41,7 @@ class Block(NamedTuple):
 
     text: str
     features: list[str]
+    is_marked_as_article: bool
 
 
 class _Context(NamedTuple):
@@ -222,4 +223,7 @@ def leaf_blocks(html: str) -> list[Block]:
     """The visible blocks of a page in page order, with references decoded and white space collapsed."""
     page = Page(html)
     leaves = _leaves(page)
-    return [Block(leaf.text, features) for leaf, features in zip(leaves, _Outline(page, leaves).features())]
+    return [
+        Block(text, features, "in article" in context.ancestors and not context.is_aside)
+        for (text, _, context, _), features in zip(leaves, _Outline(page, leaves).features())
+    ]
