@@ -58,6 +58,15 @@ def test_jobs_feed_each_other(spark, tmp_path, run):
     assert tuples(stored("valuation_lookup").where("comparables = 2"), "estimated_value") == [(200_000,)]
 
 
+def test_one_run_answers_from_fresh_tables_and_the_next_crawl_is_planned_from_them(spark, tmp_path, run):
+    run("update-and-answer", "--csv-folder", f"{tmp_path}/csv", "--url-prefix", "https://files.example/")
+    run("refresh", "--portal", "card", "--broken-pages")
+    run("plan-crawl")
+    outbox, planned = (StoredTable(spark, f"{tmp_path}/tables/{name}") for name in ("outbox", "planned_requests"))
+    assert "200,000 ARS (100,000 USD)" in outbox.read().first().reply
+    assert tuples(planned.read().groupBy("term").count()) == [(None, 4), ("Miraluz", 21)]
+
+
 def test_a_numbered_export_counts_once(spark, tmp_path, run):
     for number in ("1", "1", "2"):
         run("load-export", number)
