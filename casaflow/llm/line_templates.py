@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from casaflow.frames import aggregate, computed_once, lookup, spread, with_columns
 from casaflow.functions.sql import literal
 from casaflow.llm.corpus import identified, texts, words_of
-from casaflow.scratch import materialised
+from casaflow.scratch import materialised, retire
 
 WILDCARD = "<*>"
 _VARIABLE_SIGN = "[0-9@]"
@@ -98,7 +98,9 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 def _template_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     lines = materialised(_parsed_lines(docs, tree), "lines")
     matched = lookup(lines.drop("leaf", "fields"), _generalised(lines, tree), ["variant"])
-    return materialised(matched.drop("variant"), "template-lines")
+    matched = materialised(matched.drop("variant"), "template-lines")
+    retire(lines)
+    return matched
 
 
 def _recurring(lines: DataFrame, tree: TemplateTree, **aggregates: str) -> DataFrame:

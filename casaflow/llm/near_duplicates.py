@@ -22,7 +22,7 @@ from casaflow.llm.arrays import offsets_of
 from casaflow.llm.corpus import identified, map_batches, texts
 from casaflow.llm.superminhash import PARITY_WORDS, Banding, band_keys, parity_bits, shingle_sets
 from casaflow.operators.components import connected_components
-from casaflow.scratch import materialised
+from casaflow.scratch import materialised, retire
 
 # Each pass probes an open bucket with this many times more members than the pass before.
 _PROBE_GROWTH = 128
@@ -180,7 +180,9 @@ def _roots(candidates: DataFrame, similarity: Similarity) -> DataFrame:
 def _grouped(docs: DataFrame, similarity: Similarity) -> DataFrame:
     schema = "doc_id bigint, n_shingles bigint, set_digest binary, buckets array<bigint>, parity array<bigint>"
     sketches = materialised(map_batches(docs, partial(_sketch, similarity), schema), "sketches")
-    roots = _roots(materialised(_candidates(docs, sketches), "candidates"), similarity)
+    candidates = materialised(_candidates(docs, sketches), "candidates")
+    roots = _roots(candidates, similarity)
+    retire(candidates)
     sets = aggregate(sketches.where("n_shingles > 0"), ["set_digest"], doc_id="min(doc_id)")
     groups = _regrouped(sets, roots).select("set_digest", "component")
     rows = lookup(sketches, groups, ["set_digest"], "left")
