@@ -89,6 +89,8 @@ class Encoder:
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, with `end_id` after each, and how many belong to each text."""
+        # Arrow would otherwise hold on to the freed memory of many earlier batches.
+        pa.default_memory_pool().release_unused()
         column = column.cast(pa.string())
         if self._word_by_word:
             split = pc.ascii_split_whitespace(column)
