@@ -2,8 +2,9 @@
 
 Tokens that are plainly variable (numbers, addresses) are masked. A line then descends a tree of fixed depth: by its
 number of tokens, then by its leading tokens. In its leaf, a field that many lines share is constant and any other is
-variable, which gives the line its template. Counting shared fields takes the place of comparing lines one by one, so
-the result doesn't depend on the order of the rows and no task gathers a leaf.
+variable, which gives the line a template of its own. It then joins the best-supported template of the leaf that is
+similar enough. Counting shared fields takes the place of comparing lines one by one, so the result doesn't depend on
+the order of the rows and no task gathers a leaf.
 """
 
 from collections.abc import Callable
@@ -28,6 +29,7 @@ class TemplateTree:
 
     A field is one token; lines of more than `max_fields` tokens are divided evenly into that many fields. A template
     needs `similarity_percent` of its fields to be constant, and at least `min_constant_fields` (all, if it has fewer).
+    A line matches a template of its leaf if it has that many of the template's constant fields.
     """
 
     leading_tokens: int = 2
@@ -74,7 +76,10 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
-    """The `template` of each variant that has one, and the numbers of its `constant` fields."""
+    """The own `template` of each variant that has one, and its `constant` fields. No other variant can match any.
+
+    A cell is a field's value at its place in its leaf. A match takes `needed` of the variant's shared `cells`.
+    """
     leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {tree.min_documents}")
     crowded = lookup(lines, leaves, ["leaf"], "left_semi")
     variants = aggregate(crowded, ["variant", "leaf", "fields"], n_texts="count(DISTINCT content)")
@@ -89,30 +94,84 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     share = f"int(ceil(n_fields * {tree.similarity_percent} / 100))"
     needed = f"greatest({share}, least(n_fields, {tree.min_constant_fields}))"
     # A value of a variable field may be frequent too, but is much rarer than the constant fields around it.
-    constant = supported.where(f"size(cells) >= {needed}").selectExpr(
-        "variant", f"filter(cells, c -> 2 * c.support > cells[{needed} - 1].support) AS cells"
+    generalised = supported.where(f"size(cells) >= {needed}").selectExpr(
+        "*", f"{needed} AS needed", f"filter(cells, c -> 2 * c.support > cells[{needed} - 1].support) AS constant"
+    )
+    return generalised.selectExpr(
+        "variant",
+        "needed",
+        "cells.cell AS cells",
+        "xxhash64(sort_array(constant.cell)) AS template",
+        "constant.field_no AS constant",
+        "constant.cell AS constant_cells",
     )
-    return constant.selectExpr("variant", "xxhash64(sort_array(cells.cell)) AS template", "cells.field_no AS constant")
 
 
-def _template_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    lines = materialised(_parsed_lines(docs, tree), "lines")
-    matched = lookup(lines.drop("leaf", "fields"), _generalised(lines, tree), ["variant"])
-    matched = materialised(matched.drop("variant"), "template-lines")
-    retire(lines)
-    return matched
+def _ranked_templates(lines: DataFrame, variants: DataFrame) -> DataFrame:
+    """Each template with an `example` line. More texts, more constant fields and an earlier example `rank` higher."""
+    first = "min(struct(doc_id, line_no, variant))"
+    templates = aggregate(lines, ["template"], n_texts="count(DISTINCT content)", example=first)
+    templates = with_columns(templates, variant="example.variant").join(variants.drop("template"), "variant")
+    rank = "struct(n_texts, size(constant) AS n_constant, ~example.doc_id AS doc, ~example.line_no AS line, template)"
+    return templates.selectExpr("template", "example", "constant", "constant_cells", f"{rank} AS rank")
 
 
-def _recurring(lines: DataFrame, tree: TemplateTree, **aggregates: str) -> DataFrame:
-    templates = aggregate(lines, ["template"], n_documents="count(DISTINCT content)", **aggregates)
-    return templates.where(f"n_documents >= {tree.min_documents}")
+def _best_matches(variants: DataFrame, templates: DataFrame) -> DataFrame:
+    """Each `variant` that matches any of the templates, with the `template` of the highest rank among those.
+
+    A match holds `needed` of the variant's cells, so it ranks no higher than the needed-th of these cells' best
+    templates. That one is tried first, and only where it fails are all templates of the cells counted. Near copies,
+    which have about a template each, are thus not compared pair by pair.
+    """
+    variants = variants.select("variant", "needed", "cells")
+    cells = ("variant", "needed", "explode(cells) AS cell")
+    holders = templates.selectExpr("rank", "explode(constant_cells) AS cell")
+    leaders = lookup(variants.selectExpr(*cells), aggregate(holders, ["cell"], rank="max(rank)"), ["cell"])
+    bound = "get(sort_array(collect_list(rank), false), needed - 1).template"
+    bounds = aggregate(leaders, ["variant", "needed"], template=bound).where("template IS NOT NULL").drop("needed")
+    tried = lookup(variants.join(bounds, "variant"), templates.select("template", "constant_cells"), ["template"])
+    tried = with_columns(tried, fits="size(array_intersect(cells, constant_cells)) >= needed")
+    tried = materialised(tried.drop("constant_cells"), "tried-templates")
+
+    pairs = lookup(tried.where("NOT fits").selectExpr(*cells), holders, ["cell"])
+    similar = aggregate(pairs, ["variant", "needed", "rank"], n_shared="count(*)").where("n_shared >= needed")
+    searched = aggregate(similar, ["variant"], template="max(rank).template")
+    matches = materialised(tried.where("fits").select("variant", "template").unionByName(searched), "matches")
+    retire(tried)
+    return matches
+
+
+def _template_lines(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
+    """The lines that match a recurring template, each with the best such `template`, and the recurring templates."""
+    parsed = materialised(_parsed_lines(docs, tree), "lines")
+    variants = materialised(_generalised(parsed, tree), "variants")
+    own = lookup(parsed.drop("leaf", "fields"), variants.select("variant", "template"), ["variant"])
+    own = materialised(own, "own-templates")
+    retire(parsed)
+    templates = materialised(_ranked_templates(own, variants), "templates")
+
+    # A line also counts for its own template, which must not cease to recur because some of its lines fit a better one.
+    merges = _best_matches(variants, templates)
+    members = own.unionByName(lookup(own.drop("template"), merges, ["variant"]))
+    counts = aggregate(members, ["template"], n_documents="count(DISTINCT content)")
+    recurring = templates.join(counts.where(f"n_documents >= {tree.min_documents}"), "template")
+    recurring = materialised(recurring, "recurring-templates")
+
+    # A line whose best template stayed rare may still match one that recurs.
+    matches = _best_matches(variants, recurring)
+    lines = lookup(own.select("doc_id", "line_no", "variant"), matches, ["variant"])
+    lines = materialised(lines.drop("variant"), "template-lines")
+    for stored in (variants, own, templates, merges, matches):
+        retire(stored)
+    return lines, recurring
 
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The templates that `drop_template_lines` drops: each one's `pattern` with wildcards, and its `n_documents`."""
     docs = identified(docs)
-    templates = _recurring(_template_lines(docs, tree), tree, example="min(struct(doc_id, line_no, constant))")
-    examples = templates.select("n_documents", "example.*").join(
+    lines, recurring = _template_lines(docs, tree)
+    templates = recurring.join(lines.select("template").distinct(), "template")
+    examples = templates.select("n_documents", "constant", "example.*").join(
         texts(docs).selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)"), ["doc_id", "line_no"]
     )
     fields = _each_field(
@@ -125,10 +184,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """Each whole `document`, its `dropped_lines` and the `text` that remains."""
     docs = identified(docs)
-    lines = _template_lines(docs, tree)
-    lines = lookup(lines, _recurring(lines, tree, first_doc_id="min(doc_id)"), ["template"])
+    lines, recurring = _template_lines(docs, tree)
+    retire(recurring)
     if keep_first:
-        lines = lines.where("doc_id != first_doc_id")
+        firsts = aggregate(lines, ["template"], first_doc_id="min(doc_id)")
+        lines = lookup(lines, firsts, ["template"]).where("doc_id != first_doc_id")
     dropped = aggregate(lines, ["doc_id"], dropped_lines="sort_array(collect_list(line_no))")
     rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS document").join(dropped, "doc_id", "left")
     rows = computed_once(rows, lines="if(dropped_lines IS NULL, NULL, split(document.text, '\\n'))")

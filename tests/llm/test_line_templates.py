@@ -71,3 +71,33 @@ def test_stored_documents_lose_their_frequent_lines_and_little_else(spark, sampl
         assert all(holders[line] < 5 for line in kept if line.strip())
         n_rare_dropped += sum(holders[lines[number]] < 5 for number in dropped)
     assert n_rare_dropped <= 0.005 * len(holders)
+
+
+def test_a_line_with_a_changed_word_joins_the_recurring_template(spark):
+    line = "all rights are reserved by the makers of this site"
+    texts = [line.replace("makers", "owners"), *(f"{line}\n{name}" for name in "abcde")]
+    docs = documents(spark, [*texts, "all rights are reserved by law for those who ask"])
+    assert by_id(drop_template_lines(docs), "size(dropped_lines)") == {n: (int(n < 6),) for n in range(7)}
+    found = by_id(drop_template_lines(docs, keep_first=True), "size(dropped_lines)")
+    assert found == {n: (int(0 < n < 6),) for n in range(7)}
+    assert tuples(recurring_templates(docs)) == [(line, 6)]
+
+
+def test_a_large_group_of_near_copies_keeps_its_lines_only_once(spark):
+    rng, texts = random.Random(3), []
+    article = [prose(rng, n_words) for n_words in (14, 40, 90, 254)]
+    for _ in range(2000):
+        lines = [line.split() for line in article]
+        for words in rng.choices(lines, k=4):
+            words[rng.randrange(2, len(words))] = prose(rng, 1)
+        texts.append("\n".join(map(" ".join, lines)))
+    found = by_id(drop_template_lines(documents(spark, texts), keep_first=True), "size(dropped_lines)")
+    assert found == {number: (4 if number else 0,) for number in range(2000)}
+
+
+def test_a_line_finds_its_template_behind_a_more_frequent_one_that_is_too_unlike(spark):
+    frequent, other, rarer = "a b c d e k l m n o", "a b p q r f g h s t", "a b c d e f g h i j"
+    lines = [frequent] * 7 + [other] * 7 + [rarer] * 6 + ["a b c d e f g u v w"]
+    docs = documents(spark, [f"{line}\n{number}" for number, line in enumerate(lines)])
+    found = by_id(drop_template_lines(docs, keep_first=True), "dropped_lines")
+    assert sorted(number for number, (dropped,) in found.items() if not dropped) == [0, 7, 14]
