@@ -7,9 +7,7 @@ similar enough. Counting shared fields takes the place of comparing lines one by
 the order of the rows and no task gathers a leaf.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from itertools import pairwise, starmap
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,13 +25,12 @@ _VARIABLE_SIGN = "[0-9@]"
 class TemplateTree:
     """The shape of the tree, and what makes a template recur.
 
-    A field is one token; lines of more than `max_fields` tokens are divided evenly into that many fields. A template
-    needs `similarity_percent` of its fields to be constant, and at least `min_constant_fields` (all, if it has fewer).
-    A line matches a template of its leaf if it has that many of the template's constant fields.
+    A field is one token, however long the line. A template needs `similarity_percent` of its fields to be constant,
+    and at least `min_constant_fields` (all, if it has fewer). A line matches a template of its leaf if it has that
+    many of the template's constant fields.
     """
 
     leading_tokens: int = 2
-    max_fields: int = 16
     similarity_percent: int = 60
     min_constant_fields: int = 4
     min_documents: int = 5
@@ -48,31 +45,24 @@ def _tokens(line: str) -> str:
     return f"if({_is_variable(line)}, {masked}, {words_of(line)})"
 
 
-def _each_field(tree: TemplateTree, value: Callable[[int, str], str]) -> str:
-    """An array with one value for each field of `tokens`, made from the field's number and its tokens.
+def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
+    """The lines of crowded leaves, with leaf and fields as fingerprints. Lines that agree in all are one `variant`.
 
-    The fields are spelt out, since Spark compiles no code for a lambda, and there `slice` copies the whole line.
+    The texts are read twice, so that the many lines whose leaf is too small for a template are never stored.
     """
-    n_fields = f"least(size(tokens), {tree.max_fields})"
-    bounds = pairwise(f"int({number}L * size(tokens) DIV {n_fields})" for number in range(tree.max_fields + 1))
-    fields = (f"slice(tokens, {start} + 1, {end} - {start})" for start, end in bounds)
-    return f"slice(array({', '.join(starmap(value, enumerate(fields)))}), 1, {n_fields})"
-
-
-def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
-    """Each line's leaf and fields as fingerprints. Lines that agree in all of them are one `variant`."""
     lines = spread(texts(docs), "doc_id").selectExpr("doc_id", "xxhash64(text) AS content", "text")
     lines = lines.selectExpr("doc_id", "content", "posexplode(split(text, '\\n')) AS (line_no, line)")
     lines = computed_once(lines, tokens=_tokens("line"))
     lines = lines.where(f"tokens != array_repeat({literal(WILDCARD)}, size(tokens))")
-    lines = lines.selectExpr(
-        "doc_id",
-        "content",
-        "line_no",
-        f"xxhash64(size(tokens), slice(tokens, 1, {tree.leading_tokens})) AS leaf",
-        _each_field(tree, lambda _, tokens: f"hash({tokens})") + " AS fields",
-    )
-    return with_columns(lines, variant="xxhash64(leaf, fields)")
+    leaf = f"xxhash64(size(tokens), slice(tokens, 1, {tree.leading_tokens}))"
+    lines = with_columns(lines, leaf=leaf).drop("tokens")
+    leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {tree.min_documents}")
+    leaves = materialised(leaves.select("leaf"), "leaves")
+    crowded = lookup(lines, leaves, ["leaf"])
+    crowded = computed_once(crowded, fields=f"transform({_tokens('line')}, token -> hash(token))")
+    parsed = materialised(with_columns(crowded.drop("line"), variant="xxhash64(leaf, fields)"), "lines")
+    retire(leaves)
+    return parsed
 
 
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
@@ -80,9 +70,7 @@ def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
 
     A cell is a field's value at its place in its leaf. A match takes `needed` of the variant's shared `cells`.
     """
-    leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {tree.min_documents}")
-    crowded = lookup(lines, leaves, ["leaf"], "left_semi")
-    variants = aggregate(crowded, ["variant", "leaf", "fields"], n_texts="count(DISTINCT content)")
+    variants = aggregate(lines, ["variant", "leaf", "fields"], n_texts="count(DISTINCT content)")
     cells = variants.selectExpr("*", "size(fields) AS n_fields", "posexplode(fields) AS (field_no, field)")
     cells = cells.selectExpr("variant", "n_texts", "n_fields", "field_no", "xxhash64(leaf, field_no, field) AS cell")
     shared = aggregate(cells, ["cell"], support="sum(n_texts)").where(f"support >= {tree.min_documents}")
@@ -143,7 +131,7 @@ def _best_matches(variants: DataFrame, templates: DataFrame) -> DataFrame:
 
 def _template_lines(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, DataFrame]:
     """The lines that match a recurring template, each with the best such `template`, and the recurring templates."""
-    parsed = materialised(_parsed_lines(docs, tree), "lines")
+    parsed = _parsed_lines(docs, tree)
     variants = materialised(_generalised(parsed, tree), "variants")
     own = lookup(parsed.drop("leaf", "fields"), variants.select("variant", "template"), ["variant"])
     own = materialised(own, "own-templates")
@@ -174,9 +162,11 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
     examples = templates.select("n_documents", "constant", "example.*").join(
         texts(docs).selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)"), ["doc_id", "line_no"]
     )
-    fields = _each_field(
-        tree, lambda i, tokens: f"if(array_contains(constant, {i}), array_join({tokens}, ' '), {literal(WILDCARD)})"
-    )
+    variable = "array_except(sequence(0, size(tokens) - 1), constant)"
+    fields = f"""sort_array(concat(
+        transform(constant, i -> struct(i AS place, tokens[i] AS token)),
+        transform({variable}, i -> struct(i AS place, {literal(WILDCARD)} AS token))
+    )).token"""
     examples = computed_once(examples, tokens=_tokens("line"))
     return examples.selectExpr(f"array_join({fields}, ' ') AS pattern", "n_documents")
 

@@ -101,3 +101,12 @@ def test_a_line_finds_its_template_behind_a_more_frequent_one_that_is_too_unlike
     docs = documents(spark, [f"{line}\n{number}" for number, line in enumerate(lines)])
     found = by_id(drop_template_lines(docs, keep_first=True), "dropped_lines")
     assert sorted(number for number, (dropped,) in found.items() if not dropped) == [0, 7, 14]
+
+
+def test_each_token_of_a_long_line_is_a_field(spark):
+    rng = random.Random(4)
+    pattern = ["<*>" if place % 6 == 0 and place else word for place, word in enumerate(prose(rng, 48).split())]
+    texts = [" ".join(prose(rng, 1) if word == "<*>" else word for word in pattern) for _ in range(8)]
+    docs = documents(spark, texts)
+    assert by_id(drop_template_lines(docs), "text") == dict.fromkeys(range(8), ("",))
+    assert tuples(recurring_templates(docs)) == [(" ".join(pattern), 8)]
