@@ -19,6 +19,7 @@ from casaflow.scratch import materialised, retire
 
 WILDCARD = "<*>"
 _VARIABLE_SIGN = "[0-9@]"
+_ALL_MASKED = f"tokens = array_repeat({literal(WILDCARD)}, size(tokens))"
 
 
 @dataclass(frozen=True)
@@ -52,10 +53,10 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """
     lines = spread(texts(docs), "doc_id").selectExpr("doc_id", "xxhash64(text) AS content", "text")
     lines = lines.selectExpr("doc_id", "content", "posexplode(split(text, '\\n')) AS (line_no, line)")
-    lines = computed_once(lines, tokens=_tokens("line"))
-    lines = lines.where(f"tokens != array_repeat({literal(WILDCARD)}, size(tokens))")
+    lines = computed_once(lines, tokens=_tokens("line")).where("size(tokens) > 0")
     leaf = f"xxhash64(size(tokens), slice(tokens, 1, {tree.leading_tokens}))"
-    lines = with_columns(lines, leaf=leaf).drop("tokens")
+    # Masks alone don't make lines alike, so such a line shares its leaf only with those of the very same words.
+    lines = with_columns(lines, leaf=f"if({_ALL_MASKED}, xxhash64({words_of('line')}), {leaf})").drop("tokens")
     leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {tree.min_documents}")
     leaves = materialised(leaves.select("leaf"), "leaves")
     crowded = lookup(lines, leaves, ["leaf"])
@@ -168,6 +169,7 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
         transform({variable}, i -> struct(i AS place, {literal(WILDCARD)} AS token))
     )).token"""
     examples = computed_once(examples, tokens=_tokens("line"))
+    examples = computed_once(examples, tokens=f"if({_ALL_MASKED}, {words_of('line')}, tokens)")
     return examples.selectExpr(f"array_join({fields}, ' ') AS pattern", "n_documents")
 
 
@@ -198,8 +200,8 @@ def drop_template_lines(docs: DataFrame, tree: TemplateTree = TemplateTree(), ke
     and don't make it boilerplate. With `keep_first`, the least `doc_id` that has a template keeps its lines.
 
     Rows without an id are left out, rows that share one are one document (see `identified`), and no rows give none.
-    A null text is empty. Blank lines and lines of nothing but masked tokens stay. Long texts and lines are read whole.
-    Other columns are ignored.
+    A null text is empty. Blank lines stay. A line of nothing but masked tokens goes only if its very words recur.
+    Long texts and lines are read whole. Other columns are ignored.
     """
     return _cleaned(texts(docs), tree, keep_first).select("doc_id", "text", "dropped_lines")
 

@@ -110,3 +110,11 @@ def test_each_token_of_a_long_line_is_a_field(spark):
     docs = documents(spark, texts)
     assert by_id(drop_template_lines(docs), "text") == dict.fromkeys(range(8), ("",))
     assert tuples(recurring_templates(docs)) == [(" ".join(pattern), 8)]
+
+
+def test_fully_masked_lines_go_only_if_their_very_words_recur(spark):
+    # Made-up addresses.
+    own = [f"1 2 3 4 5 6 {number}\n \nuser{number}@mail.example" for number in range(5)]
+    docs = documents(spark, [f"https://site.example/terms\n{text}\ninfo@mail.example" for text in own])
+    assert by_id(drop_template_lines(docs), "text") == {number: (text,) for number, text in enumerate(own)}
+    assert tuples(recurring_templates(docs)) == [("https://site.example/terms", 5), ("info@mail.example", 5)]
