@@ -81,6 +81,14 @@ def test_pending_files_are_parsed_in_one_scan_that_skips_the_others(spark, odd_d
     assert plan.count("FileScan") == 1 and "In(url, [a,b])" in plan
 
 
+def test_the_records_of_one_file_of_a_large_input_are_shared_among_tasks(spark):
+    text = f"concat('{','.join(exports.REQUIRED_COLUMNS)}', repeat('\\nx', 100000)) AS csv_text"
+    files = spark.range(10**8).where("id = 0").selectExpr("string(id) AS url", text)
+    tasks = exports.parse(exports.records(files)).selectExpr("spark_partition_id() AS task")
+    counts = [row.n_records for row in aggregate(tasks, ["task"], n_records="count(*)").collect()]
+    assert sum(counts) == 100_001 and max(counts) < 60_000
+
+
 def test_reply_lines_are_formatted_only_for_shortlisted_listings(spark, odd_dir):
     due = answers.with_outcomes(commands.parse_updates(read_table(spark, odd_dir, "bot_messages")))
     plan = physical_plan(answers.search_replies(due, read_table(spark, odd_dir, "live_listings")))
