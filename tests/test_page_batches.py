@@ -43,3 +43,16 @@ def test_price_versions_are_built_from_small_batches(spark, tmp_path, small_work
     assert tuples(versions, "int(substring_index(url, '/', -1))", "valid_from", "valid_to", "price") == [
         (ad, *version) for ad in range(200) for version in ((FIRST_DAY, SECOND_DAY, 100), (SECOND_DAY, None, 90))
     ]
+
+
+def test_cards_are_read_in_small_batches_and_a_longer_page_whole(spark, tmp_path, small_workers):
+    pages = [page(ad, ad, ad + 1, padding=9_000_000 if ad == 7 else 150_000) for ad in range(400)]
+    cards = crawls.extract_card_postings(spark, write_tables(tmp_path, card_pages=pages))
+    assert tuples(cards, "fetch_id", "pos", "price") == [(ad, 1, ad + 1) for ad in range(400)]
+
+
+def test_a_session_keeps_its_lower_batch_limit(spark, tmp_path, settings):
+    settings({BATCH_LIMIT: "1k"})
+    cards = crawls.extract_card_postings(spark, write_tables(tmp_path, card_pages=[page(1, 1, 5), page(2, 2, 6)]))
+    assert tuples(cards, "fetch_id", "price") == [(1, 5), (2, 6)]
+    assert spark.conf.get(BATCH_LIMIT) == "1k"
