@@ -4,7 +4,7 @@ Tokens that are plainly variable (numbers, addresses) are masked. A line then de
 number of tokens, then by its leading tokens. In its leaf, a field that many lines share is constant and any other is
 variable, which gives the line a template of its own. It then joins the best-supported template of the leaf that is
 similar enough. Counting shared fields takes the place of comparing lines one by one, so the result doesn't depend on
-the order of the rows and no task gathers a leaf.
+the order of the rows and no task gathers a large leaf.
 """
 
 from dataclasses import dataclass
@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 from casaflow.frames import aggregate, computed_once, lookup, spread, with_columns
 from casaflow.functions.sql import literal
 from casaflow.llm.corpus import identified, texts, words_of
-from casaflow.scratch import materialised, retire
+from casaflow.scratch import materialised, retire, short_lived_shuffles
+
+# The fields of all lines of a leaf beyond which it is counted by many tasks instead of one.
+LARGE_LEAF_FIELDS = 500_000
 
 WILDCARD = "<*>"
 _VARIABLE_SIGN = "[0-9@]"
@@ -50,36 +53,54 @@ def _parsed_lines(docs: DataFrame, tree: TemplateTree) -> DataFrame:
     """The lines of crowded leaves, with leaf and fields as fingerprints. Lines that agree in all are one `variant`.
 
     The texts are read twice, so that the many lines whose leaf is too small for a template are never stored.
+    `is_large` marks the lines of leaves with more than `LARGE_LEAF_FIELDS`.
     """
     lines = spread(texts(docs), "doc_id").selectExpr("doc_id", "xxhash64(text) AS content", "text")
     lines = lines.selectExpr("doc_id", "content", "posexplode(split(text, '\\n')) AS (line_no, line)")
     lines = computed_once(lines, tokens=_tokens("line")).where("size(tokens) > 0")
     leaf = f"xxhash64(size(tokens), slice(tokens, 1, {tree.leading_tokens}))"
     # Masks alone don't make lines alike, so such a line shares its leaf only with those of the very same words.
-    lines = with_columns(lines, leaf=f"if({_ALL_MASKED}, xxhash64({words_of('line')}), {leaf})").drop("tokens")
-    leaves = aggregate(lines, ["leaf"], n_lines="count(*)").where(f"n_lines >= {tree.min_documents}")
-    leaves = materialised(leaves.select("leaf"), "leaves")
-    crowded = lookup(lines, leaves, ["leaf"])
+    lines = with_columns(lines, leaf=f"if({_ALL_MASKED}, xxhash64({words_of('line')}), {leaf})")
+    leaves = aggregate(lines, ["leaf"], n_lines="count(*)", is_large=f"sum(size(tokens)) > {LARGE_LEAF_FIELDS}")
+    leaves = materialised(leaves.where(f"n_lines >= {tree.min_documents}").drop("n_lines"), "leaves")
+    crowded = lookup(lines.drop("tokens"), leaves, ["leaf"])
     crowded = computed_once(crowded, fields=f"transform({_tokens('line')}, token -> hash(token))")
     parsed = materialised(with_columns(crowded.drop("line"), variant="xxhash64(leaf, fields)"), "lines")
     retire(leaves)
     return parsed
 
 
+def _cells(lines: DataFrame) -> DataFrame:
+    """One row per field of each variant. A `cell` is a field's value at its place in its leaf."""
+    variants = aggregate(lines, ["variant", "leaf", "fields"], n_texts="count(DISTINCT content)")
+    cells = variants.selectExpr("*", "size(fields) AS n_fields", "posexplode(fields) AS (field_no, field)")
+    return with_columns(cells, cell="xxhash64(leaf, field_no, field)").drop("fields", "field")
+
+
+def _shared_cells(lines: DataFrame, tree: TemplateTree) -> DataFrame:
+    """Each variant's `cells` that enough texts have, by falling `support`.
+
+    A shuffled row per field takes several times the bytes of the text, and the larger a corpus, the more of its lines
+    share a leaf by chance. So lines travel whole to the task of their leaf and are taken apart only there. Just the
+    cells of large leaves are shuffled one by one, which shares such a leaf among all tasks.
+    """
+    is_shared = f"support >= {tree.min_documents}"
+    small = _cells(lines.where("NOT is_large").repartition("leaf"))
+    small = with_columns(small, support="sum(n_texts) OVER (PARTITION BY cell, leaf)").where(is_shared)
+    large = _cells(lines.where("is_large"))
+    large = lookup(large, aggregate(large, ["cell"], support="sum(n_texts)").where(is_shared), ["cell"])
+    cells = "sort_array(collect_list(struct(support, field_no, cell)), false)"
+    # With the leaf among the keys, the rows of small leaves stay in their task.
+    small = aggregate(small, ["variant", "n_fields", "leaf"], cells=cells).drop("leaf")
+    return small.unionByName(aggregate(large, ["variant", "n_fields"], cells=cells))
+
+
 def _generalised(lines: DataFrame, tree: TemplateTree) -> DataFrame:
     """The own `template` of each variant that has one, and its `constant` fields. No other variant can match any.
 
-    A cell is a field's value at its place in its leaf. A match takes `needed` of the variant's shared `cells`.
+    A match takes `needed` of the variant's shared `cells`.
     """
-    variants = aggregate(lines, ["variant", "leaf", "fields"], n_texts="count(DISTINCT content)")
-    cells = variants.selectExpr("*", "size(fields) AS n_fields", "posexplode(fields) AS (field_no, field)")
-    cells = cells.selectExpr("variant", "n_texts", "n_fields", "field_no", "xxhash64(leaf, field_no, field) AS cell")
-    shared = aggregate(cells, ["cell"], support="sum(n_texts)").where(f"support >= {tree.min_documents}")
-    supported = aggregate(
-        lookup(cells, shared, ["cell"]),
-        ["variant", "n_fields"],
-        cells="sort_array(collect_list(struct(support, field_no, cell)), false)",
-    )
+    supported = _shared_cells(lines, tree)
     share = f"int(ceil(n_fields * {tree.similarity_percent} / 100))"
     needed = f"greatest({share}, least(n_fields, {tree.min_constant_fields}))"
     # A value of a variable field may be frequent too, but is much rarer than the constant fields around it.
@@ -157,8 +178,9 @@ def _template_lines(docs: DataFrame, tree: TemplateTree) -> tuple[DataFrame, Dat
 
 def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) -> DataFrame:
     """The templates that `drop_template_lines` drops: each one's `pattern` with wildcards, and its `n_documents`."""
-    docs = identified(docs)
-    lines, recurring = _template_lines(docs, tree)
+    with short_lived_shuffles(docs.sparkSession):
+        docs = identified(docs)
+        lines, recurring = _template_lines(docs, tree)
     templates = recurring.join(lines.select("template").distinct(), "template")
     examples = templates.select("n_documents", "constant", "example.*").join(
         texts(docs).selectExpr("doc_id", "posexplode(split(text, '\\n')) AS (line_no, line)"), ["doc_id", "line_no"]
@@ -175,14 +197,17 @@ def recurring_templates(docs: DataFrame, tree: TemplateTree = TemplateTree()) ->
 
 def _cleaned(docs: DataFrame, tree: TemplateTree, keep_first: bool) -> DataFrame:
     """Each whole `document`, its `dropped_lines` and the `text` that remains."""
-    docs = identified(docs)
-    lines, recurring = _template_lines(docs, tree)
+    with short_lived_shuffles(docs.sparkSession):
+        docs = identified(docs)
+        lines, recurring = _template_lines(docs, tree)
     retire(recurring)
     if keep_first:
         firsts = aggregate(lines, ["template"], first_doc_id="min(doc_id)")
         lines = lookup(lines, firsts, ["template"]).where("doc_id != first_doc_id")
     dropped = aggregate(lines, ["doc_id"], dropped_lines="sort_array(collect_list(line_no))")
-    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS document").join(dropped, "doc_id", "left")
+    rows = docs.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS document")
+    # Most documents lose a line, which soon outgrows a broadcast. A merge join would then sort and spill all texts.
+    rows = rows.join(dropped.hint("shuffle_hash"), "doc_id", "left")
     rows = computed_once(rows, lines="if(dropped_lines IS NULL, NULL, split(document.text, '\\n'))")
     kept = "transform(array_except(sequence(0, size(lines) - 1), dropped_lines), i -> lines[i])"
     return rows.selectExpr(

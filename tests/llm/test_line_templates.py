@@ -1,9 +1,12 @@
 import random
+import time
+from pathlib import Path
 
-from casaflow.llm import queries
+from casaflow.llm import line_templates, queries
 from casaflow.llm.line_templates import drop_template_lines, recurring_templates, without_template_lines
+from casaflow.scratch import materialised
 from tests.llm.corpora import by_id, documents, prose, stored_texts
-from tests.support import tuples
+from tests.support import physical_plan, tuples
 
 
 def test_lines_with_variable_fields_go_and_prose_stays(spark):
@@ -118,3 +121,55 @@ def test_fully_masked_lines_go_only_if_their_very_words_recur(spark):
     docs = documents(spark, [f"https://site.example/terms\n{text}\ninfo@mail.example" for text in own])
     assert by_id(drop_template_lines(docs), "text") == {number: (text,) for number, text in enumerate(own)}
     assert tuples(recurring_templates(docs)) == [("https://site.example/terms", 5), ("info@mail.example", 5)]
+
+
+def shuffled_rows(plan) -> int:
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return shuffled_rows(plan.executedPlan())
+    if plan.nodeName().endswith("QueryStage"):
+        return shuffled_rows(plan.plan())
+    written, children = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+    below = sum(shuffled_rows(children.apply(number)) for number in range(children.size()))
+    return below + (written.get().value() if written.isDefined() else 0)
+
+
+def test_lines_that_only_share_a_leaf_are_shuffled_whole_and_texts_are_not_sorted(spark, monkeypatch, settings):
+    rng, counts = random.Random(5), []
+
+    def counted(rows, label):
+        rows.collect()
+        counts.append(shuffled_rows(rows._jdf.queryExecution().executedPlan()))
+        return materialised(rows, label)
+
+    monkeypatch.setattr(line_templates, "materialised", counted)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    texts = [f"In the {prose(rng, 100)}" for _ in range(200)]
+    cleaned = drop_template_lines(documents(spark, texts))
+    assert len(texts) <= sum(counts) < 10 * len(texts)
+    assert "SortMergeJoin" not in physical_plan(cleaned)
+    assert by_id(cleaned, "text") == {number: (text,) for number, text in enumerate(texts)}
+
+
+def test_large_and_small_leaves_lose_the_same_lines(spark, monkeypatch):
+    line = "all rights are reserved by the makers of this site"
+    texts = [line.replace("makers", "owners"), *(f"{line}\n{name}\nAccept all cookies" for name in "abcde")]
+    docs = documents(spark, [*texts, *["all rights are reserved by law for those who ask"] * 6])
+    expected = {0: ([0],)} | dict.fromkeys(range(1, 6), ([0, 2],)) | dict.fromkeys(range(6, 12), ([],))
+    for limit in (0, 50, 1000):
+        monkeypatch.setattr(line_templates, "LARGE_LEAF_FIELDS", limit)
+        assert by_id(drop_template_lines(docs), "dropped_lines") == expected
+
+
+def test_mining_templates_leaves_no_shuffle_files(spark):
+    folders = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def shuffle_files() -> set[Path]:
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    docs = documents(spark, [f"Accept all cookies\n{name}" for name in "abcde"])
+    earlier = shuffle_files()
+    drop_template_lines(docs)
+    deadline = time.monotonic() + 3
+    while shuffle_files() - earlier and time.monotonic() < deadline:
+        time.sleep(0.1)
+    assert not shuffle_files() - earlier
