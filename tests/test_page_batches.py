@@ -1,11 +1,13 @@
 """Saved pages reach Python a few megabytes at a time, however many a task has. All pages are made up."""
 
+import weakref
 from datetime import date
 
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from casaflow.functions.markup import with_reading
 from casaflow.plans import crawls
 from tests.support import tuples, write_tables
 
@@ -56,3 +58,22 @@ def test_a_session_keeps_its_lower_batch_limit(spark, tmp_path, settings):
     cards = crawls.extract_card_postings(spark, write_tables(tmp_path, card_pages=[page(1, 1, 5), page(2, 2, 6)]))
     assert tuples(cards, "fetch_id", "price") == [(1, 5), (2, 6)]
     assert spark.conf.get(BATCH_LIMIT) == "1k"
+
+
+def test_few_readings_are_held_as_objects_even_if_the_batch_limit_is_raised_later(spark, settings):
+    class Reading(dict):
+        """Unlike a plain dict, it can be watched through a weak reference."""
+
+    earlier = []
+
+    def read(tree) -> Reading:
+        reading = Reading(text=tree.text(tree.root), held=sum(watched() is not None for watched in earlier))
+        earlier.append(weakref.ref(reading))
+        return reading
+
+    pages = spark.range(1001, numPartitions=1).selectExpr("id", "if(id % 100 < 40, NULL, concat('<p>', id)) AS html")
+    rows = with_reading(pages, "reading", "html", read, pa.struct({"text": pa.string(), "held": pa.int64()}))
+    settings({BATCH_LIMIT: "64m"})
+    found = tuples(rows, "id", "reading.text", "coalesce(reading.held, 0)")
+    assert [row[:2] for row in found] == [(n, None if n % 100 < 40 else str(n)) for n in range(1001)]
+    assert max(held for *_, held in found) < 20
